@@ -1,0 +1,22 @@
+"""Components of a graph that has been contracted to fit one task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn edges (`a`, `b`) into rows of `node` and `component`, the lowest node it can reach."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
