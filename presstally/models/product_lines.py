@@ -3,14 +3,16 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Together these bound the model at 128 MB, whatever the size of the catalog and its vocabulary.
-WORD_BUCKETS = 2**16
+# Together these bound the model at 64 MB, whatever the size of the catalog.
+MOST_WORDS = 2**15
 MOST_LINES = 256
+# Rarer words are mostly names, and say nothing about other books.
+MIN_WORD_COUNT = 3
 
 
 def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> DataFrame:
@@ -19,31 +21,42 @@ def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> Data
     Their `role` is `unlabelled` if they have no product line, or `held_out` if they have one but
     were published from `held_out_from` on, which shows how well the model does on new books.
 
-    The model is naive Bayes over hashed words: one aggregation to train, no shuffle to predict.
-    It chooses among the `MOST_LINES` commonest lines of the training entries.
+    The model is naive Bayes over the commonest words and lines of the training entries, so
+    training is counting and prediction needs no shuffle. A blurb's words count once each, lest a
+    long one drown out the title.
     """
-    text = F.lower(F.concat_ws(" ", "title", "blurb"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    entries = hasher.transform(title_catalog.withColumn("words", words)).withColumn(
-        "role",
+    role = (
         F.when(F.isnull("product_line"), "unlabelled")
         .when(F.col("pub_date") >= held_out_from, "held_out")
-        .otherwise("training"),
+        .otherwise("training")
     )
+    words = F.concat(_words("title"), F.array_distinct(_words("blurb")))
+    entries = title_catalog.withColumns({"role": role, "words": words})
     training, others = entries.where("role = 'training'"), entries.where("role <> 'training'")
     shown = ["row_ord", "role", "product_line"]
 
-    by_size = training.groupBy("product_line").count().orderBy(F.desc("count"), "product_line")
-    names = [row.product_line for row in by_size.take(MOST_LINES)]
+    names = _commonest(training.select("product_line"), MOST_LINES)
     if not names:
         return others.selectExpr(*shown, "string(NULL) AS predicted_line", "0D AS confidence")
+    known_words = _commonest(training.select(F.explode("words")), MOST_WORDS, MIN_WORD_COUNT)
+    # A vocabulary may not be empty. With only a word that never occurs, the commonest line wins.
+    vectorizer = CountVectorizerModel.from_vocabulary(known_words or [""], "words", "features")
 
     lines = F.lit(names)
     labelled = training.withColumn("label", F.array_position(lines, F.col("product_line")) - 1)
-    model = NaiveBayes(smoothing=0.1).fit(labelled.where("label >= 0"))
-    return model.transform(others).select(
+    model = NaiveBayes().fit(vectorizer.transform(labelled.where("label >= 0")))
+    return model.transform(vectorizer.transform(others)).select(
         *shown,
         F.get(lines, F.col("prediction").cast("int")).alias("predicted_line"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+
+
+def _words(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))
+
+
+def _commonest(values: DataFrame, most: int, min_count: int = 1) -> list[str]:
+    """The `most` frequent values of a single column; ties go by value, so that reruns agree."""
+    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]

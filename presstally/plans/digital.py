@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from presstally.functions.money import format_money, totals
 from presstally.functions.periods import month_start
 from presstally.operators.heavy_hitters import heavy_hitters
-from presstally.operators.reshape import top_ranked, with_values
+from presstally.operators.reshape import top_ranked, union_reports, with_values
 from presstally.plans.currency import convert_at_monthly_rate
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
@@ -103,17 +103,25 @@ def estimate_distinct_products(digital_sales: DataFrame) -> DataFrame:
         hashed = F.when(F.isnotnull(code), F.xxhash64(code))
         return F.hll_sketch_agg(hashed, SKETCH_PRECISION).alias(code)
 
-    return (
+    figures = [F.count("*").alias("lines"), sketch("asin"), sketch("isbn")]
+    levels = (
+        "stack(3, 'marketplace', report_year, marketplace, 'year', report_year, NULL, 'all')"
+        " AS (level, report_year, marketplace)"
+    )
+    sketches = (
         digital_sales.groupBy("report_year", "marketplace")
-        .agg(F.count("*").alias("lines"), sketch("asin"), sketch("isbn"))
-        .rollup("report_year", "marketplace")
+        .agg(*figures)
+        .selectExpr(levels, "lines", "asin", "isbn")
+    )
+    even_without_lines = digital_sales.where("false").agg(F.lit("all").alias("level"), *figures)
+    return (
+        union_reports(sketches, even_without_lines)
+        .groupBy("level", "report_year", "marketplace")
         .agg(
-            F.expr("decode(grouping_id(), 0, 'marketplace', 1, 'year', 'all') AS level"),
             *totals("lines"),
             F.expr("hll_sketch_estimate(hll_union_agg(asin)) AS asins"),
             F.expr("hll_sketch_estimate(hll_union_agg(isbn)) AS isbns"),
         )
-        .select("level", "report_year", "marketplace", "lines", "asins", "isbns")
         .withColumn("products", F.expr("asins + isbns"))
     )
 

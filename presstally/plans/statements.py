@@ -77,7 +77,7 @@ def render_statements(
             "0",
             0,
             f"{year} royalty statement from {publisher}",
-            _one_line(F.col("full_name")),
+            _one_line(F.expr("coalesce(full_name, last_name, 'Author ' || author_id)")),
             "\nPrint sales",
             _table_heading(PRINT_CELLS),
         ),
@@ -126,4 +126,4 @@ def _table_row(cells: Sequence[Cell]) -> Column:
 
 
 def _one_line(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t\v]", " ")
+    return F.regexp_replace(text, r"[\t\v]", " ")

@@ -1,7 +1,7 @@
 """Every report and job as one call on a folder of stored tables: `query(spark, data_dir)`.
 
 Amounts come back as doubles. A query that depends on the terms of the run also takes `settings`.
-One that writes takes `output_dir`, and without it writes to a new folder on the session's shared
+One that writes takes `outputs`, and without it writes to a new folder on the session's shared
 storage. Each `*_sql` module states the results of its neighbour in plain DuckDB SQL, against
 which the tests compare them.
 """

@@ -15,9 +15,9 @@ _ENTRY_DETAILS = ("product_id", "product_line", "author_id", "list_price", *cata
 
 
 @query
-def prepare_catalog(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def prepare_catalog(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """The catalog with boolean flags and each edition's age in months; also exported."""
-    return exported("prepare_catalog", Inputs(spark, data_dir, settings).catalog, output_dir)
+    return exported("prepare_catalog", Inputs(spark, data_dir, settings).catalog, outputs)
 
 
 @query

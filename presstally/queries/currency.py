@@ -8,15 +8,14 @@ from presstally.jobs import loading, rates
 from presstally.jobs.publishing import in_order
 from presstally.plans import currency
 from presstally.queries.inputs import DEFAULTS, Inputs, query
-from presstally.sinks.outputs import Outputs
 from presstally.sources.schemas import DIGITAL_LINE_KEY
 
 
 @query
-def convert_digital_sales(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def convert_digital_sales(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """Every store line in dollars at its month's rate; stored, with a list of missing rates."""
     converted = Inputs(spark, data_dir).converted
-    return loading.save_converted_sales(converted, Outputs.at(spark, output_dir)).select(
+    return loading.save_converted_sales(converted, outputs).select(
         *DIGITAL_LINE_KEY,
         "report_year",
         "month_start",
@@ -57,17 +56,16 @@ def constant_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def build_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def build_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Monthly rates from daily quotes, to the end of the statement year; exported as a rate file."""
     months = date(settings.first_year, 1, 1), date(settings.statement_year, 12, 1)
     quotes = Inputs(spark, data_dir)["fx_quotes"]
-    return rates.export_fx_table(quotes, *months, Outputs.at(spark, output_dir))
+    return rates.export_fx_table(quotes, *months, outputs)
 
 
 @query
-def update_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def update_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """The stored rates brought up to date and their holes filled, each with its source."""
     inputs = Inputs(spark, data_dir)
     months = date(settings.first_year, 1, 1), settings.as_of
-    outputs = Outputs.at(spark, output_dir)
     return rates.update_fx_table(inputs["fx_rates"], inputs["fx_quotes"], *months, outputs)

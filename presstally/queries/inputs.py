@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,18 +58,22 @@ class Inputs:
 
 
 def query(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a query return its exact amounts as doubles."""
+    """Make a function a query: it returns doubles, and gets fresh `outputs` if given none."""
+    writes = "outputs" in signature(build).parameters
 
     @wraps(build)
-    def with_doubles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    def run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+        if writes and options.get("outputs") is None:
+            options["outputs"] = Outputs.fresh(spark)
         return decimals_to_doubles(build(spark, data_dir, **options))
 
-    return with_doubles
+    run.is_query = True
+    return run
 
 
-def exported(name: str, report: DataFrame, output_dir: str | None) -> DataFrame:
+def exported(name: str, report: DataFrame, outputs: Outputs) -> DataFrame:
     """Compute a report once, replace its export, and return it."""
     report = materialize(report)
-    with Publisher(Outputs.at(report.sparkSession, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         publisher.report(name, report)
     return report

@@ -6,15 +6,14 @@ from presstally.jobs import publishing
 from presstally.jobs.publishing import Publisher, in_order
 from presstally.plans import pivots, products
 from presstally.queries.inputs import DEFAULTS, Inputs, exported, query
-from presstally.sinks.outputs import Outputs
 from presstally.storage import materialize
 
 
 @query
-def title_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def title_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Print dollars by title and year, with row, column and grand totals; also exported."""
     pivot = pivots.title_year_pivot(_title_revenue(Inputs(spark, data_dir, settings)), settings.years)
-    return exported("title_year_pivot", pivot, output_dir)
+    return exported("title_year_pivot", pivot, outputs)
 
 
 @query
@@ -26,39 +25,39 @@ def print_year_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS)
 
 
 @query
-def sales_by_life_year(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def sales_by_life_year(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Each title's revenue by year of selling life; exported with one column per life year."""
     revenue = _title_revenue(Inputs(spark, data_dir, settings))
     life_years = materialize(pivots.align_life_years(revenue))
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         publishing.publish_life_year_crosstab(publisher, life_years)
     return life_years
 
 
 @query
-def product_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def product_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Print dollars by product and year label with all margins; exported as a cross-tab."""
     inputs = Inputs(spark, data_dir, settings)
     revenue = pivots.product_revenue(inputs.sales, inputs["title_catalog"])
     pivot = materialize(pivots.product_year_pivot(revenue))
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         publisher.report("product_year_crosstab", pivots.product_year_crosstab(pivot))
     return pivot
 
 
 @query
-def public_domain_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def public_domain_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Lifetime and monthly revenue per product with its public-domain flag; stored and exported."""
     performance = _performance(Inputs(spark, data_dir, settings))
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         return products.public_domain_report(publishing.publish_public_domain(publisher, performance))
 
 
 @query
-def royaltied_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def royaltied_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Lifetime and monthly revenue per product with its royalty flag; stored and exported."""
     performance = _performance(Inputs(spark, data_dir, settings))
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         return products.royaltied_report(publishing.publish_royaltied(publisher, performance))
 
 
@@ -77,12 +76,12 @@ def product_line_performance(spark: SparkSession, data_dir: str, *, settings=DEF
 
 
 @query
-def public_domain_editions(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def public_domain_editions(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Public-domain editions by revenue per month; exported in the order of lifetime revenue."""
     inputs = Inputs(spark, data_dir, settings)
     editions = products.public_domain_editions(inputs.sales, inputs.catalog, settings.years)
     shown = editions.select("row_ord", "isbn_13", "title", "product_line", *products.FIGURES)
-    return in_order("public_domain_editions", exported("public_domain_editions_by_total", shown, output_dir))
+    return in_order("public_domain_editions", exported("public_domain_editions_by_total", shown, outputs))
 
 
 @query

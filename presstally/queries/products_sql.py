@@ -7,7 +7,9 @@ _COLUMNS = {
     "other_years": f"report_year NOT IN {tuple(map(str, YEARS))}",
     "total_usd": "true",
 }
-_CELLS = ", ".join(f"sum(usd) FILTER ({holds}) AS {name}" for name, holds in _COLUMNS.items())
+_CELLS = ", ".join(
+    f"sum(coalesce(usd, 0)) FILTER ({holds}) AS {name}" for name, holds in _COLUMNS.items()
+)
 _SHOWN = ", ".join(f"{name}::DOUBLE AS {name}" for name in _COLUMNS)
 _FIGURES = "months_in_print, total_usd::DOUBLE AS total_usd, monthly_avg::DOUBLE AS monthly_avg"
 _SUMMED = ", ".join(f"{money(name)} AS {name}" for name in (*_COLUMNS, "monthly_avg"))
@@ -45,10 +47,9 @@ UNION ALL SELECT 'all', NULL, NULL, {money("usd")} FROM sold HAVING count(*) > 0
 def _with_performance(key: str) -> str:
     return f"""{WITH_INPUTS},
 performance AS (
-    SELECT *, {cents("coalesce(total_usd, 0)::DOUBLE / nullif(months_in_print, 0)")} AS monthly_avg
+    SELECT *, {cents("total_usd::DOUBLE / nullif(months_in_print, 0)")} AS monthly_avg
     FROM entries JOIN (
-        SELECT * REPLACE (coalesce(total_usd, 0) AS total_usd)
-        FROM (SELECT {key}, {_CELLS} FROM enriched WHERE file_path IS NOT NULL GROUP BY {key})
+        SELECT {key}, {_CELLS} FROM enriched WHERE file_path IS NOT NULL GROUP BY {key}
     ) USING ({key})
 )"""
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from presstally.plans import dashboard, pivots, revenue, titles
 from presstally.queries.inputs import DEFAULTS, Inputs, query
 from presstally.queries.titles import banded_frontlist
-from presstally.sinks.outputs import Outputs
 
 
 @query
@@ -30,10 +29,10 @@ def account_run_rate(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -
 
 
 @query
-def unified_sales_ledger(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def unified_sales_ledger(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Print, store and direct sales in one dollar ledger, stored as a table partitioned by year."""
     ledger = _ledger(Inputs(spark, data_dir, settings))
-    return Outputs.at(spark, output_dir).save_table("sales_ledger", ledger, ["sale_year"])
+    return outputs.save_table("sales_ledger", ledger, ["sale_year"])
 
 
 @query

@@ -58,9 +58,10 @@ LEFT JOIN sums past ON past.channel = s.channel AND past.sale_year = s.sale_year
 
 MONTHLY_REVENUE_TREND = f"""{WITH_INPUTS},
 amounts AS (
-    SELECT account_id, month_start, usd AS in_store, 0 AS direct FROM store_lines
-    UNION ALL
-    SELECT account_id, date_trunc('month', sale_date)::DATE, 0, usd_revenue FROM direct_sales
+    SELECT account_id, month_start, usd AS in_store FROM store_lines
+    UNION ALL BY NAME
+    SELECT account_id, date_trunc('month', sale_date)::DATE AS month_start, usd_revenue AS direct
+    FROM direct_sales
 ),
 grid AS (
     SELECT account_id,

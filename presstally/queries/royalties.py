@@ -8,7 +8,6 @@ from presstally.jobs.publishing import Publisher
 from presstally.jobs.statements import publish_statements
 from presstally.plans import royalties
 from presstally.queries.inputs import DEFAULTS, Inputs, query
-from presstally.sinks.outputs import Outputs
 
 
 @query
@@ -31,9 +30,9 @@ def author_sales_lines(spark: SparkSession, data_dir: str, *, settings=DEFAULTS)
 
 
 @query
-def write_royalty_statements(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def write_royalty_statements(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Write each eligible author's text statement; one row per statement says what it states."""
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         index = publish_statements(publisher, *_sources(Inputs(spark, data_dir, settings)), settings)
     return index.select("author_id", "statement_key", "print_lines", "digital_lines", *royalties.FIGURES)
 

@@ -1,6 +1,6 @@
 """The royalty queries in DuckDB SQL."""
 
-from presstally.queries.inputs_sql import WITH_INPUTS, cents
+from presstally.queries.inputs_sql import WITH_INPUTS, cents, money
 
 
 def _settled(lines: str, keys: str = "author_id") -> str:
@@ -99,3 +99,13 @@ SELECT author_id, report_year, earned::DOUBLE AS earned, carried_in::DOUBLE AS c
     if(balance >= 25, balance, 0) AS payable, if(balance >= 25, 0, balance) AS carried_out
 FROM balances
 """
+
+UNATTRIBUTED_DIGITAL_REVENUE = f"""{WITH_INPUTS}
+SELECT report_year,
+    CASE WHEN d.asin IS NULL THEN 'no_asin' WHEN c.row_ord IS NULL THEN 'uncatalogued'
+        WHEN c.author_id IS NULL THEN 'no_author' WHEN r.row_ord IS NULL THEN 'not_rostered'
+        ELSE 'attributed' END AS outcome,
+    count(*) AS lines, {money("usd")} AS usd
+FROM store_lines d LEFT JOIN first_by_asin c USING (asin) LEFT JOIN roster r USING (author_id)
+GROUP BY 1, 2
+"""

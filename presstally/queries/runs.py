@@ -4,34 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.jobs import reporting, reviews
 from presstally.queries.inputs import DEFAULTS, query
-from presstally.sinks.outputs import Outputs
 from presstally.sources.files import Deliveries
 from presstally.sources.tables import read_table, read_tables
 
 
 @query
-def run_all_reports(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Write every table, report and statement from the loaded sales; return control totals."""
     data = reporting.SalesData.from_tables(spark, data_dir)
-    return reporting.run_reports(data, Outputs.at(spark, output_dir), settings)
+    return reporting.run_reports(data, outputs, settings)
 
 
 @query
-def run_reports_from_files(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def run_reports_from_files(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Write every table, report and statement from the delivered files; return control totals."""
     inputs = Deliveries.from_tables(spark, data_dir), read_table(spark, data_dir, "fx_rates")
-    return reporting.run_reports_from_files(*inputs, Outputs.at(spark, output_dir), settings)
+    return reporting.run_reports_from_files(*inputs, outputs, settings)
 
 
 @query
-def run_print_digital_review(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def run_print_digital_review(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """From delivered files to title exports and a goal dashboard with a fixed run rate."""
     inputs = Deliveries.from_tables(spark, data_dir), read_table(spark, data_dir, "fx_rates")
-    return reviews.review_print_and_digital(*inputs, Outputs.at(spark, output_dir), settings)
+    return reviews.review_print_and_digital(*inputs, outputs, settings)
 
 
 @query
-def run_digital_review(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def run_digital_review(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """From the store's workbooks to lifetime e-book earnings, products and units."""
     tables = read_tables(spark, data_dir, "royalty_workbooks", "fx_rates")
-    return reviews.review_digital(*tables, Outputs.at(spark, output_dir))
+    return reviews.review_digital(*tables, outputs)

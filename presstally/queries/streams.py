@@ -1,6 +1,6 @@
 """The streaming jobs, run on what has arrived so far.
 
-Called again with the same `output_dir`, each one takes in only the files that are new.
+Called again with the same `outputs`, each one takes in only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from presstally.functions.money import totals
 from presstally.plans.digital import dated_lines
 from presstally.queries.inputs import DEFAULTS, query
-from presstally.sinks.outputs import Outputs
 from presstally.sources.tables import read_table, read_tables, stream_table
 from presstally.streaming import accruals, direct, store
 
 
 @query
-def stream_workbook_ingest(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def stream_workbook_ingest(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """Load arriving workbooks exactly once; return lines and units per loaded sheet."""
     files = stream_table(spark, data_dir, "royalty_workbooks")
-    loaded = store.ingest_workbooks(files, Outputs.at(spark, output_dir)).finish()
+    loaded = store.ingest_workbooks(files, outputs).finish()
     return (
         dated_lines(loaded)
         .groupBy("file_path", "sheet", "month_start")
@@ -27,30 +26,30 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, *, output_dir=Non
 
 
 @query
-def stream_digital_month_totals(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def stream_digital_month_totals(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """Store revenue per month and marketplace, kept current without counting resent lines."""
     lines = stream_table(spark, data_dir, "digital_sales")
     fx_rates = read_table(spark, data_dir, "fx_rates")
-    return store.month_totals(lines, fx_rates, Outputs.at(spark, output_dir)).finish()
+    return store.month_totals(lines, fx_rates, outputs).finish()
 
 
 @query
-def stream_latest_workbooks(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def stream_latest_workbooks(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """Each account's monthly store units, kept current as corrected workbooks arrive."""
     lines = stream_table(spark, data_dir, "digital_sales")
-    return store.latest_workbooks(lines, Outputs.at(spark, output_dir)).finish()
+    return store.latest_workbooks(lines, outputs).finish()
 
 
 @query
-def stream_direct_daily_revenue(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
+def stream_direct_daily_revenue(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
     """Daily direct revenue, kept current even for entries made months late."""
     entries = stream_table(spark, data_dir, "direct_sales")
-    return direct.daily_revenue(entries, Outputs.at(spark, output_dir)).finish()
+    return direct.daily_revenue(entries, outputs).finish()
 
 
 @query
-def stream_author_accruals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def stream_author_accruals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Each author's royalties per year, accrued from the print and store feeds."""
     feeds = [stream_table(spark, data_dir, name) for name in ("print_sales", "digital_sales")]
     lookups = read_tables(spark, data_dir, "title_catalog", "fx_rates")
-    return accruals.author_accruals(*feeds, *lookups, Outputs.at(spark, output_dir), settings).finish()
+    return accruals.author_accruals(*feeds, *lookups, outputs, settings).finish()

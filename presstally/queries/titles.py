@@ -7,14 +7,13 @@ from presstally.models import curves, decay, forecast
 from presstally.operators.statistics import column_profile, describe_measures
 from presstally.plans import titles
 from presstally.queries.inputs import DEFAULTS, Inputs, exported, query
-from presstally.sinks.outputs import Outputs
 from presstally.storage import materialize
 
 
 @query
-def title_year_sales(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def title_year_sales(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Units, dollars and dollars per month in print for each edition and year; also exported."""
-    return exported("title_year_sales", Inputs(spark, data_dir, settings).title_years, output_dir)
+    return exported("title_year_sales", Inputs(spark, data_dir, settings).title_years, outputs)
 
 
 @query
@@ -36,10 +35,10 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str, *, settings=DEF
 
 
 @query
-def frontlist_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def frontlist_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """The title-years of new books, marking those with typical revenue; also exported."""
     report = banded_frontlist(Inputs(spark, data_dir, settings))
-    return exported("frontlist_report", report.select(*titles.FRONTLIST_COLUMNS), output_dir)
+    return exported("frontlist_report", report.select(*titles.FRONTLIST_COLUMNS), outputs)
 
 
 @query
@@ -56,17 +55,17 @@ def typical_frontlist_statistics(spark: SparkSession, data_dir: str, *, settings
 
 
 @query
-def product_line_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def product_line_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """Print units, dollars and monthly contribution per product line; also exported."""
     per_line = titles.product_line_totals(Inputs(spark, data_dir, settings).title_years)
-    return exported("product_line_totals", per_line, output_dir)
+    return exported("product_line_totals", per_line, outputs)
 
 
 @query
-def jumbo_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, output_dir=None) -> DataFrame:
+def jumbo_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
     """How very long or very expensive books sell, best first; exported with its statistics."""
     jumbo = materialize(titles.jumbo_report(Inputs(spark, data_dir, settings).title_years))
-    with Publisher(Outputs.at(spark, output_dir)) as publisher:
+    with Publisher(outputs) as publisher:
         publish_jumbo(publisher, jumbo)
     return in_order("jumbo_report", jumbo)
 

@@ -30,9 +30,9 @@ class Outputs:
     database: str = "presstally"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Outputs":
-        """Outputs in `root` or, without one, in a new folder on the session's shared storage."""
-        return cls(spark, str(root or fresh_folder(spark, "output")))
+    def fresh(cls, spark: SparkSession) -> "Outputs":
+        """Outputs in a new folder on the session's shared storage."""
+        return cls(spark, fresh_folder(spark, "output"))
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from presstally.sources.schemas import RATE_CURRENCIES
 
-TITLES = ["All", "Alpha", "alpha", "Alpha ", "Alpho", "", "?", "Café", "Café", "📘" * 30]
+TITLES = ["All", "Alpha", "alpha", "Alpha ", "Alpho", "", "?", "Café", "Cafe\u0301", "📘" * 30]
 TITLES += ['The "Long"\nTitle, Complete and Unabridged', "A Longer Title, Complete and Unabridged"]
 MONTHS = ["March", "MARCH", "april", "May", "June", "December", "Mar.", " May", ""]
 YEARS = ["2015", "2016", "2017", "2018", "2019", "2019", "2020", "2020", "2020", "2021", "2021"]
