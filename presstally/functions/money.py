@@ -13,7 +13,8 @@ from pyspark.sql.types import DecimalType
 # Every amount has four decimals. Where wide decimals of different scales meet in a union, Spark
 # gives up decimals to keep the integer digits; one scale throughout prevents that.
 AMOUNT = "decimal(18,4)"
-USD = "decimal(24,4)"
+USD = "decimal(25,4)"
+_CENT = Decimal("0.0100")
 
 
 def as_double(value: Column | str) -> Column:
@@ -26,8 +27,7 @@ def round_cents(value: Column | str) -> Column:
     Spark's `round` and `bround` work on the decimal text of a double instead, and give other
     results for values such as 1.015.
     """
-    cents = F.rint(as_double(value) * 100).cast("bigint")
-    return (cents * F.lit(Decimal("0.01"))).cast(USD)
+    return F.rint(as_double(value) * 100).cast("bigint") * F.lit(_CENT)
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

@@ -18,7 +18,9 @@ def parse_integer(text: Column) -> Column:
     whole_part = F.regexp_replace(text, r"^([+-]?)\.", "$10.")
     return F.when(
         text.rlike(rf"^{_DECIMAL}\z"),
-        F.coalesce(text.try_cast("bigint"), F.substring_index(whole_part, ".", 1).try_cast("bigint")),
+        F.coalesce(
+            text.try_cast("bigint"), F.substring_index(whole_part, ".", 1).try_cast("bigint")
+        ),
     )
 
 

@@ -42,9 +42,11 @@ def leading_year(label: Column | str = "report_year") -> Column:
 
 def month_start(month: Column | str = "report_month", year: Column | str = "report_year") -> Column:
     """The first day of a full English month name, in any case, and a four-digit year; else null."""
-    position = F.array_position(F.lit(MONTH_NAMES), F.lower(month))
-    year_number = exact_year(year)
-    return F.when((position > 0) & (year_number > 0), F.make_date(year_number, position, F.lit(1)))
+    year = F.col(year) if isinstance(year, str) else year
+    numbers = ", ".join(f"'{name}', {number}" for number, name in enumerate(MONTH_NAMES, start=1))
+    number = F.try_element_at(F.expr(f"map({numbers})"), F.lower(month))
+    first_day = F.make_date(year.try_cast("int"), number, F.lit(1))
+    return F.when(year.rlike(r"^(?!0000)[0-9]{4}\z"), first_day)
 
 
 def month_number(day: Column | str) -> Column:

@@ -38,7 +38,7 @@ def load_workbooks(
 
 
 def load_office_files(files: DataFrame, form: office.OfficeFormat, outputs: Outputs) -> DataFrame:
-    """Replace `office_<kind>` by the files' rows; `rejected_office_<kind>` lists unreadable ones."""
+    """Replace `office_<kind>` by the files' rows; `rejected_office_<kind>` lists the rest."""
     table = f"office_{form.kind}"
     with cached(office.open_office_files(files, form)) as opened, Publisher(outputs) as publisher:
         publisher.table(f"rejected_{table}", office.rejected_office_files(opened))
@@ -53,8 +53,10 @@ def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def validate_digital_lines(digital_sales: DataFrame, outputs: Outputs) -> DataFrame:
-    """Divide the rows between `clean_digital_sales` and `faulty_digital_sales`; return the latter."""
+    """Sort the rows into `clean_digital_sales` and `faulty_digital_sales`; return the latter."""
     flagged = quality.flag_faults(digital_sales, materialize(quality.repeated_lines(digital_sales)))
     with Publisher(outputs) as publisher:
-        publisher.table("clean_digital_sales", flagged.where("reasons = ''").drop("copies", "reasons"))
+        publisher.table(
+            "clean_digital_sales", flagged.where("reasons = ''").drop("copies", "reasons")
+        )
         return outputs.save_table("faulty_digital_sales", flagged.where("reasons <> ''"))

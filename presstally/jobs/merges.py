@@ -15,6 +15,7 @@ from presstally.operators.ranking import number_in_order
 from presstally.operators.reshape import union_reports
 from presstally.plans import merging
 from presstally.plans.digital import dated_lines
+from presstally.plans.quality import WORKBOOK
 from presstally.sinks.outputs import Outputs
 from presstally.sinks.rolling import RollingTable
 from presstally.sources import office, print_reports
@@ -29,7 +30,9 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
 
     def by_year(lines: DataFrame) -> DataFrame:
         # Taken from the path, so that all copies of a report fall in the same partition.
-        return lines.withColumn("sale_year", leading_year(print_reports.period_from_filename("file_path")))
+        return lines.withColumn(
+            "sale_year", leading_year(print_reports.period_from_filename("file_path"))
+        )
 
     with Publisher(outputs) as publisher:
         publisher.table("rejected_print_reports", print_reports.rejected_print_reports(files))
@@ -53,9 +56,16 @@ def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs
         seed = dated_lines(digital_sales).withColumn("sale_year", F.year("month_start"))
         table = _yearly_table(outputs, "merged_digital_sales", seed, delivered)
         step = table.next_step()
-        survivors = materialize(merging.surviving_workbooks(table.read(), delivered))
-        table.apply(step, lambda stored: merging.surviving_lines(stored, delivered, survivors), delivered)
-    return survivors
+        chosen = materialize(merging.choose_workbooks(table.read(), delivered))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            # Only the input can hold copies; the job's own table never does.
+            stored = merging.distinct_lines(stored) if step == 0 else stored
+            return merging.chosen_lines(stored, delivered, chosen)
+
+        table.apply(step, merged, touched_by=delivered)
+    standing = chosen.join(merging.workbook_totals(table.read()), list(WORKBOOK))
+    return standing.select(*WORKBOOK, "action", "lines", "net_units")
 
 
 def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
@@ -67,14 +77,18 @@ def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs)
     submitted = load_office_files(files, office.CATALOG.only(".csv"), outputs)
     with Publisher(outputs) as publisher:
         publisher.table("catalog_rows_without_isbn", submitted.where("isbn_13 IS NULL"))
-        table = RollingTable(outputs, "merged_title_catalog", title_catalog.schema, seed=title_catalog)
+        table = RollingTable(
+            outputs, "merged_title_catalog", title_catalog.schema, seed=title_catalog
+        )
         step = table.next_step()
         merged = materialize(merging.upsert_catalog(table.read(), submitted))
         table.apply(step, lambda _: _place_new_entries(merged))
     return merged
 
 
-def _yearly_table(outputs: Outputs, name: str, stored: DataFrame, delivered: DataFrame) -> RollingTable:
+def _yearly_table(
+    outputs: Outputs, name: str, stored: DataFrame, delivered: DataFrame
+) -> RollingTable:
     seed = union_reports(stored, delivered.where("false"))
     return RollingTable(outputs, name, seed.schema, "sale_year", seed)
 
@@ -83,4 +97,6 @@ def _place_new_entries(merged: DataFrame) -> DataFrame:
     is_new = F.col("action") == "inserted"
     first_free = merged.agg(F.expr("coalesce(max(row_ord), 0) + 1")).scalar()
     placed = number_in_order(merged.where(is_new), merging.EDITION, "row_ord")
-    return merged.where(~is_new).unionByName(placed.withColumn("row_ord", F.col("row_ord") + first_free))
+    return merged.where(~is_new).unionByName(
+        placed.withColumn("row_ord", F.col("row_ord") + first_free)
+    )

@@ -105,7 +105,10 @@ class Publisher:
         seen = {name: observation.get for name, observation in sorted(self._controls.items())}
         return literal_rows(
             self.outputs.spark,
-            [(name, sums["row_count"], float(sums["control_total"])) for name, sums in seen.items()],
+            [
+                (name, sums["row_count"], float(sums["control_total"]))
+                for name, sums in seen.items()
+            ],
             "output string, row_count bigint, control_total double",
         )
 

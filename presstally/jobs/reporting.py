@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.jobs import loading, publishing
 from presstally.jobs.publishing import Publisher
-from presstally.jobs.statements import publish_statements
+from presstally.jobs.statements import issue_statements
 from presstally.operators.ranking import number_in_order
 from presstally.plans import dashboard, digital, pivots, products, royalties, titles
 from presstally.plans.catalog import REPORTING_COLUMNS, dedupe_catalog, prepare_catalog
@@ -53,7 +53,9 @@ class SalesData:
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "SalesData":
         """The stored tables with the columns they really have; a declared schema hides a gap."""
-        return cls(**{name: spark.read.parquet(table_path(folder, name)) for name in NEEDED_COLUMNS})
+        return cls(
+            **{name: spark.read.parquet(table_path(folder, name)) for name in NEEDED_COLUMNS}
+        )
 
 
 def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFrame:
@@ -71,7 +73,7 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
 
     with Publisher(outputs) as publisher:
         paid = publisher.start(
-            publish_statements, publisher, sales, converted, catalog, data.authors, settings
+            issue_statements, sales, converted, catalog, data.authors, outputs, settings
         )
         print_lines = publisher.controlled("print_sales", data.print_sales, "amount")
         publisher.start(loading.save_sales, outputs, "print_sales", print_lines)
@@ -87,7 +89,11 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
 
         publisher.report("top_digital_titles", digital.top_digital_titles(stored.result()), "usd")
         ytd = dashboard.ytd_revenue(
-            by_title.result(), stored.result(), data.direct_sales, settings.as_of, settings.print_year
+            by_title.result(),
+            stored.result(),
+            data.direct_sales,
+            settings.as_of,
+            settings.print_year,
         )
         figures = materialize(
             dashboard.revenue_dashboard(ytd, titles.frontlist_summary(frontlist), settings)
@@ -156,5 +162,7 @@ def _publish_products(
 ) -> None:
     performance = products.product_performance(sales, catalog, settings.years)
     stored = publishing.publish_public_domain(publisher, performance)
-    publisher.report("product_line_performance", products.performance_by_line(stored, settings.years))
+    publisher.report(
+        "product_line_performance", products.performance_by_line(stored, settings.years)
+    )
     publishing.publish_royaltied(publisher, stored)

@@ -48,15 +48,21 @@ def review_print_and_digital(
     years = settings.years
     with Publisher(outputs) as publisher:
         ebooks = publisher.start(_publish_ebooks, publisher, deliveries.workbooks, fx_rates)
-        entries = publisher.start(load_list, deliveries.office_files, office.CATALOG.only(".csv"), outputs)
-        publisher.table("rejected_print_reports", print_reports.rejected_print_reports(deliveries.print_reports))
+        entries = publisher.start(
+            load_list, deliveries.office_files, office.CATALOG.only(".csv"), outputs
+        )
+        publisher.table(
+            "rejected_print_reports", print_reports.rejected_print_reports(deliveries.print_reports)
+        )
         lines = print_reports.read_print_reports(deliveries.print_reports)
         sales = materialize(titles.sum_sales(titles.print_in_dollars(lines, settings.spot_rates)))
         catalog = prepare_catalog(entries.result(), settings.as_of)
 
         revenue = pivots.title_revenue(sales, catalog)
         publisher.report("title_year_pivot", pivots.title_year_pivot(revenue, years))
-        publisher.report("public_domain_editions", products.public_domain_editions(sales, catalog, years))
+        publisher.report(
+            "public_domain_editions", products.public_domain_editions(sales, catalog, years)
+        )
         title_years = materialize(titles.title_year_sales(sales, catalog, titles.BRIEF_KEYS))
         publisher.report("title_year_sales", title_years)
         publisher.report("product_line_totals", titles.product_line_totals(title_years))

@@ -2,33 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from presstally.jobs.publishing import Publisher
 from presstally.plans import royalties
-from presstally.plans.statements import render_statements, statement_key
+from presstally.plans.statements import AUTHOR_DETAILS, render_statements, statement_key
 from presstally.settings import Settings
-from presstally.sinks.statements import statement_name, write_statements
+from presstally.sinks.outputs import Outputs
+from presstally.sinks.statements import statement_file, write_statements
+from presstally.storage import materialize
 
 
-def publish_statements(
-    publisher: Publisher,
+def issue_statements(
     sales: DataFrame,
     converted: DataFrame,
     catalog: DataFrame,
     authors: DataFrame,
+    outputs: Outputs,
     settings: Settings,
 ) -> DataFrame:
     """Write each eligible author's statement, and return the figures that they state.
 
-    The figures are kept as the table `statements_<year>`, which also gives each statement's key
-    and the name of its folder.
+    The figures also serve as the index of the year's folder, with each statement's key and file.
     """
     year = settings.statement_year
     due = royalties.author_royalties(
         sales, converted, catalog, authors, year, settings.royalty_rate, settings.require_channels
     )
-    keys = {"statement_key": statement_key(), "statement": statement_name()}
-    index = publisher.outputs.save_table(f"statements_{year:d}", due.withColumns(keys))
-    lines = royalties.author_sales_lines(sales, converted, catalog, index, year)
+    index = materialize(
+        due.withColumns({"statement_key": statement_key(), "file": statement_file()})
+    )
+    lines = royalties.author_sales_lines(sales, converted, catalog, index, year, AUTHOR_DETAILS)
     rendered = render_statements(index, lines, year, settings.publisher)
-    publisher.start(write_statements, rendered, publisher.outputs, year)
+    write_statements(index, rendered, outputs, year)
     return index

@@ -73,7 +73,11 @@ def forecast_edition_units(
         predicted = latest.withColumn("prediction", F.lit(0.0))
     else:
         labelled = past.withColumn("label", F.expr("log1p(actual_units) - level"))
-        predicted = LinearRegression(solver="normal", regParam=RIDGE).fit(labelled).transform(latest)
+        predicted = (
+            LinearRegression(solver="normal", regParam=RIDGE).fit(labelled).transform(latest)
+        )
     # Four decimals hide the last bits, which depend on the order in which tasks finish.
     units = "round(greatest(expm1(level + prediction), 0), 4)"
-    return predicted.selectExpr("isbn_13", "last_units", "actual_units", f"{units} AS predicted_units")
+    return predicted.selectExpr(
+        "isbn_13", "last_units", "actual_units", f"{units} AS predicted_units"
+    )

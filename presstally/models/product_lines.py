@@ -48,7 +48,8 @@ def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> Data
     return model.transform(vectorizer.transform(others)).select(
         *shown,
         F.get(lines, F.col("prediction").cast("int")).alias("predicted_line"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        # The last bits vary with how the JVM vectorizes the sums.
+        F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
     )
 
 

@@ -31,6 +31,8 @@ def heavy_hitters(
             partial(summarise, counters=math.ceil(1 / error)),
             "group string, item string, weight bigint",
         )
+        # The join would add this filter to one reader only, and the two could not share a scan.
+        .where("group IS NOT NULL")
         .groupBy("group", "item")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -10,8 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstally.session import shuffle_partitions
+
 # A key is hot above this share of the rows, so fewer than 200 keys can be hot at once.
 HOT_SHARE = 0.005
+# More salts than partitions, so that hashing them fills the partitions evenly.
+SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
 _ROW_PRESERVING = ("inner", "left", "left_semi", "left_anti")
@@ -23,12 +27,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     hot_keys: Sequence[int] = (),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key. The result is that of `join`.
 
-    Spark broadcasts the lookup if it finds it small enough. Otherwise rows whose key is null,
-    or among the `hot_keys`, are salted over all shuffle partitions, and the lookup rows of hot
-    keys are repeated for every salt.
+    Spark broadcasts the lookup if it finds it small enough. Otherwise rows whose key is null or
+    among the `hot_keys` are salted, by their input partition and their columns `spread_by`, and
+    the lookup rows of hot keys are repeated for every salt. Unlike a random salt, this one is the
+    same when a lost task is run again.
 
     Adaptive execution splits any skew that is left. It can do so only if both sides come
     straight from a shuffle, which a lookup just grouped by the join key would not; joining on
@@ -36,15 +42,17 @@ def lookup_join(
     """
     if how not in _ROW_PRESERVING:
         raise ValueError(f"how must be one of {_ROW_PRESERVING}, not {how!r}")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(*hot_keys) if hot_keys else F.lit(False)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_hot = F.lit(False)
+    if hot_keys:
+        # A hash depends on the type, so both sides take that of `rows`.
+        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
+        is_hot = F.xxhash64(*typed_keys).isin(*hot_keys)
     is_spread = reduce(lambda either, key: either | F.isnull(key), on, is_hot)
-    # The input partition spreads even identical rows and, unlike a random number, is the same
-    # when a lost task is run again.
-    row_salt = F.when(is_spread, F.spark_partition_id() % salts).otherwise(0)
+    row_salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)
     lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
-        rows.withColumn(_SALT, row_salt)
+        rows.withColumn(_SALT, F.when(is_spread, row_salt).otherwise(0))
         .join(lookup.withColumn(_SALT, F.explode(lookup_salts)), [*on, _SALT], how)
         .drop(_SALT)
     )
@@ -53,18 +61,19 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A `lookup_join` that first reads the key columns of `rows` to find the hot keys."""
-    key_types = dict(rows.dtypes)
-    # Hot keys are known by their hash, which depends on the type.
-    lookup = lookup.withColumns({key: F.col(key).cast(key_types[key]) for key in on})
-    return lookup_join(rows, lookup, on, how, find_hot_keys(rows, on))
-
-
-def find_hot_keys(rows: DataFrame, on: Sequence[str], share: float = HOT_SHARE) -> list[int]:
-    """Hashes of the keys that hold more than `share` of the rows: fewer than `1 / share`."""
-    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
-    threshold = counts.agg(F.sum("count") * share).scalar()
-    return sorted(row.key for row in counts.where(F.col("count") > threshold).collect())
+    """A `lookup_join` that first reads the key columns of `rows` to find the hot keys.
+
+    Their rows are spread by all their values, so select only the columns that are needed.
+    """
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    return lookup_join(rows, lookup, on, how, find_hot_keys(rows, on), spread_by=hashable)
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> list[int]:
+    """Hashes of the keys that hold more than `HOT_SHARE` of the rows, or of their `weight`."""
+    sizes = rows.groupBy(F.xxhash64(*on).alias("key")).agg(F.sum(weight or F.lit(1)).alias("size"))
+    threshold = sizes.agg(F.sum("size") * HOT_SHARE).scalar()
+    return sorted(row.key for row in sizes.where(F.col("size") > threshold).collect())
 
 
 def first_per_key(

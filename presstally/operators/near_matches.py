@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.operators.reshape import union_reports
+from presstally.operators.reshape import union_reports, with_values
 from presstally.storage import materialize
 
 # A block is crowded when both sides have more texts in it than this. Any other block gives at
@@ -29,7 +29,7 @@ def near_matches(
     """All distinct `probe`, `target` and `distance` with at most `max_distance` edits.
 
     Both inputs have a column `text`. Texts match only if they agree in the columns `within`,
-    which are returned too.
+    which are returned too. Neither input should repeat a text within those columns.
     """
     target_cuts = [(segment, 0, 0) for segment in range(max_distance + 1)]
     # Some intact segment has as many edits before it as segments, and the other edits after it.
@@ -64,16 +64,11 @@ def near_matches(
 
 
 def _one_block(texts: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    return (
-        texts.select(*within, "text")
-        .dropna()
-        .distinct()
-        .select(
-            *within,
-            F.col("text").alias(name),
-            F.col("text").alias("rest"),
-            F.xxhash64(F.lit(0), *within).alias("block"),
-        )
+    return with_values(texts, *within, "text").select(
+        *within,
+        F.col("text").alias(name),
+        F.col("text").alias("rest"),
+        F.xxhash64(F.lit(0), *within).alias("block"),
     )
 
 

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.operators.reshape import literal_rows, union_reports
+from presstally.operators.reshape import literal_rows, union_reports, with_values
 
 PERCENTS = (5, 25, 50, 75, 95)
 QUARTILES = (25, 50, 75)
@@ -120,7 +120,9 @@ def _values(
 
 def _exact_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Count the rows per slice to see where each wanted position lies; sort only those slices."""
-    counts = values.groupBy(*_SERIES, "value").count().withColumn("slice", F.expr(_SLICE))
+    # The join below would filter nulls for one reader only, and the two could not share a scan.
+    sliced = with_values(values.withColumn("slice", F.expr(_SLICE)), *_SERIES, "slice")
+    counts = sliced.groupBy(*_SERIES, "slice", "value").count()
     series = Window.partitionBy(*_SERIES)
     # `start` is the position, from 0, of the first row of a slice or, below, of a value.
     holds_neighbour = "start <= lower + 1 AND start + count > lower"

@@ -64,7 +64,9 @@ def isbn_entries(catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Multiplying summed sales by it equals joining each line to each entry, without making pairs.
     """
-    return with_values(catalog, "isbn_13").groupBy("isbn_13", *by).agg(F.expr("count(*) AS entries"))
+    return with_values(catalog, "isbn_13").groupBy("isbn_13", *by).agg(
+        F.expr("count(*) AS entries")
+    )
 
 
 def enrich_with_catalog(sales: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -55,12 +55,21 @@ def convert_at_monthly_rate(
         problem = F.format_string("No %s rate for %s %s", "currency", "report_month", "report_year")
         usd = F.when(is_known & ~has_rate, F.raise_error(problem)).otherwise(usd)
     status = F.when(has_rate, "converted").when(is_known, "no_rate").otherwise("unknown_currency")
+    # Writing the few rate months as text is far cheaper than reading every line's text as a date.
+    rates = monthly_rates(fx_rates).where("day(month_start) = 1").selectExpr(
+        "lower(date_format(month_start, 'MMMM')) AS month_name",
+        "date_format(month_start, 'yyyy') AS report_year",
+        "currency",
+        "usd_rate",
+    )
     return (
-        digital_sales.withColumn("month_start", month_start())
-        .join(monthly_rates(fx_rates), ["month_start", "currency"], "left")
+        digital_sales.withColumn(
+            "month_name", F.expr("if(currency = 'USD', NULL, lower(report_month))")
+        )
+        .join(rates, ["month_name", "report_year", "currency"], "left")
         .select(
             *digital_sales.columns,
-            "month_start",
+            month_start().alias("month_start"),
             F.expr("if(currency = 'USD', 1D, usd_rate) AS usd_rate"),
         )
         .withColumns({"usd": usd, "fx_status": status})

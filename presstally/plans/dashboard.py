@@ -100,7 +100,9 @@ def titles_needed() -> Column:
     return ratio("gap_usd", "trimmed_mean").cast("bigint")
 
 
-def revenue_dashboard(ytd: DataFrame, frontlist_summary: DataFrame, settings: Settings) -> DataFrame:
+def revenue_dashboard(
+    ytd: DataFrame, frontlist_summary: DataFrame, settings: Settings
+) -> DataFrame:
     """The `FIGURES` in one row, from `ytd_revenue` and a `frontlist_summary`."""
     return (
         run_rate_gap(side_by_side(ytd, frontlist_summary), settings)
@@ -115,7 +117,9 @@ def dashboard_text(dashboard: DataFrame) -> DataFrame:
         F.struct(
             F.lit(position).alias("position"),
             F.lit(caption).alias("figure"),
-            (F.col(name).cast("string") if decimals is None else format_money(name, decimals)).alias("value"),
+            (
+                F.col(name).cast("string") if decimals is None else format_money(name, decimals)
+            ).alias("value"),
         )
         for position, (name, (caption, decimals)) in enumerate(FIGURES.items(), start=1)
     ]

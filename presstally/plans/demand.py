@@ -60,7 +60,7 @@ def launch_cohort_curves(
 def refund_spikes(
     digital_sales: DataFrame, min_refunds: int = 5, factor: int = 3, lookback_months: int = 6
 ) -> DataFrame:
-    """The months in which a product's refund rate is over `factor` times that of its recent past."""
+    """The months in which a product's refund rate is over `factor` times its recent rate."""
     recent = (
         Window.partitionBy("asin")
         .orderBy(month_number("month_start"))

@@ -26,15 +26,18 @@ def match_uncatalogued_titles(
     the first counts; without one within `max_distance` the match columns are null.
     """
     sold = with_values(sales, "title").select("account_id", "isbn_13", "title").distinct()
-    orphans = materialize(uncatalogued(sold, title_catalog).withColumn("text", plain_title("title")))
+    orphans = materialize(
+        uncatalogued(sold, title_catalog).withColumn("text", plain_title("title"))
+    )
     entries = materialize(
         title_catalog.groupBy("account_id", plain_title("title").alias("text")).agg(
             F.min("row_ord").alias("row_ord"), F.min_by("title", "row_ord").alias("catalog_title")
         )
     )
     title = ["account_id", "text"]
+    probes, targets = (rows.where("text <> ''").select(title) for rows in (orphans, entries))
     nearest = (
-        near_matches(orphans.where("text <> ''"), entries.where("text <> ''"), max_distance, ["account_id"])
+        near_matches(probes.distinct(), targets, max_distance, within=["account_id"])
         .withColumnRenamed("target", "text")
         .join(entries, title)
         .groupBy("account_id", F.col("probe").alias("text"))
@@ -82,48 +85,47 @@ def resolve_author_names(credits: DataFrame, authors: DataFrame) -> DataFrame:
     `credits` is read more than once, so materialize it first.
     """
     keyed = credits.withColumn("text", name_key("author_name"))
-    rostered = with_values(authors, "author_id").select("author_id", name_key("full_name").alias("text"))
-    evidence = materialize(
-        with_values(keyed, "text")
-        .groupBy("text", "credited_id")
-        .agg(total("lines", where=F.isnotnull("credited_id")).alias("votes"))
-        .groupBy("text")
-        .agg(
-            F.max_by("credited_id", "votes").alias("author_id"),
-            F.expr("try_divide(max(votes), sum(votes)) AS confidence"),
-        )
+    known = materialize(_name_evidence(keyed, authors))
+    on_roster = known.where("first_id IS NOT NULL").withColumnRenamed("text", "target")
+    unknown = known.where(
+        f"first_id IS NULL AND share IS NULL AND length(text) >= {MIN_RESPELLED_LENGTH}"
     )
-    uncredited = evidence.where(f"confidence IS NULL AND length(text) >= {MIN_RESPELLED_LENGTH}")
     respelled = (
-        near_matches(uncredited, rostered, max_distance=1)
-        .join(_author_range(rostered).withColumnRenamed("text", "target"), "target")
-        .selectExpr("probe AS text", "explode(array(author_id, last_id)) AS author_id")
-    )
-    methods = {
-        "roster_name": _sole_author(rostered).withColumn("confidence", F.lit(1.0)),
-        "catalog_evidence": evidence.where("confidence > 0.5"),
-        "near_spelling": _sole_author(respelled).withColumn("confidence", F.lit(RESPELLED_CONFIDENCE)),
-    }
-    suggestions = union_reports(
-        *[
-            found.selectExpr("*", f"{precedence} AS precedence", f"'{method}' AS method")
-            for precedence, (method, found) in enumerate(methods.items())
-        ]
+        near_matches(unknown, on_roster.selectExpr("target AS text"), max_distance=1)
+        .join(on_roster, "target")
+        .groupBy(F.col("probe").alias("text"))
+        .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     )
-    choices = (
-        lookup_join(suggestions, roster(authors), ["author_id"], "inner")
-        .groupBy("text")
-        .agg(F.expr("min_by(struct(author_id, full_name, method, confidence), precedence) AS choice"))
+
+    def chosen(rows: DataFrame, method: str, author: str, confidence: str | float) -> DataFrame:
+        return rows.selectExpr(
+            "text",
+            f"{author} AS author_id",
+            f"'{method}' AS method",
+            f"double({confidence}) AS confidence",
+        )
+
+    is_one_author = "coalesce(first_id = last_id, false)"
+    choices = union_reports(
+        chosen(known.where(is_one_author), "roster_name", "first_id", 1),
+        chosen(
+            known.where(f"NOT {is_one_author} AND share > 0.5"),
+            "catalog_evidence",
+            "likeliest_id",
+            "share",
+        ),
+        chosen(respelled.where(is_one_author), "near_spelling", "first_id", RESPELLED_CONFIDENCE),
     )
     names = keyed.groupBy("author_name", "text").agg(
         *totals("lines"), total("lines", where=F.isnull("credited_id")).alias("uncredited_lines")
     )
-    return lookup_join(names, choices, ["text"]).selectExpr(
+    rostered_choices = lookup_join(choices, roster(authors), ["author_id"], "inner")
+    return lookup_join(names, rostered_choices, ["text"]).selectExpr(
         "author_name",
-        "choice.author_id",
-        "choice.full_name",
-        "coalesce(choice.method, 'unresolved') AS method",
-        "choice.confidence",
+        "author_id",
+        "full_name",
+        "coalesce(method, 'unresolved') AS method",
+        "confidence",
         "lines",
         "uncredited_lines",
     )
@@ -140,11 +142,26 @@ def recoverable_royalties(credits: DataFrame, resolved: DataFrame, rate: float)
     )
 
 
-def _author_range(names: DataFrame) -> DataFrame:
-    return names.groupBy("text").agg(
-        F.min("author_id").alias("author_id"), F.max("author_id").alias("last_id")
-    )
+def _name_evidence(credits: DataFrame, authors: DataFrame) -> DataFrame:
+    """What is known of each name key, `text`.
 
-
-def _sole_author(names: DataFrame) -> DataFrame:
-    return _author_range(names).where("author_id = last_id").drop("last_id")
+    `first_id` and `last_id` span the rostered authors of that name. `likeliest_id` is the author
+    credited with the largest `share` of its credited lines.
+    """
+    named = authors.select(name_key("full_name").alias("text"), "author_id")
+    return (
+        union_reports(credits, named)
+        .groupBy("text", "credited_id")
+        .agg(
+            total("lines", where=F.isnotnull("credited_id")).alias("votes"),
+            F.min("author_id").alias("first_id"),
+            F.max("author_id").alias("last_id"),
+        )
+        .groupBy("text")
+        .agg(
+            F.min("first_id").alias("first_id"),
+            F.max("last_id").alias("last_id"),
+            F.max_by("credited_id", "votes").alias("likeliest_id"),
+            F.expr("try_divide(max(votes), sum(votes)) AS share"),
+        )
+    )

@@ -10,7 +10,6 @@ from presstally.functions.money import totals
 from presstally.operators.joins import lookup_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.plans.quality import ACCOUNT_MONTH, WORKBOOK
-from presstally.sources.schemas import DIGITAL_LINE_KEY
 
 EDITION = ("account_id", "isbn_13")
 # The catalog columns that a resubmitted list may overwrite.
@@ -52,47 +51,56 @@ def workbook_totals(dated: DataFrame) -> DataFrame:
     )
 
 
-def surviving_workbooks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The one workbook that stands for each account and month, its `action` and its totals.
+def choose_workbooks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The `file_path` that stands for each account and month, its `action` and its `rivals`.
 
     A delivered file beats a stored one; then the later arrival wins, then the greater path.
     """
-    needed = (*ACCOUNT_MONTH, *DIGITAL_LINE_KEY, "received_at", "net_units_sold")
-    rivals = union_reports(
-        workbook_totals(stored.select(*needed).distinct()).withColumn("is_new", F.lit(False)),
-        workbook_totals(delivered).withColumn("is_new", F.lit(True)),
-    )
+
+    def arrivals(lines: DataFrame, is_new: bool) -> DataFrame:
+        latest = F.max("received_at").alias("received_at")
+        return lines.groupBy(*WORKBOOK).agg(latest, F.lit(is_new).alias("is_new"))
+
     return (
-        rivals.groupBy(*ACCOUNT_MONTH)
+        union_reports(arrivals(stored, False), arrivals(delivered, True))
+        .groupBy(*ACCOUNT_MONTH)
         .agg(
-            F.expr("max(struct(is_new, received_at, file_path, lines, net_units)) AS best"),
+            F.expr("max(struct(is_new, received_at, file_path)) AS best"),
             F.expr("any(NOT is_new) AS was_stored"),
+            F.expr("count(*) - 1 AS rivals"),
         )
         .selectExpr(
             *ACCOUNT_MONTH,
             "best.file_path",
             _action(was_stored="was_stored", is_delivered="best.is_new"),
-            "best.lines",
-            "best.net_units",
+            "rivals",
         )
     )
 
 
-def surviving_lines(stored: DataFrame, delivered: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The lines of the `surviving_workbooks`, each once."""
+def chosen_lines(stored: DataFrame, delivered: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the files from `choose_workbooks`. Only contested months are looked up."""
+    contested = chosen.where("rivals > 0").selectExpr(
+        *ACCOUNT_MONTH, "file_path AS winner", "action"
+    )
 
-    def of_survivors(lines: DataFrame, condition: str) -> DataFrame:
-        return lookup_join(lines, survivors.where(condition).select(*WORKBOOK), WORKBOOK, "left_semi")
+    def winning(lines: DataFrame, side_wins: str) -> DataFrame:
+        judged = lookup_join(lines, contested, ACCOUNT_MONTH)
+        return judged.where(
+            f"winner IS NULL OR winner = file_path AND {side_wins}"
+        ).select(lines.columns)
 
-    # Maps cannot be grouped, so further source columns pass the `distinct` as entries.
-    maps = [name for name, data_type in stored.dtypes if data_type.startswith("map<")]
-    kept = (
-        of_survivors(stored, "action = 'kept'")
-        .withColumns({name: F.map_entries(name) for name in maps})
+    return union_reports(winning(stored, "action = 'kept'"), winning(delivered, "action <> 'kept'"))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each row once. Maps cannot be grouped, so they pass through as arrays of entries."""
+    maps = [name for name, data_type in lines.dtypes if data_type.startswith("map<")]
+    return (
+        lines.withColumns({name: F.map_entries(name) for name in maps})
         .distinct()
         .withColumns({name: F.map_from_entries(name) for name in maps})
     )
-    return union_reports(kept, of_survivors(delivered, "action <> 'kept'"))
 
 
 def latest_workbooks(workbooks: DataFrame) -> DataFrame:

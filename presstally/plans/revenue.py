@@ -25,7 +25,9 @@ def sales_ledger(in_print: DataFrame, in_store: DataFrame, direct_sales: DataFra
             f"{usd} AS usd",
         )
 
-    in_print, in_store = (rows.withColumn("sale_year", leading_year()) for rows in (in_print, in_store))
+    in_print, in_store = (
+        rows.withColumn("sale_year", leading_year()) for rows in (in_print, in_store)
+    )
     direct = direct_sales.withColumn("sale_year", F.year("sale_date"))
     return union_reports(
         entries(in_print, "print", "isbn_13", "net_quantity", "usd"),

@@ -93,36 +93,35 @@ def author_royalties(
 
 
 def author_sales_lines(
-    sales: DataFrame, converted: DataFrame, catalog: DataFrame, authors: DataFrame, year: int
+    sales: DataFrame,
+    converted: DataFrame,
+    catalog: DataFrame,
+    authors: DataFrame,
+    year: int,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Every line of `year` that earns for one of `authors`, with its `author_id` and `channel`.
 
-    The roster narrows the catalog rather than the lines, so lines are joined only once.
+    `details` are further columns of `authors`, which must have one value per author. Authors are
+    joined to the catalog rather than to the lines, so the lines pass through only one join.
     """
-    rostered = authors.select("author_id").distinct()
-
-    def attribute(lines: DataFrame, products: DataFrame, key: str) -> DataFrame:
-        earning = lookup_join(products, rostered, ["author_id"], "left_semi")
-        return salted_join(filter_statement_year(lines, year), earning, [key], "inner")
+    earners = authors.select("author_id", *details).distinct()
 
-    def described(lines: DataFrame, channel: str, product: str, units: str) -> DataFrame:
-        return lines.selectExpr(
-            "author_id",
-            f"'{channel}' AS channel",
-            "report_year",
-            "title",
-            f"{product} AS product",
-            "currency",
-            f"{units} AS units",
-            "usd",
+    def attributed(lines: DataFrame, entries: DataFrame, key: str, channel: str, units: str):
+        shown = filter_statement_year(lines, year).select(
+            key, "report_year", "title", "currency", F.col(units).alias("units"), "usd"
         )
-
-    in_print = attribute(sales, catalog.select("isbn_13", "author_id", "product_id"), "isbn_13")
-    in_store = attribute(converted, _store_authors(catalog), "asin")
-    return union_reports(
-        described(in_print, "print", "product_id", "net_quantity"),
-        described(in_store, "digital", "asin", "net_units_sold"),
+        earning = lookup_join(with_values(entries, key), earners, ["author_id"], "inner")
+        return salted_join(shown, earning, [key], "inner").withColumn("channel", F.lit(channel))
+
+    by_isbn = catalog.selectExpr("isbn_13", "author_id", "product_id AS product")
+    by_asin = _store_authors(catalog).withColumn("product", F.col("asin"))
+    both = union_reports(
+        attributed(sales, by_isbn, "isbn_13", "print", units="net_quantity"),
+        attributed(converted, by_asin, "asin", "digital", units="net_units_sold"),
     )
+    line = ("channel", "report_year", "title", "product", "currency", "units", "usd")
+    return both.select("author_id", *line, *details)
 
 
 def royalty_history(

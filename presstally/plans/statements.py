@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.money import format_money
-from presstally.operators.joins import lookup_join
 
 CELL_WIDTH = 20
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
+# What each sales line must know of its author's row in `author_royalties` to find its place.
+AUTHOR_DETAILS = ("last_name", "print_lines", "digital_lines")
+
+HEADING, PRINT_LINES, BETWEEN_CHANNELS, DIGITAL_LINES, TOTALS = range(5)
 
 
 class Cell(NamedTuple):
@@ -25,7 +28,8 @@ class Cell(NamedTuple):
     value: str
 
 
-_USD = Cell("USD", 14, r"regexp_replace(string(usd), '(\\.[0-9]{2}[0-9]*?)0*$', '$1')")
+# Two decimals, and more only where a line has fractions of a cent.
+_USD = Cell("USD", 14, "regexp_replace(string(usd), '0?0$', '')")
 _CURRENCY = Cell("Currency", -8, "currency")
 _TITLE = Cell("Title", -CELL_WIDTH, "title")
 PRINT_CELLS = (
@@ -36,7 +40,13 @@ PRINT_CELLS = (
     Cell("Product", -12, "product"),
     _CURRENCY,
 )
-DIGITAL_CELLS = (_CURRENCY, _TITLE, Cell("ASIN", -12, "product"), Cell("Net units", 9, "units"), _USD)
+DIGITAL_CELLS = (
+    _CURRENCY,
+    _TITLE,
+    Cell("ASIN", -12, "product"),
+    Cell("Net units", 9, "units"),
+    _USD,
+)
 
 
 def statement_key() -> Column:
@@ -53,63 +63,67 @@ def render_statements(
 ) -> DataFrame:
     """The `text` of each statement, to be read in the order of `part`, `section` and `text`.
 
-    `royalties` come from `author_royalties` and `lines` from `author_sales_lines`. Rows also
-    carry `author_id` and `last_name`. A part holds about `lines_per_part` lines per channel.
+    `royalties` come from `author_royalties`, and `lines` from `author_sales_lines` with the
+    `AUTHOR_DETAILS`. A part holds up to about `lines_per_part` lines of each channel.
     """
-    author = ["author_id", "last_name"]
-    sized = royalties.selectExpr(
-        "*",
-        f"greatest(ceil(print_lines / {lines_per_part}), 1) AS print_parts",
-        f"greatest(ceil(digital_lines / {lines_per_part}), 1) AS digital_parts",
+    author = ["author_id", *AUTHOR_DETAILS]
+    is_print = F.col("channel") == "print"
+    listed = lines.select(
+        *author,
+        F.when(is_print, PRINT_LINES).otherwise(DIGITAL_LINES),
+        F.when(is_print, _table_row(PRINT_CELLS)).otherwise(_table_row(DIGITAL_CELLS)),
     )
-    # The digital lines start in the part in which the print lines end.
-    middle_part, last_part = "print_parts - 1", "print_parts + digital_parts - 2"
+    framing = royalties.select(*author, F.explode(_passages(year, publisher)))
+    rows = framing.union(listed).toDF(*author, "section", "text")
+    return rows.select("author_id", "last_name", _part(lines_per_part), "section", "text")
 
-    def passage(part: str, section: int, *texts: Column | str) -> Column:
-        text = F.concat_ws("\n", *map(F.lit, texts))
-        return F.struct(F.expr(f"bigint({part}) AS part"), F.lit(section).alias("section"), text.alias("text"))
+
+def _passages(year: int, publisher: str) -> Column:
+    """A map from section to the text that stands before, between and after the sales lines."""
+
+    def passage(*texts: Column | str) -> Column:
+        return F.concat_ws("\n", *map(F.lit, texts))
 
     def figure(label: str, column: str) -> Column:
         return F.concat(F.lit(f"{label}: "), format_money(column, 2))
 
-    passages = F.array(
+    return F.create_map(
+        F.lit(HEADING),
         passage(
-            "0",
-            0,
             f"{year} royalty statement from {publisher}",
             _one_line(F.expr("coalesce(full_name, last_name, 'Author ' || author_id)")),
             "\nPrint sales",
             _table_heading(PRINT_CELLS),
         ),
+        F.lit(BETWEEN_CHANNELS),
         passage(
-            middle_part,
-            2,
             figure("Print subtotal", "print_usd"),
             "\nDigital sales",
             _table_heading(DIGITAL_CELLS),
         ),
+        F.lit(TOTALS),
         passage(
-            last_part,
-            4,
             figure("Digital subtotal", "digital_usd"),
             figure("\nTotal net revenue", "total_usd"),
             figure("Royalty due", "royalty_due"),
         ),
     )
-    is_print = F.col("channel") == "print"
-    scatter = "xxhash64(text, spark_partition_id())"
-    listed = (
-        lookup_join(lines, sized.select(*author, "print_parts", "digital_parts"), ["author_id"], "inner")
-        .withColumn("text", F.when(is_print, _table_row(PRINT_CELLS)).otherwise(_table_row(DIGITAL_CELLS)))
-        .selectExpr(
-            *author,
-            f"if(channel = 'print', pmod({scatter}, print_parts),"
-            f" {middle_part} + pmod({scatter}, digital_parts)) AS part",
-            "if(channel = 'print', 1, 3) AS section",
-            "text",
-        )
+
+
+def _part(lines_per_part: int) -> Column:
+    """Lines are dealt out over their channel's parts; the last print part is the first digital."""
+    print_parts, digital_parts = (
+        f"greatest(ceil({channel}_lines / {lines_per_part}), 1)" for channel in ("print", "digital")
+    )
+    lot = "xxhash64(text, spark_partition_id())"
+    return F.expr(
+        f"""CASE WHEN section = {HEADING} OR {print_parts} + {digital_parts} = 2 THEN 0
+            WHEN section = {PRINT_LINES} THEN pmod({lot}, {print_parts})
+            WHEN section = {BETWEEN_CHANNELS} THEN {print_parts} - 1
+            WHEN section = {DIGITAL_LINES} THEN {print_parts} - 1 + pmod({lot}, {digital_parts})
+            ELSE {print_parts} + {digital_parts} - 2
+        END AS part"""
     )
-    return sized.select(*author, F.inline(passages)).unionByName(listed)
 
 
 def _row_format(cells: Sequence[Cell]) -> str:

@@ -81,7 +81,9 @@ def title_year_sales(
     """
     sales_keys = [key for key in keys if key in SALES_KEYS]
     catalog_keys = [key for key in keys if key not in SALES_KEYS]
-    joined = sum_sales(sales, sales_keys).join(isbn_entries(catalog, catalog_keys), "isbn_13", "left")
+    joined = sum_sales(sales, sales_keys).join(
+        isbn_entries(catalog, catalog_keys), "isbn_13", "left"
+    )
     return (
         (joined if keep_null_keys else with_values(joined, *keys))
         .selectExpr(
@@ -206,12 +208,16 @@ def top_editions_per_line(converted: DataFrame, catalog: DataFrame, k: int = 3)
     """
     line_year = ["product_line", "report_year"]
     lines = with_values(first_per_key(catalog, "isbn_13", ["product_line"]), "product_line")
-    editions = converted.groupBy("isbn_13", "report_year").agg(*totals("usd")).join(lines, "isbn_13")
+    editions = converted.groupBy("isbn_13", "report_year").agg(*totals("usd")).join(
+        lines, "isbn_13"
+    )
     # Spark cuts each group to k rows before the shuffle only while the rank is the window's sole
     # function, so the group totals come from an aggregate of their own.
     best_first = Window.partitionBy(*line_year).orderBy(F.desc("usd"), "isbn_13")
     best = editions.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return best.join(editions.groupBy(*line_year).agg(total("usd").alias("whole")), line_year).select(
+    return best.join(
+        editions.groupBy(*line_year).agg(total("usd").alias("whole")), line_year
+    ).select(
         *line_year, "rank", "isbn_13", "usd", ratio("usd", "whole").alias("share")
     )
 

@@ -15,7 +15,9 @@ _ENTRY_DETAILS = ("product_id", "product_line", "author_id", "list_price", *cata
 
 
 @query
-def prepare_catalog(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def prepare_catalog(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """The catalog with boolean flags and each edition's age in months; also exported."""
     return exported("prepare_catalog", Inputs(spark, data_dir, settings).catalog, outputs)
 
@@ -24,7 +26,8 @@ def prepare_catalog(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, ou
 def enrich_print_sales(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Print lines in dollars beside their catalog entries, keeping what either side lacks."""
     inputs = Inputs(spark, data_dir, settings)
-    return catalog.enrich_with_catalog(inputs.sales, inputs.catalog).select(
+    sales = inputs.sales.select("file_path", "row_no", "isbn_13", *_SALES_DETAILS, "usd")
+    return catalog.enrich_with_catalog(sales, inputs.catalog).select(
         "file_path",
         "row_no",
         "row_ord",
@@ -53,9 +56,9 @@ def enriched_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_digital_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store line with the author of the first catalog entry for its product."""
     inputs = Inputs(spark, data_dir)
-    line = ("file_path", "sheet", "row_no", "asin")
-    attributed = catalog.attribute_authors(inputs["digital_sales"], inputs["title_catalog"])
-    return attributed.select(*line, "row_ord", "author_id")
+    lines = inputs["digital_sales"].select("file_path", "sheet", "row_no", "asin")
+    attributed = catalog.attribute_authors(lines, inputs["title_catalog"])
+    return attributed.select(*lines.columns, "row_ord", "author_id")
 
 
 @query
@@ -68,7 +71,9 @@ def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def edition_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries grouped into works by shared keys, with each work's units counted once."""
     inputs = Inputs(spark, data_dir)
-    return catalog.edition_families(inputs["title_catalog"], inputs["print_sales"], inputs["digital_sales"])
+    return catalog.edition_families(
+        inputs["title_catalog"], inputs["print_sales"], inputs["digital_sales"]
+    )
 
 
 @query
@@ -92,7 +97,9 @@ def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def recoverable_royalties(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Per author, the lifetime revenue and royalty that gaps in the catalog keep from them."""
     inputs = Inputs(spark, data_dir, settings)
-    credits = materialize(matching.credited_names(inputs.sales, inputs.converted, inputs["title_catalog"]))
+    credits = materialize(
+        matching.credited_names(inputs.sales, inputs.converted, inputs["title_catalog"])
+    )
     resolved = matching.resolve_author_names(credits, inputs["authors"])
     return matching.recoverable_royalties(credits, resolved, settings.royalty_rate)
 

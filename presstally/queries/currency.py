@@ -38,14 +38,18 @@ def missing_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconverted_revenue(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The money that the reports count at the wrong value or not at all, and why."""
     inputs = Inputs(spark, data_dir)
-    return currency.unconverted_revenue(inputs["print_sales"], inputs.converted, settings.spot_rates)
+    return currency.unconverted_revenue(
+        inputs["print_sales"], inputs.converted, settings.spot_rates
+    )
 
 
 @query
 def print_fx_restatement(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Print revenue at each year's average rates, beside the figure reported at the spot rate."""
     inputs = Inputs(spark, data_dir)
-    return currency.restate_print_revenue(inputs["print_sales"], inputs["fx_rates"], settings.spot_rates)
+    return currency.restate_print_revenue(
+        inputs["print_sales"], inputs["fx_rates"], settings.spot_rates
+    )
 
 
 @query
@@ -56,15 +60,19 @@ def constant_currency_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def build_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
-    """Monthly rates from daily quotes, to the end of the statement year; exported as a rate file."""
+def build_fx_table(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
+    """Monthly rates from daily quotes, through the statement year; exported as a rate file."""
     months = date(settings.first_year, 1, 1), date(settings.statement_year, 12, 1)
     quotes = Inputs(spark, data_dir)["fx_quotes"]
     return rates.export_fx_table(quotes, *months, outputs)
 
 
 @query
-def update_fx_table(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def update_fx_table(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """The stored rates brought up to date and their holes filled, each with its source."""
     inputs = Inputs(spark, data_dir)
     months = date(settings.first_year, 1, 1), settings.as_of

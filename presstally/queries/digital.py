@@ -50,7 +50,9 @@ def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_cohort_curves(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Publication years compared by the units that their products sell in the first 24 months."""
     inputs = Inputs(spark, data_dir)
-    return demand.launch_cohort_curves(inputs["digital_sales"], inputs["title_catalog"], settings.years)
+    return demand.launch_cohort_curves(
+        inputs["digital_sales"], inputs["title_catalog"], settings.years
+    )
 
 
 @query

@@ -37,7 +37,8 @@ grid AS (
     FROM (SELECT cohort_year, count(*) AS products FROM launched GROUP BY 1)
 ),
 sold AS (
-    SELECT cohort_year, date_diff('month', date_trunc('month', pub_date), month_start) AS age_months,
+    SELECT cohort_year,
+        date_diff('month', date_trunc('month', pub_date), month_start) AS age_months,
         {units("net_units_sold")} AS n
     FROM store_months JOIN launched USING (asin) GROUP BY ALL
 )

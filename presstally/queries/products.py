@@ -10,22 +10,30 @@ from presstally.storage import materialize
 
 
 @query
-def title_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def title_year_pivot(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Print dollars by title and year, with row, column and grand totals; also exported."""
-    pivot = pivots.title_year_pivot(_title_revenue(Inputs(spark, data_dir, settings)), settings.years)
+    pivot = pivots.title_year_pivot(
+        _title_revenue(Inputs(spark, data_dir, settings)), settings.years
+    )
     return exported("title_year_pivot", pivot, outputs)
 
 
 @query
 def print_year_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The title pivot's bottom line: print dollars of all titles per year, in one row."""
-    pivot = pivots.title_year_pivot(_title_revenue(Inputs(spark, data_dir, settings)), settings.years)
+    pivot = pivots.title_year_pivot(
+        _title_revenue(Inputs(spark, data_dir, settings)), settings.years
+    )
     _, bottom_line = pivots.split_pivot_margins(pivot)
     return bottom_line.drop("title")
 
 
 @query
-def sales_by_life_year(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def sales_by_life_year(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Each title's revenue by year of selling life; exported with one column per life year."""
     revenue = _title_revenue(Inputs(spark, data_dir, settings))
     life_years = materialize(pivots.align_life_years(revenue))
@@ -35,7 +43,9 @@ def sales_by_life_year(spark: SparkSession, data_dir: str, *, settings=DEFAULTS,
 
 
 @query
-def product_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def product_year_pivot(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Print dollars by product and year label with all margins; exported as a cross-tab."""
     inputs = Inputs(spark, data_dir, settings)
     revenue = pivots.product_revenue(inputs.sales, inputs["title_catalog"])
@@ -46,15 +56,21 @@ def product_year_pivot(spark: SparkSession, data_dir: str, *, settings=DEFAULTS,
 
 
 @query
-def public_domain_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def public_domain_report(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Lifetime and monthly revenue per product with its public-domain flag; stored and exported."""
     performance = _performance(Inputs(spark, data_dir, settings))
     with Publisher(outputs) as publisher:
-        return products.public_domain_report(publishing.publish_public_domain(publisher, performance))
+        return products.public_domain_report(
+            publishing.publish_public_domain(publisher, performance)
+        )
 
 
 @query
-def royaltied_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def royaltied_report(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Lifetime and monthly revenue per product with its royalty flag; stored and exported."""
     performance = _performance(Inputs(spark, data_dir, settings))
     with Publisher(outputs) as publisher:
@@ -72,16 +88,22 @@ def product_statistics(spark: SparkSession, data_dir: str, *, settings=DEFAULTS)
 def product_line_performance(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The per-product report added up per product line, highest monthly contribution first."""
     performance = _performance(Inputs(spark, data_dir, settings))
-    return in_order("product_line_performance", products.performance_by_line(performance, settings.years))
+    return in_order(
+        "product_line_performance", products.performance_by_line(performance, settings.years)
+    )
 
 
 @query
-def public_domain_editions(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def public_domain_editions(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Public-domain editions by revenue per month; exported in the order of lifetime revenue."""
     inputs = Inputs(spark, data_dir, settings)
     editions = products.public_domain_editions(inputs.sales, inputs.catalog, settings.years)
     shown = editions.select("row_ord", "isbn_13", "title", "product_line", *products.FIGURES)
-    return in_order("public_domain_editions", exported("public_domain_editions_by_total", shown, outputs))
+    return in_order(
+        "public_domain_editions", exported("public_domain_editions_by_total", shown, outputs)
+    )
 
 
 @query

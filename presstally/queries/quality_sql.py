@@ -34,7 +34,8 @@ DORMANT_EDITIONS = f"""{WITH_INPUTS},
 sold AS (
     SELECT row_ord, sale_year FROM entries JOIN print_usd USING (isbn_13) WHERE net_quantity > 0
     UNION ALL
-    SELECT row_ord, year(sale_date) FROM entries JOIN direct_sales USING (isbn_13) WHERE quantity > 0
+    SELECT row_ord, year(sale_date) FROM entries JOIN direct_sales USING (isbn_13)
+    WHERE quantity > 0
     UNION ALL
     SELECT row_ord, sale_year FROM entries JOIN store_months USING (asin) WHERE net_units_sold > 0
     UNION ALL
@@ -73,7 +74,9 @@ QUALIFY row_number() OVER arrival > 1
 """
 
 MISSING_REPORT_MONTHS = f"""{WITH_INPUTS},
-present AS (SELECT DISTINCT account_id, month_start FROM store_months WHERE month_start IS NOT NULL),
+present AS (
+    SELECT DISTINCT account_id, month_start FROM store_months WHERE month_start IS NOT NULL
+),
 expected AS (
     SELECT account_id,
         unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE

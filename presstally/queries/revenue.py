@@ -25,11 +25,15 @@ def dashboard_text(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) ->
 def account_run_rate(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Each account's revenue this year, monthly run rate and gap to the goal."""
     inputs = Inputs(spark, data_dir, settings)
-    return dashboard.account_run_rate(inputs.sales, inputs.converted, inputs["direct_sales"], settings)
+    return dashboard.account_run_rate(
+        inputs.sales, inputs.converted, inputs["direct_sales"], settings
+    )
 
 
 @query
-def unified_sales_ledger(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def unified_sales_ledger(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Print, store and direct sales in one dollar ledger, stored as a table partitioned by year."""
     ledger = _ledger(Inputs(spark, data_dir, settings))
     return outputs.save_table("sales_ledger", ledger, ["sale_year"])
@@ -59,4 +63,6 @@ def _dashboard(inputs: Inputs) -> DataFrame:
     ytd = dashboard.ytd_revenue(
         by_title, inputs.converted, inputs["direct_sales"], settings.as_of, settings.print_year
     )
-    return dashboard.revenue_dashboard(ytd, titles.frontlist_summary(banded_frontlist(inputs)), settings)
+    return dashboard.revenue_dashboard(
+        ytd, titles.frontlist_summary(banded_frontlist(inputs)), settings
+    )

@@ -11,7 +11,8 @@ figures AS (
         (SELECT coalesce(sum(usd), 0) FROM store_lines WHERE report_year = '2021') AS in_store,
         (SELECT coalesce(sum(usd_revenue), 0) FROM direct_sales WHERE year(sale_date) = 2021)
             AS direct,
-        (SELECT count(DISTINCT asin) + count(DISTINCT isbn) FROM digital_sales) AS distinct_products,
+        (SELECT count(DISTINCT asin) + count(DISTINCT isbn) FROM digital_sales)
+            AS distinct_products,
         (SELECT {units("net_units_sold")} FROM digital_sales) AS net_units
     FROM ({FRONTLIST_SUMMARY})
 ),

@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presstally.jobs.publishing import Publisher
-from presstally.jobs.statements import publish_statements
+from presstally.jobs.statements import issue_statements
 from presstally.plans import royalties
 from presstally.queries.inputs import DEFAULTS, Inputs, query
 
@@ -30,11 +29,14 @@ def author_sales_lines(spark: SparkSession, data_dir: str, *, settings=DEFAULTS)
 
 
 @query
-def write_royalty_statements(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def write_royalty_statements(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Write each eligible author's text statement; one row per statement says what it states."""
-    with Publisher(outputs) as publisher:
-        index = publish_statements(publisher, *_sources(Inputs(spark, data_dir, settings)), settings)
-    return index.select("author_id", "statement_key", "print_lines", "digital_lines", *royalties.FIGURES)
+    index = issue_statements(*_sources(Inputs(spark, data_dir, settings)), outputs, settings)
+    return index.select(
+        "author_id", "statement_key", "print_lines", "digital_lines", *royalties.FIGURES
+    )
 
 
 @query
@@ -70,7 +72,9 @@ def royalty_carry_forward(spark: SparkSession, data_dir: str, *, settings=DEFAUL
 def unattributed_digital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much store revenue reaches no author's statement, and why."""
     inputs = Inputs(spark, data_dir)
-    return royalties.unattributed_revenue(inputs.converted, inputs["title_catalog"], inputs["authors"])
+    return royalties.unattributed_revenue(
+        inputs.converted, inputs["title_catalog"], inputs["authors"]
+    )
 
 
 def _sources(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

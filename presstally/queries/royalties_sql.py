@@ -39,7 +39,8 @@ SELECT author_id, concat(author_id, last_name) AS statement_key, print_lines, di
 FROM ({_settled(_LINES)}) JOIN roster USING (author_id) WHERE {_IN_BOTH}
 """
 
-_LINES_BY_YEAR = """FROM (SELECT *, unnest(range(2015, 2022))::INT AS statement_year FROM author_lines)
+_LINES_BY_YEAR = """
+    FROM (SELECT *, unnest(range(2015, 2022))::INT AS statement_year FROM author_lines)
     WHERE contains(report_year, statement_year::VARCHAR)"""
 
 AUTHOR_ROYALTY_HISTORY = f"""{WITH_INPUTS}

@@ -9,21 +9,27 @@ from presstally.sources.tables import read_table, read_tables
 
 
 @query
-def run_all_reports(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def run_all_reports(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Write every table, report and statement from the loaded sales; return control totals."""
     data = reporting.SalesData.from_tables(spark, data_dir)
     return reporting.run_reports(data, outputs, settings)
 
 
 @query
-def run_reports_from_files(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def run_reports_from_files(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Write every table, report and statement from the delivered files; return control totals."""
     inputs = Deliveries.from_tables(spark, data_dir), read_table(spark, data_dir, "fx_rates")
     return reporting.run_reports_from_files(*inputs, outputs, settings)
 
 
 @query
-def run_print_digital_review(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def run_print_digital_review(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """From delivered files to title exports and a goal dashboard with a fixed run rate."""
     inputs = Deliveries.from_tables(spark, data_dir), read_table(spark, data_dir, "fx_rates")
     return reviews.review_print_and_digital(*inputs, outputs, settings)

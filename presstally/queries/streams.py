@@ -48,7 +48,9 @@ def stream_direct_daily_revenue(spark: SparkSession, data_dir: str, *, outputs=N
 
 
 @query
-def stream_author_accruals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def stream_author_accruals(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Each author's royalties per year, accrued from the print and store feeds."""
     feeds = [stream_table(spark, data_dir, name) for name in ("print_sales", "digital_sales")]
     lookups = read_tables(spark, data_dir, "title_catalog", "fx_rates")

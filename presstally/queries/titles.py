@@ -11,7 +11,9 @@ from presstally.storage import materialize
 
 
 @query
-def title_year_sales(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def title_year_sales(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Units, dollars and dollars per month in print for each edition and year; also exported."""
     return exported("title_year_sales", Inputs(spark, data_dir, settings).title_years, outputs)
 
@@ -35,7 +37,9 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str, *, settings=DEF
 
 
 @query
-def frontlist_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def frontlist_report(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """The title-years of new books, marking those with typical revenue; also exported."""
     report = banded_frontlist(Inputs(spark, data_dir, settings))
     return exported("frontlist_report", report.select(*titles.FRONTLIST_COLUMNS), outputs)
@@ -48,21 +52,27 @@ def frontlist_summary(spark: SparkSession, data_dir: str, *, settings=DEFAULTS)
 
 
 @query
-def typical_frontlist_statistics(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
+def typical_frontlist_statistics(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS
+) -> DataFrame:
     """Statistics, with the median, of the new title-years whose revenue is typical."""
     typical = titles.filter_quantile_band(banded_frontlist(Inputs(spark, data_dir, settings)))
     return describe_measures(materialize(typical), titles.MEASURES, percents=[50]).drop("scope")
 
 
 @query
-def product_line_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def product_line_totals(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Print units, dollars and monthly contribution per product line; also exported."""
     per_line = titles.product_line_totals(Inputs(spark, data_dir, settings).title_years)
     return exported("product_line_totals", per_line, outputs)
 
 
 @query
-def jumbo_report(spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None) -> DataFrame:
+def jumbo_report(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """How very long or very expensive books sell, best first; exported with its statistics."""
     jumbo = materialize(titles.jumbo_report(Inputs(spark, data_dir, settings).title_years))
     with Publisher(outputs) as publisher:
@@ -100,7 +110,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str, *, settings=DEFAUL
 def sales_decay_fit(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """How fast print sales fade with age in each product line, over the complete years."""
     inputs = Inputs(spark, data_dir)
-    return decay.fit_sales_decay(inputs["print_sales"], inputs["title_catalog"], settings.years[:-1])
+    return decay.fit_sales_decay(
+        inputs["print_sales"], inputs["title_catalog"], settings.years[:-1]
+    )
 
 
 @query

@@ -9,8 +9,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark remove the checkpoint of an intermediate result once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Write the few years of a table side by side, instead of sorting its rows by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Recording the Python call site of every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report run generates far more than the 100 classes that Spark keeps by default.
@@ -29,3 +29,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which this session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -44,7 +44,7 @@ class Outputs:
         return f"{self.root}/state/{name}"
 
     def statements_path(self, year: int) -> str:
-        return f"{self.root}/statements/year={year:d}"
+        return f"{self.root}/statements/{year:d}"
 
     def table_name(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -62,11 +62,15 @@ class Outputs:
         """The files of a table, with the columns in the order of `schema`."""
         return self.spark.read.schema(schema).parquet(self.table_path(name)).select(*schema.names)
 
-    def register_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def register_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         """Make a table's files known to Spark SQL under its name, as an external table."""
         table = self.table_name(name)
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        columns = ", ".join(
+            f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema
+        )
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {self._location('')}"
         )
@@ -82,7 +86,9 @@ class Outputs:
         """Replace a CSV export. Its files, in name order, keep the order of `rows`."""
         rows.write.mode("overwrite").csv(self.export_path(name), **CSV_OPTIONS)
 
-    def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str) -> None:
+    def _overwrite(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str
+    ) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*partition_by).parquet(self.table_path(name))
         self.register_table(name, rows.schema, partition_by)

@@ -1,42 +1,57 @@
-"""Royalty statements as text files: `statements/year=<year>/statement=<name>/part-*.txt`."""
+"""Royalty statements as text files, `statements/<year>/texts/<statement key>.txt`.
+
+The tasks write these files themselves. Spark's own writer would need a partition per author, and
+collects and commits partitions one by one on a single machine.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.plans.statements import statement_key
-from presstally.sinks.outputs import Outputs
+from presstally.session import shuffle_partitions
+from presstally.sinks.outputs import CSV_OPTIONS, Outputs
+from presstally.storage import make_folder, qualify, touch
+from presstally.tasks import text_files
 
-# Leaves room, within the 255 bytes of a file name, for Spark's own escapes and for an id.
-_LONGEST_NAME = 120
+# Leaves room for an id and the endings within the 255 bytes of a file name.
+_LONGEST_KEY = 200
 
 
-def statement_name() -> Column:
-    """The statement key as a folder name that is safe everywhere and belongs to one author.
+def statement_file() -> Column:
+    """The statement key as a file name that is safe everywhere and belongs to one author.
 
     It is URL-encoded. If it must be cut, or if the last name starts with a digit and so could be
     read as part of another id, `~` and the author's id follow.
     """
     encoded = F.replace(F.url_encode(statement_key()), F.lit("*"), F.lit("%2A"))
-    is_unclear = (F.length(encoded) > _LONGEST_NAME) | F.col("last_name").rlike("^[0-9]")
-    marked = F.concat_ws("~", F.substring(encoded, 1, _LONGEST_NAME), "author_id")
-    return F.when(is_unclear, marked).otherwise(encoded)
+    is_unclear = (F.length(encoded) > _LONGEST_KEY) | F.col("last_name").rlike("^[0-9]")
+    marked = F.concat_ws("~", F.substring(encoded, 1, _LONGEST_KEY), "author_id")
+    return F.concat(F.when(is_unclear, marked).otherwise(encoded), F.lit(".txt"))
 
 
-def write_statements(rendered: DataFrame, outputs: Outputs, year: int) -> None:
-    """Replace the statements of `year` by the rows of `render_statements`.
+def write_statements(index: DataFrame, rendered: DataFrame, outputs: Outputs, year: int) -> int:
+    """Replace the folder of `year` by an `index`, as CSV, and the text from `render_statements`.
 
-    A statement is one file. Only one with several parts may be shared among tasks, and then is
-    its folder's files in name order.
+    The further parts of a very long statement are called `<file>.part-000001` and so on.
+    `texts/_SUCCESS` appears when all files are there. Returns their number.
     """
-    # Tasks are kept busy by files, not bytes, so their number is fixed here rather than by size.
-    tasks = int(outputs.spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rendered.select(statement_name().alias("statement"), "part", "section", "text")
-        .repartitionByRange(tasks, "statement", "part")
-        .sortWithinPartitions("statement", "part", "section", "text")
-        .select("statement", "text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("statement")
-        .text(outputs.statements_path(year))
+    spark, folder = outputs.spark, outputs.statements_path(year)
+    index.write.mode("overwrite").csv(folder, **CSV_OPTIONS)
+    texts = qualify(spark, f"{folder}/texts")
+    make_folder(spark, f"{texts}/{text_files.UNFINISHED}")
+
+    ending = F.expr("if(part = 0, '', format_string('.part-%06d', part))")
+    # Tasks are kept busy by files rather than bytes, so their number is not left to go by size.
+    tasks = shuffle_partitions(spark)
+    written = (
+        rendered.select(F.concat(statement_file(), ending).alias("file"), "section", "text")
+        .repartition(tasks, "file")
+        .sortWithinPartitions("file", "section", "text")
+        .select("file", "text")
+        .mapInArrow(partial(text_files.write_files, folder=texts), "files bigint")
     )
+    (files,) = written.agg(F.sum("files")).first()
+    touch(spark, f"{texts}/_SUCCESS")
+    return files or 0

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presstally.session import shuffle_partitions
 from presstally.sources.tables import BYTES_PER_BATCH, read_tables
 from presstally.storage import qualify
 
@@ -81,11 +82,13 @@ def with_office_kind(files: DataFrame) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Share `files` among all cores, if the scan alone would leave some of them idle."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) >= cores:
-        return files
-    return files.repartition(cores, "file_path")
+    """Deal `files` out evenly. Moving a file costs little beside unpacking it.
+
+    A scan cannot divide a row group, which may hold many thousands of files.
+    """
+    spark = files.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "file_path")
 
 
 def _as_deliveries(files: DataFrame, root: str) -> DataFrame:

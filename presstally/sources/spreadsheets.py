@@ -39,7 +39,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     records = F.col("records")
     rows = delimited.numbered_rows(F.slice(records, 2, F.array_size(records)), ",", first_row_no=2)
     text = delimited.decode_utf8(F.col("content"))
-    return files.withColumn("records", delimited.split_records(text)).select(
+    return spread(files).withColumn("records", delimited.split_records(text)).select(
         *files.drop("content").columns,
         F.lit(0).alias("block"),
         F.when(records.isNull(), "the text is not UTF-8").alias("error"),

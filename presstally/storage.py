@@ -64,6 +64,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` made absolute and given its file system's scheme."""
     file_system, location = _locate(spark, path)

@@ -32,7 +32,9 @@ def author_accruals(
     in_print = print_in_dollars(print_lines, settings.spot_rates)
     in_store = convert_at_monthly_rate(store_lines, fx_rates)
     feed = union_reports(
-        in_print.select("isbn_13", "report_year", "usd"), in_store.select("asin", "report_year", "usd")
+        in_print.select("isbn_13", "report_year", "usd"), in_store.select(
+            "asin", "report_year", "usd"
+        )
     )
 
     def summarise(lines: DataFrame) -> DataFrame:

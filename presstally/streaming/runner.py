@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from presstally.sinks.outputs import Outputs
-from presstally.storage import cached, touch
+from presstally.storage import cached, make_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# State that grows with the data belongs on disk, and a batch should upload only what it changed.
+# State that grows with the data belongs on disk. A batch uploads only what it changed, and does
+# not look each key up a second time just to count the keys.
 LARGE_STATE = {
-    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -105,7 +106,7 @@ class BatchTable:
     def __init__(self, outputs: Outputs, name: str, schema: StructType):
         self.outputs, self.name = outputs, name
         self.schema = StructType([*schema.fields, StructField("batch_id", LongType())])
-        touch(outputs.spark, f"{outputs.table_path(name)}/_CREATED")
+        make_folder(outputs.spark, outputs.table_path(name))
         outputs.register_table(name, self.schema, ["batch_id"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

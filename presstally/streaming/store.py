@@ -25,10 +25,12 @@ from presstally.streaming.runner import (
 
 
 def ingest_workbooks(files: DataFrame, outputs: Outputs, every: str | None = None) -> LiveTable:
-    """Append arriving workbooks to `streamed_digital_sales`, or to `streamed_rejected_workbooks`."""
+    """Append new workbooks to `streamed_digital_sales`, or to `streamed_rejected_workbooks`."""
     shape = workbooks.open_workbooks(files)
     lines = BatchTable(outputs, "streamed_digital_sales", workbooks.workbook_lines(shape).schema)
-    rejected = BatchTable(outputs, "streamed_rejected_workbooks", workbooks.rejected_workbooks(shape).schema)
+    rejected = BatchTable(
+        outputs, "streamed_rejected_workbooks", workbooks.rejected_workbooks(shape).schema
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(workbooks.open_workbooks(batch)) as opened:
@@ -84,7 +86,9 @@ def latest_workbooks(lines: DataFrame, outputs: Outputs, every: str | None = Non
 
     shape = merging.workbook_totals(dated)
     versions = RollingTable(outputs, "workbook_versions", by_year(shape).schema, "sale_year")
-    latest = RollingTable(outputs, "latest_workbooks", by_year(merging.latest_workbooks(shape)).schema, "sale_year")
+    latest = RollingTable(
+        outputs, "latest_workbooks", by_year(merging.latest_workbooks(shape)).schema, "sale_year"
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         def added(current: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+_ALREADY_PLAIN = re.compile(r"-?[0-9]+(\.[0-9]{0,3}[1-9])?")
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -87,7 +89,11 @@ def _read_blocks(
         if tab == 0:
             summary["top_row"] = rows.get(1)
         blocks += [
-            {"tab": tab, "header": rows.get(header_row, []), "rows": lines[at : at + ROWS_PER_BLOCK]}
+            {
+                "tab": tab,
+                "header": rows.get(header_row, []),
+                "rows": lines[at : at + ROWS_PER_BLOCK],
+            }
             for at in range(0, len(lines), ROWS_PER_BLOCK)
         ]
     return [{**summary, **block} for block in blocks or [{"rows": []}]]
@@ -127,7 +133,8 @@ class _Workbook:
             row_no = int(row.get("r", row_no + 1))
             cells, column = {}, -1
             for cell in row:
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                letters = cell.get("r", "").rstrip(digits)
+                column = _column_index(letters) if letters else column + 1
                 if text := self._cell(cell, is_date=column in date_columns):
                     cells[column] = text
             row.clear()
@@ -166,19 +173,18 @@ class _Workbook:
         return ElementTree.fromstring(self.archive.read(member))
 
 
-def _column_index(reference: str) -> int:
-    """0 for `A7`, 27 for `AB7`."""
-    index = 0
-    for letter in reference.rstrip("0123456789"):
-        index = index * 26 + ord(letter) - ord("A") + 1
-    if not 0 < index <= 16_384:
-        raise ValueError(f"no sheet has a cell {reference}")
-    return index - 1
+def _column_index(letters: str) -> int:
+    """0 for `A`, 27 for `AB`."""
+    if len(letters) == 1:
+        return ascii_uppercase.index(letters)
+    if len(letters) > 3:
+        raise ValueError(f"no sheet has a column {letters}")
+    return (_column_index(letters[:-1]) + 1) * 26 + _column_index(letters[-1])
 
 
 def _plain_number(value: str) -> str:
     """The shortest plain decimal of a stored number: `16.99` for `1.6989999999999998E+1`."""
-    if value.isdigit():
+    if _ALREADY_PLAIN.fullmatch(value):
         return value
     try:
         return format(Decimal(repr(float(value))), "f").removesuffix(".0")

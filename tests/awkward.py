@@ -9,7 +9,18 @@ TITLES = ["All", "Alpha", "alpha", "Alpha ", "Alpho", "", "?", "Café", "Cafe\u0
 TITLES += ['The "Long"\nTitle, Complete and Unabridged', "A Longer Title, Complete and Unabridged"]
 MONTHS = ["March", "MARCH", "april", "May", "June", "December", "Mar.", " May", ""]
 YEARS = ["2015", "2016", "2017", "2018", "2019", "2019", "2020", "2020", "2020", "2021", "2021"]
-ODD_YEARS = ["2020 (1)", "2020uk", "2020UK", "2019-2020", "x2020", "20", "2020\n", "1999", "2.0`2", ""]
+ODD_YEARS = [
+    "2020 (1)",
+    "2020uk",
+    "2020UK",
+    "2019-2020",
+    "x2020",
+    "20",
+    "2020\n",
+    "1999",
+    "2.0`2",
+    "",
+]
 CURRENCIES = ["USD"] * 6 + ["GBP"] * 3 + ["EUR", "JPY", "AUD", "gbp", "USD ", "SEK", ""]
 FLAGS = ["TRUE", "FALSE"] * 8 + ["true", "Yes", " TRUE"]
 TODAY = date(2021, 8, 1)
@@ -61,9 +72,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         banner = dict(report_month=pick(MONTHS), report_year=pick(YEARS[4:] * 5 + ODD_YEARS))
         account, lines = draw.randint(1, 3), [store_line() for _ in range(draw.randint(1, 12))]
         for download in range(draw.choice([1, 1, 2])):
-            file = dict(file_path=f"{book}-{download}.xlsx", account_id=account, received_at=arrival())
+            file = dict(
+                file_path=f"{book}-{download}.xlsx", account_id=account, received_at=arrival()
+            )
             for row_no, line in enumerate(draw.sample(lines, len(lines))):
-                digital_sales += [{**file, **banner, **line, "row_no": row_no}] * draw.choice([1] * 8 + [3])
+                digital_sales += (
+                    [{**file, **banner, **line, "row_no": row_no}] * draw.choice([1] * 8 + [3])
+                )
 
     months = [date(year, month, 1) for year in (2014, 2019, 2020, 2021) for month in range(1, 13)]
     quotes = [
@@ -92,7 +107,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             dict(
                 account_id=draw.randint(2, 5),
                 entered_at=arrival(),
-                sale_date=maybe(date(2021, 1, 1) + timedelta(draw.choice([-3000, -9, -1, 0, 1, 364, 365]))),
+                sale_date=maybe(
+                    date(2021, 1, 1) + timedelta(draw.choice([-3000, -9, -1, 0, 1, 364, 365]))
+                ),
                 isbn_13=pick([7, 8, 35, 99]),
                 quantity=pick([-1, 0, 2]),
                 usd_revenue=amount(),
@@ -108,7 +125,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 product_id=pick(["7", "07", "", "All", *map(str, range(100, 150))]),
                 title=pick(TITLES),
                 product_line=pick(["History", "History", "history", "Poetry", ""]),
-                pub_date=maybe(TODAY - timedelta(draw.choice([-40, 0, 30, 365, 366, 578, 579, 900, 3000]))),
+                pub_date=maybe(
+                    TODAY - timedelta(draw.choice([-40, 0, 30, 365, 366, 578, 579, 900, 3000]))
+                ),
                 royaltied=pick(FLAGS),
                 public_domain=pick(FLAGS),
                 author_id=pick(range(1, 14)),

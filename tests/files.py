@@ -17,7 +17,15 @@ from tests.helpers import stored_rows, table
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-STORE_HEADER = ["Title", "ASIN", "Units Sold", "Units Refunded", "Net Units Sold", "Currency", "Royalty"]
+STORE_HEADER = [
+    "Title",
+    "ASIN",
+    "Units Sold",
+    "Units Refunded",
+    "Net Units Sold",
+    "Currency",
+    "Royalty",
+]
 FILE_TABLES = ("print_report_files", "royalty_workbooks", "office_files")
 
 
@@ -48,7 +56,9 @@ def xlsx(*tabs: Sequence[Sequence] | str, shared: Sequence[str] = (), options: s
         links += f'<Relationship Id="t{index}" Type="{LINKS}/worksheet" Target="{target}"/>'
     namespaces = f'xmlns="{MAIN}" xmlns:r="{LINKS}"'
     strings = "".join(f"<si>{item}</si>" for item in shared)
-    members["workbook.xml"] = f"<workbook {namespaces}>{options}<sheets>{sheets}</sheets></workbook>"
+    members["workbook.xml"] = (
+        f"<workbook {namespaces}>{options}<sheets>{sheets}</sheets></workbook>"
+    )
     members["_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     members["sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{strings}</sst>'
     content = io.BytesIO()
@@ -162,10 +172,14 @@ def read_tabs(content: bytes) -> list[dict[int, dict[str, object]]] | None:
 
     def elements(member: str, tag: str):
         found = f"xl/{member}" in archive.namelist()
-        return minidom.parse(archive.open(f"xl/{member}")).getElementsByTagName(tag) if found else []
+        return (
+            minidom.parse(archive.open(f"xl/{member}")).getElementsByTagName(tag) if found else []
+        )
 
     def inner(node) -> str:
-        return node.data if node.nodeType == node.TEXT_NODE else "".join(map(inner, node.childNodes))
+        return node.data if node.nodeType == node.TEXT_NODE else "".join(
+            map(inner, node.childNodes)
+        )
 
     strings = [inner(item) for item in elements("sharedStrings.xml", "si")]
     kinds = {"s": lambda v: strings[int(v)], "inlineStr": str, "b": lambda v: v == "1", "": float}
@@ -211,7 +225,9 @@ def expected_store_lines(data_dir: str) -> list[dict]:
         tabs = read_tabs(file["content"])
         if file["file_path"].endswith(".xlsx") and tabs and banner_month(tabs):
             month, year = banner_words(tabs)
-            dated = file | dict(report_month=month, report_year=year, month_start=banner_month(tabs))
+            dated = file | dict(
+                report_month=month, report_year=year, month_start=banner_month(tabs)
+            )
             for sheet, rows in zip(("e-books", "paperbacks"), tabs[::2]):
                 lines += _typed(dated | dict(sheet=sheet), rows, 2, STORE_COLUMNS)
     return lines
@@ -222,7 +238,9 @@ def expected_office_rows(data_dir: str, kind: str, ending: str = "") -> list[dic
     for file in sorted(stored_rows(data_dir, "office_files"), key=lambda file: file["file_path"]):
         if file["kind"] == kind and file["file_path"].endswith(ending):
             if file["file_path"].endswith(".csv"):
-                rows = {n: dict(enumerate(r)) for n, r in enumerate(csv_records(file["content"]), 1)}
+                rows = {
+                    n: dict(enumerate(r)) for n, r in enumerate(csv_records(file["content"]), 1)
+                }
             else:
                 rows = (read_tabs(file["content"]) or [{}])[0]
             lines += _typed(file, rows, 1, OFFICE_COLUMNS[kind])

@@ -64,7 +64,9 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     amounts = [field.name for field in schema if pa.types.is_decimal(field.type)]
     filled = []
     for number, row in enumerate(rows, start=1):
-        common = dict(row_no=number, row_ord=number, account_id=1, received_at=RECEIVED, entered_at=RECEIVED)
+        common = dict(
+            row_no=number, row_ord=number, account_id=1, received_at=RECEIVED, entered_at=RECEIVED
+        )
         row = {**common, **USUAL_VALUES.get(name, {}), **row}
         filled.append(row | {a: Decimal(str(row[a])) for a in amounts if row.get(a) is not None})
     return pa.Table.from_pylist(filled, schema)

@@ -11,7 +11,14 @@ from tests.helpers import tuples, write_tables
 @pytest.fixture(scope="module")
 def names(spark, tmp_path_factory) -> str:
     """All people here are made up. ISBN n is by author n; ISBN 99 and ASIN B9 have no author."""
-    roster = ["Zoë O'Hara", "Sam Smith", "Sam Smith", "Katharine Long", "Maria Olsen", "Maria Olson"]
+    roster = [
+        "Zoë O'Hara",
+        "Sam Smith",
+        "Sam Smith",
+        "Katharine Long",
+        "Maria Olsen",
+        "Maria Olson",
+    ]
     sold = [
         ("O'Hara, Zoe", 99),
         ("Zoë O'Hara", 4),
@@ -29,7 +36,9 @@ def names(spark, tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("names"),
         authors=[dict(author_id=n, full_name=name) for n, name in enumerate(roster, 1)],
-        title_catalog=[dict(isbn_13=n, author_id=n) for n in range(1, 8)] + [dict(asin="B9", author_id=None)],
+        title_catalog=[dict(isbn_13=n, author_id=n) for n in range(1, 8)] + [
+            dict(asin="B9", author_id=None)
+        ],
         print_sales=[dict(author=name, isbn_13=isbn) for name, isbn in sold],
         digital_sales=[dict(author="Night Owl", asin="B9", amount=5)],
     )
@@ -65,7 +74,9 @@ def test_authors_hidden_from_the_catalog_are_found_again(spark, sample):
     credits = matching.credited_names(inputs.sales, inputs.converted, entries.where(~is_hidden))
     resolved = matching.resolve_author_names(materialize(credits), authors)
     found = dict(tuples(resolved, "author_name", "author_id"))
-    hidden = inputs.sales.join(entries.where(is_hidden), "isbn_13").join(authors, "author_id", "semi")
+    hidden = inputs.sales.join(entries.where(is_hidden), "isbn_13").join(
+        authors, "author_id", "semi"
+    )
     truth = set(tuples(hidden.where("author IS NOT NULL"), "author", "author_id"))
     answered = [found[name] == author for name, author in truth if found[name] is not None]
     assert len(truth) > 100 and len(answered) >= 0.9 * len(truth)

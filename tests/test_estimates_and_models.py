@@ -61,7 +61,10 @@ def test_no_bestseller_is_missed_and_no_minor_product_listed(spark, data):
 
 def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, data):
     title_years = run_sql(data, titles_sql.TITLE_YEAR_SALES).to_pandas()
-    scopes = {"all": title_years.usd, "frontlist": title_years.usd[title_years.months_in_print < 12]}
+    scopes = {
+        "all": title_years.usd,
+        "frontlist": title_years.usd[title_years.months_in_print < 12],
+    }
     estimates = titles.approx_revenue_quantiles(spark, data).collect()
     assert len(estimates) == 10
     for scope, percent, n, estimate in estimates:
@@ -89,7 +92,13 @@ def test_the_forecast_does_not_see_later_sales(spark, sample):
     sales, entries = read_tables(spark, sample, "print_sales", "title_catalog")
     past = sales.where("report_year IN ('2015', '2016', '2017', '2018', '2019')").repartition(5)
     with_future, without = (
-        sorted(tuples(forecast.forecast_edition_units(rows, entries, 2020, 2015), "isbn_13", "predicted_units"))
+        sorted(
+            tuples(
+                forecast.forecast_edition_units(rows, entries, 2020, 2015),
+                "isbn_13",
+                "predicted_units",
+            )
+        )
         for rows in (sales, past)
     )
     assert with_future == without
@@ -98,7 +107,9 @@ def test_the_forecast_does_not_see_later_sales(spark, sample):
 @pytest.mark.parametrize(("history", "expected"), [({2019: 7}, 7), ({2018: 15, 2019: 7}, 3)])
 def test_the_forecast_from_no_or_one_earlier_step(spark, history, expected):
     lines = [dict(report_year=str(year), net_quantity=n) for year, n in history.items()]
-    result = forecast.forecast_edition_units(table(spark, "print_sales", *lines), table(spark, "title_catalog"), 2020, 2015)
+    result = forecast.forecast_edition_units(
+        table(spark, "print_sales", *lines), table(spark, "title_catalog"), 2020, 2015
+    )
     assert tuples(result) == [(1, 7, 0, expected)]
 
 
@@ -118,12 +129,16 @@ def test_sales_curves_form_tight_clusters(spark, data):
     means = np.array([shares[clusters == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-    assert ((shares - means[clusters]) ** 2).sum() <= 0.5 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - means[clusters]) ** 2).sum() <= 0.5 * (
+        (shares - shares.mean(axis=0)) ** 2
+    ).sum()
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, sample):
     shapes = curves.sales_curves(read_table(spark, sample, "print_sales"), 2020)
-    one, other = (sorted(tuples(curves.cluster_sales_curves(s))) for s in (shapes, shapes.repartition(7)))
+    one, other = (
+        sorted(tuples(curves.cluster_sales_curves(s))) for s in (shapes, shapes.repartition(7))
+    )
     assert one == other
 
 
@@ -154,10 +169,13 @@ def test_product_lines_of_held_out_books_are_predicted_well(spark, data):
 def test_held_out_labels_do_not_affect_predictions(spark, sample):
     entries, cutoff = read_table(spark, sample, "title_catalog"), date(2020, 1, 1)
     relabelled = entries.withColumn(
-        "product_line", F.when(F.col("pub_date") >= cutoff, "Other").otherwise(F.col("product_line"))
+        "product_line", F.when(F.col("pub_date") >= cutoff, "Other")
+        .otherwise(F.col("product_line"))
     )
     one, other = (
-        sorted(tuples(predict_product_lines(rows, cutoff), "row_ord", "predicted_line", "confidence"))
+        sorted(
+            tuples(predict_product_lines(rows, cutoff), "row_ord", "predicted_line", "confidence")
+        )
         for rows in (entries, relabelled.repartition(3))
     )
     assert one == other

@@ -38,14 +38,24 @@ def test_dollar_text(spark):
 
 
 def test_only_plain_decimals_are_numbers(spark):
-    not_plain = dict.fromkeys(["n/a", " 3", "3\n", "1e3", "1,000", "", ".", "-", "٣", "9" * 30, None])
-    check(spark, parsing.parse_integer, {"3.0": 3, "-3.9": -3, "+07": 7, "-.5": 0, "4.": 4} | not_plain)
-    check(spark, parsing.parse_amount, {"-0.1234": -0.1234, "14.680000000000001": 14.68} | not_plain)
+    not_plain = dict.fromkeys(
+        ["n/a", " 3", "3\n", "1e3", "1,000", "", ".", "-", "٣", "9" * 30, None]
+    )
+    check(
+        spark,
+        parsing.parse_integer,
+        {"3.0": 3, "-3.9": -3, "+07": 7, "-.5": 0, "4.": 4} | not_plain,
+    )
+    check(
+        spark, parsing.parse_amount, {"-0.1234": -0.1234, "14.680000000000001": 14.68} | not_plain
+    )
 
 
 def test_dates_in_two_spellings(spark):
     good = dict.fromkeys(["2020-03-05", "3/5/2020", "03/05/2020"], date(2020, 3, 5))
-    bad = dict.fromkeys(["TBD", "2020", "2020-3-5", "2021-02-29", "13/5/2020", "3/5/20", "0000-01-01"])
+    bad = dict.fromkeys(
+        ["TBD", "2020", "2020-3-5", "2021-02-29", "13/5/2020", "3/5/20", "0000-01-01"]
+    )
     check(spark, parsing.parse_date, good | bad)
 
 
@@ -58,7 +68,9 @@ def test_a_month_needs_its_full_name_and_four_digits(spark):
     names = {"March": march, "mARCH": march, "Mar": None, "March ": None, "Aprıl": None, None: None}
     check(spark, lambda name: periods.month_start(name, F.lit("2020")), names)
     bad_years = dict.fromkeys(["20", "02020", "2020\n", "+202", " 202", "２０２０", "0000", "", None])
-    check(spark, lambda year: periods.month_start(F.lit("March"), year), {"2020": march} | bad_years)
+    check(
+        spark, lambda year: periods.month_start(F.lit("March"), year), {"2020": march} | bad_years
+    )
 
 
 def test_the_leading_year_of_a_label(spark):
@@ -76,7 +88,10 @@ def test_year_progress():
 
 
 @pytest.mark.parametrize(
-    ("as_of", "month"), [(date(2021, 8, 1), date(2021, 6, 1)), (date(2021, 2, 28), date(2020, 12, 1))]
+    ("as_of", "month"), [
+        (date(2021, 8, 1), date(2021, 6, 1)),
+        (date(2021, 2, 28), date(2020, 12, 1)),
+    ]
 )
 def test_the_last_reported_month(as_of, month):
     assert Settings(as_of, 2020, {}).last_reported_month == month

@@ -62,7 +62,11 @@ def test_sample_workbooks_leave_one_per_account_and_month(spark, sample, outputs
         _, path = max((line["received_at"], line["file_path"]) for line in rivals)
         lines = [line for line in rivals if line["file_path"] == path]
         action = "kept" if key not in new else "replaced" if key in old else "added"
-        expected.append(dict(lines[0], action=action, lines=len(lines), net_units=summed(lines, "net_units_sold")))
+        expected.append(
+            dict(
+                lines[0], action=action, lines=len(lines), net_units=summed(lines, "net_units_sold")
+            )
+        )
         surviving += lines
     assert_same_rows(queries.merge_workbook_redeliveries(spark, sample, outputs=outputs), expected)
     queries.merge_workbook_redeliveries(spark, sample, outputs=outputs)
@@ -73,12 +77,22 @@ def test_sample_workbooks_leave_one_per_account_and_month(spark, sample, outputs
 def test_sample_catalogs_update_and_insert(spark, sample, outputs):
     rows = files.expected_office_rows(sample, "catalog", ".csv")
     with_isbn = [row for row in rows if row["isbn_13"] is not None]
-    submitted = {key: group[0] for key, group in grouped(with_isbn, "account_id", "isbn_13").items()}
+    submitted = {
+        key: group[0] for key, group in grouped(with_isbn, "account_id", "isbn_13").items()
+    }
     stored = grouped(stored_rows(sample, "title_catalog"), "account_id", "isbn_13")
-    expected = [dict(row, row_ord=None, action="inserted") for key, row in submitted.items() if key not in stored]
+    expected = [
+        dict(row, row_ord=None, action="inserted")
+        for key, row in submitted.items()
+        if key not in stored
+    ]
     for key, entries in stored.items():
-        stated = {k: v for k, v in submitted.get(key, {}).items() if k in UPDATABLE and v is not None}
-        expected += [dict(e | stated, action="unchanged" if e | stated == e else "updated") for e in entries]
+        stated = {
+            k: v for k, v in submitted.get(key, {}).items() if k in UPDATABLE and v is not None
+        }
+        expected += [
+            dict(e | stated, action="unchanged" if e | stated == e else "updated") for e in entries
+        ]
     assert_same_rows(queries.upsert_catalog(spark, sample, outputs=outputs), expected)
     assert spark.table("presstally.catalog_rows_without_isbn").count() == len(rows) - len(with_isbn)
 
@@ -120,12 +134,16 @@ def test_a_later_delivery_builds_on_the_last_and_rewrites_only_its_years(spark,
     untouched = set(year.iterdir())
     second = delivered(spark, {"2020UK.xls": report_of(2), "y.xls": report_of(3), "2019.xls": b""})
     merges.merge_print_reports(stored, second, outputs)
-    assert sorted(values(spark.table("presstally.merged_print_sales"), "amount")) == [1, 2, 3, 10, 10]
+    assert sorted(
+        values(spark.table("presstally.merged_print_sales"), "amount")
+    ) == [1, 2, 3, 10, 10]
     assert set(year.iterdir()) == untouched
 
 
 @pytest.mark.parametrize("next_path", ["2020UK.xls", "2018.xls"])
-def test_a_merge_that_stops_while_swapping_a_year_loses_nothing(spark, outputs, monkeypatch, next_path):
+def test_a_merge_that_stops_while_swapping_a_year_loses_nothing(
+    spark, outputs, monkeypatch, next_path
+):
     stored = table(spark, "print_sales", dict(file_path="2020.xls"))
 
     def merge(path: str, amount: int):
@@ -149,7 +167,9 @@ def test_a_rate_once_stored_survives_a_corrected_quote(spark, outputs):
     march, april = date(2020, 3, 1), date(2020, 4, 1)
     stored = table(spark, "fx_rates", dict(rate_month=march, gbp=1.3))
     for rate, sources in ((1.1, ["stored", "quote"]), (9.9, ["stored", "stored"])):
-        quotes = table(spark, "fx_quotes", dict(quote_date=date(2020, 2, 28), currency="GBP", usd_rate=rate))
+        quotes = table(
+            spark, "fx_quotes", dict(quote_date=date(2020, 2, 28), currency="GBP", usd_rate=rate)
+        )
         updated = rates.update_fx_table(stored, quotes, march, april, outputs)
         assert values(updated.where("currency = 'GBP'").orderBy("rate_month"), "source") == sources
         wide = tuples(spark.table("presstally.updated_fx_rates"), "rate_month", "gbp", "eur")

@@ -43,12 +43,16 @@ def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, skewed, lookup, how
 def test_a_salted_join_shares_out_hot_and_null_keys(spark, skewed, lookup):
     with configured(spark, SHUFFLED | {"spark.sql.shuffle.partitions": "32"}):
         joined = joins.salted_join(skewed, lookup, ["key"])
-        per_task = Counter(values(joined.select("count", F.spark_partition_id().alias("task")), "task"))
+        per_task = Counter(
+            values(joined.select("count", F.spark_partition_id().alias("task")), "task")
+        )
     assert max(per_task.values()) < 60_000 / 6
 
 
 def test_adaptive_execution_can_split_a_lookup_join(spark, lookup):
-    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 2 = 0, 7, id) AS key", "md5(string(id))")
+    rows = spark.range(60_000, numPartitions=16).selectExpr(
+        "if(id % 2 = 0, 7, id) AS key", "md5(string(id))"
+    )
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -64,7 +68,9 @@ def test_joins_that_would_repeat_unmatched_lookup_rows_are_refused(skewed, looku
 
 def test_the_first_row_of_a_key_counts_even_with_a_null_value(spark):
     rows = [(5, "a", 1), (2, "a", None), (1, None, 3), (9, "b", 4)]
-    firsts = joins.first_per_key(literal_rows(spark, rows, "row_ord int, k string, v int"), "k", ["v"])
+    firsts = joins.first_per_key(
+        literal_rows(spark, rows, "row_ord int, k string, v int"), "k", ["v"]
+    )
     assert dict(tuples(firsts)) == {"a": None, "b": 4}
 
 
@@ -115,7 +121,9 @@ def test_numbering_follows_the_order_across_partitions(spark):
 
 def test_top_rows_put_nulls_last_and_break_ties(spark):
     rows = literal_rows(spark, [("d", None), ("c", 1), ("b", -1), ("a", 1)], "name string, n int")
-    assert tuples(reshape.top_ranked(rows, 9, "n", "name"), "rank", "name") == list(enumerate("acbd", 1))
+    assert tuples(
+        reshape.top_ranked(rows, 9, "n", "name"), "rank", "name"
+    ) == list(enumerate("acbd", 1))
     assert values(reshape.top_ranked(rows, 1, "n", "name"), "name") == ["a"]
 
 
@@ -161,7 +169,10 @@ def test_near_matches_are_those_that_comparing_all_pairs_finds(spark, max_distan
         for (shelf, probe), (other, target) in product(set(probes), set(targets))
         if shelf == other and (distance := edit_distance(probe, target)) <= max_distance
     ]
-    sides = [literal_rows(spark, [*rows, (1, None)], "shelf int, text string") for rows in (probes, targets)]
+    sides = [
+        literal_rows(spark, [*rows, (1, None)], "shelf int, text string")
+        for rows in (probes, targets)
+    ]
     assert_same_rows(near_matches(*sides, max_distance, ["shelf"], crowd), expected)
 
 

@@ -36,7 +36,10 @@ TABLES = {
 def listed(sample: str, kind: str, ending: str = "") -> list[dict]:
     """Rows of office files in the form of the stored tables, whose flags are text."""
     return [
-        {name: str(value).upper() if isinstance(value, bool) else value for name, value in row.items()}
+        {
+            name: str(value).upper() if isinstance(value, bool) else value
+            for name, value in row.items()
+        }
         for row in files.expected_office_rows(sample, kind, ending)
     ]
 
@@ -66,8 +69,12 @@ def loaded_for_review(spark, sample, tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("review"),
         print_sales=[line | dict(page_count=1) for line in files.expected_print_lines(sample)],
-        digital_sales=[line for line in files.expected_store_lines(sample) if line["sheet"] == "e-books"],
-        title_catalog=[row | dict(author_id=1, list_price=1) for row in listed(sample, "catalog", ".csv")],
+        digital_sales=[
+            line for line in files.expected_store_lines(sample) if line["sheet"] == "e-books"
+        ],
+        title_catalog=[
+            row | dict(author_id=1, list_price=1) for row in listed(sample, "catalog", ".csv")
+        ],
         fx_rates=stored_rows(sample, "fx_rates"),
     )
 
@@ -78,14 +85,23 @@ def is_descending(rows: list[dict], column: str) -> bool:
 
 
 def assert_complete_outputs(spark, root: str, data_dir: str) -> None:
-    counts = {row["output"]: row["row_count"] for row in run_sql(data_dir, runs_sql.RUN_ALL_REPORTS).to_pylist()}
+    counts = {
+        row["output"]: row["row_count"]
+        for row in run_sql(data_dir, runs_sql.RUN_ALL_REPORTS).to_pylist()
+    }
     for output, table in TABLES.items():
         assert spark.table(f"presstally.{table}").count() == counts[output]
     for output in counts.keys() - {"print_sales", "convert_digital_sales"}:
         assert len(read_export(root, output)) == counts[output]
-    assert len(list(Path(root).glob("statements/year=2020/*/*.txt"))) == counts["author_royalties"]
-
-    for report in ("frontlist_report", "product_line_totals", "public_domain_report", "royaltied_report", "jumbo_report"):
+    assert len(list(Path(root).glob("statements/2020/texts/*.txt"))) == counts["author_royalties"]
+
+    for report in (
+        "frontlist_report",
+        "product_line_totals",
+        "public_domain_report",
+        "royaltied_report",
+        "jumbo_report",
+    ):
         assert is_descending(read_export(root, report), "monthly_avg")
     assert is_descending(read_export(root, "life_year_crosstab"), "total_usd")
     pivot = read_export(root, "title_year_pivot")
@@ -112,7 +128,9 @@ def test_nothing_is_written_if_a_column_is_missing(spark, tmp_path, outputs):
 
 def test_a_failed_background_write_fails_the_job(spark, outputs):
     with pytest.raises(Exception, match="disk full"), Publisher(outputs) as publisher:
-        publisher.report("broken", spark.range(1).selectExpr("string(raise_error('disk full')) AS x"))
+        publisher.report(
+            "broken", spark.range(1).selectExpr("string(raise_error('disk full')) AS x")
+        )
 
 
 def test_the_run_from_archived_files_has_the_control_totals_of_their_rows(spark, sample, loaded):
@@ -130,14 +148,22 @@ def test_the_run_from_a_delivery_folder(spark, sample, inbox, loaded, outputs):
 def test_the_print_and_digital_review(spark, sample, inbox, loaded_for_review, outputs):
     (figures,) = run_sql(loaded_for_review, revenue_sql.REVENUE_DASHBOARD).to_pylist()
     (store,) = run_sql(loaded_for_review, digital_sql.DIGITAL_DASHBOARD).to_pylist()
-    expected = figures | store | dict(gap_usd=8500, titles_needed=int(8500 / figures["trimmed_mean"]))
+    expected = figures | store | dict(
+        gap_usd=8500, titles_needed=int(8500 / figures["trimmed_mean"])
+    )
     assert_same_rows(runs.run_print_digital_review(spark, sample), [expected])
 
     paths = ["--files", inbox, "--rates", f"{sample}/fx_rates.parquet", "--output", outputs.root]
     cli.main(["review", *paths, *TERMS, "--run-rate", "4000"], spark)
     assert read_export(outputs.root, "print_digital_review")[0]["gap_usd"] == "6000.0"
     assert len(read_export(outputs.root, "frontlist_report")) == figures["frontlist_count"]
-    for report in ("title_year_sales", "product_line_totals", "title_year_pivot", "public_domain_editions", "top_digital_titles"):
+    for report in (
+        "title_year_sales",
+        "product_line_totals",
+        "title_year_pivot",
+        "public_domain_editions",
+        "top_digital_titles",
+    ):
         assert read_export(outputs.root, report)
 
 
@@ -146,10 +172,19 @@ def test_the_digital_review(spark, sample, inbox, loaded_for_review, outputs):
     lines = len(stored_rows(loaded_for_review, "digital_sales"))
     assert_same_rows(runs.run_digital_review(spark, sample), [store | dict(lines=lines)])
 
-    paths = ["--workbooks", inbox, "--rates", f"{sample}/fx_rates.parquet", "--output", outputs.root]
+    paths = [
+        "--workbooks",
+        inbox,
+        "--rates",
+        f"{sample}/fx_rates.parquet",
+        "--output",
+        outputs.root,
+    ]
     cli.main(["digital-review", *paths], spark)
     best = run_sql(loaded_for_review, digital_sql.TOP_DIGITAL_TITLES).sort_by("rank")
-    assert [row["title"] for row in read_export(outputs.root, "top_digital_titles")] == best["title"].to_pylist()
+    assert [
+        row["title"] for row in read_export(outputs.root, "top_digital_titles")
+    ] == best["title"].to_pylist()
     for report, sql, key, column in (
         ("digital_lines_per_month", digital_sql.DIGITAL_LINES_PER_MONTH, "report_month", "lines"),
         ("units_by_title", digital_sql.DIGITAL_TITLE_TOTALS, "title", "net_units_sold"),
@@ -162,7 +197,10 @@ def test_the_digital_review(spark, sample, inbox, loaded_for_review, outputs):
 
 def test_built_rates_can_be_read_back_as_a_rate_file(spark, sample, outputs):
     span = ["--first-month", "2015-01", "--last-month", "2020-12"]
-    cli.main(["build-rates", "--quotes", f"{sample}/fx_quotes.parquet", "--output", outputs.root, *span], spark)
+    cli.main(
+        ["build-rates", "--quotes", f"{sample}/fx_quotes.parquet", "--output", outputs.root, *span],
+        spark,
+    )
     expected = run_sql(sample, currency_sql.BUILD_FX_TABLE).to_pylist()
     (file,) = Path(outputs.export_path("fx_rates")).glob("*.csv")
     header, *records = files.csv_records(file.read_bytes())
@@ -175,7 +213,9 @@ def test_built_rates_can_be_read_back_as_a_rate_file(spark, sample, outputs):
 def test_a_single_query_from_the_command_line(spark, sample, outputs):
     paths = ["--tables", sample, "--output", outputs.root, "--database", "books"]
     cli.main(["query", "royaltied_report", *paths, *TERMS], spark)
-    assert len(read_export(outputs.root, "royaltied_report_result")) == spark.table("books.royaltied").count()
+    assert len(
+        read_export(outputs.root, "royaltied_report_result")
+    ) == spark.table("books.royaltied").count()
 
 
 def test_the_cross_tab_has_a_column_for_every_label_however_odd(spark, tmp_path, outputs):
@@ -195,7 +235,9 @@ def test_the_cross_tab_has_a_column_for_every_label_however_odd(spark, tmp_path,
 
 def test_one_year_of_the_ledger_can_be_read_alone(spark, tmp_path, outputs):
     days = [date(2019, 12, 31), date(2020, 1, 1), None]
-    data = write_tables(tmp_path / "in", direct_sales=[dict(sale_date=d) for d in days], print_sales=[{}])
+    data = write_tables(
+        tmp_path / "in", direct_sales=[dict(sale_date=d) for d in days], print_sales=[{}]
+    )
     revenue.unified_sales_ledger(spark, data, outputs=outputs)
     assert spark.table("presstally.sales_ledger").count() == 4
     assert spark.read.parquet(outputs.table_path("sales_ledger/sale_year=2020")).count() == 2
@@ -203,6 +245,10 @@ def test_one_year_of_the_ledger_can_be_read_alone(spark, tmp_path, outputs):
 
 def test_clean_and_faulty_rows_together_are_the_input(spark, sample, outputs):
     quality.validate_digital_lines(spark, sample, outputs=outputs)
-    clean, faulty = (spark.table(f"presstally.{kind}_digital_sales") for kind in ("clean", "faulty"))
+    clean, faulty = (
+        spark.table(f"presstally.{kind}_digital_sales") for kind in ("clean", "faulty")
+    )
     assert not clean.isEmpty() and not faulty.isEmpty()
-    assert_same_rows(clean.union(faulty.select(clean.columns)), stored_rows(sample, "digital_sales"))
+    assert_same_rows(
+        clean.union(faulty.select(clean.columns)), stored_rows(sample, "digital_sales")
+    )

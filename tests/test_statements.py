@@ -1,29 +1,38 @@
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import unquote_plus
+
+import pyarrow as pa
+import pytest
 
 from presstally.plans import royalties
-from presstally.plans.statements import render_statements
+from presstally.plans.statements import AUTHOR_DETAILS, render_statements
 from presstally.queries.inputs import DEFAULTS, Inputs
 from presstally.queries.royalties import write_royalty_statements
 from presstally.sinks.statements import write_statements
+from presstally.tasks import text_files
 from tests.helpers import tuples, write_tables
 
 
 def read_statements(outputs, year=2020) -> dict[str, str]:
-    return {
-        unquote(folder.name.removeprefix("statement=")): "".join(
-            part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*"))
-        )
-        for folder in Path(outputs.statements_path(year)).glob("statement=*")
-    }
+    """Each statement by its file name, with any further parts appended."""
+    folder = Path(outputs.statements_path(year), "texts")
+    assert (folder / "_SUCCESS").exists()
+    texts = {}
+    for file in sorted(folder.glob("*.txt*")):
+        name = file.name.partition(".part-")[0]
+        texts[name] = texts.get(name, "") + file.read_text(encoding="utf-8")
+    return texts
 
 
 def one_book_each(folder: Path, last_names: dict[int, str | None], years=("2020",)) -> str:
     return write_tables(
         folder,
-        authors=[dict(author_id=n, last_name=name, full_name=f"Author {n}") for n, name in last_names.items()],
+        authors=[
+            dict(author_id=n, last_name=name, full_name=f"Author {n}")
+            for n, name in last_names.items()
+        ],
         title_catalog=[dict(isbn_13=n, asin=f"B{n}", author_id=n) for n in last_names],
         print_sales=[dict(isbn_13=n, report_year=year) for n in last_names for year in years],
         digital_sales=[dict(asin=f"B{n}", report_year=year) for n in last_names for year in years],
@@ -33,7 +42,10 @@ def one_book_each(folder: Path, last_names: dict[int, str | None], years=("2020"
 def test_the_layout_of_a_statement(spark, tmp_path, outputs):
     data = write_tables(
         tmp_path / "in",
-        authors=[dict(author_id=1, last_name="Lee", full_name="Ann Lee"), dict(author_id=1, last_name="LEE")],
+        authors=[
+            dict(author_id=1, last_name="Lee", full_name="Ann Lee"),
+            dict(author_id=1, last_name="LEE"),
+        ],
         title_catalog=[dict(isbn_13=1, asin="B1", product_id="007")],
         print_sales=[
             dict(title="A Very Long\nTitle That Is Cut", net_quantity=120, amount=1200.125),
@@ -44,7 +56,7 @@ def test_the_layout_of_a_statement(spark, tmp_path, outputs):
     settings = replace(DEFAULTS, publisher="Example Press")
     write_royalty_statements(spark, data, settings=settings, outputs=outputs)
     assert read_statements(outputs) == {
-        "1Lee": """\
+        "1Lee.txt": """\
 2020 royalty statement from Example Press
 Ann Lee
 
@@ -72,7 +84,7 @@ def test_sample_statements_hold_what_their_rows_say(spark, sample, outputs):
     texts = {unquote_plus(name): text for name, text in read_statements(outputs).items()}
     assert len(texts) == len(described) > 0
     for row in described:
-        _, in_print, in_store, footer = texts[row.statement_key].split("\n\n")
+        _, in_print, in_store, footer = texts[f"{row.statement_key}.txt"].split("\n\n")
         assert len(in_print.splitlines()) == row.print_lines + 3
         assert len(in_store.splitlines()) == row.digital_lines + 3
         assert in_print.endswith(f"${row.print_usd:,.2f}")
@@ -84,7 +96,8 @@ def test_every_author_gets_a_folder_of_their_own_whatever_the_name(spark, tmp_pa
     last_names = {1: "2", 12: None, 3: "O'Ray/../Estate", 4: "Ø" * 300, 5: "a=b%c*:?\n", 6: ""}
     write_royalty_statements(spark, one_book_each(tmp_path / "in", last_names), outputs=outputs)
     texts = read_statements(outputs)
-    index = tuples(spark.table("presstally.statements_2020"), "author_id", "statement")
+    listed = spark.read.csv(f"{outputs.statements_path(2020)}/*.csv", header=True, multiLine=True)
+    index = tuples(listed, "author_id", "file")
     assert len(texts) == len(index) == len(last_names)
     for author, name in index:
         assert texts[name].splitlines()[1] == f"Author {author}"
@@ -97,11 +110,11 @@ def test_a_rerun_replaces_its_year_and_leaves_the_others(spark, tmp_path, output
         write_royalty_statements(spark, before, settings=settings, outputs=outputs)
     first = read_statements(outputs)
     write_royalty_statements(spark, one_book_each(tmp_path / "after", {1: "A"}), outputs=outputs)
-    assert read_statements(outputs) == {"1A": first["1A"]}
-    assert set(read_statements(outputs, 2019)) == {"1A", "2B"}
+    assert read_statements(outputs) == {"1A.txt": first["1A.txt"]}
+    assert set(read_statements(outputs, 2019)) == {"1A.txt", "2B.txt"}
 
 
-def test_a_long_statement_is_written_by_several_tasks_and_reads_the_same(spark, tmp_path, outputs):
+def test_a_long_statement_is_written_in_parts_and_reads_the_same(spark, tmp_path, outputs):
     data = write_tables(
         tmp_path / "in",
         authors=[dict(author_id=1, full_name="Ann Lee")],
@@ -110,14 +123,39 @@ def test_a_long_statement_is_written_by_several_tasks_and_reads_the_same(spark,
         digital_sales=[dict(amount=n % 50) for n in range(900)],
     )
     inputs = Inputs(spark, data)
-    sources = inputs.sales, inputs.converted, inputs.catalog, inputs["authors"], 2020
-    due, lines = royalties.author_royalties(*sources, 0.3), royalties.author_sales_lines(*sources)
+    sources = inputs.sales, inputs.converted, inputs.catalog
+    due = royalties.author_royalties(*sources, inputs["authors"], 2020, 0.3)
+    lines = royalties.author_sales_lines(*sources, due, 2020, AUTHOR_DETAILS)
 
     def written(**options):
-        write_statements(render_statements(due, lines, 2020, "Press", **options), outputs, 2020)
-        sections = [part.splitlines() for part in read_statements(outputs)["1"].split("\n\n")]
-        files = list(Path(outputs.statements_path(2020)).glob("*/part-*"))
-        return [(rows[:2], Counter(rows), rows[-1]) for rows in sections], len(files)
+        rendered = render_statements(due, lines, 2020, "Press", **options)
+        files = write_statements(due, rendered, outputs, 2020)
+        sections = [part.splitlines() for part in read_statements(outputs)["1.txt"].split("\n\n")]
+        return [(rows[:2], Counter(rows), rows[-1]) for rows in sections], files
 
     (whole, one), (divided, several) = written(), written(lines_per_part=100)
-    assert divided == whole and one == 1 and several > 4
+    assert divided == whole and one == 1 and several == 3 + 9 - 1
+
+
+def test_a_task_that_dies_leaves_no_half_file_and_can_be_run_again(tmp_path):
+    folder = tmp_path / "100% Ann's #1"
+    (folder / text_files.UNFINISHED).mkdir(parents=True)
+
+    def batches(dies: bool):
+        yield pa.record_batch({"file": ["a.txt", "b.txt"], "text": ["é", "one"]})
+        if dies:
+            raise InterruptedError
+        yield pa.record_batch({"file": ["b.txt"], "text": ["two"]})
+
+    def contents():
+        return {file.name: file.read_text(encoding="utf-8") for file in folder.glob("*.txt")}
+
+    with pytest.raises(InterruptedError):
+        list(text_files.write_files(batches(dies=True), f"file:{folder}"))
+    assert contents() == {"a.txt": "é\n"}
+    list(text_files.write_files(batches(dies=False), f"file:{folder}"))
+    assert contents() == {"a.txt": "é\n", "b.txt": "one\ntwo\n"}
+
+
+def test_hadoop_names_for_s3_are_translated():
+    assert text_files.arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"

@@ -12,7 +12,9 @@ def cluster_session(settings: dict):
 
 
 def test_a_cluster_uses_the_folder_that_it_names():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    assert shared_folder(
+        cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})
+    ) == "hdfs:///work"
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -12,7 +12,15 @@ from presstally.sources.tables import stream_table
 from presstally.streaming import direct, store
 from tests import files
 from tests.awkward import awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, configured, run_sql, stored_rows, values, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    configured,
+    run_sql,
+    stored_rows,
+    values,
+    write_tables,
+)
 
 FEEDS = ("print_sales", "digital_sales", "direct_sales", "royalty_workbooks")
 PIECES = 3
@@ -54,14 +62,24 @@ def run_with_stops(spark, query, folder: Path, tables, outputs):
 @pytest.mark.parametrize(
     ("query", "sql", "table"),
     [
-        (streams.stream_digital_month_totals, streams_sql.STREAM_DIGITAL_MONTH_TOTALS, "digital_month_totals"),
+        (
+            streams.stream_digital_month_totals,
+            streams_sql.STREAM_DIGITAL_MONTH_TOTALS,
+            "digital_month_totals",
+        ),
         (streams.stream_latest_workbooks, streams_sql.STREAM_LATEST_WORKBOOKS, "latest_workbooks"),
-        (streams.stream_direct_daily_revenue, streams_sql.STREAM_DIRECT_DAILY_REVENUE, "direct_daily_revenue"),
+        (
+            streams.stream_direct_daily_revenue,
+            streams_sql.STREAM_DIRECT_DAILY_REVENUE,
+            "direct_daily_revenue",
+        ),
         (streams.stream_author_accruals, streams_sql.STREAM_AUTHOR_ACCRUALS, "author_accruals"),
     ],
     ids=["month_totals", "latest_workbooks", "daily_revenue", "accruals"],
 )
-def test_shuffled_input_and_repeated_batches_change_nothing(spark, tmp_path, outputs, query, sql, table):
+def test_shuffled_input_and_repeated_batches_change_nothing(
+    spark, tmp_path, outputs, query, sql, table
+):
     tables = awkward_tables(seed=3)
     expected = run_sql(write_tables(tmp_path / "whole", **tables), sql).to_pylist()
     result = run_with_stops(spark, query, tmp_path / "feed", tables, outputs)
@@ -71,14 +89,20 @@ def test_shuffled_input_and_repeated_batches_change_nothing(spark, tmp_path, out
 
 def test_each_workbook_is_loaded_or_rejected_once(spark, sample, tmp_path, outputs):
     tables = {"royalty_workbooks": stored_rows(sample, "royalty_workbooks")}
-    result = run_with_stops(spark, streams.stream_workbook_ingest, tmp_path / "feed", tables, outputs)
+    result = run_with_stops(
+        spark, streams.stream_workbook_ingest, tmp_path / "feed", tables, outputs
+    )
     sheets = {}
     for line in files.expected_store_lines(sample):
-        sheet = sheets.setdefault((line["file_path"], line["sheet"]), dict(line, lines=0, net_units=0))
+        sheet = sheets.setdefault(
+            (line["file_path"], line["sheet"]), dict(line, lines=0, net_units=0)
+        )
         sheet["lines"] += 1
         sheet["net_units"] += line["net_units_sold"] or 0
     assert_same_rows(result, sheets.values())
-    unloaded = {file["file_path"] for file in tables["royalty_workbooks"]} - {path for path, _ in sheets}
+    unloaded = (
+        {file["file_path"] for file in tables["royalty_workbooks"]} - {path for path, _ in sheets}
+    )
     rejected = spark.table("presstally.streamed_rejected_workbooks")
     assert sorted(values(rejected, "file_path")) == sorted(unloaded) != []
 

@@ -72,8 +72,12 @@ def test_any_currency_with_a_spot_rate_is_converted(inputs):
 
 def test_strict_conversion_fails_only_for_a_known_currency_without_a_rate(spark, inputs):
     def strictly(*codes):
-        lines = table(spark, "digital_sales", *[dict(currency=c, report_month="May") for c in codes])
-        return values(currency.convert_at_monthly_rate(lines, inputs["fx_rates"], strict=True), "usd")
+        lines = table(
+            spark, "digital_sales", *[dict(currency=c, report_month="May") for c in codes]
+        )
+        return values(
+            currency.convert_at_monthly_rate(lines, inputs["fx_rates"], strict=True), "usd"
+        )
 
     assert strictly("USD", "XXX") == [10, 0]
     with pytest.raises(SparkRuntimeException, match="No GBP rate for May 2020"):
@@ -99,7 +103,9 @@ def test_title_years_and_product_lines(inputs):
 
 def test_fewer_keys_or_kept_nulls_lose_fewer_titles(inputs):
     def reported(**options):
-        return set(values(titles.title_year_sales(inputs.sales, inputs.catalog, **options), "title"))
+        return set(
+            values(titles.title_year_sales(inputs.sales, inputs.catalog, **options), "title")
+        )
 
     assert reported(keys=titles.BRIEF_KEYS) == {"Alpha", "Beta", "Gamma"}
     assert reported(keep_null_keys=True) == {"Alpha", "Beta", "Gamma", "Orphan"}
@@ -157,24 +163,32 @@ def test_frontlist_and_jumbo(spark, example, inputs):
 @pytest.mark.parametrize(("exact", "bounds"), [(True, (12, 808)), (False, (10, 1000))])
 def test_the_mean_is_trimmed_by_revenue(spark, exact, bounds):
     figures = zip([10, 20, 30, 40, 1000], [1, 2, 3, 4, 100])
-    report = titles.frontlist_report(literal_rows(spark, figures, "usd int, monthly_avg int"), exact)
+    report = titles.frontlist_report(
+        literal_rows(spark, figures, "usd int, monthly_avg int"), exact
+    )
     assert tuples(titles.frontlist_summary(report)) == [(5, 110, *bounds, 3, 3)]
 
 
 def test_royalties_need_both_channels_unless_one_is_enough(spark, example):
     def due(**terms):
-        return sorted(tuples(royalties.author_royalties(spark, example, settings=replace(TERMS, **terms))))
+        return sorted(
+            tuples(royalties.author_royalties(spark, example, settings=replace(TERMS, **terms)))
+        )
 
     first = (1, "One", 200, 22.07, 222.07, 66.62)
     assert due() == [first]
     assert due(require_channels="any") == [first, (2, "Two", 60, 0, 60, 18)]
-    assert due(require_channels="any", statement_year=2019, royalty_rate=0.5) == [(1, "One", 100, 0, 100, 50)]
+    assert due(
+        require_channels="any", statement_year=2019, royalty_rate=0.5
+    ) == [(1, "One", 100, 0, 100, 50)]
 
 
 def test_dashboards(spark, example):
     assert tuples(digital.digital_dashboard(spark, example)) == [(22.07, "$22", 1, 1, 8)]
     figures = revenue.revenue_dashboard(spark, example, settings=TERMS).first()
-    assert figures[:8] == pytest.approx((10_000, 40.59, 9959.41, 395, 22.07, 30, 447.07, 487.11), abs=0.005)
+    assert figures[:8] == pytest.approx(
+        (10_000, 40.59, 9959.41, 395, 22.07, 30, 447.07, 487.11), abs=0.005
+    )
     assert figures[8:] == (1, 8, 1, 9.98, None, None)
     shown = values(revenue.dashboard_text(spark, example, settings=TERMS), "value")
     assert shown == [*"$10,000 $41 $9,959 $395 $22 $30 $447 $487 1 8 1 $9.98".split(), None, None]
