@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from presstally.functions.columns import as_column, as_double, quoted
+
 # Every amount has four decimals. Where wide decimals of different scales meet in a union, Spark
 # gives up decimals to keep the integer digits; one scale throughout prevents that.
 AMOUNT = "decimal(18,4)"
@@ -17,23 +19,29 @@ USD = "decimal(25,4)"
 _CENT = Decimal("0.0100")
 
 
-def as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
-
-
-def round_cents(value: Column | str) -> Column:
-    """Scale by 100 as a double, round half to even, and scale back to an exact decimal.
+def to_cents(value: Column | str) -> Column:
+    """Whole cents: `value` scaled by 100 as a double, and rounded half to even.
 
     Spark's `round` and `bround` work on the decimal text of a double instead, and give other
     results for values such as 1.015.
     """
-    return F.rint(as_double(value) * 100).cast("bigint") * F.lit(_CENT)
+    return F.rint(as_double(value) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as an exact amount."""
+    return cents * F.lit(_CENT)
+
+
+def round_cents(value: Column | str) -> Column:
+    """`value` as an exact amount in whole cents, rounded as in `to_cents`."""
+    return from_cents(to_cents(value))
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of `value`, optionally over some rows only; 0 when there is nothing to add."""
     if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
+        value = F.when(where, as_column(value))
     return F.coalesce(F.sum(value), F.lit(0))
 
 
@@ -43,6 +51,13 @@ def totals(*names: str, **renamed: str) -> list[Column]:
     return [total(source).alias(name) for name, source in sources.items()]
 
 
+def total_usd(lines: DataFrame, where: Column | None = None) -> Column:
+    """The `total` of `usd`, from `usd_cents` if the lines have it: integers add much faster."""
+    if "usd_cents" in lines.columns:
+        return from_cents(total("usd_cents", where)).alias("usd")
+    return total("usd", where).alias("usd")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient in doubles, null when the denominator is null or zero."""
     return F.try_divide(as_double(numerator), as_double(denominator))
@@ -67,8 +82,3 @@ def decimals_to_doubles(rows: DataFrame) -> DataFrame:
     """Turn exact amounts into doubles, once no more sums will be taken."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: as_double(quoted(name)) for name in names})
-
-
-def quoted(name: str) -> str:
-    """A column name made safe to refer to, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"

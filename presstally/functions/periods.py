@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presstally.functions.columns import as_column
+
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
@@ -31,7 +33,7 @@ def year_progress(as_of: date) -> YearProgress:
 
 def exact_year(label: Column | str = "report_year") -> Column:
     """The year of a label that is exactly four digits; null for any other, such as `2020 (1)`."""
-    label = F.col(label) if isinstance(label, str) else label
+    label = as_column(label)
     return F.when(label.rlike(r"^[0-9]{4}\z"), label.try_cast("int"))
 
 
@@ -42,7 +44,7 @@ def leading_year(label: Column | str = "report_year") -> Column:
 
 def month_start(month: Column | str = "report_month", year: Column | str = "report_year") -> Column:
     """The first day of a full English month name, in any case, and a four-digit year; else null."""
-    year = F.col(year) if isinstance(year, str) else year
+    year = as_column(year)
     numbers = ", ".join(f"'{name}', {number}" for number, name in enumerate(MONTH_NAMES, start=1))
     number = F.try_element_at(F.expr(f"map({numbers})"), F.lower(month))
     first_day = F.make_date(year.try_cast("int"), number, F.lit(1))

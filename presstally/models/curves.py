@@ -38,7 +38,7 @@ def cluster_sales_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
     curves = materialize(curves)
     cell = F.array(*[F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS for name in SHARES])
     cells = materialize(
-        curves.groupBy(cell.alias("cell")).count().coalesce(1).sortWithinPartitions("cell")
+        curves.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
     )
     if cells.count() < 2:
         return curves.withColumn("cluster", F.lit(0))

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.functions.money import USD, as_double, round_cents, totals
+from presstally.functions.columns import as_double
+from presstally.functions.money import USD, from_cents, round_cents, to_cents, totals
 from presstally.functions.parsing import finite
 from presstally.functions.periods import leading_year, month_start
 from presstally.sources.schemas import RATE_CURRENCIES
@@ -24,10 +25,11 @@ def long_rates(fx_rates: DataFrame) -> DataFrame:
 def monthly_rates(fx_rates: DataFrame) -> DataFrame:
     """The usable rates by `month_start` and `currency`, marked for broadcast.
 
-    `fx_rates` is keyed by month, so the calendar bounds this at 96 rows a year, whatever the
-    volume of sales.
+    `fx_rates` is keyed by `rate_month`, and only months that a report can name are kept. The
+    calendar thus bounds this at 96 rows a year and under a million in all, whatever the sales.
     """
-    rates = long_rates(fx_rates).where("usd_rate IS NOT NULL")
+    months = fx_rates.where("day(rate_month) = 1 AND year(rate_month) BETWEEN 1 AND 9999")
+    rates = long_rates(months).where("usd_rate IS NOT NULL")
     return F.broadcast(rates.withColumnRenamed("rate_month", "month_start"))
 
 
@@ -43,36 +45,35 @@ def convert_at_spot(print_sales: DataFrame, spot_rates: Mapping[str, float]) ->
 def convert_at_monthly_rate(
     digital_sales: DataFrame, fx_rates: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Add `month_start`, `usd_rate`, `usd` and `fx_status`, at the rate of the report month.
+    """Add `month_start`, its `usd_rate`, the amount as `usd` and `usd_cents`, and `fx_status`.
 
     `fx_status` is `converted`; `unknown_currency`, which earns 0; or `no_rate`, which leaves
     `usd` null or, if `strict`, fails the job. Another month's rate is never used.
     """
-    is_known = F.col("currency").isin(*KNOWN_CURRENCIES)
-    has_rate = F.isnotnull("usd_rate")
-    usd = F.when(is_known, round_cents(as_double("amount") * F.col("usd_rate"))).otherwise(0)
-    if strict:
-        problem = F.format_string("No %s rate for %s %s", "currency", "report_month", "report_year")
-        usd = F.when(is_known & ~has_rate, F.raise_error(problem)).otherwise(usd)
-    status = F.when(has_rate, "converted").when(is_known, "no_rate").otherwise("unknown_currency")
     # Writing the few rate months as text is far cheaper than reading every line's text as a date.
-    rates = monthly_rates(fx_rates).where("day(month_start) = 1").selectExpr(
+    rates = monthly_rates(fx_rates).selectExpr(
         "lower(date_format(month_start, 'MMMM')) AS month_name",
         "date_format(month_start, 'yyyy') AS report_year",
         "currency",
         "usd_rate",
     )
+    month_name = F.expr("if(currency = 'USD', NULL, lower(report_month))")
+    is_known = F.col("currency").isin(*KNOWN_CURRENCIES)
+    has_rate = F.isnotnull("usd_rate")
+    cents = F.when(is_known, to_cents(as_double("amount") * F.col("usd_rate"))).otherwise(0)
+    if strict:
+        problem = F.format_string("No %s rate for %s %s", "currency", "report_month", "report_year")
+        cents = F.when(is_known & ~has_rate, F.raise_error(problem)).otherwise(cents)
+    status = F.when(has_rate, "converted").when(is_known, "no_rate").otherwise("unknown_currency")
     return (
-        digital_sales.withColumn(
-            "month_name", F.expr("if(currency = 'USD', NULL, lower(report_month))")
-        )
+        digital_sales.withColumn("month_name", month_name)
         .join(rates, ["month_name", "report_year", "currency"], "left")
         .select(
-            *digital_sales.columns,
+            *digital_sales.drop("month_start").columns,
             month_start().alias("month_start"),
             F.expr("if(currency = 'USD', 1D, usd_rate) AS usd_rate"),
         )
-        .withColumns({"usd": usd, "fx_status": status})
+        .withColumns({"usd": from_cents(cents), "usd_cents": cents, "fx_status": status})
     )
 
 

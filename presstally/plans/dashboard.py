@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstally.functions.money import as_double, format_money, ratio, total, totals
+from presstally.functions.columns import as_double
+from presstally.functions.money import format_money, ratio, total, totals
 from presstally.functions.periods import DAYS_PER_YEAR, year_progress
 from presstally.operators.reshape import side_by_side, union_reports
 from presstally.plans.digital import digital_totals
@@ -69,10 +70,9 @@ def ytd_revenue(
 
     The store's lifetime `digital_totals` come with it, from the same pass over its lines.
     """
-    this_year = F.when(labelled(as_of.year), F.col("usd"))
     return side_by_side(
         print_ytd(revenue, as_of, print_year),
-        digital_totals(converted.withColumn("digital_ytd_usd", this_year), ["digital_ytd_usd"]),
+        digital_totals(converted, digital_ytd_usd=labelled(as_of.year)),
         filter_current_year(direct_sales, as_of).agg(*totals(direct_ytd_usd="usd_revenue")),
     ).withColumn("ytd_usd", F.expr("print_ytd_usd + digital_ytd_usd + direct_ytd_usd"))
 

@@ -1,11 +1,9 @@
 """Reports on the online store. `converted` stands for lines from `digital_in_dollars`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstally.functions.money import format_money, totals
+from presstally.functions.money import format_money, total_usd, totals
 from presstally.functions.periods import month_start
 from presstally.operators.heavy_hitters import heavy_hitters
 from presstally.operators.reshape import top_ranked, union_reports, with_values
@@ -30,7 +28,9 @@ def digital_in_dollars(
 
 def dated_lines(digital_sales: DataFrame) -> DataFrame:
     """The lines whose banner names a month, with its first day as `month_start`."""
-    return with_values(digital_sales.withColumn("month_start", month_start()), "month_start")
+    # Spark would copy a plain column's expression into the filter, and read each banner twice.
+    parsed_once = F.explode(F.array(month_start()))
+    return with_values(digital_sales.withColumn("month_start", parsed_once), "month_start")
 
 
 def digital_title_totals(converted: DataFrame) -> DataFrame:
@@ -38,7 +38,11 @@ def digital_title_totals(converted: DataFrame) -> DataFrame:
     return (
         with_values(converted, "title")
         .groupBy("title")
-        .agg(F.count("*").alias("lines"), *totals("net_units", "net_units_sold", "usd"))
+        .agg(
+            F.count("*").alias("lines"),
+            *totals("net_units", "net_units_sold"),
+            total_usd(converted),
+        )
     )
 
 
@@ -70,15 +74,19 @@ def distinct_products() -> list[Column]:
     ]
 
 
-def digital_totals(converted: DataFrame, further_sums: Sequence[str] = ()) -> DataFrame:
-    """One row with lifetime `lines`, `digital_usd`, stated `net_units` and `distinct_products`."""
-    sums = ("digital_usd", "net_units", *further_sums)
+def digital_totals(converted: DataFrame, **subtotals: Column) -> DataFrame:
+    """One row with lifetime `lines`, `digital_usd`, stated `net_units` and `distinct_products`.
+
+    Each of `subtotals` adds a column with the dollars of the lines that meet its condition.
+    """
+    dollars = {"digital_usd": None, **subtotals}
     # Two distinct counts triple the rows that they read, so the lines are summed first.
     per_product = converted.groupBy("asin", "isbn").agg(
         F.count("*").alias("lines"),
-        *totals(*further_sums, digital_usd="usd", net_units="net_units_sold"),
+        *totals(net_units="net_units_sold"),
+        *[total_usd(converted, where).alias(name) for name, where in dollars.items()],
     )
-    return per_product.agg(*totals("lines", *sums), *distinct_products())
+    return per_product.agg(*totals("lines", "net_units", *dollars), *distinct_products())
 
 
 def digital_dashboard(converted: DataFrame) -> DataFrame:

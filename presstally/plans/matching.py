@@ -1,5 +1,7 @@
 """Links that the catalog lacks, suggested from titles and author names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,13 @@ def match_uncatalogued_titles(
     )
 
 
-def credited_names(sales: DataFrame, in_store: DataFrame, catalog: DataFrame) -> DataFrame:
+def credited_names(
+    sales: DataFrame, in_store: DataFrame, catalog: DataFrame, sums: Sequence[str] = ()
+) -> DataFrame:
     """`lines` per `author_name` as written and `credited_id`, the catalog's author or null.
 
-    If both inputs have `usd`, it is summed too.
+    The columns `sums`, which both channels must have, are added up too.
     """
-    sums = ["usd"] if "usd" in sales.columns and "usd" in in_store.columns else []
 
     def credited(lines: DataFrame, key: str, entries: DataFrame) -> DataFrame:
         per_product = with_values(lines, "author").groupBy("author", key)

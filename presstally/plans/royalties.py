@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.functions.money import USD, round_cents, royalty_due, total, totals
+from presstally.functions.money import USD, round_cents, royalty_due, total, total_usd, totals
 from presstally.functions.periods import exact_year
 from presstally.operators.joins import first_per_key, lookup_join, salted_join
 from presstally.operators.reshape import union_reports, with_values
@@ -27,7 +27,7 @@ MINIMUM_PAYOUT = 25
 
 def filter_statement_year(lines: DataFrame, year: int) -> DataFrame:
     """The lines whose period label contains `year`, so that `2020 (1)` counts toward 2020."""
-    return lines.where(F.col("report_year").contains(str(year)))
+    return lines.where(_names_year(year))
 
 
 def roster(authors: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def author_earnings(
     """
 
     def per_product(lines: DataFrame, key: str) -> DataFrame:
-        return lines.groupBy(key, *by).agg(F.count("*").alias("lines"), *totals("usd"))
+        return lines.groupBy(key, *by).agg(F.count("*").alias("lines"), total_usd(lines))
 
     in_print = per_product(sales, "isbn_13").join(isbn_entries(catalog, ["author_id"]), "isbn_13")
     in_store = per_product(converted, "asin").join(_store_authors(catalog), "asin")
@@ -133,11 +133,11 @@ def royalty_history(
     rate: float,
 ) -> DataFrame:
     """Royalties per rostered author and `statement_year`, with the `channels` that had sales."""
-    named_years = F.filter(
-        F.lit(list(years)), lambda year: F.col("report_year").contains(year.cast("string"))
-    )
-    earnings = author_earnings(sales, converted, catalog, ["report_year"]).withColumn(
-        "statement_year", F.explode(named_years)
+    named_years = F.array(*[F.when(_names_year(year), year) for year in years])
+    earnings = (
+        author_earnings(sales, converted, catalog, ["report_year"])
+        .withColumn("statement_year", F.explode(named_years))
+        .where("statement_year IS NOT NULL")
     )
     return (
         settle(author_revenue(earnings, ["statement_year"]), rate)
@@ -266,13 +266,17 @@ def unattributed_revenue(converted: DataFrame, catalog: DataFrame, authors: Data
     outcome = F.expr("coalesce(outcome, if(asin IS NULL, 'no_asin', 'uncatalogued'))")
     return (
         converted.groupBy("asin", "report_year")
-        .agg(F.count("*").alias("lines"), *totals("usd"))
+        .agg(F.count("*").alias("lines"), total_usd(converted))
         .join(outcomes, "asin", "left")
         .groupBy("report_year", outcome.alias("outcome"))
         .agg(*totals("lines", "usd"))
     )
 
 
+def _names_year(year: int) -> Column:
+    return F.col("report_year").contains(str(year))
+
+
 def _store_authors(catalog: DataFrame) -> DataFrame:
     return first_per_key(catalog, "asin", ["author_id"])
 

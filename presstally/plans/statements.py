@@ -21,30 +21,30 @@ HEADING, PRINT_LINES, BETWEEN_CHANNELS, DIGITAL_LINES, TOTALS = range(5)
 
 
 class Cell(NamedTuple):
-    """A column of a statement's table: heading, width (negative to align left) and SQL."""
+    """A column of a statement's table, with its least width and the SQL of its value."""
 
     heading: str
     width: int
     value: str
+    is_number: bool = False
 
 
-# Two decimals, and more only where a line has fractions of a cent.
-_USD = Cell("USD", 14, "regexp_replace(string(usd), '0?0$', '')")
-_CURRENCY = Cell("Currency", -8, "currency")
-_TITLE = Cell("Title", -CELL_WIDTH, "title")
+_USD = Cell("USD", 14, "usd_text", is_number=True)
+_CURRENCY = Cell("Currency", 8, "currency")
+_TITLE = Cell("Title", CELL_WIDTH, "title")
 PRINT_CELLS = (
-    Cell("Year", -8, "report_year"),
-    Cell("Units", 9, "units"),
+    Cell("Year", 8, "report_year"),
+    Cell("Units", 9, "units", is_number=True),
     _USD,
     _TITLE,
-    Cell("Product", -12, "product"),
+    Cell("Product", 12, "product"),
     _CURRENCY,
 )
 DIGITAL_CELLS = (
     _CURRENCY,
     _TITLE,
-    Cell("ASIN", -12, "product"),
-    Cell("Net units", 9, "units"),
+    Cell("ASIN", 12, "product"),
+    Cell("Net units", 9, "units", is_number=True),
     _USD,
 )
 
@@ -68,7 +68,9 @@ def render_statements(
     """
     author = ["author_id", *AUTHOR_DETAILS]
     is_print = F.col("channel") == "print"
-    listed = lines.select(
+    # Two decimals, and more only where a line has fractions of a cent.
+    usd_text = F.regexp_replace(F.col("usd").cast("string"), "0?0$", "")
+    listed = lines.withColumn("usd_text", usd_text).select(
         *author,
         F.when(is_print, PRINT_LINES).otherwise(DIGITAL_LINES),
         F.when(is_print, _table_row(PRINT_CELLS)).otherwise(_table_row(DIGITAL_CELLS)),
@@ -126,17 +128,17 @@ def _part(lines_per_part: int) -> Column:
     )
 
 
-def _row_format(cells: Sequence[Cell]) -> str:
-    return "  ".join(f"%{cell.width}s" for cell in cells)
-
-
-def _table_heading(cells: Sequence[Cell]) -> str:
-    return _row_format(cells) % tuple(cell.heading for cell in cells)
+def _table_heading(cells: Sequence[Cell]) -> Column:
+    return _table_row([cell._replace(value=f"'{cell.heading}'") for cell in cells])
 
 
 def _table_row(cells: Sequence[Cell]) -> Column:
-    texts = [F.expr(f"left(coalesce(string({cell.value}), ''), {CELL_WIDTH})") for cell in cells]
-    return F.rtrim(_one_line(F.format_string(_row_format(cells), *texts)))
+    def padded(cell: Cell) -> Column:
+        text = f"coalesce(string({cell.value}), '')"
+        width = f"least(greatest(length({text}), {cell.width}), {CELL_WIDTH})"
+        return F.expr(f"{'lpad' if cell.is_number else 'rpad'}({text}, {width})")
+
+    return F.rtrim(_one_line(F.concat_ws("  ", *map(padded, cells))))
 
 
 def _one_line(text: Column) -> Column:

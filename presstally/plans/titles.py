@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.functions.money import as_double, monthly_average, ratio, total, totals
+from presstally.functions.columns import as_double
+from presstally.functions.money import monthly_average, ratio, total, totals
 from presstally.functions.text import title_suffix
 from presstally.operators.joins import first_per_key
 from presstally.operators.ranking import running_total

@@ -98,7 +98,7 @@ def recoverable_royalties(spark: SparkSession, data_dir: str, *, settings=DEFAUL
     """Per author, the lifetime revenue and royalty that gaps in the catalog keep from them."""
     inputs = Inputs(spark, data_dir, settings)
     credits = materialize(
-        matching.credited_names(inputs.sales, inputs.converted, inputs["title_catalog"])
+        matching.credited_names(inputs.sales, inputs.converted, inputs["title_catalog"], ["usd"])
     )
     resolved = matching.resolve_author_names(credits, inputs["authors"])
     return matching.recoverable_royalties(credits, resolved, settings.royalty_rate)

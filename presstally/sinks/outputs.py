@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from presstally.functions.money import quoted
+from presstally.functions.columns import quoted
 from presstally.storage import fresh_folder, qualify
 
 CSV_OPTIONS = {

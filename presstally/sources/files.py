@@ -81,14 +81,14 @@ def with_office_kind(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal `files` out evenly. Moving a file costs little beside unpacking it.
+def spread(files: DataFrame, *piece: str) -> DataFrame:
+    """Deal `files`, or each `piece` of them, out evenly. Moving them costs less than unpacking.
 
     A scan cannot divide a row group, which may hold many thousands of files.
     """
     spark = files.sparkSession
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return files.repartition(tasks, "file_path")
+    return files.repartition(tasks, "file_path", *piece)
 
 
 def _as_deliveries(files: DataFrame, root: str) -> DataFrame:

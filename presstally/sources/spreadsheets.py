@@ -32,17 +32,16 @@ def xlsx_blocks(
 
 
 def csv_blocks(files: DataFrame) -> DataFrame:
-    """One `block` per UTF-8 CSV file: `error`, `header` and the non-empty `rows` below it.
+    """UTF-8 CSV files as blocks with an `error` or a `header` and the non-empty `rows` below it.
 
     Records are numbered like the rows of a sheet, the header being 1.
     """
-    records = F.col("records")
-    rows = delimited.numbered_rows(F.slice(records, 2, F.array_size(records)), ",", first_row_no=2)
     text = delimited.decode_utf8(F.col("content"))
-    return spread(files).withColumn("records", delimited.split_records(text)).select(
+    opened = files.withColumn("records", delimited.split_records(text)).selectExpr(
         *files.drop("content").columns,
-        F.lit(0).alias("block"),
-        F.when(records.isNull(), "the text is not UTF-8").alias("error"),
-        delimited.split_fields(F.get(records, 0), ",").alias("header"),
-        F.filter(rows, lambda row: F.array_max(row.cells) != "").alias("rows"),
+        "if(records IS NULL, 'the text is not UTF-8', NULL) AS error",
+        "get(records, 0) AS header",
+        "slice(records, 2, array_size(records)) AS body",
     )
+    blocks = delimited.record_blocks(opened, ",", first_row_no=2)
+    return blocks.withColumn("rows", F.filter("rows", lambda row: F.array_max(row.cells) != ""))

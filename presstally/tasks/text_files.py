@@ -8,6 +8,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 
 UNFINISHED = "_unfinished"
@@ -20,12 +21,11 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     half of one.
     """
     file_system, root = FileSystem.from_uri(arrow_uri(folder))
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     draft = f"{root}/{UNFINISHED}/{uuid.uuid4().hex}"
     files = 0
-    for name, lines in groupby(rows, key=itemgetter(0)):
-        with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
-            for _, text in lines:
+    for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for _, text in pieces:
                 stream.write(f"{text}\n".encode())
         file_system.move(draft, f"{root}/{name}")
         files += 1
@@ -35,3 +35,12 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 def arrow_uri(hadoop_path: str) -> str:
     """A qualified Hadoop path as the URI by which Arrow knows it."""
     return quote(re.sub("^s3[an]:", "s3:", hadoop_path), safe="/:@")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """The name and the joined lines of each file in each batch."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        texts = pc.binary_join(lines, pa.scalar("\n", batch["text"].type))
+        yield from zip(runs.values.to_pylist(), texts.to_pylist())
