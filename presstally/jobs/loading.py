@@ -3,10 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from presstally.functions.periods import leading_year
 from presstally.jobs.publishing import Publisher, in_order
+from presstally.operators.ranking import number_in_order
 from presstally.plans import quality
+from presstally.plans.catalog import flags_as_text
 from presstally.plans.currency import missing_rates
 from presstally.sinks.outputs import Outputs
 from presstally.sources import office, print_reports, workbooks
@@ -18,11 +21,16 @@ def save_sales(outputs: Outputs, name: str, lines: DataFrame) -> DataFrame:
     return outputs.save_table(name, lines.withColumn("sale_year", leading_year()), ["sale_year"])
 
 
+def accept_print_reports(files: DataFrame, publisher: Publisher) -> DataFrame:
+    """The lines of `files`, while `rejected_print_reports` is written with those that give none."""
+    publisher.table("rejected_print_reports", print_reports.rejected_print_reports(files))
+    return print_reports.read_print_reports(files)
+
+
 def load_print_reports(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace `print_sales` by the lines of `files`; `rejected_print_reports` lists the rest."""
     with Publisher(outputs) as publisher:
-        publisher.table("rejected_print_reports", print_reports.rejected_print_reports(files))
-        return save_sales(outputs, "print_sales", print_reports.read_print_reports(files))
+        return save_sales(outputs, "print_sales", accept_print_reports(files, publisher))
 
 
 def load_workbooks(
@@ -37,12 +45,25 @@ def load_workbooks(
         return save_sales(outputs, table, workbooks.workbook_lines(opened))
 
 
-def load_office_files(files: DataFrame, form: office.OfficeFormat, outputs: Outputs) -> DataFrame:
-    """Replace `office_<kind>` by the files' rows; `rejected_office_<kind>` lists the rest."""
-    table = f"office_{form.kind}"
+def load_office_files(
+    files: DataFrame, form: office.OfficeFormat, outputs: Outputs, table: str | None = None
+) -> DataFrame:
+    """Replace `table`, or `office_<kind>`, by the files' rows, taken as entered on arrival.
+
+    `rejected_office_<kind>` lists the unreadable files.
+    """
     with cached(office.open_office_files(files, form)) as opened, Publisher(outputs) as publisher:
-        publisher.table(f"rejected_{table}", office.rejected_office_files(opened))
-        return outputs.save_table(table, office.office_rows(opened, form))
+        publisher.table(f"rejected_office_{form.kind}", office.rejected_office_files(opened))
+        rows = office.office_rows(opened, form).withColumnRenamed("received_at", "entered_at")
+        return outputs.save_table(table or f"office_{form.kind}", rows)
+
+
+def load_list(
+    files: DataFrame, form: office.OfficeFormat, outputs: Outputs, table: str
+) -> DataFrame:
+    """Pool hand-kept lists in `table`, whose `row_ord` goes by file path and then by row."""
+    rows = flags_as_text(load_office_files(files, form, outputs).drop("extra"))
+    return outputs.save_table(table, number_in_order(rows, ["file_path", "row_no"], "row_ord"))
 
 
 def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
@@ -55,8 +76,7 @@ def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
 def validate_digital_lines(digital_sales: DataFrame, outputs: Outputs) -> DataFrame:
     """Sort the rows into `clean_digital_sales` and `faulty_digital_sales`; return the latter."""
     flagged = quality.flag_faults(digital_sales, materialize(quality.repeated_lines(digital_sales)))
+    is_clean = F.col("reasons") == ""
     with Publisher(outputs) as publisher:
-        publisher.table(
-            "clean_digital_sales", flagged.where("reasons = ''").drop("copies", "reasons")
-        )
-        return outputs.save_table("faulty_digital_sales", flagged.where("reasons <> ''"))
+        publisher.table("clean_digital_sales", flagged.where(is_clean).drop("copies", "reasons"))
+        return outputs.save_table("faulty_digital_sales", flagged.where(~is_clean))

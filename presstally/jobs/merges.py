@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.periods import leading_year, month_start
-from presstally.jobs.loading import load_office_files, load_workbooks
+from presstally.jobs.loading import accept_print_reports, load_office_files, load_workbooks
 from presstally.jobs.publishing import Publisher
 from presstally.operators.ranking import number_in_order
 from presstally.operators.reshape import union_reports
@@ -18,7 +18,8 @@ from presstally.plans.digital import dated_lines
 from presstally.plans.quality import WORKBOOK
 from presstally.sinks.outputs import Outputs
 from presstally.sinks.rolling import RollingTable
-from presstally.sources import office, print_reports
+from presstally.sources import office
+from presstally.sources.print_reports import period_from_filename
 from presstally.storage import materialize
 
 
@@ -27,17 +28,14 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
 
     Returns one row per file of the table, with what happened to it.
     """
-
-    def by_year(lines: DataFrame) -> DataFrame:
-        # Taken from the path, so that all copies of a report fall in the same partition.
-        return lines.withColumn(
-            "sale_year", leading_year(print_reports.period_from_filename("file_path"))
-        )
-
+    # Taken from the path, so that all copies of a report fall in the same partition.
+    year = leading_year(period_from_filename("file_path"))
     with Publisher(outputs) as publisher:
-        publisher.table("rejected_print_reports", print_reports.rejected_print_reports(files))
-        delivered = materialize(by_year(print_reports.read_print_reports(files)))
-        table = _yearly_table(outputs, "merged_print_sales", by_year(print_sales), delivered)
+        delivered = materialize(
+            accept_print_reports(files, publisher).withColumn("sale_year", year)
+        )
+        seed = print_sales.withColumn("sale_year", year)
+        table = _yearly_table(outputs, "merged_print_sales", seed, delivered)
         step = table.next_step()
         changes = materialize(merging.report_changes(table.read(), delivered))
         table.apply(step, lambda stored: merging.replace_reports(stored, delivered), delivered)
@@ -89,6 +87,7 @@ def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs)
 def _yearly_table(
     outputs: Outputs, name: str, stored: DataFrame, delivered: DataFrame
 ) -> RollingTable:
+    """A table that starts as `stored`, with room for the further columns of `delivered`."""
     seed = union_reports(stored, delivered.where("false"))
     return RollingTable(outputs, name, seed.schema, "sale_year", seed)
 
@@ -97,6 +96,5 @@ def _place_new_entries(merged: DataFrame) -> DataFrame:
     is_new = F.col("action") == "inserted"
     first_free = merged.agg(F.expr("coalesce(max(row_ord), 0) + 1")).scalar()
     placed = number_in_order(merged.where(is_new), merging.EDITION, "row_ord")
-    return merged.where(~is_new).unionByName(
-        placed.withColumn("row_ord", F.col("row_ord") + first_free)
-    )
+    appended = placed.withColumn("row_ord", F.col("row_ord") + first_free)
+    return merged.where(~is_new).unionByName(appended)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from presstally.jobs import loading, publishing
 from presstally.jobs.publishing import Publisher
 from presstally.jobs.statements import issue_statements
-from presstally.operators.ranking import number_in_order
 from presstally.plans import dashboard, digital, pivots, products, royalties, titles
 from presstally.plans.catalog import REPORTING_COLUMNS, dedupe_catalog, prepare_catalog
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
-from presstally.sources import office, print_reports
+from presstally.sources import office
 from presstally.sources.files import Deliveries
 from presstally.sources.schemas import RATE_CURRENCIES
 from presstally.sources.tables import require_columns, table_path
@@ -110,26 +109,24 @@ def run_reports_from_files(
 ) -> DataFrame:
     """`run_reports` on delivered files, all accounts pooled, with the XLSX catalogs.
 
-    Each file is unpacked once. Unusable files are listed in the `rejected_*` tables.
+    Each file is unpacked once, and unusable ones are listed in the `rejected_*` tables. Afterwards
+    `outputs.tables` holds all the stored tables that a report needs.
     """
     require_columns({"fx_rates": fx_rates}, {"fx_rates": NEEDED_COLUMNS["fx_rates"]})
-    reports, office_files = deliveries.print_reports, deliveries.office_files
+    own_files, catalogs = deliveries.office_files, office.CATALOG.only(".xlsx")
     with Publisher(outputs) as loads:
-        loads.table("rejected_print_reports", print_reports.rejected_print_reports(reports))
         inputs = [
-            loads.start(materialize, print_reports.read_print_reports(reports)),
+            loads.start(materialize, loading.accept_print_reports(deliveries.print_reports, loads)),
             loads.start(loading.load_workbooks, deliveries.workbooks, outputs),
-            loads.start(loading.load_office_files, office_files, office.LEDGER, outputs),
-            loads.start(load_list, office_files, office.CATALOG.only(".xlsx"), outputs),
-            loads.start(load_list, office_files, office.ROSTER, outputs),
+            loads.start(
+                loading.load_office_files, own_files, office.LEDGER, outputs, "direct_sales"
+            ),
+            loads.start(loading.load_list, own_files, catalogs, outputs, "title_catalog"),
+            loads.start(loading.load_list, own_files, office.ROSTER, outputs, "authors"),
+            # The rates may have been read from the very table that they now replace.
+            loads.table("fx_rates", materialize(fx_rates)),
         ]
-    return run_reports(SalesData(*[rows.result() for rows in inputs], fx_rates), outputs, settings)
-
-
-def load_list(files: DataFrame, form: office.OfficeFormat, outputs: Outputs) -> DataFrame:
-    """Hand-kept lists pooled into one, whose `row_ord` goes by file path and then by row."""
-    rows = loading.load_office_files(files, form, outputs).drop("extra")
-    return number_in_order(rows, ["file_path", "row_no"], "row_ord")
+    return run_reports(SalesData(*[rows.result() for rows in inputs]), outputs, settings)
 
 
 def _publish_title_years(publisher: Publisher, sales: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from presstally.jobs import loading
 from presstally.jobs.publishing import Publisher
-from presstally.jobs.reporting import load_list
 from presstally.operators.reshape import side_by_side
 from presstally.plans import dashboard, digital, pivots, products, titles
 from presstally.plans.catalog import prepare_catalog
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
-from presstally.sources import office, print_reports, workbooks
+from presstally.sources import office, workbooks
 from presstally.sources.files import Deliveries
 from presstally.storage import materialize
 
@@ -48,13 +47,9 @@ def review_print_and_digital(
     years = settings.years
     with Publisher(outputs) as publisher:
         ebooks = publisher.start(_publish_ebooks, publisher, deliveries.workbooks, fx_rates)
-        entries = publisher.start(
-            load_list, deliveries.office_files, office.CATALOG.only(".csv"), outputs
-        )
-        publisher.table(
-            "rejected_print_reports", print_reports.rejected_print_reports(deliveries.print_reports)
-        )
-        lines = print_reports.read_print_reports(deliveries.print_reports)
+        catalogs = deliveries.office_files, office.CATALOG.only(".csv")
+        entries = publisher.start(loading.load_list, *catalogs, outputs, "title_catalog")
+        lines = loading.accept_print_reports(deliveries.print_reports, publisher)
         sales = materialize(titles.sum_sales(titles.print_in_dollars(lines, settings.spot_rates)))
         catalog = prepare_catalog(entries.result(), settings.as_of)
 

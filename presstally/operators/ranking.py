@@ -11,8 +11,11 @@ from presstally.storage import materialize
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add a column `name` that rises from 0, with gaps, along the unique key `order`."""
-    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    """Add a column `name` that rises from 0, with gaps, along the unique key `order`.
+
+    The gaps differ from run to run, so store the result before reading it twice.
+    """
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], measure: str) -> DataFrame:

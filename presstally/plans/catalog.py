@@ -47,6 +47,12 @@ def normalize_flags(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({f: parse_flag(F.col(f)) for f in FLAGS if types[f] == "string"})
 
 
+def flags_as_text(rows: DataFrame) -> DataFrame:
+    """Write boolean columns as `TRUE` and `FALSE`, the form in which the catalog is stored."""
+    flags = [name for name, data_type in rows.dtypes if data_type == "boolean"]
+    return rows.withColumns({name: F.upper(F.col(name).cast("string")) for name in flags})
+
+
 def project_catalog(catalog: DataFrame) -> DataFrame:
     """Only the columns that reports use, with `product_id` as text."""
     product_id = F.col("product_id").cast("string")

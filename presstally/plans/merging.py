@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from presstally.functions.money import totals
 from presstally.operators.joins import lookup_join
 from presstally.operators.reshape import union_reports, with_values
+from presstally.plans.catalog import flags_as_text
 from presstally.plans.quality import ACCOUNT_MONTH, WORKBOOK
 
 EDITION = ("account_id", "isbn_13")
@@ -121,18 +122,11 @@ def upsert_catalog(stored: DataFrame, submitted: DataFrame) -> DataFrame:
     The first submission per account and ISBN overwrites the `UPDATABLE` values that it states,
     in every entry of that edition. If there is none it is inserted, with a null `row_ord`.
     """
-    types = dict(stored.dtypes)
-    stated = [name for name in submitted.columns if name in types and name not in EDITION]
-    values = [
-        F.expr(f"upper(string({name})) AS {name}")
-        if data_type == "boolean" and types[name] == "string"
-        else F.col(name)
-        for name, data_type in submitted.select(*stated).dtypes
-    ]
+    stated = [name for name in submitted.drop(*EDITION).columns if name in stored.columns]
     submissions = (
-        with_values(submitted, "isbn_13")
+        with_values(flags_as_text(submitted), "isbn_13")
         .groupBy(*EDITION)
-        .agg(F.min_by(F.struct(*values), F.struct("file_path", "row_no")).alias("new"))
+        .agg(F.min_by(F.struct(*stated), F.struct("file_path", "row_no")).alias("new"))
     )
     merged = {name: f"coalesce(new.{name}, {name})" for name in UPDATABLE}
     is_same = " AND ".join(f"{value} <=> {name}" for name, value in merged.items())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from presstally.functions.columns import quoted
+from presstally.sources.tables import table_path
 from presstally.storage import fresh_folder, qualify
 
 CSV_OPTIONS = {
@@ -21,7 +22,7 @@ CSV_OPTIONS = {
 class Outputs:
     """An output folder, and the database in which its tables can be queried.
 
-    Below `root` lie `tables/<name>` (Parquet), `exports/<name>` (CSV), `statements` (text) and
+    Below `root` lie `tables/<name>.parquet`, `exports/<name>` (CSV), `statements` (text) and
     `state`, from which streams and merges resume.
     """
 
@@ -34,8 +35,13 @@ class Outputs:
         """Outputs in a new folder on the session's shared storage."""
         return cls(spark, fresh_folder(spark, "output"))
 
+    @property
+    def tables(self) -> str:
+        """The folder of the tables, laid out so that queries can take it as their input."""
+        return f"{self.root}/tables"
+
     def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
+        return table_path(self.tables, name)
 
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
@@ -71,14 +77,11 @@ class Outputs:
         columns = ", ".join(
             f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema
         )
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {self._location('')}"
-        )
+        database = f"{quoted(self.database)} {self._location(self.tables)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet {partitions}"
-            f" LOCATION {self._location(name)}"
-        )
+        location = self._location(self.table_path(name))
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} {location}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
@@ -93,6 +96,6 @@ class Outputs:
         writer.partitionBy(*partition_by).parquet(self.table_path(name))
         self.register_table(name, rows.schema, partition_by)
 
-    def _location(self, name: str) -> str:
-        path = qualify(self.spark, self.table_path(name))
-        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _location(self, path: str) -> str:
+        escaped = qualify(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"

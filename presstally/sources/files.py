@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presstally.session import shuffle_partitions
 from presstally.sources.tables import BYTES_PER_BATCH, read_tables
 from presstally.storage import qualify
 
@@ -86,8 +85,10 @@ def spread(files: DataFrame, *piece: str) -> DataFrame:
 
     A scan cannot divide a row group, which may hold many thousands of files.
     """
-    spark = files.sparkSession
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    if files.isStreaming:
+        return files
+    # As many tasks as the scan has, which goes by the size of the files, but no idle cores.
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     return files.repartition(tasks, "file_path", *piece)
 
 

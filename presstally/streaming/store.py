@@ -60,13 +60,12 @@ def month_totals(
 
     table = RollingTable(outputs, "digital_month_totals", summarise(lines).schema)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        def added(current: DataFrame) -> DataFrame:
-            both = union_reports(current, arrived)
-            return both.groupBy(*keys).agg(*totals("lines", "net_units", "usd"))
+    def added(*parts: DataFrame) -> DataFrame:
+        return union_reports(*parts).groupBy(*keys).agg(*totals("lines", "net_units", "usd"))
 
+    def add(batch: DataFrame, batch_id: int) -> None:
         with consumed(summarise(batch)) as arrived:
-            table.apply(batch_id, added)
+            table.apply(batch_id, lambda current: added(current, arrived))
 
     with large_state(outputs.spark):
         return LiveTable([start(new_lines, table.name, outputs, add, every, "update")], table.read)
@@ -90,16 +89,13 @@ def latest_workbooks(lines: DataFrame, outputs: Outputs, every: str | None = Non
         outputs, "latest_workbooks", by_year(merging.latest_workbooks(shape)).schema, "sale_year"
     )
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        def added(current: DataFrame) -> DataFrame:
-            return (
-                union_reports(current, arrived)
-                .groupBy(*WORKBOOK, "sale_year")
-                .agg(F.max("received_at").alias("received_at"), *totals("lines", "net_units"))
-            )
+    def added(*parts: DataFrame) -> DataFrame:
+        sums = [F.max("received_at").alias("received_at"), *totals("lines", "net_units")]
+        return union_reports(*parts).groupBy(*WORKBOOK, "sale_year").agg(*sums)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
         with consumed(by_year(merging.workbook_totals(batch))) as arrived:
-            versions.apply(batch_id, added, touched_by=arrived)
+            versions.apply(batch_id, lambda current: added(current, arrived), touched_by=arrived)
             leaders = by_year(merging.latest_workbooks(versions.read(arrived)))
             latest.apply(batch_id, lambda _: leaders, touched_by=arrived)
 

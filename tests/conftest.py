@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from presstally import build_session
 from presstally.sinks.outputs import Outputs
+from tests.plan_checks import plan_faults
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The test queries end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -22,6 +26,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_writes(monkeypatch):
+    """Check the plan of everything that is written, intermediate results included."""
+    writer = DataFrame.write.fget
+
+    def checked(rows: DataFrame):
+        assert not plan_faults(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(checked))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at three scales."""

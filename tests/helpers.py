@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from presstally.sources.schemas import SCHEMAS
+from tests.plan_checks import plan_faults
 
 RECEIVED = datetime(2021, 1, 15)
 
@@ -113,6 +114,7 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
         plain = [tuple(_plain(row[name]) for name in actual.columns) for row in rows]
         return sorted(plain, key=lambda row: [_sort_key(value) for value in row])
 
+    assert not plan_faults(actual)
     found, wanted = ordered(actual.toArrow().to_pylist()), ordered(expected)
     assert len(found) == len(wanted)
     for got, want in zip(found, wanted):
@@ -130,12 +132,6 @@ def read_export(root: str | Path, name: str) -> list[dict]:
     return rows
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan with which `rows` were computed, after adaptive execution."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

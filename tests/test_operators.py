@@ -12,7 +12,9 @@ from presstally.operators.heavy_hitters import heavy_hitters
 from presstally.operators.near_matches import near_matches
 from presstally.operators.ranking import number_in_order, running_total
 from presstally.operators.reshape import literal_rows
-from tests.helpers import assert_same_rows, configured, final_plan, tuples, values
+from presstally.storage import materialize
+from tests.helpers import assert_same_rows, configured, tuples, values
+from tests.plan_checks import final_plan
 
 SHUFFLED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,7 +117,7 @@ def test_running_totals_continue_across_ranges_and_through_ties(spark):
 def test_numbering_follows_the_order_across_partitions(spark):
     rows = spark.range(2000, numPartitions=4).selectExpr("md5(string(id)) AS name")
     with configured(spark, SHUFFLED):
-        numbers = values(number_in_order(rows, ["name"], "n").orderBy("name"), "n")
+        numbers = values(materialize(number_in_order(rows, ["name"], "n")).orderBy("name"), "n")
     assert numbers == sorted(set(numbers)) and len(numbers) == 2000
 
 

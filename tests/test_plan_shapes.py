@@ -1,58 +1,22 @@
-"""No query may use a plan that works only on small data."""
+"""The shape of particular plans. All that tests write or compare also passes `plan_faults`."""
 
 import re
 
-import pytest
-
-from presstally.cli import available_queries
-from presstally.queries import royalties, titles
+from presstally.queries import digital, royalties, titles
 from tests.helpers import configured
+from tests.plan_checks import FORBIDDEN, final_plan, physical_plan, plan_faults
 
 NEVER_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-FORBIDDEN = {
-    "all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python row by row": r"BatchEvalPython",
-    "a window over the whole table": r"Window \[.*\], \[[^\]]* NULLS (FIRST|LAST)\]\n.*Sort .*\n"
-    r".*Exchange SinglePartition|Window .*\n.*Exchange SinglePartition",
-    "an exact percentile in one buffer": r"partial_percentile\(",
-}
-
-
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """Collects the plan of everything that is written, intermediate results included."""
-    frame_type, plans = type(spark.range(0)), []
-    writer = frame_type.write.fget
-
-    def recording(rows):
-        plans.append(physical_plan(rows))
-        return writer(rows)
-
-    monkeypatch.setattr(frame_type, "write", property(recording))
-    return plans
-
-
-@pytest.mark.parametrize("query", available_queries().values(), ids=available_queries())
-def test_no_step_needs_all_rows_in_one_place(spark, data_root, written_plans, query):
-    with configured(spark, NEVER_BROADCAST | {"spark.sql.shuffle.partitions": "2"}):
-        written_plans.append(physical_plan(query(spark, str(data_root / "sf0.001"))))
-    for fault, pattern in FORBIDDEN.items():
-        assert not any(re.search(pattern, plan) for plan in written_plans), fault
 
 
 def test_the_forbidden_shapes_are_recognised(spark):
+    spark.udf.register("row_by_row", lambda value: value, "bigint")
     bad = spark.sql(
-        """SELECT sum(a.id) OVER (ORDER BY a.id), (SELECT percentile(id, 0.5) FROM range(9))
+        """SELECT sum(a.id) OVER (ORDER BY a.id), row_by_row(b.id),
+            (SELECT percentile(id, 0.5) FROM range(9))
         FROM range(9) a, range(9) b"""
     )
-    found = {
-        fault for fault, pattern in FORBIDDEN.items() if re.search(pattern, physical_plan(bad))
-    }
-    assert found == FORBIDDEN.keys() - {"Python row by row"}
+    assert plan_faults(bad) == FORBIDDEN.keys()
 
 
 def test_royalties_read_one_year_and_broadcast_only_the_rates(spark, sample):
@@ -68,3 +32,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample):
         assert "TakeOrderedAndProject" in physical_plan(titles.top_title_years(spark, sample))
         per_line = physical_plan(titles.top_editions_per_line(spark, sample))
     assert re.search(r"WindowGroupLimit .*Partial", per_line)
+
+
+def test_estimates_read_the_sales_once(spark, sample):
+    for query, table in (
+        (digital.approx_bestsellers, "digital_sales"),
+        (digital.approx_distinct_products, "digital_sales"),
+        (titles.approx_revenue_quantiles, "print_sales"),
+    ):
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            estimates = query(spark, sample)
+            assert not plan_faults(estimates)
+            assert final_plan(estimates).count(f"{table}.parquet") == 1

@@ -17,6 +17,8 @@ from presstally.queries import (
     quality,
     revenue,
     revenue_sql,
+    royalties,
+    royalties_sql,
     runs,
     runs_sql,
 )
@@ -144,6 +146,13 @@ def test_the_run_from_a_delivery_folder(spark, sample, inbox, loaded, outputs):
     assert_complete_outputs(spark, outputs.root, loaded)
     assert not spark.table("presstally.rejected_workbooks").isEmpty()
 
+    # The tables that the run loaded can serve as the input of any query.
+    for query, sql in (
+        (revenue.revenue_dashboard, revenue_sql.REVENUE_DASHBOARD),
+        (royalties.author_royalty_history, royalties_sql.AUTHOR_ROYALTY_HISTORY),
+    ):
+        assert_same_rows(query(spark, outputs.tables), run_sql(loaded, sql).to_pylist())
+
 
 def test_the_print_and_digital_review(spark, sample, inbox, loaded_for_review, outputs):
     (figures,) = run_sql(loaded_for_review, revenue_sql.REVENUE_DASHBOARD).to_pylist()
@@ -240,7 +249,7 @@ def test_one_year_of_the_ledger_can_be_read_alone(spark, tmp_path, outputs):
     )
     revenue.unified_sales_ledger(spark, data, outputs=outputs)
     assert spark.table("presstally.sales_ledger").count() == 4
-    assert spark.read.parquet(outputs.table_path("sales_ledger/sale_year=2020")).count() == 2
+    assert spark.read.parquet(outputs.table_path("sales_ledger") + "/sale_year=2020").count() == 2
 
 
 def test_clean_and_faulty_rows_together_are_the_input(spark, sample, outputs):
