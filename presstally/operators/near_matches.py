@@ -45,9 +45,10 @@ def near_matches(
         probes = _cut(probes, probe_cuts, max_distance + 1)
         targets = _cut(targets, target_cuts, max_distance + 1)
         crowded = materialize(_crowded_blocks(probes, targets, crowd, max_distance))
-        settled = probes.drop("rest").join(crowded, "block", "left_anti")
-        candidates.append(settled.join(targets.drop("rest"), [*within, "block"]))
-        if crowded.isEmpty():
+        is_last_cut = crowded.isEmpty()
+        settled = probes if is_last_cut else probes.join(crowded, "block", "left_anti")
+        candidates.append(settled.drop("rest").join(targets.drop("rest"), [*within, "block"]))
+        if is_last_cut:
             break
         probes, targets = (
             materialize(side.join(crowded, "block", "left_semi").distinct())

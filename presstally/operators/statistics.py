@@ -6,14 +6,15 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.operators.reshape import literal_rows, union_reports, with_values
+from presstally.operators.reshape import literal_rows, union_reports
 
 PERCENTS = (5, 25, 50, 75, 95)
 QUARTILES = (25, 50, 75)
 # Estimated percentiles are off by at most one part in this many of the rows.
 ESTIMATE_ACCURACY = 10_000
 
-_SERIES = ["scope", "measure"]
+_SERIES = ("scope", "measure")
+_MOMENTS = ("n", "mean", "stddev", "minimum", "maximum")
 # Values fall into ordered slices, each a thousandth wider than the last: fewer than 180,000
 # slices cover all numbers of up to 38 digits, however many rows there are.
 _SLICE = "CAST(signum(value) * floor(log1p(abs(value)) * 1000) AS INT)"
@@ -23,30 +24,32 @@ def percent_name(percent: int) -> str:
     return f"p{percent:02d}"
 
 
-def in_scopes(rows: DataFrame, scopes: Mapping[str, Column] | None = None) -> DataFrame:
-    """Each row once for the `scope` 'all', and once more for each named condition it meets."""
-    names = [F.when(applies, name) for name, applies in (scopes or {}).items()]
-    return rows.withColumn("scope", F.explode(F.array(F.lit("all"), *names))).dropna(subset="scope")
-
-
-def percentiles(
+def summarise_measures(
     rows: DataFrame,
     measures: Sequence[str],
     percents: Sequence[int] = PERCENTS,
     scopes: Mapping[str, Column] | None = None,
     exact: bool = True,
 ) -> DataFrame:
-    """One row per `scope` and `measure` that has values, with their count `n` and `p05`, ...
+    """`n`, `mean`, sample `stddev`, `minimum`, `maximum` and percentiles such as `p05`.
+
+    There is a row for each `measure` that has values in a `scope`: 'all' rows, or those that meet
+    one of the named conditions `scopes`.
 
-    Exact percentiles are interpolated linearly at position p * (n - 1). Estimates are values
-    from the data, found in a single pass with a sketch of fixed size.
+    Exact percentiles are interpolated linearly at position p * (n - 1). They read `rows` twice, so
+    materialize them first if they are costly. Estimates are values from the data, found in a
+    single pass with a sketch of fixed size.
     """
-    values = _values(rows, measures, scopes)
+    values = _values(rows, measures, scopes or {})
     if exact:
-        return _exact_percentiles(values, percents)
+        return _exact_summary(values, percents)
     estimates = F.percentile_approx("value", [p / 100 for p in percents], ESTIMATE_ACCURACY)
     return values.groupBy(*_SERIES).agg(
         F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
         *[estimates[index].alias(percent_name(p)) for index, p in enumerate(percents)],
     )
 
@@ -58,21 +61,7 @@ def describe_measures(
     scopes: Mapping[str, Column] | None = None,
     exact: bool = True,
 ) -> DataFrame:
-    """Count, mean, sample deviation, extremes and percentiles per `scope` and `measure`.
-
-    Nulls are ignored. A measure without values keeps its row, with `n` 0. `rows` is read more
-    than once, so materialize it first if it is costly.
-    """
-    moments = (
-        _values(rows, measures, scopes)
-        .groupBy(*_SERIES)
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
-    )
+    """`summarise_measures` as a complete table: a measure without values has a row with `n` 0."""
     empty = literal_rows(
         rows.sparkSession,
         product(["all", *(scopes or {})], measures, [0]),
@@ -80,7 +69,7 @@ def describe_measures(
     )
     figures = ["n", "mean", "stddev", "minimum", *map(percent_name, percents), "maximum"]
     return (
-        union_reports(empty, moments, percentiles(rows, measures, percents, scopes, exact))
+        union_reports(empty, summarise_measures(rows, measures, percents, scopes, exact))
         .groupBy(*_SERIES)
         .agg(*[F.max(name).alias(name) for name in figures])
     )
@@ -106,44 +95,36 @@ def profile_from_counts(counts: DataFrame, dtypes: Sequence[tuple[str, str]]) ->
     return counts.select(F.inline(F.array(*entries)))
 
 
-def _values(
-    rows: DataFrame, measures: Sequence[str], scopes: Mapping[str, Column] | None
-) -> DataFrame:
+def _values(rows: DataFrame, measures: Sequence[str], scopes: Mapping[str, Column]) -> DataFrame:
+    """One row of `scope`, `measure` and `value` for each value in each scope that it is in."""
+    names = [F.when(applies, name) for name, applies in scopes.items()]
     doubles = [F.col(name).cast("double") for name in measures]
     return (
-        in_scopes(rows, scopes)
-        .select("scope", *doubles)
+        rows.select(F.explode(F.array(F.lit("all"), *names)).alias("scope"), *doubles)
+        .where("scope IS NOT NULL")
         .unpivot("scope", list(measures), "measure", "value")
         .where("value IS NOT NULL")
     )
 
 
-def _exact_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
+def _exact_summary(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Count the rows per slice to see where each wanted position lies; sort only those slices."""
-    # The join below would filter nulls for one reader only, and the two could not share a scan.
-    sliced = with_values(values.withColumn("slice", F.expr(_SLICE)), *_SERIES, "slice")
-    counts = sliced.groupBy(*_SERIES, "slice", "value").count()
-    series = Window.partitionBy(*_SERIES)
+    sliced = values.withColumn("slice", F.expr(_SLICE))
     # `start` is the position, from 0, of the first row of a slice or, below, of a value.
     holds_neighbour = "start <= lower + 1 AND start + count > lower"
     wanted = (
-        counts.groupBy(*_SERIES, "slice")
-        .agg(F.sum("count").alias("count"))
-        .withColumns(
-            {
-                "n": F.sum("count").over(series),
-                "start": F.sum("count").over(series.orderBy("slice")) - F.col("count"),
-            }
-        )
+        _histogram(sliced)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("lower", F.expr("percent * (n - 1) DIV 100"))
         .where(holds_neighbour)
         .drop("count")
     )
     in_slice = Window.partitionBy(*_SERIES, "percent", "slice").orderBy("value")
-    # At most two slices are wanted per series and percent.
+    # At most two slices are wanted per series and percent. Equal values are counted, not sorted.
     neighbours = (
-        counts.join(F.broadcast(wanted), [*_SERIES, "slice"])
+        sliced.join(F.broadcast(wanted), [*_SERIES, "slice"])
+        .groupBy(*wanted.columns, "value")
+        .count()
         .withColumn("start", F.col("start") + F.sum("count").over(in_slice) - F.col("count"))
         .where(holds_neighbour)
     )
@@ -153,4 +134,34 @@ def _exact_percentiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
         weight = f"({percent} * (n - 1) % 100) / 100"
         return F.expr(f"{low} + ({high} - {low}) * ({weight})").alias(percent_name(percent))
 
-    return neighbours.groupBy(*_SERIES, "n").agg(*map(interpolated, percents))
+    return neighbours.groupBy(*_SERIES, *_MOMENTS).agg(*map(interpolated, percents))
+
+
+def _histogram(sliced: DataFrame) -> DataFrame:
+    """The `count` and `start` of each slice, with the `_MOMENTS` of its whole series."""
+    partition = f"PARTITION BY {', '.join(_SERIES)}"
+    series = f"OVER ({partition})"
+    squared_deviations = f"sum(count * (variance + pow(centre - mean, 2))) {series}"
+    return (
+        sliced.groupBy(*_SERIES, "slice")
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("value").alias("centre"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .selectExpr("*", f"sum(count) {series} AS n", f"sum(count * centre) {series} AS total")
+        .withColumn("mean", F.expr("total / n"))
+        .selectExpr(
+            *_SERIES,
+            "slice",
+            "count",
+            f"sum(count) OVER ({partition} ORDER BY slice) - count AS start",
+            "n",
+            "mean",
+            f"sqrt(try_divide({squared_deviations}, n - 1)) AS stddev",
+            f"min(low) {series} AS minimum",
+            f"max(high) {series} AS maximum",
+        )
+    )

@@ -20,7 +20,7 @@ from presstally.operators.statistics import (
     QUARTILES,
     describe_measures,
     percent_name,
-    percentiles,
+    summarise_measures,
 )
 from presstally.plans.catalog import FLAGS, isbn_entries
 from presstally.plans.currency import convert_at_spot
@@ -115,7 +115,9 @@ def title_year_statistics(title_years: DataFrame, exact: bool = True) -> DataFra
 
 def estimate_revenue_quantiles(title_years: DataFrame) -> DataFrame:
     """Revenue percentiles of `all` title-years and the `frontlist`, from one pass of a sketch."""
-    estimates = percentiles(title_years, ["usd"], scopes={"frontlist": is_new()}, exact=False)
+    estimates = summarise_measures(
+        title_years, ["usd"], scopes={"frontlist": is_new()}, exact=False
+    )
     cells = ", ".join(f"{percent}, {percent_name(percent)}" for percent in PERCENTS)
     return estimates.selectExpr(
         "scope", "n", f"stack({len(PERCENTS)}, {cells}) AS (percent, usd_estimate)"
@@ -133,7 +135,7 @@ def filter_frontlist(title_years: DataFrame) -> DataFrame:
 
 def revenue_quantiles(title_years: DataFrame, exact: bool = True) -> DataFrame:
     """The 5th and 95th percentile of revenue, as `p05_usd` and `p95_usd`; no row without input."""
-    found = percentiles(title_years, ["usd"], (5, 95), exact=exact)
+    found = summarise_measures(title_years, ["usd"], (5, 95), exact=exact)
     return found.selectExpr("p05 AS p05_usd", "p95 AS p95_usd")
 
 
