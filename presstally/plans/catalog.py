@@ -33,6 +33,8 @@ REPORTING_COLUMNS = (
     "list_price",
 )
 
+_KEY = ("key_kind", "key_value")
+
 
 def prepare_catalog(title_catalog: DataFrame, as_of: date) -> DataFrame:
     """The catalog as the reports take it: boolean flags, `months_in_print`, no other columns."""
@@ -123,7 +125,7 @@ def key_conflicts(catalog: DataFrame) -> DataFrame:
     """The ISBNs, ASINs and product ids that are entered more than once."""
     return (
         _product_keys(catalog, "author_id", "title")
-        .groupBy("key_kind", "key_value")
+        .groupBy(*_KEY)
         .agg(
             F.count("*").alias("entries"),
             F.min("row_ord").alias("first_row_ord"),
@@ -142,7 +144,6 @@ def edition_families(
     Every entry links only to the first entry with the same key, which keeps the graph as small
     as the catalog. That first entry also carries the key's sales, so that they count once.
     """
-    key = ["key_kind", "key_value"]
     keys = _product_keys(catalog)
     sold_in_print = print_sales.selectExpr(
         "'isbn_13' AS key_kind", "string(isbn_13) AS key_value", "net_quantity AS print_units"
@@ -153,11 +154,11 @@ def edition_families(
     units = ("print_units", "digital_units")
     firsts = materialize(
         union_reports(keys, sold_in_print, sold_in_store)
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(F.min("row_ord").alias("node"), F.count("row_ord").alias("entries"), *totals(*units))
         .where("entries > 0")
     )
-    links = lookup_join(keys, firsts.where("entries > 1"), key, "inner")
+    links = lookup_join(keys, firsts.where("entries > 1"), _KEY, "inner")
     components = materialize(connected_components(links.selectExpr("row_ord AS a", "node AS b")))
 
     def with_family(rows: DataFrame) -> DataFrame:
@@ -182,6 +183,6 @@ def edition_families(
 def _product_keys(catalog: DataFrame, *keep: str) -> DataFrame:
     return (
         catalog.withColumn("isbn_13", F.col("isbn_13").cast("string"))
-        .unpivot(["row_ord", *keep], list(PRODUCT_KEYS), "key_kind", "key_value")
+        .unpivot(["row_ord", *keep], list(PRODUCT_KEYS), *_KEY)
         .where("key_value IS NOT NULL")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.money import totals
-from presstally.operators.joins import lookup_join
+from presstally.operators.joins import lookup_join, salted_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.plans.catalog import flags_as_text
 from presstally.plans.quality import ACCOUNT_MONTH, WORKBOOK
@@ -20,7 +20,7 @@ UPDATABLE = ("title", "product_line", "pub_date", "author_id", "list_price")
 def replace_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Print lines in which each delivered file takes the place of the stored one of its path."""
     paths = delivered.select("file_path").distinct()
-    return union_reports(lookup_join(stored, paths, ["file_path"], "left_anti"), delivered)
+    return union_reports(salted_join(stored, paths, ["file_path"], "left_anti"), delivered)
 
 
 def report_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,74 +1,73 @@
-"""Revenue across the three channels, from one ledger."""
+"""Revenue across the three channels. `in_print` and `in_store` are lines that have `usd`."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.functions.money import ratio, totals
-from presstally.functions.periods import leading_year, month_sequence
+from presstally.functions.money import ratio, total_usd, totals
+from presstally.functions.periods import leading_year, month_sequence, month_start
 from presstally.operators.reshape import fill_series, union_reports, with_values
 
 TRAILING_MONTHS = 12
 
 
 def sales_ledger(in_print: DataFrame, in_store: DataFrame, direct_sales: DataFrame) -> DataFrame:
-    """Every sale of every `channel` as one row; the first two inputs already have `usd`."""
-
-    def entries(lines: DataFrame, channel: str, product: str, units: str, usd: str) -> DataFrame:
-        return lines.selectExpr(
-            f"'{channel}' AS channel",
+    """Every sale of every `channel` as one row, with its year, product, units and dollars."""
+    products = {"print": "isbn_13", "digital": "coalesce(asin, isbn)", "direct": "isbn_13"}
+    units = {"print": "net_quantity", "digital": "net_units_sold", "direct": "quantity"}
+    entries = [
+        lines.select(
+            F.lit(channel).alias("channel"),
             "account_id",
-            "sale_year",
-            f"string({product}) AS product",
-            f"{units} AS units",
-            f"{usd} AS usd",
+            year.alias("sale_year"),
+            F.expr(products[channel]).cast("string").alias("product"),
+            F.col(units[channel]).alias("units"),
+            "usd",
         )
-
-    in_print, in_store = (
-        rows.withColumn("sale_year", leading_year()) for rows in (in_print, in_store)
-    )
-    direct = direct_sales.withColumn("sale_year", F.year("sale_date"))
-    return union_reports(
-        entries(in_print, "print", "isbn_13", "net_quantity", "usd"),
-        entries(in_store, "digital", "coalesce(asin, isbn)", "net_units_sold", "usd"),
-        entries(direct, "direct", "isbn_13", "quantity", "usd_revenue"),
-    )
+        for channel, (lines, year) in _channels(in_print, in_store, direct_sales).items()
+    ]
+    return union_reports(*entries)
 
 
-def channel_year_revenue(ledger: DataFrame) -> DataFrame:
+def channel_year_revenue(
+    in_print: DataFrame, in_store: DataFrame, direct_sales: DataFrame
+) -> DataFrame:
     """Dollars per channel, and `all`, and year: its `share` and its ratio to the year before."""
-    per_year = (
-        with_values(ledger, "sale_year")
-        .groupBy("channel", "sale_year")
-        .agg(F.count("*").alias("lines"), *totals("usd"))
-        .withColumn("channel", F.expr("explode(array(channel, 'all'))"))
-        .groupBy("channel", "sale_year")
-        .agg(*totals("lines", "usd"))
-    )
+    per_channel = [
+        lines.groupBy(year.alias("year"))
+        .agg(F.count("*").alias("lines"), total_usd(lines))
+        .selectExpr(f"stack(2, '{channel}', year, 'all', year) AS (channel, sale_year)", "*")
+        for channel, (lines, year) in _channels(in_print, in_store, direct_sales).items()
+    ]
     whole_year = F.expr("max(if(channel = 'all', usd, NULL))").over(Window.partitionBy("sale_year"))
     year_before = Window.partitionBy("channel").orderBy("sale_year").rangeBetween(-1, -1)
-    return per_year.withColumns(
-        {
-            "share": ratio("usd", whole_year),
-            "prior_year_ratio": ratio("usd", F.sum("usd").over(year_before)),
-        }
+    return (
+        with_values(union_reports(*per_channel), "sale_year")
+        .groupBy("channel", "sale_year")
+        .agg(*totals("lines", "usd"))
+        .withColumn("share", ratio("usd", whole_year))
+        .withColumn("prior_year_ratio", ratio("usd", F.sum("usd").over(year_before)))
     )
 
 
 def monthly_revenue_trend(
-    converted: DataFrame, direct_sales: DataFrame, first_month: date, last_month: date
+    in_store: DataFrame, direct_sales: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """Each account's store and direct dollars in every month, with a trailing year's total.
 
     Print reports are yearly and so have no part in it.
     """
-    in_store = converted.selectExpr("account_id", "month_start", "usd AS digital_usd")
+    per_banner = (
+        in_store.groupBy("account_id", "report_month", "report_year")
+        .agg(total_usd(in_store).alias("digital_usd"))
+        .select("account_id", month_start().alias("month_start"), "digital_usd")
+    )
     direct = direct_sales.selectExpr(
         "account_id", "trunc(sale_date, 'month') AS month_start", "usd_revenue AS direct_usd"
     )
     months = fill_series(
-        union_reports(in_store, direct),
+        union_reports(per_banner, direct),
         keys=["account_id"],
         axis="month_start",
         points=month_sequence(first_month, last_month),
@@ -80,3 +79,14 @@ def monthly_revenue_trend(
     is_full_year = F.count("*").over(trailing) == TRAILING_MONTHS
     both_channels = F.expr("sum(digital_usd + direct_usd)").over(trailing)
     return months.withColumn("trailing_12_usd", F.when(is_full_year, both_channels))
+
+
+def _channels(
+    in_print: DataFrame, in_store: DataFrame, direct_sales: DataFrame
+) -> dict[str, tuple[DataFrame, Column]]:
+    """Each channel's lines, with their dollars in `usd`, and the year in which a line counts."""
+    return {
+        "print": (in_print, leading_year()),
+        "digital": (in_store, leading_year()),
+        "direct": (direct_sales.withColumnRenamed("usd_revenue", "usd"), F.year("sale_date")),
+    }

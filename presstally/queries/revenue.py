@@ -35,14 +35,14 @@ def unified_sales_ledger(
     spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
 ) -> DataFrame:
     """Print, store and direct sales in one dollar ledger, stored as a table partitioned by year."""
-    ledger = _ledger(Inputs(spark, data_dir, settings))
+    ledger = revenue.sales_ledger(*_channels(Inputs(spark, data_dir, settings)))
     return outputs.save_table("sales_ledger", ledger, ["sale_year"])
 
 
 @query
 def channel_year_revenue(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Revenue by channel and year, with each channel's share and its change on the year before."""
-    return revenue.channel_year_revenue(_ledger(Inputs(spark, data_dir, settings)))
+    return revenue.channel_year_revenue(*_channels(Inputs(spark, data_dir, settings)))
 
 
 @query
@@ -53,8 +53,8 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str, *, settings=DEFAUL
     return revenue.monthly_revenue_trend(inputs.converted, inputs["direct_sales"], *months)
 
 
-def _ledger(inputs: Inputs) -> DataFrame:
-    return revenue.sales_ledger(inputs.uncleaned_sales, inputs.converted, inputs["direct_sales"])
+def _channels(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return inputs.uncleaned_sales, inputs.converted, inputs["direct_sales"]
 
 
 def _dashboard(inputs: Inputs) -> DataFrame:
