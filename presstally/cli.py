@@ -32,8 +32,7 @@ _PATHS = {
 
 def reports(outputs: Outputs, args: Arguments) -> DataFrame:
     """Write all tables, reports and statements from the stored tables."""
-    data = reporting.SalesData.from_tables(outputs.spark, args.tables)
-    return reporting.run_reports(data, outputs, _settings(args))
+    return reporting.run_reports_from_tables(args.tables, outputs, _settings(args))
 
 
 def reports_from_files(outputs: Outputs, args: Arguments) -> DataFrame:
@@ -88,6 +87,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The options of all commands. Each command is named and described by its function."""
     parser = argparse.ArgumentParser(prog="presstally", description="Sales and royalty reports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -120,10 +120,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and print its summary if it has one."""
     args = build_parser().parse_args(argv)
     summary = args.job(Outputs(spark or build_session(), args.output, args.database), args)
     if summary is not None:
-        summary.show(truncate=False)
+        summary.show(100, truncate=False)
 
 
 def _with_terms(options: argparse.ArgumentParser) -> argparse.ArgumentParser:

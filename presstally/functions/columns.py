@@ -10,6 +10,7 @@ def as_column(value: Column | str) -> Column:
 
 
 def as_double(value: Column | str) -> Column:
+    """A column, given as such or by its name, cast to double."""
     return as_column(value).cast("double")
 
 

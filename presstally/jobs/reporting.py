@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from presstally.jobs import loading, publishing
 from presstally.jobs.publishing import Publisher
@@ -15,7 +15,7 @@ from presstally.sources import office
 from presstally.sources.files import Deliveries
 from presstally.sources.schemas import RATE_CURRENCIES
 from presstally.sources.tables import require_columns, table_path
-from presstally.storage import materialize
+from presstally.storage import materialize, qualify
 
 NEEDED_COLUMNS = {
     "print_sales": (*titles.SALES_KEYS, "currency", "net_quantity", "amount"),
@@ -49,13 +49,6 @@ class SalesData:
     authors: DataFrame
     fx_rates: DataFrame
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> "SalesData":
-        """The stored tables with the columns they really have; a declared schema hides a gap."""
-        return cls(
-            **{name: spark.read.parquet(table_path(folder, name)) for name in NEEDED_COLUMNS}
-        )
-
 
 def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFrame:
     """Write all tables, exports and statements; return control totals of the fourteen main ones.
@@ -104,6 +97,16 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
     return publisher.control_totals()
 
 
+def run_reports_from_tables(folder: str, outputs: Outputs, settings: Settings) -> DataFrame:
+    """`run_reports` on the stored tables in `folder`."""
+    spark = outputs.spark
+    if qualify(spark, folder) == qualify(spark, outputs.tables):
+        raise ValueError(f"The run would overwrite its input in {folder}; choose other outputs")
+    # Read with the columns that they really have: a declared schema would hide a missing one.
+    tables = {name: spark.read.parquet(table_path(folder, name)) for name in NEEDED_COLUMNS}
+    return run_reports(SalesData(**tables), outputs, settings)
+
+
 def run_reports_from_files(
     deliveries: Deliveries, fx_rates: DataFrame, outputs: Outputs, settings: Settings
 ) -> DataFrame:

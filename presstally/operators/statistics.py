@@ -21,6 +21,7 @@ _SLICE = "CAST(signum(value) * floor(log1p(abs(value)) * 1000) AS INT)"
 
 
 def percent_name(percent: int) -> str:
+    """The column of a percentile, such as `p05`."""
     return f"p{percent:02d}"
 
 

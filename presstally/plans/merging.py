@@ -86,10 +86,11 @@ def chosen_lines(stored: DataFrame, delivered: DataFrame, chosen: DataFrame) ->
     )
 
     def winning(lines: DataFrame, side_wins: str) -> DataFrame:
-        judged = lookup_join(lines, contested, ACCOUNT_MONTH)
-        return judged.where(
-            f"winner IS NULL OR winner = file_path AND {side_wins}"
-        ).select(lines.columns)
+        return (
+            lookup_join(lines, contested, ACCOUNT_MONTH)
+            .where(f"winner IS NULL OR winner = file_path AND {side_wins}")
+            .select(lines.columns)
+        )
 
     return union_reports(winning(stored, "action = 'kept'"), winning(delivered, "action <> 'kept'"))
 

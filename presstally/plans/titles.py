@@ -51,12 +51,8 @@ JUMBO_PRICE = 99
 
 def clean_print_sales(print_sales: DataFrame) -> DataFrame:
     """A missing ISBN or quantity becomes 0. A missing amount stays null."""
-    return print_sales.withColumns(
-        {
-            name: F.expr(f"coalesce(bigint({name}), 0)")
-            for name in ("isbn_13", "net_quantity")
-        }
-    )
+    filled = {name: F.expr(f"coalesce(bigint({name}), 0)") for name in ("isbn_13", "net_quantity")}
+    return print_sales.withColumns(filled)
 
 
 def print_in_dollars(print_sales: DataFrame, spot_rates: Mapping[str, float]) -> DataFrame:
@@ -82,9 +78,9 @@ def title_year_sales(
     """
     sales_keys = [key for key in keys if key in SALES_KEYS]
     catalog_keys = [key for key in keys if key not in SALES_KEYS]
-    joined = sum_sales(sales, sales_keys).join(
-        isbn_entries(catalog, catalog_keys), "isbn_13", "left"
-    )
+    # Both sides are grouped by their own keys first, so each pair is a finished title-year.
+    entries = isbn_entries(catalog, catalog_keys)
+    joined = sum_sales(sales, sales_keys).join(entries, "isbn_13", "left")
     return (
         (joined if keep_null_keys else with_values(joined, *keys))
         .selectExpr(
@@ -125,6 +121,7 @@ def estimate_revenue_quantiles(title_years: DataFrame) -> DataFrame:
 
 
 def is_new() -> Column:
+    """Whether an edition belongs to the frontlist."""
     return F.col("months_in_print") < FRONTLIST_MONTHS
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from presstally.models.product_lines import predict_product_lines
-from presstally.plans import catalog, matching
+from presstally.plans import author_names, catalog, matching
 from presstally.plans.titles import clean_print_sales
 from presstally.queries.inputs import DEFAULTS, Inputs, exported, query
 from presstally.storage import materialize
@@ -89,8 +89,8 @@ def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rostered author behind each spelling and pen name on print and store lines."""
     inputs = Inputs(spark, data_dir)
     sales = clean_print_sales(inputs["print_sales"])
-    credits = matching.credited_names(sales, inputs["digital_sales"], inputs["title_catalog"])
-    return matching.resolve_author_names(materialize(credits), inputs["authors"])
+    credits = author_names.credited_names(sales, inputs["digital_sales"], inputs["title_catalog"])
+    return author_names.resolve_author_names(materialize(credits), inputs["authors"])
 
 
 @query
@@ -98,10 +98,12 @@ def recoverable_royalties(spark: SparkSession, data_dir: str, *, settings=DEFAUL
     """Per author, the lifetime revenue and royalty that gaps in the catalog keep from them."""
     inputs = Inputs(spark, data_dir, settings)
     credits = materialize(
-        matching.credited_names(inputs.sales, inputs.converted, inputs["title_catalog"], ["usd"])
+        author_names.credited_names(
+            inputs.sales, inputs.converted, inputs["title_catalog"], ["usd"]
+        )
     )
-    resolved = matching.resolve_author_names(credits, inputs["authors"])
-    return matching.recoverable_royalties(credits, resolved, settings.royalty_rate)
+    resolved = author_names.resolve_author_names(credits, inputs["authors"])
+    return author_names.recoverable_royalties(credits, resolved, settings.royalty_rate)
 
 
 @query

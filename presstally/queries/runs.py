@@ -13,8 +13,7 @@ def run_all_reports(
     spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
 ) -> DataFrame:
     """Write every table, report and statement from the loaded sales; return control totals."""
-    data = reporting.SalesData.from_tables(spark, data_dir)
-    return reporting.run_reports(data, outputs, settings)
+    return reporting.run_reports_from_tables(data_dir, outputs, settings)
 
 
 @query

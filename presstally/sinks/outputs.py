@@ -32,8 +32,8 @@ class Outputs:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Outputs":
-        """Outputs in a new folder on the session's shared storage."""
-        return cls(spark, fresh_folder(spark, "output"))
+        """Outputs in a new shared folder, whose tables displace none of the regular ones."""
+        return cls(spark, fresh_folder(spark, "output"), database="presstally_scratch")
 
     @property
     def tables(self) -> str:
@@ -72,7 +72,11 @@ class Outputs:
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Make a table's files known to Spark SQL under its name, as an external table."""
-        table = self.table_name(name)
+        table, catalog = self.table_name(name), self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(
+                f"{table} is not an external table; replacing it would delete its data"
+            )
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         columns = ", ".join(
             f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema

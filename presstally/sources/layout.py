@@ -21,6 +21,7 @@ Layout = Sequence[Field]
 
 
 def date_headers(layout: Layout) -> set[str]:
+    """The headers under which a spreadsheet's numbers stand for dates."""
     return {field.header for field in layout if field.parse is parse_date}
 
 

@@ -36,6 +36,7 @@ def stream_table(
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table `name` lies in a folder of tables."""
     return f"{folder}/{name}.parquet"
 
 

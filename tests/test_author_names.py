@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from presstally.plans import matching
+from presstally.plans import author_names
 from presstally.queries import catalog
 from presstally.queries.inputs import Inputs
 from presstally.storage import materialize
@@ -71,8 +71,8 @@ def test_authors_hidden_from_the_catalog_are_found_again(spark, sample):
     inputs = Inputs(spark, sample)
     entries, authors = inputs["title_catalog"], inputs["authors"]
     is_hidden = F.pmod(F.xxhash64("isbn_13"), F.lit(5)) == 0
-    credits = matching.credited_names(inputs.sales, inputs.converted, entries.where(~is_hidden))
-    resolved = matching.resolve_author_names(materialize(credits), authors)
+    credits = author_names.credited_names(inputs.sales, inputs.converted, entries.where(~is_hidden))
+    resolved = author_names.resolve_author_names(materialize(credits), authors)
     found = dict(tuples(resolved, "author_name", "author_id"))
     hidden = inputs.sales.join(entries.where(is_hidden), "isbn_13").join(
         authors, "author_id", "semi"

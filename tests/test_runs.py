@@ -82,7 +82,7 @@ def loaded_for_review(spark, sample, tmp_path_factory) -> str:
 
 
 def is_descending(rows: list[dict], column: str) -> bool:
-    figures = [float(row[column] or "-inf") for row in rows]
+    figures = [float("-inf" if row[column] in ("", None) else row[column]) for row in rows]
     return len(figures) > 1 and figures == sorted(figures, reverse=True)
 
 
@@ -128,6 +128,13 @@ def test_nothing_is_written_if_a_column_is_missing(spark, tmp_path, outputs):
     assert not Path(outputs.root).exists()
 
 
+def test_a_run_refuses_to_overwrite_its_own_input(spark, outputs):
+    data = write_tables(Path(outputs.tables), print_sales=[{}])
+    with pytest.raises(ValueError, match="overwrite its input"):
+        runs.run_all_reports(spark, f"{data}/", outputs=outputs)
+    assert len(stored_rows(data, "print_sales")) == 1
+
+
 def test_a_failed_background_write_fails_the_job(spark, outputs):
     with pytest.raises(Exception, match="disk full"), Publisher(outputs) as publisher:
         publisher.report(
@@ -227,6 +234,20 @@ def test_a_single_query_from_the_command_line(spark, sample, outputs):
     ) == spark.table("books.royaltied").count()
 
 
+@pytest.mark.parametrize(
+    ("name", "measure"),
+    [
+        ("digital_lines_per_month", "lines"),
+        ("digital_title_totals", "net_units"),
+        ("jumbo_report", "monthly_avg"),
+        ("product_line_performance", "monthly_avg"),
+        ("public_domain_editions", "monthly_avg"),
+    ],
+)
+def test_ranked_reports_come_best_first(spark, sample, name, measure):
+    assert is_descending(cli.available_queries()[name](spark, sample).collect(), measure)
+
+
 def test_the_cross_tab_has_a_column_for_every_label_however_odd(spark, tmp_path, outputs):
     labels = ["2020", "2020UK", "2020uk", "a.b`c"]
     data = write_tables(

@@ -33,3 +33,16 @@ def test_tables_can_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path / "Ann's 100% reports"))
     outputs.save_table("numbers", spark.range(4).selectExpr("id", "id % 2 AS half"), ["half"])
     assert spark.table("presstally.numbers").where("half = 1").count() == 2
+
+
+def test_a_scratch_run_leaves_the_regular_tables_alone(spark, outputs):
+    outputs.save_table("numbers", spark.range(4))
+    Outputs.fresh(spark).save_table("numbers", spark.range(1))
+    assert spark.table("presstally.numbers").count() == 4
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
+    spark.range(4).write.saveAsTable("default.precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        Outputs(spark, str(tmp_path), "default").save_table("precious", spark.range(1))
+    assert spark.table("default.precious").count() == 4
