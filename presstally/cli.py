@@ -46,8 +46,9 @@ def review(outputs: Outputs, args: Arguments) -> DataFrame:
     """Review print and e-book sales against the goal, at a fixed run rate."""
     deliveries = Deliveries.from_folder(outputs.spark, args.files)
     fx_rates = rates.read_rates(outputs.spark, args.rates)
-    settings = _settings(args)
-    return reviews.review_print_and_digital(deliveries, fx_rates, outputs, settings, args.run_rate)
+    return reviews.review_print_and_digital(
+        deliveries, fx_rates, outputs, _settings(args), args.run_rate, args.statistics
+    )
 
 
 def digital_review(outputs: Outputs, args: Arguments) -> DataFrame:
@@ -102,9 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     _with_terms(command(reports, "tables"))
     _with_terms(command(reports_from_files, "files", "rates"))
-    _with_terms(command(review, "files", "rates")).add_argument(
-        "--run-rate", type=float, default=reviews.ASSUMED_MRR, help="assumed dollars per month"
-    )
+    add = _with_terms(command(review, "files", "rates")).add_argument
+    add("--run-rate", type=float, default=reviews.ASSUMED_MRR, help="assumed dollars per month")
+    add("--statistics", action="store_true", help="export summary statistics too")
     command(digital_review, "workbooks", "rates")
     span = command(build_rates, "quotes")
     for end in ("--first-month", "--last-month"):

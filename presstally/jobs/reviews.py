@@ -38,13 +38,14 @@ def review_print_and_digital(
     outputs: Outputs,
     settings: Settings,
     mrr: float = ASSUMED_MRR,
+    statistics: bool = False,
 ) -> DataFrame:
     """From print reports, e-book sheets and CSV catalogs to one row on the revenue goal.
 
     The monthly run rate is taken to be `mrr`. Title-years have the `BRIEF_KEYS`. They are exported
-    with the frontlist, product lines, title pivot, public-domain editions and ten best e-books.
+    with the frontlist, product lines, title pivot, public-domain editions and ten best e-books,
+    and on request with summary `statistics`.
     """
-    years = settings.years
     with Publisher(outputs) as publisher:
         ebooks = publisher.start(_publish_ebooks, publisher, deliveries.workbooks, fx_rates)
         catalogs = deliveries.office_files, office.CATALOG.only(".csv")
@@ -54,38 +55,46 @@ def review_print_and_digital(
         catalog = prepare_catalog(entries.result(), settings.as_of)
 
         revenue = pivots.title_revenue(sales, catalog)
-        publisher.report("title_year_pivot", pivots.title_year_pivot(revenue, years))
-        publisher.report(
-            "public_domain_editions", products.public_domain_editions(sales, catalog, years)
-        )
-        title_years = materialize(titles.title_year_sales(sales, catalog, titles.BRIEF_KEYS))
-        publisher.report("title_year_sales", title_years)
-        publisher.report("product_line_totals", titles.product_line_totals(title_years))
-        frontlist = materialize(titles.frontlist_report(titles.filter_frontlist(title_years)))
-        publisher.report("frontlist_report", frontlist.select(*titles.FRONTLIST_COLUMNS))
-
+        publisher.report("title_year_pivot", pivots.title_year_pivot(revenue, settings.years))
+        publisher.start(_publish_public_domain, publisher, sales, catalog, settings, statistics)
+        frontlist = _publish_title_years(publisher, sales, catalog, statistics)
         figures = side_by_side(
             dashboard.print_ytd(revenue, settings.as_of, settings.print_year),
             digital.digital_totals(ebooks.result()),
             titles.frontlist_summary(frontlist),
         )
-        review = materialize(
-            dashboard.run_rate_gap(figures, settings, fixed_mrr=mrr).select(
-                "gap_usd",
-                "print_ytd_usd",
-                "digital_usd",
-                "distinct_asins",
-                "net_units",
-                "frontlist_count",
-                "frontlist_monthly_usd",
-                "trimmed_mean",
-                dashboard.titles_needed().alias("titles_needed"),
-            )
-        )
+        review = materialize(dashboard.review_dashboard(figures, settings, mrr))
         publisher.report("print_digital_review", review)
     return review
 
 
+def _publish_title_years(
+    publisher: Publisher, sales: DataFrame, catalog: DataFrame, statistics: bool
+) -> DataFrame:
+    """Export the reports on title-years, and return the frontlist report."""
+    title_years = materialize(titles.title_year_sales(sales, catalog, titles.BRIEF_KEYS))
+    publisher.report("title_year_sales", title_years)
+    publisher.report("product_line_totals", titles.product_line_totals(title_years))
+    frontlist = materialize(titles.frontlist_report(titles.filter_frontlist(title_years)))
+    publisher.report("frontlist_report", frontlist.select(*titles.FRONTLIST_COLUMNS))
+    if statistics:
+        publisher.report("title_year_statistics", titles.title_year_statistics(title_years))
+        publisher.report("typical_frontlist_statistics", titles.typical_statistics(frontlist))
+    return frontlist
+
+
+def _publish_public_domain(
+    publisher: Publisher, sales: DataFrame, catalog: DataFrame, settings: Settings, statistics: bool
+) -> None:
+    editions = products.public_domain_editions(sales, catalog, settings.years)
+    if statistics:
+        editions = materialize(editions)
+        per_line = products.performance_by_line(editions, settings.years)
+        publisher.report("public_domain_lines", per_line)
+        publisher.report("public_domain_statistics", products.performance_statistics(editions))
+    publisher.report("public_domain_editions", editions)
+
+
 def _publish_ebooks(publisher: Publisher, files: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Load the e-book sheets, export the best titles, and return the lines in dollars."""
     lines = loading.load_workbooks(files, publisher.outputs, "ebook_sales", workbooks.EBOOK_SHEET)

@@ -111,6 +111,24 @@ def revenue_dashboard(
     )
 
 
+def review_dashboard(figures: DataFrame, settings: Settings, mrr: float) -> DataFrame:
+    """A shorter dashboard at the fixed run rate `mrr`, with the store's lifetime earnings.
+
+    `figures` is one row with `print_ytd`, `digital_totals` and a `frontlist_summary`.
+    """
+    return run_rate_gap(figures, settings, fixed_mrr=mrr).select(
+        "gap_usd",
+        "print_ytd_usd",
+        "digital_usd",
+        "distinct_asins",
+        "net_units",
+        "frontlist_count",
+        "frontlist_monthly_usd",
+        "trimmed_mean",
+        titles_needed().alias("titles_needed"),
+    )
+
+
 def dashboard_text(dashboard: DataFrame) -> DataFrame:
     """A `revenue_dashboard` for reading: a row of `position`, `figure` and `value` per figure."""
     entries = [

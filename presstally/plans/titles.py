@@ -105,7 +105,8 @@ def product_line_totals(title_years: DataFrame) -> DataFrame:
 
 def title_year_statistics(title_years: DataFrame, exact: bool = True) -> DataFrame:
     """Summary statistics of the numeric columns, for `all` title-years and the `frontlist`."""
-    measures = (*MEASURES, "months_in_print", "page_count", "list_price")
+    numeric = (*MEASURES, "months_in_print", "page_count", "list_price")
+    measures = [name for name in numeric if name in title_years.columns]
     return describe_measures(title_years, measures, scopes={"frontlist": is_new()}, exact=exact)
 
 
@@ -155,6 +156,11 @@ def filter_quantile_band(report: DataFrame) -> DataFrame:
     return report.where("in_band")
 
 
+def typical_statistics(report: DataFrame) -> DataFrame:
+    """Summary statistics, with the median, of the typical rows of a `frontlist_report`."""
+    return describe_measures(filter_quantile_band(report), MEASURES, percents=[50]).drop("scope")
+
+
 def frontlist_totals() -> list[Column]:
     """Aggregates for the number of new title-years and what they add per month."""
     return [F.count("*").alias("frontlist_count"), *totals(frontlist_monthly_usd="monthly_avg")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.jobs.publishing import Publisher, in_order, publish_jumbo
 from presstally.models import curves, decay, forecast
-from presstally.operators.statistics import column_profile, describe_measures
+from presstally.operators.statistics import column_profile
 from presstally.plans import titles
 from presstally.queries.inputs import DEFAULTS, Inputs, exported, query
 from presstally.storage import materialize
@@ -56,8 +56,8 @@ def typical_frontlist_statistics(
     spark: SparkSession, data_dir: str, *, settings=DEFAULTS
 ) -> DataFrame:
     """Statistics, with the median, of the new title-years whose revenue is typical."""
-    typical = titles.filter_quantile_band(banded_frontlist(Inputs(spark, data_dir, settings)))
-    return describe_measures(materialize(typical), titles.MEASURES, percents=[50]).drop("scope")
+    report = banded_frontlist(Inputs(spark, data_dir, settings))
+    return titles.typical_statistics(materialize(report))
 
 
 @query

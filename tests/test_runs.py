@@ -170,7 +170,7 @@ def test_the_print_and_digital_review(spark, sample, inbox, loaded_for_review, o
     assert_same_rows(runs.run_print_digital_review(spark, sample), [expected])
 
     paths = ["--files", inbox, "--rates", f"{sample}/fx_rates.parquet", "--output", outputs.root]
-    cli.main(["review", *paths, *TERMS, "--run-rate", "4000"], spark)
+    cli.main(["review", *paths, *TERMS, "--run-rate", "4000", "--statistics"], spark)
     assert read_export(outputs.root, "print_digital_review")[0]["gap_usd"] == "6000.0"
     assert len(read_export(outputs.root, "frontlist_report")) == figures["frontlist_count"]
     for report in (
@@ -178,9 +178,15 @@ def test_the_print_and_digital_review(spark, sample, inbox, loaded_for_review, o
         "product_line_totals",
         "title_year_pivot",
         "public_domain_editions",
+        "public_domain_lines",
+        "public_domain_statistics",
+        "typical_frontlist_statistics",
         "top_digital_titles",
     ):
         assert read_export(outputs.root, report)
+    described = read_export(outputs.root, "title_year_statistics")
+    counts = {(row["scope"], row["measure"]): int(row["n"]) for row in described}
+    assert len(counts) == 8 and counts["frontlist", "usd"] == figures["frontlist_count"]
 
 
 def test_the_digital_review(spark, sample, inbox, loaded_for_review, outputs):
@@ -226,6 +232,16 @@ def test_built_rates_can_be_read_back_as_a_rate_file(spark, sample, outputs):
         assert_same_rows(rates.read_rates(spark, str(path)), expected)
 
 
+def test_watching_a_folder_loads_each_workbook_once(spark, inbox, loaded, outputs):
+    store = str(min(Path(inbox).glob("*/store")))
+    account = int(Path(store).parent.name.removeprefix("acct-"))
+    for _ in range(2):
+        cli.main(["watch-workbooks", "--workbooks", store, "--output", outputs.root], spark)
+    lines = spark.table("presstally.streamed_digital_sales").select("account_id", "asin", "amount")
+    expected = [row for row in stored_rows(loaded, "digital_sales") if row["account_id"] == account]
+    assert_same_rows(lines, expected)
+
+
 def test_a_single_query_from_the_command_line(spark, sample, outputs):
     paths = ["--tables", sample, "--output", outputs.root, "--database", "books"]
     cli.main(["query", "royaltied_report", *paths, *TERMS], spark)
