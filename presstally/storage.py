@@ -1,28 +1,31 @@
 """Shared storage for intermediate results, which must outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from presstally.session import is_local
 
+# What the innermost running job has to clear away when it ends.
+_JOB_CLEANUP: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`.
+    """The folder named by `spark.checkpoint.dir`, or else one under `spark.sql.warehouse.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    On a cluster, a warehouse on the disk of one machine will not do.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="presstally-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/presstally-work"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,16 +37,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and cut their lineage.
 
     They are kept as Parquet, so readers get column pruning and Spark knows their true size when
-    it chooses a join. The folder made for them is removed when the application ends.
+    it chooses a join. The folder made for them is removed when the enclosing `frees_scratch` job
+    ends, or else with the application.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
     file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if cleanup := _JOB_CLEANUP.get():
+        cleanup.callback(file_system.delete, location, True)
+    rows.write.parquet(path)
+    if not cleanup:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make `job` store its result and then remove all that it materialized on the way."""
+
+    @wraps(job)
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        with ExitStack() as cleanup:
+            outer = _JOB_CLEANUP.set(cleanup)
+            try:
+                result = job(*args, **options)
+            finally:
+                _JOB_CLEANUP.reset(outer)
+            return materialize(result)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions. What is lost is computed again."""

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from presstally.sinks.outputs import Outputs
-from presstally.storage import materialize, qualify, shared_folder
+from presstally.storage import exists, frees_scratch, materialize, qualify, shared_folder
 
 
 def cluster_session(settings: dict):
@@ -19,7 +19,30 @@ def test_a_cluster_uses_the_folder_that_it_names():
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(cluster_session({"spark.sql.warehouse.dir": "file:/home/me/warehouse"}))
+
+
+def test_without_a_named_folder_the_warehouse_serves():
+    session = cluster_session({"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert shared_folder(session) == "hdfs:///warehouse/presstally-work"
+
+
+def test_a_job_frees_its_scratch_data_but_keeps_its_result(spark):
+    files = []
+
+    @frees_scratch
+    def job(fails: bool):
+        rows = materialize(spark.range(5))
+        files.extend(rows.inputFiles())
+        if fails:
+            raise KeyError
+        return rows.where("id > 2")
+
+    result = job(fails=False)
+    with pytest.raises(KeyError):
+        job(fails=True)
+    assert files and not any(exists(spark, path) for path in files)
+    assert result.count() == 2
 
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
