@@ -1,6 +1,6 @@
 """Referring to columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def as_double(value: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A name made safe to refer to, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -4,20 +4,25 @@ Most reports avoid the problem by aggregating to the join key first. The joins h
 cases in which every row has to be kept.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presstally.functions.columns import quoted, spare_name
 from presstally.session import shuffle_partitions
 
-# A key is hot above this share of the rows, so fewer than 200 keys can be hot at once.
-HOT_SHARE = 0.005
-# More salts than partitions, so that hashing them fills the partitions evenly.
+# More salts than partitions, so that hashing them fills the partitions evenly. A key is hot if it
+# has more than one salt's share of the work, which bounds the number of hot keys.
 SALTS_PER_PARTITION = 4
 
-_SALT = "_salt"
+# The hash of each hot key, and into how many parts its rows are divided.
+HotKeys = Mapping[int, int]
+
 _ROW_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -26,7 +31,7 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot_keys: Sequence[int] = (),
+    hot_keys: HotKeys | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key. The result is that of `join`.
@@ -40,21 +45,15 @@ def lookup_join(
     straight from a shuffle, which a lookup just grouped by the join key would not; joining on
     the salt as well gives it one.
     """
-    if how not in _ROW_PRESERVING:
-        raise ValueError(f"how must be one of {_ROW_PRESERVING}, not {how!r}")
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.lit(False)
-    if hot_keys:
-        # A hash depends on the type, so both sides take that of `rows`.
-        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
-        is_hot = F.xxhash64(*typed_keys).isin(*hot_keys)
-    is_spread = reduce(lambda either, key: either | F.isnull(key), on, is_hot)
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)
-    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    _require_one_of(how, _ROW_PRESERVING)
+    salt = spare_name(rows, "salt")
+    salts = _parts(_key_hash(rows, on), hot_keys or {})
+    has_null = reduce(or_, map(F.isnull, on))
+    row_salts = F.when(has_null, _all_salts(rows)).otherwise(salts)
     return (
-        rows.withColumn(_SALT, F.when(is_spread, row_salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(lookup_salts)), [*on, _SALT], how)
-        .drop(_SALT)
+        rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), row_salts))
+        .join(lookup.withColumn(salt, _each_of(salts)), [*on, salt], how)
+        .drop(salt)
     )
 
 
@@ -63,17 +62,56 @@ def salted_join(
 ) -> DataFrame:
     """A `lookup_join` that first reads the key columns of `rows` to find the hot keys.
 
-    Their rows are spread by all their values, so select only the columns that are needed.
+    Their rows are spread by all their values, so select only the columns that are needed. The
+    search is spared if Spark is going to broadcast the lookup.
+    """
+    _require_one_of(how, _ROW_PRESERVING)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return lookup_join(rows, lookup, on, how, find_hot_keys(rows, on), _hashable(rows))
+
+
+def fan_out_join(rows: DataFrame, others: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """An inner or left join in which a key may be frequent on either side, or on both.
+
+    A key weighs the product of its two counts. A heavy one is cut into a grid: both sides are
+    divided, and every part of the one meets every part of the other in a task of its own.
     """
-    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    return lookup_join(rows, lookup, on, how, find_hot_keys(rows, on), spread_by=hashable)
+    _require_one_of(how, ("inner", "left"))
+    key_hash = _key_hash(rows, [key])
+    counts = (
+        rows.select(key_hash.alias("key"), F.isnotnull(key).alias("ours"), F.lit(False).alias("theirs"))
+        .union(others.select(key_hash, F.lit(False), F.isnotnull(key)))
+        .groupBy("key")
+        .agg(F.count_if("ours").alias("ours"), F.count_if("theirs").alias("theirs"))
+        .withColumn("size", F.expr("double(greatest(ours, 1)) * greatest(theirs, 1)"))
+    )
+    our_parts, their_parts = {}, {}
+    for hot in _heavy(counts):
+        square = math.sqrt(hot.shares * hot.theirs / max(hot.ours, 1))
+        their_parts[hot.key] = max(1, round(min(square, hot.shares, hot.theirs)))
+        our_parts[hot.key] = math.ceil(hot.shares / their_parts[hot.key])
+    ours, theirs = _parts(key_hash, our_parts), _parts(key_hash, their_parts)
+
+    def part(side: DataFrame, parts: Column) -> Column:
+        return F.pmod(F.hash(F.spark_partition_id(), *_hashable(side)), parts)
+
+    down, across, found = (spare_name(rows, name) for name in ("down", "across", "found"))
+    left = rows.withColumn(down, part(rows, F.when(F.isnull(key), _all_salts(rows)).otherwise(ours)))
+    right = others.withColumns({across: part(others, theirs), found: F.lit(True)})
+    return (
+        left.withColumn(across, _each_of(theirs))
+        .join(right.withColumn(down, _each_of(ours)), [key, down, across], how)
+        # A key whose other side is divided has matches, if not in every part.
+        .where(F.isnotnull(found) | (theirs == 1))
+        .drop(down, across, found)
+    )
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> list[int]:
-    """Hashes of the keys that hold more than `HOT_SHARE` of the rows, or of their `weight`."""
+def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> HotKeys:
+    """The keys that hold more than one salt's share of the rows, or of their `weight`."""
     sizes = rows.groupBy(F.xxhash64(*on).alias("key")).agg(F.sum(weight or F.lit(1)).alias("size"))
-    threshold = sizes.agg(F.sum("size") * HOT_SHARE).scalar()
-    return sorted(row.key for row in sizes.where(F.col("size") > threshold).collect())
+    return {hot.key: math.ceil(hot.shares) for hot in _heavy(sizes)}
 
 
 def first_per_key(
@@ -85,3 +123,46 @@ def first_per_key(
     """
     firsts = [F.min_by(column, order).alias(column) for column in columns]
     return rows.where(F.isnotnull(key)).groupBy(key).agg(*firsts)
+
+
+def _heavy(sizes: DataFrame) -> list:
+    """The rows of `sizes` with more than one salt's share of all `size`, and their `shares`."""
+    share = sizes.agg(F.greatest(F.sum("size") / _all_salts(sizes), F.lit(1))).scalar()
+    return sizes.withColumn("shares", F.col("size") / share).where("shares > 1").collect()
+
+
+def _parts(key_hash: Column, hot_keys: HotKeys) -> Column:
+    """The parts of each row's key, rounded up to a power of two to keep the expression short."""
+    by_parts = defaultdict(list)
+    for key, parts in sorted(hot_keys.items()):
+        by_parts[1 << (parts - 1).bit_length()].append(key)
+    cases = [F.when(key_hash.isin(keys), parts) for parts, keys in by_parts.items() if parts > 1]
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    # A hash depends on the type, so both sides take that of `rows`.
+    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
+
+
+def _all_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _require_one_of(how: str, allowed: Sequence[str]) -> None:
+    if how not in allowed:
+        raise ValueError(f"how must be one of {allowed}, not {how!r}")
