@@ -3,55 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.operators.joins import lookup_join
+from presstally.operators.joins import salted_join
 from presstally.storage import materialize
-from presstally.tasks.small_graph import label_components
+from presstally.tasks.edge_merging import label_batches
 
-# A graph of this many edges takes 3 MB; another pass over the cluster would cost more.
-SMALL_GRAPH_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of `edges` (bigint columns `a`, `b`): one row of `node` and `component`.
 
-    A component is named after one of its nodes. Edges from a node to itself are ignored.
+    A component is named after one of its nodes. Edges from a node to itself or to null are ignored.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into the neighbour with the lowest hash. That shrinks
-    the graph by a constant factor whatever its shape, so even a chain needs only a logarithmic
-    number of passes. One task finishes once at most `small_graph` edges are left.
+    The graph is contracted until no edge is left, by minimum selection (Lulli et al., "Fast
+    connected components computation in large graphs by vertex pruning", 2017). In each pass a node
+    hears of the lowest nodes around it and merges into the lowest of them, to which it also links
+    the others. Nodes are ordered by hash, so even a chain needs only a logarithmic number of passes.
     """
-    edges = materialize(_simple(edges))
+    edges = edges.where("a <> b")
     contractions = []
-    while edges.count() > small_graph:
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+    while not (contractions and edges.isEmpty()):
+        heard = materialize(_lowest_around(edges))
+        contractions.append(heard.selectExpr("node", "labels[0] AS component"))
+        edges = heard.selectExpr("labels[0] AS a", "explode(slice(labels, 2, size(labels))) AS b")
 
-    labels = edges.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
+    labels = contractions.pop()
     for leaders in reversed(contractions):
-        labels = _relabel(leaders, "component", materialize(labels))
-    return labels.select("node", "component")
-
+        later = labels.selectExpr("node AS component", "component AS label")
+        labels = salted_join(leaders, later, ["component"]).selectExpr(
+            "node", "coalesce(label, component) AS component"
+        )
+    return labels
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _lowest_around(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `labels`, lowest first: at most one from each batch of edges.
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    Any division of the edges gives right labels, so Spark is free to split the edges of a hub.
+    """
+    by_order = "struct(xxhash64(label) AS order, label)"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS leader")
+        edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a", "b")
+        .selectExpr("a", "b", "xxhash64(a) AS a_order", "xxhash64(b) AS b_order")
+        .mapInArrow(label_batches, "node bigint, label bigint")
         .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS component"))
-    )
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels; nodes without a label stay."""
-    lookup = labels.selectExpr(f"node AS {column}", "component AS label")
-    return (
-        lookup_join(rows, lookup, [column])
-        .withColumn(column, F.coalesce("label", column))
-        .drop("label")
+        .agg(F.expr(f"sort_array(collect_set({by_order})).label AS labels"))
     )

@@ -135,14 +135,16 @@ def test_a_series_is_filled_even_for_a_key_without_points(spark):
     assert sorted(tuples(filled)) == [("a", 1, 0), ("a", 2, 6), ("b", 1, 0), ("b", 2, 0)]
 
 
-@pytest.mark.parametrize("small_graph", [0, 60, 10_000])
-def test_components_of_chains_stars_and_pairs(spark, small_graph):
+@pytest.mark.parametrize("edges_per_batch", [7, 10_000])
+def test_components_of_chains_stars_and_pairs(spark, edges_per_batch):
     draw = random.Random(3)
     nodes = draw.sample(range(-(10**12), 10**12), 600)
     chain, star, rest = nodes[:300], nodes[300:500], nodes[500:]
     pairs = list(zip(rest[::2], rest[1::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs, *pairs]
-    labels = connected_components(literal_rows(spark, edges, "a bigint, b bigint"), small_graph)
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}
+    with configured(spark, SHUFFLED | batches):
+        labels = connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
     found = values(labels.groupBy("component").agg(F.collect_list("node").alias("nodes")), "nodes")
     assert sorted(map(sorted, found)) == sorted(map(sorted, [chain, star, *pairs]))
 
