@@ -66,7 +66,7 @@ class MergeTable:
         """Write the merges at `places` into `symbols` and `ranks`; return those that were made.
 
         A sequence merges all occurrences of its pair at once, so a long run takes few rounds. It
-        stops after an occurrence that forms a pair of still lower rank, which has to go first.
+        stops after an occurrence that forms a pair of no higher rank, which has to go first.
         """
         merged, owner = self.results[ranks[places]], owners[places]
         after = np.minimum(places + 2, len(symbols) - 1)
@@ -77,7 +77,7 @@ class MergeTable:
         left_rank = np.where(has_left, self._rank(left, merged), NO_MERGE)
         right_rank = np.where(has_right, self._rank(merged, symbols[after]), NO_MERGE)
 
-        interrupts = np.minimum(left_rank, right_rank) < ranks[places]
+        interrupts = np.minimum(left_rank, right_rank) <= ranks[places]
         so_far = np.cumsum(interrupts) - interrupts
         made = so_far == np.maximum.accumulate(so_far * run_starts(owner))
 
