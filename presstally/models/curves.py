@@ -1,7 +1,8 @@
 """Typical shapes of an edition's first selling years."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +11,21 @@ from presstally.storage import materialize
 
 CURVE_YEARS = 4
 SHARES = [f"share_{offset}" for offset in range(CURVE_YEARS)]
-# Four shares that add up to 1 fall into fewer than 100,000 cells of a grid this fine.
-GRID_STEPS = 50
-SEED = 7
+# K-means ends when a pass lowers the spread by less than this share.
+TOLERANCE = 1e-3
+MOST_PASSES = 100
+# Sums of decimals do not depend on the order of the rows, so neither do the clusters.
+_EXACT = "decimal(38,28)"
+
+
+class _Cluster(NamedTuple):
+    size: int
+    mean: np.ndarray
+    variance: np.ndarray
+
+    @property
+    def spread(self) -> float:
+        return self.size * self.variance.sum()
 
 
 def sales_curves(print_sales: DataFrame, last_complete_year: int) -> DataFrame:
@@ -31,25 +44,64 @@ def sales_curves(print_sales: DataFrame, last_complete_year: int) -> DataFrame:
 def cluster_sales_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
     """Add the k-means `cluster` of each of `sales_curves`; 0 is the shape that fades fastest.
 
-    Curves are counted into the cells of a fine grid, and k-means runs on the weighted cells. Its
-    iterations then cost the same for any number of editions, and it does not matter how those
-    are partitioned. Each curve finally goes to the centre nearest to its exact shares.
+    Every pass is one distributed aggregation over the exact shares. The start is deterministic: all
+    curves form one cluster, and the widest is split along its widest share until there are enough.
+    With fewer distinct curves than `clusters`, fewer are used.
     """
     curves = materialize(curves)
-    cell = F.array(*[F.rint(F.col(name) * GRID_STEPS) / GRID_STEPS for name in SHARES])
-    cells = materialize(
-        curves.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
-    )
-    if cells.count() < 2:
-        return curves.withColumn("cluster", F.lit(0))
-    weighted = cells.select(array_to_vector("cell").alias("features"), "count").coalesce(1)
-    model = KMeans(k=clusters, seed=SEED, weightCol="count", tol=1e-3, maxIter=50).fit(weighted)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
+    centres, spread = [np.zeros(CURVE_YEARS)], np.inf
+    for _ in range(MOST_PASSES):
+        found = sorted(_measure(curves, centres), key=lambda cluster: cluster.spread)
+        before, spread = spread, sum(cluster.spread for cluster in found)
+        if len(found) < clusters and spread > 0:
+            centres, spread = [*(cluster.mean for cluster in found[:-1]), *_split(found[-1])], np.inf
+        elif not found or spread >= before * (1 - TOLERANCE):
+            break
+        else:
+            centres = [cluster.mean for cluster in found]
+        centres.sort(key=tuple, reverse=True)
     return curves.withColumn("cluster", _nearest(centres))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
+def _split(cluster: _Cluster) -> list[np.ndarray]:
+    widest = cluster.variance.argmax()
+    step = np.sqrt(cluster.variance[widest]) / 2 * np.eye(CURVE_YEARS)[widest]
+    return [cluster.mean - step, cluster.mean + step]
+
+
+def _measure(curves: DataFrame, centres: list[np.ndarray]) -> list[_Cluster]:
+    """The clusters around those of the `centres` that are nearest to any curve."""
+    offsets = [
+        f"{name} - array({', '.join(f'{at}D' for at in column)})[cluster] AS {name}"
+        for name, column in zip(SHARES, np.transpose(centres))
+    ]
+
+    def each_share(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(aggregate.format(name) for name in SHARES)})")
+
+    # Offsets from the centre keep their precision however close together the curves are.
+    rows = (
+        curves.withColumn("cluster", _nearest(centres))
+        .selectExpr("cluster", *offsets)
+        .groupBy("cluster")
+        .agg(
+            F.count("*"),
+            each_share(f"double(sum(CAST({{0}} AS {_EXACT})))"),
+            each_share(f"double(sum(CAST({{0}} * {{0}} AS {_EXACT})))"),
+            each_share("min({0}) < max({0})"),
+        )
+        .collect()
+    )
+    found = []
+    for cluster, size, sums, squares, varies in sorted(rows):
+        shift = np.array(sums) / size
+        variance = np.maximum(np.array(squares) / size - shift**2, 1e-28) * varies
+        found.append(_Cluster(size, centres[cluster] + shift, variance))
+    return found
+
+
+def _nearest(centres: list[np.ndarray]) -> Column:
+    def squared_distance(centre: np.ndarray) -> Column:
         return F.expr(" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(SHARES, centre)))
 
     distances = F.array(*map(squared_distance, centres))

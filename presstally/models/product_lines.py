@@ -2,17 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Together these bound the model at 64 MB, whatever the size of the catalog.
-MOST_WORDS = 2**15
-MOST_LINES = 256
-# Rarer words are mostly names, and say nothing about other books.
-MIN_WORD_COUNT = 3
+from presstally.operators.joins import fan_out_join, salted_join
+from presstally.storage import materialize
+
+# Log odds are added as whole multiples of 1 / UNIT, so the sums do not depend on their order.
+UNIT = 2**30
 
 
 def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> DataFrame:
@@ -21,9 +18,10 @@ def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> Data
     Their `role` is `unlabelled` if they have no product line, or `held_out` if they have one but
     were published from `held_out_from` on, which shows how well the model does on new books.
 
-    The model is naive Bayes over the commonest words and lines of the training entries, so
-    training is counting and prediction needs no shuffle. A blurb's words count once each, lest a
-    long one drown out the title.
+    The model is naive Bayes with add-one smoothing. It is a table of counts per word and line, of
+    any size, and an entry is scored by joining its words to it. An entry's candidates are the lines
+    that share a word with it, and the commonest line. A blurb's words count once each, lest a long
+    one drown out the title.
     """
     role = (
         F.when(F.isnull("product_line"), "unlabelled")
@@ -33,31 +31,68 @@ def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> Data
     words = F.concat(_words("title"), F.array_distinct(_words("blurb")))
     entries = title_catalog.withColumns({"role": role, "words": words})
     training, others = entries.where("role = 'training'"), entries.where("role <> 'training'")
-    shown = ["row_ord", "role", "product_line"]
-
-    names = _commonest(training.select("product_line"), MOST_LINES)
-    if not names:
-        return others.selectExpr(*shown, "string(NULL) AS predicted_line", "0D AS confidence")
-    known_words = _commonest(training.select(F.explode("words")), MOST_WORDS, MIN_WORD_COUNT)
-    # A vocabulary may not be empty. With only a word that never occurs, the commonest line wins.
-    vectorizer = CountVectorizerModel.from_vocabulary(known_words or [""], "words", "features")
-
-    lines = F.lit(names)
-    labelled = training.withColumn("label", F.array_position(lines, F.col("product_line")) - 1)
-    model = NaiveBayes().fit(vectorizer.transform(labelled.where("label >= 0")))
-    return model.transform(vectorizer.transform(others)).select(
-        *shown,
-        F.get(lines, F.col("prediction").cast("int")).alias("predicted_line"),
-        # The last bits vary with how the JVM vectorizes the sums.
-        F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
+    counts = materialize(
+        training.select("product_line", F.explode("words").alias("word"))
+        .groupBy("word", F.col("product_line").alias("line"))
+        .agg(F.count("*").alias("uses"))
+    )
+    lines = materialize(_line_priors(training, counts))
+    scores = _scores(others.select("row_ord", "words"), counts, lines)
+    best = (
+        scores.withColumn("behind", F.max("score").over(Window.partitionBy("row_ord")) - F.col("score"))
+        .groupBy("row_ord")
+        .agg(
+            F.expr("min(struct(behind, line)).line AS predicted_line"),
+            F.expr(f"{UNIT} / sum(bigint({UNIT} * exp(-behind / {UNIT}))) AS confidence"),
+        )
+    )
+    return others.join(best, "row_ord", "left").selectExpr(
+        "row_ord", "role", "product_line", "predicted_line", "coalesce(confidence, 0) AS confidence"
     )
 
 
-def _words(column: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))
+def _line_priors(training: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per `line`: the log odds `prior` to any word, and the `cost` of each known word."""
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    books = training.selectExpr("product_line AS line", "1 AS books", "0 AS uses")
+    return (
+        books.union(counts.selectExpr("line", "0", "uses"))
+        .groupBy("line")
+        .agg(F.sum("books").alias("books"), F.sum("uses").alias("uses"))
+        .select(
+            "line",
+            _log_units(F.col("books")).alias("prior"),
+            _log_units(F.greatest(F.col("uses") + vocabulary, F.lit(1))).alias("cost"),
+        )
+    )
 
 
-def _commonest(values: DataFrame, most: int, min_count: int = 1) -> list[str]:
-    """The `most` frequent values of a single column; ties go by value, so that reruns agree."""
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(most)]
+def _scores(entries: DataFrame, counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `score` of each candidate `line` of each entry."""
+    commonest = lines.agg(F.expr("min(struct(-prior, line)).line")).scalar()
+    # Each known word also has a row for the commonest line, which counts an entry's known words.
+    known = counts.select("word").distinct().select("word", commonest, F.lit(0), F.lit(1))
+    model = counts.select("word", "line", _log_units(F.col("uses") + 1), F.lit(0)).union(known)
+    model = materialize(model.toDF("word", "line", "evidence", "known"))
+
+    words = entries.select("row_ord", F.explode("words").alias("word"))
+    evidence = materialize(
+        fan_out_join(words, model, ["word"], "inner")
+        .select("row_ord", "line", "evidence", "known")
+        .union(entries.select("row_ord", commonest, F.lit(0), F.lit(0)))
+        .groupBy("row_ord", "line")
+        .agg(F.sum("evidence").alias("evidence"), F.sum("known").alias("known"))
+    )
+    known_words = F.sum("known").over(Window.partitionBy("row_ord"))
+    score = F.col("prior") + F.col("evidence") - known_words * F.col("cost")
+    return salted_join(evidence, lines, ["line"], "inner").select(
+        "row_ord", "line", score.alias("score")
+    )
+
+
+def _log_units(number: Column) -> Column:
+    return (F.ln(number) * UNIT).cast("bigint")
+
+
+def _words(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"))

@@ -48,8 +48,7 @@ def lookup_join(
     _require_one_of(how, _ROW_PRESERVING)
     salt = spare_name(rows, "salt")
     salts = _parts(_key_hash(rows, on), hot_keys or {})
-    has_null = reduce(or_, map(F.isnull, on))
-    row_salts = F.when(has_null, _all_salts(rows)).otherwise(salts)
+    row_salts = F.when(_has_null(on), _all_salts(rows)).otherwise(salts)
     return (
         rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), row_salts))
         .join(lookup.withColumn(salt, _each_of(salts)), [*on, salt], how)
@@ -63,27 +62,41 @@ def salted_join(
     """A `lookup_join` that first reads the key columns of `rows` to find the hot keys.
 
     Their rows are spread by all their values, so select only the columns that are needed. The
-    search is spared if Spark is going to broadcast the lookup.
+    search is spared if either side is small enough for Spark to broadcast.
     """
     _require_one_of(how, _ROW_PRESERVING)
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return lookup_join(rows, lookup, on, how, find_hot_keys(rows, on), _hashable(rows))
+    hot_keys = {} if _is_small(rows) else find_hot_keys(rows, on)
+    return lookup_join(rows, lookup, on, how, hot_keys, _hashable(rows))
 
 
-def fan_out_join(rows: DataFrame, others: DataFrame, key: str, how: str = "left") -> DataFrame:
+def fan_out_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    line_counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join in which a key may be frequent on either side, or on both.
 
     A key weighs the product of its two counts. A heavy one is cut into a grid: both sides are
     divided, and every part of the one meets every part of the other in a task of its own.
+    `line_counts` can give the `lines` of `rows` per key, which spares a reading of them.
     """
     _require_one_of(how, ("inner", "left"))
-    key_hash = _key_hash(rows, [key])
+    if _is_small(others):
+        return rows.join(F.broadcast(others), list(on), how)
+    key_hash, has_null = _key_hash(rows, on), _has_null(on)
+    if line_counts is None:
+        line_counts = rows.withColumn("lines", F.lit(1))
     counts = (
-        rows.select(key_hash.alias("key"), F.isnotnull(key).alias("ours"), F.lit(False).alias("theirs"))
-        .union(others.select(key_hash, F.lit(False), F.isnotnull(key)))
+        line_counts.where(~has_null)
+        .select(key_hash, "lines", F.lit(0))
+        .union(others.where(~has_null).select(key_hash, F.lit(0), F.lit(1)))
+        .toDF("key", "ours", "theirs")
         .groupBy("key")
-        .agg(F.count_if("ours").alias("ours"), F.count_if("theirs").alias("theirs"))
+        .agg(F.sum("ours").alias("ours"), F.sum("theirs").alias("theirs"))
         .withColumn("size", F.expr("double(greatest(ours, 1)) * greatest(theirs, 1)"))
     )
     our_parts, their_parts = {}, {}
@@ -97,11 +110,11 @@ def fan_out_join(rows: DataFrame, others: DataFrame, key: str, how: str = "left"
         return F.pmod(F.hash(F.spark_partition_id(), *_hashable(side)), parts)
 
     down, across, found = (spare_name(rows, name) for name in ("down", "across", "found"))
-    left = rows.withColumn(down, part(rows, F.when(F.isnull(key), _all_salts(rows)).otherwise(ours)))
+    left = rows.withColumn(down, part(rows, F.when(has_null, _all_salts(rows)).otherwise(ours)))
     right = others.withColumns({across: part(others, theirs), found: F.lit(True)})
     return (
         left.withColumn(across, _each_of(theirs))
-        .join(right.withColumn(down, _each_of(ours)), [key, down, across], how)
+        .join(right.withColumn(down, _each_of(ours)), [*on, down, across], how)
         # A key whose other side is divided has matches, if not in every part.
         .where(F.isnotnull(found) | (theirs == 1))
         .drop(down, across, found)
@@ -115,14 +128,18 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None)
 
 
 def first_per_key(
-    rows: DataFrame, key: str, columns: Sequence[str], order: str = "row_ord"
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order: str = "row_ord",
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The `columns` of the first row of each non-null `key`, by a unique `order`.
 
     An aggregate rather than a window, so that a much repeated key shrinks before the shuffle.
     """
     firsts = [F.min_by(column, order).alias(column) for column in columns]
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(*firsts)
+    return rows.where(F.isnotnull(key)).groupBy(*per, key).agg(*firsts)
 
 
 def _heavy(sizes: DataFrame) -> list:
@@ -149,6 +166,10 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
 
 
+def _has_null(on: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, on))
+
+
 def _all_salts(rows: DataFrame) -> int:
     return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 

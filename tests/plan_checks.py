@@ -8,6 +8,7 @@ FORBIDDEN = {
     "all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
     "Python row by row": r"BatchEvalPython",
     "a window over the whole table": r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition",
+    "all rows in one task": r"Coalesce 1\n|Exchange SinglePartition, REPARTITION",
     "an exact percentile in one buffer": r"partial_percentile\(",
 }
 

@@ -205,3 +205,28 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_without_lines_only_the_grand_total_of_products_is_left(spark, tmp_path):
     result = digital.approx_distinct_products(spark, write_tables(tmp_path))
     assert tuples(result) == [("all", None, None, 0, 0, 0, 0)]
+
+
+def test_close_curves_still_fall_into_four_clusters(spark):
+    shares = [f"0.25 + 1e-7 * {offset}" for offset in ("id", "-id", "(id % 7)", "-(id % 7)")]
+    shapes = spark.range(300).selectExpr("id", *shares).toDF("isbn_13", *curves.SHARES)
+    sizes = Counter(tuples(curves.cluster_sales_curves(shapes), "cluster"))
+    assert len(sizes) == 4 and min(sizes.values()) > 60
+
+
+def test_every_line_can_be_predicted_and_every_word_counts(spark):
+    # The deciding word is the rarest of a vocabulary of over 36,000.
+    def filler(number: int) -> str:
+        return " ".join(f"w{number // 4}x{n}" for n in range(360))
+
+    known = [dict(title=f"topic{n}", blurb=filler(n), product_line=f"L{n}") for n in range(400)]
+    new = [dict(title=f"topic{n}", product_line=None) for n in range(400)]
+    predicted = predict_product_lines(table(spark, "title_catalog", *known, *new), date(2020, 1, 1))
+    assert sorted(tuples(predicted, "row_ord", "predicted_line")) == [
+        (401 + n, f"L{n}") for n in range(400)
+    ]
+
+
+def test_without_training_rows_no_line_is_predicted(spark):
+    entries = table(spark, "title_catalog", dict(product_line=None))
+    assert tuples(predict_product_lines(entries, date.max)) == [(1, "unlabelled", None, None, 0)]

@@ -51,6 +51,24 @@ def test_a_salted_join_shares_out_hot_and_null_keys(spark, skewed, lookup):
     assert max(per_task.values()) < 60_000 / 6
 
 
+def test_a_key_is_hot_sooner_the_more_partitions_there_are(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 400, 0, id) AS key")
+    assert not joins.find_hot_keys(rows, ["key"])
+    with configured(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(joins.find_hot_keys(rows, ["key"]).values()) == [16]
+
+
+@pytest.mark.parametrize("lines", [1, 40])
+def test_a_key_on_a_third_of_the_other_side_is_shared_among_tasks(spark, lines):
+    sales = spark.range(6_000).selectExpr("id AS line", f"if(id < {lines}, 0, nullif(id, 99)) AS isbn")
+    catalog = spark.range(6_000).selectExpr("id AS entry", "if(id % 3 = 0, 0, id) AS isbn")
+    with configured(spark, SHUFFLED | {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.fan_out_join(sales, catalog, ["isbn"])
+        found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in found) == Counter(tuples(sales.join(catalog, "isbn", "left")))
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 10
+
+
 def test_adaptive_execution_can_split_a_lookup_join(spark, lookup):
     rows = spark.range(60_000, numPartitions=16).selectExpr(
         "if(id % 2 = 0, 7, id) AS key", "md5(string(id))"

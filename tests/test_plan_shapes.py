@@ -16,7 +16,9 @@ def test_the_forbidden_shapes_are_recognised(spark):
             (SELECT percentile(id, 0.5) FROM range(9))
         FROM range(9) a, range(9) b"""
     )
-    assert plan_faults(bad) == FORBIDDEN.keys()
+    assert plan_faults(bad.coalesce(1)) == FORBIDDEN.keys()
+    for gathered in (spark.range(9).repartition(1), spark.range(9).repartition(1, "id")):
+        assert plan_faults(gathered) == {"all rows in one task"}
 
 
 def test_royalties_read_one_year_and_broadcast_only_the_rates(spark, sample):
