@@ -8,9 +8,9 @@ from presstally.functions.money import AMOUNT
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: Column, data_type: str = AMOUNT) -> Column:
     """A plain decimal such as `-12.5`. Padding, separators and exponents are not accepted."""
-    return F.when(text.rlike(rf"^{_DECIMAL}\z"), text.try_cast(AMOUNT))
+    return F.when(text.rlike(rf"^{_DECIMAL}\z"), text.try_cast(data_type))
 
 
 def parse_integer(text: Column) -> Column:

@@ -5,27 +5,39 @@ have been archived in a table. A delivery folder looks like this, with or withou
 account folders:
 
     acct-000017/print/2020UK.xls
-    acct-000017/store/any-name.xlsx
+    acct-000017/store/any/subfolders/any-name.xlsx
     acct-000017/office/{titles.xlsx, titles.csv, ledger.xlsx, roster.xlsx, rates.csv}
+
+Each kind of file can also lie in a place of its own, under any name.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presstally.operators.reshape import literal_rows, union_reports
+from presstally.sources.schemas import SCHEMAS
 from presstally.sources.tables import BYTES_PER_BATCH, read_tables
-from presstally.storage import qualify
-
-# The kind of an office file, by the word with which its name starts.
-OFFICE_KINDS = {"titles": "catalog", "ledger": "direct", "roster": "authors", "rates": "rates"}
+from presstally.storage import escape_pattern, file_size, list_leaves, qualify
+
+# The kind of an office file, and the words of which its name holds one. The first kind to fit counts.
+OFFICE_KINDS = {
+    "rates": "rates?|exchange|fx",
+    "authors": "roster|authors?",
+    "direct": "ledger|direct",
+    "catalog": "titles?|catalog(ue)?|books",
+}
+# The account of files that lie in no account's folder.
+DEFAULT_ACCOUNT = 0
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The three kinds of delivered files. Office files also have a `kind`."""
+    """The three kinds of delivered files. Office files also have a `kind`, null if it is unknown."""
 
     print_reports: DataFrame
     workbooks: DataFrame
@@ -33,11 +45,26 @@ class Deliveries:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
-        return cls(
-            read_folder(spark, folder, "print"),
-            read_folder(spark, folder, "store"),
-            with_office_kind(read_folder(spark, folder, "office")),
-        )
+        """Every file below `folder`. Those outside `print` and `store` count as office files."""
+        tree = _Tree(spark, folder)
+        return cls(tree.section("print"), tree.section("store"), with_office_kind(tree.section("")))
+
+    @classmethod
+    def from_locations(
+        cls,
+        spark: SparkSession,
+        print_reports: str | None,
+        workbooks: str | None,
+        office_files: Mapping[str, str | None],
+    ) -> "Deliveries":
+        """From a file or folder for each input; `office_files` go by kind. None means no files."""
+        nothing = literal_rows(spark, [], SCHEMAS["office_files"])
+
+        def read(path: str | None) -> DataFrame:
+            return read_folder(spark, path) if path else nothing.drop("kind")
+
+        kinds = [read(path).withColumn("kind", F.lit(kind)) for kind, path in office_files.items()]
+        return cls(read(print_reports), read(workbooks), union_reports(nothing, *kinds))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "Deliveries":
@@ -46,22 +73,22 @@ class Deliveries:
 
 
 def read_folder(spark: SparkSession, folder: str, subfolder: str | None = None) -> DataFrame:
-    """All files below `folder`, or only those in folders called `subfolder`.
+    """One file, or all files below `folder`; optionally only the `subfolder` `print` or `store`.
+
+    Paths are relative to `folder`, the account is the number of an `acct-` folder on the path or
+    else the `DEFAULT_ACCOUNT`, and a file counts as received when it was last changed.
 
-    Paths are relative to `folder`, the account is the number of an `acct-` folder on the path,
-    and a file counts as received when it was last changed. Spark does not list empty files.
+    Spark opens neither empty files nor hidden ones, whose name or folder starts with `_` or `.`.
+    They are still listed, without a time, so that a load can reject them; a hidden file has a null
+    `content`.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    if subfolder:
-        # A condition on the metadata is applied while listing, so other files are never opened.
-        files = files.where(F.col("_metadata.file_path").rlike(rf"/\Q{subfolder}\E/[^/]+$"))
-    return _as_deliveries(files, qualify(spark, folder))
+    return _Tree(spark, folder).section(subfolder)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """`read_folder` as a stream, in which each path appears once."""
+    """`read_folder` as a stream, in which each path appears once, unless it is empty or hidden."""
     options = {
         "recursiveFileLookup": True,
         "maxBytesPerTrigger": bytes_per_batch,
@@ -74,10 +101,13 @@ def stream_folder(
 
 def with_office_kind(files: DataFrame) -> DataFrame:
     """Add the `kind` that each file's name suggests; null if it suggests none."""
-    word = F.lower(F.regexp_extract("file_path", "(?:^|/)([A-Za-z]+)[^/]*$", 1))
-    return files.withColumn(
-        "kind", F.coalesce(*[F.when(word == name, kind) for name, kind in OFFICE_KINDS.items()])
-    )
+    name = F.substring_index("file_path", "/", -1)
+    words = F.lower(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
+    kinds = [
+        F.when(words.rlike(f"(?<![a-z])({pattern})(?![a-z])"), kind)
+        for kind, pattern in OFFICE_KINDS.items()
+    ]
+    return files.withColumn("kind", F.coalesce(*kinds))
 
 
 def spread(files: DataFrame, *piece: str) -> DataFrame:
@@ -92,11 +122,42 @@ def spread(files: DataFrame, *piece: str) -> DataFrame:
     return files.repartition(tasks, "file_path", *piece)
 
 
+class _Tree:
+    """The files below a folder, listed once: those that Spark reads and those that it passes over."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._root = qualify(spark, folder)
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        self._read = reader.load(escape_pattern(folder))
+        leaves = literal_rows(spark, zip(list_leaves(spark, folder) or [self._root]), "path string")
+        # Like Spark's own listing, of which this is the complement, these names are held here.
+        others = leaves.join(self._read.select("path"), "path", "left_anti").collect()
+        sizes = {path: file_size(spark, path) for (path,) in others}
+        self._passed_over = literal_rows(
+            spark,
+            [(path, None, n, None if n else b"") for path, n in sizes.items() if n is not None],
+            _BINARY_FILE,
+        )
+
+    def section(self, name: str | None) -> DataFrame:
+        """The files under a folder `print` or `store`; with an empty name the rest, with none all."""
+        depth = len([level for level in self._root.split("/") if level])
+        pattern = f"^(?:[^/]+/+){{{depth}}}(?:[^/]+/)*?(print|store)/"
+
+        def belongs(path: str) -> Column:
+            return F.lit(True) if name is None else F.regexp_extract(path, pattern, 1) == name
+
+        # A condition on the metadata is applied while listing, so other files are never opened.
+        files = self._read.where(belongs("_metadata.file_path"))
+        return _as_deliveries(files.union(self._passed_over.where(belongs("path"))), self._root)
+
+
 def _as_deliveries(files: DataFrame, root: str) -> DataFrame:
     below_root = F.nullif(F.substr("path", F.lit(len(root.rstrip("/")) + 2)), F.lit(""))
+    account = F.regexp_extract("path", "/acct-([0-9]+)/", 1).try_cast("bigint")
     return files.select(
         F.coalesce(below_root, F.substring_index("path", "/", -1)).alias("file_path"),
-        F.regexp_extract("path", "/acct-([0-9]+)/", 1).try_cast("bigint").alias("account_id"),
+        F.coalesce(account, F.lit(DEFAULT_ACCOUNT)).alias("account_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
     )

@@ -11,6 +11,9 @@ DIGITAL_LINE_KEY = ("file_path", "sheet", "row_no")
 # What is known about a delivered file besides its content.
 FILE_COLUMNS = ("file_path", "account_id", "received_at")
 
+# Free text that a stored table may lack; it then reads as null.
+OPTIONAL_COLUMNS = ("blurb", "note")
+
 _FILE = "file_path string, account_id bigint, received_at timestamp_ntz"
 
 SCHEMAS = {

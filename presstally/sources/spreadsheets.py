@@ -18,16 +18,23 @@ def xlsx_blocks(
     tabs: Sequence[int] = (0,),
     header_row: int = 1,
     date_headers: Collection[str] = (),
+    checked_tabs: Collection[int] = (),
 ) -> DataFrame:
     """Unpack the `tabs` of each workbook, on the executors.
 
     A block holds the `tab`, its `header` and a bounded run of the non-empty `rows` below it.
     Every file has a `block` 0, even if it has no rows, and each block repeats what is known of
     the whole file: the `error` that makes it unreadable, its `tab_count`, the `line_counts` of
-    the wanted tabs and the `top_row` of the first.
+    the wanted tabs and the `top_row` of the first. The `checked_tabs` must be readable too.
     """
     schema = StructType(files.drop("content").schema.fields + from_arrow_schema(xlsx.BLOCK).fields)
-    unpack = partial(xlsx.unpack, tabs=tabs, header_row=header_row, date_headers=date_headers)
+    unpack = partial(
+        xlsx.unpack,
+        tabs=tabs,
+        header_row=header_row,
+        date_headers=date_headers,
+        checked_tabs=set(checked_tabs) - set(tabs),
+    )
     return spread(files).mapInArrow(unpack, schema)
 
 

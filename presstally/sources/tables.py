@@ -1,11 +1,11 @@
 """The stored tables: one Parquet file or folder `<name>.parquet` each, under a common folder."""
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presstally.sources.schemas import SCHEMAS
+from presstally.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from presstally.storage import escape_pattern, exists
 
 # How much input one batch of a stream takes at most, so that a backlog is worked off in steps.
 BYTES_PER_BATCH = 64 * 2**30
@@ -16,8 +16,10 @@ class MissingColumnsError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read a table with its declared schema. Raises `MissingColumnsError` if it lacks a column."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    _refuse_missing([f"{name}.{column}" for column in _absent_columns(table)])
+    return table
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -28,7 +30,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read a table as a stream, in which every new Parquet file is new input."""
+    """Read a table as a stream, in which every new Parquet file is new input.
+
+    What is there already is checked as by `read_table`.
+    """
+    if exists(spark, table_path(folder, name)):
+        read_table(spark, folder, name)
     # A stream insists on a folder unless its path is a pattern; this one also fits a single file.
     pattern = f"{escape_pattern(folder)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
@@ -40,11 +47,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def escape_pattern(path: str) -> str:
-    """`path` with the characters escaped that have a meaning in a file pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
-
-
 def require_columns(tables: Mapping[str, DataFrame], needed: Mapping[str, Iterable[str]]) -> None:
     """Raise `MissingColumnsError`, naming every needed column that its table lacks."""
     missing = [
@@ -53,5 +55,24 @@ def require_columns(tables: Mapping[str, DataFrame], needed: Mapping[str, Iterab
         for column in columns
         if column not in tables[name].columns
     ]
+    _refuse_missing(missing)
+
+
+def _absent_columns(table: DataFrame) -> list[str]:
+    """The needed columns that Spark would read as null. One footer tells, without running a job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not files:
+        return []
+    jvm, first = spark._jvm, files[0]
+    footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsparkSession.sessionState().newHadoopConf(),
+        getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(first)),
+    )
+    stored = footer.getFileMetaData().getSchema()
+    needed = [name for name in table.columns if name not in OPTIONAL_COLUMNS]
+    return [name for name in needed if f"/{name}=" not in first and not stored.containsField(name)]
+
+
+def _refuse_missing(missing: list[str]) -> None:
     if missing:
         raise MissingColumnsError("Missing input columns: " + ", ".join(missing))

@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, which must outlive any executor."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -62,7 +63,7 @@ def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
                 result = job(*args, **options)
             finally:
                 _JOB_CLEANUP.reset(outer)
-            return materialize(result)
+            return result if result.isLocal() else materialize(result)
 
     return run
 
@@ -101,6 +102,43 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_leaves(spark: SparkSession, folder: str) -> list[str]:
+    """The files and empty folders below `folder`, including those that Spark's readers pass over.
+
+    Each level of the tree is fetched from the JVM as one string.
+    """
+    file_system, _ = _locate(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop
+    pattern, leaves = escape_pattern(qualify(spark, folder)), set()
+    while True:
+        pattern += "/*"
+        paths = hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(hadoop.fs.Path(pattern)))
+        if not paths:
+            return sorted(leaves)
+        level = hadoop.util.StringUtils.join("\0", _as_java_list(spark, paths)).split("\0")
+        leaves = leaves - {path.rpartition("/")[0] for path in level} | set(level)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; none for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def escape_pattern(path: str) -> str:
+    """`path` with the characters escaped that have a meaning in a file pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))
+
+
+def _as_java_list(spark: SparkSession, array):
+    # Py4J finds a method that takes `Object[]` only for an array of exactly that type.
+    java, gateway = spark._jvm.java, spark.sparkContext._gateway
+    objects = gateway.new_array(java.lang.Object, len(array))
+    java.lang.System.arraycopy(array, 0, objects, 0, len(array))
+    return java.util.Arrays.asList(objects)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

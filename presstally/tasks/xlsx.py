@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
@@ -49,14 +50,20 @@ def unpack(
     tabs: Sequence[int],
     header_row: int,
     date_headers: Collection[str],
+    checked_tabs: Collection[int] = (),
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `content` by one or more rows of `BLOCK`; other columns are repeated."""
+    """Replace each file's `content` by one or more rows of `BLOCK`; other columns are repeated.
+
+    The `checked_tabs` give no rows, but a file is unreadable if one of them is.
+    """
     for batch in batches:
         files = batch.drop_columns("content")
         owners, blocks, rows = [], [], 0
         for index, content in enumerate(batch["content"]):
             try:
-                found = _read_blocks(content.as_py() or b"", tabs, header_row, date_headers)
+                book = _Workbook(content.as_py() or b"")
+                book.check(checked_tabs)
+                found = _read_blocks(book, tabs, header_row, date_headers)
             except _UNREADABLE as error:
                 found = [{"error": f"{type(error).__name__}: {error}", "rows": []}]
             for number, block in enumerate(found):
@@ -76,9 +83,8 @@ def _attach(files: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _read_blocks(
-    content: bytes, tabs: Sequence[int], header_row: int, date_headers: Collection[str]
+    book: "_Workbook", tabs: Sequence[int], header_row: int, date_headers: Collection[str]
 ) -> list[dict]:
-    book = _Workbook(content)
     summary = {"tab_count": len(book.tab_members), "line_counts": [], "top_row": None}
     blocks = []
     for tab in tabs:
@@ -124,6 +130,12 @@ class _Workbook:
         from_1904 = options is not None and options.get("date1904") in ("1", "true")
         self.day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
 
+    def check(self, tabs: Collection[int]) -> None:
+        """Read through those of `tabs` that exist, keeping nothing."""
+        for tab in tabs:
+            if tab < len(self.tab_members):
+                deque(self.rows(tab, 0, ()), maxlen=0)
+
     def rows(self, tab: int, header_row: int, date_headers: Collection[str]):
         """The number and cells of each non-empty row. Numbers under `date_headers` are dates."""
         row_no, date_columns, row_tag = 0, set(), self.namespace + "row"
