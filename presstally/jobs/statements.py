@@ -1,12 +1,14 @@
 """The yearly royalty statements."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from presstally.plans import royalties
-from presstally.plans.statements import AUTHOR_DETAILS, render_statements, statement_key
+from presstally.plans.statements import AUTHOR_DETAILS, part_count, render_statements, statement_key
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
-from presstally.sinks.statements import statement_file, write_statements
+from presstally.sinks.statements import statement_folder, write_statements
 from presstally.storage import materialize
 
 
@@ -17,19 +19,53 @@ def issue_statements(
     authors: DataFrame,
     outputs: Outputs,
     settings: Settings,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each eligible author's statement, and return the figures that they state.
+    """Write each eligible author's statement, and return the `Earnings.index` of what they state."""
+    earnings = Earnings(sales, converted, catalog, authors, settings, per)
+    earnings.write(outputs)
+    return earnings.index
+
 
-    The figures also serve as the index of the year's folder, with each statement's key and file.
+class Earnings:
+    """The statement year's royalties. The lines are read twice: to be summed, and to be listed.
+
+    Attributes:
+        index: The figures of each statement, with its key, its `folder` and its number of `parts`.
     """
-    year = settings.statement_year
-    due = royalties.author_royalties(
-        sales, converted, catalog, authors, year, settings.royalty_rate, settings.require_channels
-    )
-    index = materialize(
-        due.withColumns({"statement_key": statement_key(), "file": statement_file()})
-    )
-    lines = royalties.author_sales_lines(sales, converted, catalog, index, year, AUTHOR_DETAILS)
-    rendered = render_statements(index, lines, year, settings.publisher)
-    write_statements(index, rendered, outputs, year)
-    return index
+
+    def __init__(
+        self,
+        sales: DataFrame,
+        converted: DataFrame,
+        catalog: DataFrame,
+        authors: DataFrame,
+        settings: Settings,
+        per: Sequence[str] = (),
+    ):
+        self._sources, self._settings, self._per = (sales, converted, catalog), settings, per
+        year = settings.statement_year
+
+        def summed(lines: DataFrame, key: str) -> DataFrame:
+            in_year = royalties.filter_statement_year(lines, year)
+            return materialize(royalties.product_totals(in_year, [*per, key, "report_year"]))
+
+        self._sold = summed(sales, "isbn_13"), summed(converted, "asin")
+        terms = year, settings.royalty_rate, settings.require_channels
+        due = royalties.author_royalties(*self._sold, catalog, authors, *terms, per)
+        self.index = materialize(
+            due.withColumn("statement_key", statement_key())
+            .withColumn("folder", statement_folder(per))
+            .withColumn("parts", part_count())
+        )
+
+    def write(self, outputs: Outputs, only: DataFrame | None = None) -> None:
+        """Replace the year's folder by all statements, or `only` by those of some authors."""
+        year, per, index = self._settings.statement_year, self._per, self.index
+        if only is not None:
+            index = index.join(only, [*per, "author_id"], "left_semi")
+        lines = royalties.author_sales_lines(
+            *self._sources, index, year, AUTHOR_DETAILS, self._sold, per
+        )
+        rendered = render_statements(index, lines, year, self._settings.publisher, per=per)
+        write_statements(index, rendered, outputs, year, per)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,10 +29,11 @@ def union_reports(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def side_by_side(*figures: DataFrame) -> DataFrame:
-    """Combine one-row results with different columns into one row, without a join."""
+def side_by_side(*figures: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Combine results that have different columns and one row, or one `per` key, without a join."""
     stacked = union_reports(*figures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    names = stacked.drop(*per).columns
+    return stacked.groupBy(*per).agg(*[F.max(name).alias(name) for name in names])
 
 
 def sort_by_measure(rows: DataFrame, measure: str, *ties: str) -> DataFrame:
@@ -40,11 +41,16 @@ def sort_by_measure(rows: DataFrame, measure: str, *ties: str) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last(measure), *ties)
 
 
-def top_ranked(rows: DataFrame, k: int, measure: str, *ties: str) -> DataFrame:
-    """The first `k` rows by `sort_by_measure`, with a `rank` from 1.
+def top_ranked(
+    rows: DataFrame, k: int, measure: str, *ties: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """The first `k` rows by `sort_by_measure`, in all or `per` key, with a `rank` from 1.
 
     Each task keeps only its own best `k`, so nothing is sorted in full.
     """
+    if per:
+        best_first = Window.partitionBy(*per).orderBy(F.desc_nulls_last(measure), *ties)
+        return rows.select(F.row_number().over(best_first).alias("rank"), "*").where(f"rank <= {k}")
     entry = F.struct(
         F.isnull(measure).alias("is_null"),
         F.negative(measure).alias("descending"),

@@ -6,6 +6,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presstally.functions.money import totals
+from presstally.operators.joins import lookup_join
 from presstally.operators.reshape import literal_rows, union_reports
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -31,21 +33,22 @@ def summarise_measures(
     percents: Sequence[int] = PERCENTS,
     scopes: Mapping[str, Column] | None = None,
     exact: bool = True,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """`n`, `mean`, sample `stddev`, `minimum`, `maximum` and percentiles such as `p05`.
 
     There is a row for each `measure` that has values in a `scope`: 'all' rows, or those that meet
-    one of the named conditions `scopes`.
+    one of the named conditions `scopes`. Rows that differ in the columns `per` are summarised apart.
 
     Exact percentiles are interpolated linearly at position p * (n - 1). They read `rows` twice, so
     materialize them first if they are costly. Estimates are values from the data, found in a
     single pass with a sketch of fixed size.
     """
-    values = _values(rows, measures, scopes or {})
+    values = _values(rows, measures, scopes or {}, per)
     if exact:
-        return _exact_summary(values, percents)
+        return _exact_summary(values, percents, per)
     estimates = F.percentile_approx("value", [p / 100 for p in percents], ESTIMATE_ACCURACY)
-    return values.groupBy(*_SERIES).agg(
+    return values.groupBy(*per, *_SERIES).agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
@@ -76,14 +79,25 @@ def describe_measures(
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its type, the number of rows and the number of filled values."""
-    counts = [F.count(name).alias(name) for name in rows.columns]
-    return profile_from_counts(rows.agg(F.count("*").alias("row_count"), *counts), rows.dtypes)
+def column_profile(rows: DataFrame, businesses: DataFrame | None = None) -> DataFrame:
+    """One row per column: its type, the number of rows and the number of filled values.
+
+    Given `businesses`, each of its rows gets a profile of the rows that agree with it, if only of none.
+    """
+    per = [] if businesses is None else businesses.columns
+    dtypes = rows.drop(*per).dtypes
+    filled = [F.isnotnull(name).cast("int").alias(name) for name, _ in dtypes]
+    counts = rows.select(*per, F.lit(1).alias("row_count"), *filled)
+    return profile_from_counts(counts, dtypes, businesses)
 
 
-def profile_from_counts(counts: DataFrame, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
-    """A `column_profile` from one row that holds `row_count` and each column's filled values."""
+def profile_from_counts(
+    counts: DataFrame, dtypes: Sequence[tuple[str, str]], businesses: DataFrame | None = None
+) -> DataFrame:
+    """A `column_profile` from rows whose sums are `row_count` and each column's filled values."""
+    per = [] if businesses is None else businesses.columns
+    counts = counts if businesses is None else union_reports(counts, businesses)
+    counts = counts.groupBy(*per).agg(*totals(*counts.drop(*per).columns))
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -93,37 +107,42 @@ def profile_from_counts(counts: DataFrame, dtypes: Sequence[tuple[str, str]]) ->
         )
         for name, data_type in dtypes
     ]
-    return counts.select(F.inline(F.array(*entries)))
+    return counts.select(*per, F.inline(F.array(*entries)))
 
 
-def _values(rows: DataFrame, measures: Sequence[str], scopes: Mapping[str, Column]) -> DataFrame:
+def _values(
+    rows: DataFrame, measures: Sequence[str], scopes: Mapping[str, Column], per: Sequence[str]
+) -> DataFrame:
     """One row of `scope`, `measure` and `value` for each value in each scope that it is in."""
     names = [F.when(applies, name) for name, applies in scopes.items()]
     doubles = [F.col(name).cast("double") for name in measures]
     return (
-        rows.select(F.explode(F.array(F.lit("all"), *names)).alias("scope"), *doubles)
+        rows.select(*per, F.explode(F.array(F.lit("all"), *names)).alias("scope"), *doubles)
         .where("scope IS NOT NULL")
-        .unpivot("scope", list(measures), "measure", "value")
+        .unpivot([*per, "scope"], list(measures), "measure", "value")
         .where("value IS NOT NULL")
     )
 
 
-def _exact_summary(values: DataFrame, percents: Sequence[int]) -> DataFrame:
+def _exact_summary(values: DataFrame, percents: Sequence[int], per: Sequence[str]) -> DataFrame:
     """Count the rows per slice to see where each wanted position lies; sort only those slices."""
+    series = [*per, *_SERIES]
     sliced = values.withColumn("slice", F.expr(_SLICE))
     # `start` is the position, from 0, of the first row of a slice or, below, of a value.
     holds_neighbour = "start <= lower + 1 AND start + count > lower"
     wanted = (
-        _histogram(sliced)
+        _histogram(sliced, series)
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("lower", F.expr("percent * (n - 1) DIV 100"))
         .where(holds_neighbour)
         .drop("count")
     )
-    in_slice = Window.partitionBy(*_SERIES, "percent", "slice").orderBy("value")
-    # At most two slices are wanted per series and percent. Equal values are counted, not sorted.
+    in_slice = Window.partitionBy(*series, "percent", "slice").orderBy("value")
+    # At most two slices are wanted per series and percent, which is a bound if no column divides the
+    # series. Equal values are counted, not sorted.
+    on = [*series, "slice"]
     neighbours = (
-        sliced.join(F.broadcast(wanted), [*_SERIES, "slice"])
+        (lookup_join(sliced, wanted, on, "inner") if per else sliced.join(F.broadcast(wanted), on))
         .groupBy(*wanted.columns, "value")
         .count()
         .withColumn("start", F.col("start") + F.sum("count").over(in_slice) - F.col("count"))
@@ -135,16 +154,16 @@ def _exact_summary(values: DataFrame, percents: Sequence[int]) -> DataFrame:
         weight = f"({percent} * (n - 1) % 100) / 100"
         return F.expr(f"{low} + ({high} - {low}) * ({weight})").alias(percent_name(percent))
 
-    return neighbours.groupBy(*_SERIES, *_MOMENTS).agg(*map(interpolated, percents))
+    return neighbours.groupBy(*series, *_MOMENTS).agg(*map(interpolated, percents))
 
 
-def _histogram(sliced: DataFrame) -> DataFrame:
+def _histogram(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `count` and `start` of each slice, with the `_MOMENTS` of its whole series."""
-    partition = f"PARTITION BY {', '.join(_SERIES)}"
+    partition = f"PARTITION BY {', '.join(keys)}"
     series = f"OVER ({partition})"
     squared_deviations = f"sum(count * (variance + pow(centre - mean, 2))) {series}"
     return (
-        sliced.groupBy(*_SERIES, "slice")
+        sliced.groupBy(*keys, "slice")
         .agg(
             F.count("*").alias("count"),
             F.avg("value").alias("centre"),
@@ -155,7 +174,7 @@ def _histogram(sliced: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(count) {series} AS n", f"sum(count * centre) {series} AS total")
         .withColumn("mean", F.expr("total / n"))
         .selectExpr(
-            *_SERIES,
+            *keys,
             "slice",
             "count",
             f"sum(count) OVER ({partition} ORDER BY slice) - count AS start",

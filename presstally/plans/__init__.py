@@ -1 +1,5 @@
-"""The reports: functions from DataFrames to DataFrames, with exact decimal amounts."""
+"""The reports, as functions from DataFrames to DataFrames.
+
+By default all accounts are pooled. Where a function takes `per`, the columns named there, such as
+`account_id`, divide all its inputs into businesses that are reported side by side and never mix.
+"""

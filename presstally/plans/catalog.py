@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.functions.money import total, totals
+from presstally.functions.money import totals
 from presstally.functions.parsing import parse_flag
 from presstally.functions.periods import months_in_print
 from presstally.operators.components import connected_components
-from presstally.operators.joins import first_per_key, lookup_join, salted_join
+from presstally.operators.joins import fan_out_join, first_per_key, salted_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.operators.statistics import profile_from_counts
 from presstally.storage import materialize
@@ -33,12 +33,16 @@ REPORTING_COLUMNS = (
     "list_price",
 )
 
+# What the enriched print sales show of a line and of its catalog entry.
+SALES_DETAILS = ("report_year", "title", "author", "page_count", "currency", "net_quantity")
+ENTRY_DETAILS = ("product_id", "product_line", "author_id", "list_price", *FLAGS)
+
 _KEY = ("key_kind", "key_value")
 
 
-def prepare_catalog(title_catalog: DataFrame, as_of: date) -> DataFrame:
+def prepare_catalog(title_catalog: DataFrame, as_of: date, per: Sequence[str] = ()) -> DataFrame:
     """The catalog as the reports take it: boolean flags, `months_in_print`, no other columns."""
-    return project_catalog(normalize_flags(title_catalog)).withColumn(
+    return project_catalog(normalize_flags(title_catalog), per).withColumn(
         "months_in_print", months_in_print("pub_date", as_of)
     )
 
@@ -55,16 +59,16 @@ def flags_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.upper(F.col(name).cast("string")) for name in flags})
 
 
-def project_catalog(catalog: DataFrame) -> DataFrame:
+def project_catalog(catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Only the columns that reports use, with `product_id` as text."""
     product_id = F.col("product_id").cast("string")
-    return catalog.select(*REPORTING_COLUMNS).withColumn("product_id", product_id)
+    return catalog.select(*per, *REPORTING_COLUMNS).withColumn("product_id", product_id)
 
 
-def dedupe_catalog(catalog: DataFrame) -> DataFrame:
+def dedupe_catalog(catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Keep only the first entry of each ISBN, so that no report multiplies its sales."""
-    others = [name for name in catalog.columns if name != "isbn_13"]
-    return catalog.where("isbn_13 IS NULL").unionByName(first_per_key(catalog, "isbn_13", others))
+    firsts = first_per_key(catalog, "isbn_13", catalog.drop(*per, "isbn_13").columns, per=per)
+    return catalog.where("isbn_13 IS NULL").unionByName(firsts)
 
 
 def isbn_entries(catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,28 +84,27 @@ def isbn_entries(catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def enrich_with_catalog(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each print line with each entry of its ISBN, plus uncatalogued lines and unsold entries.
 
-    A full outer join can be neither broadcast nor split, so this is a salted left join, to which
-    the unsold entries are added.
+    A full outer join can be neither broadcast nor split, so this is a left join that divides
+    both a much sold and a much entered ISBN, to which the unsold entries are added.
     """
     entries = catalog.withColumnRenamed("title", "catalog_title")
-    unsold = lookup_join(entries, sales.select("isbn_13").distinct(), ["isbn_13"], "left_anti")
-    return union_reports(salted_join(sales, entries, ["isbn_13"]), unsold)
+    unsold = salted_join(entries, sales.select("isbn_13").distinct(), ["isbn_13"], "left_anti")
+    return union_reports(fan_out_join(sales, entries, ["isbn_13"]), unsold)
 
 
 def enriched_profile(
-    sales: DataFrame,
-    catalog: DataFrame,
-    sales_columns: Sequence[str],
-    catalog_columns: Sequence[str],
+    sales: DataFrame, catalog: DataFrame, businesses: DataFrame | None = None
 ) -> DataFrame:
     """The `column_profile` of `enrich_with_catalog`, worked out from counts per ISBN."""
-    lines = sales.select("isbn_13", *sales_columns, F.lit(True).alias("lines"))
-    entries = catalog.select("isbn_13", *catalog_columns, F.lit(True).alias("entries"))
+    per = [] if businesses is None else businesses.columns
+    sales_columns, catalog_columns = (*SALES_DETAILS, "amount"), ("asin", "pub_date", *ENTRY_DETAILS)
+    lines = sales.select(*per, "isbn_13", *sales_columns, F.lit(True).alias("lines"))
+    entries = catalog.select(*per, "isbn_13", *catalog_columns, F.lit(True).alias("entries"))
     stacked = union_reports(lines, entries)
-    counted = stacked.columns[1:]
+    counted = stacked.drop(*per, "isbn_13").columns
     # Null ISBNs match nothing, so those of the two sides must not form one group.
     unmatched_side = F.when(F.isnull("isbn_13"), F.isnull("lines"))
-    per_isbn = stacked.groupBy("isbn_13", unmatched_side).agg(
+    per_isbn = stacked.groupBy(*per, "isbn_13", unmatched_side).agg(
         *[F.count(name).alias(name) for name in counted]
     )
     pairs = "greatest(lines, 1) * greatest(entries, 1)"
@@ -111,8 +114,8 @@ def enriched_profile(
         **{name: f"{name} * greatest(entries, 1)" for name in sales_columns},
         **{name: f"{name} * greatest(lines, 1)" for name in catalog_columns},
     }
-    counts = per_isbn.agg(*[total(F.expr(rows)).alias(name) for name, rows in filled.items()])
-    return profile_from_counts(counts, stacked.drop("lines", "entries").dtypes)
+    counts = per_isbn.selectExpr(*per, *[f"{rows} AS {name}" for name, rows in filled.items()])
+    return profile_from_counts(counts, stacked.drop(*per, "lines", "entries").dtypes, businesses)
 
 
 def attribute_authors(digital_sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ def edition_families(
         .agg(F.min("row_ord").alias("node"), F.count("row_ord").alias("entries"), *totals(*units))
         .where("entries > 0")
     )
-    links = lookup_join(keys, firsts.where("entries > 1"), _KEY, "inner")
+    links = salted_join(keys, firsts.where("entries > 1"), _KEY, "inner")
     components = materialize(connected_components(links.selectExpr("row_ord AS a", "node AS b")))
 
     def with_family(rows: DataFrame) -> DataFrame:
@@ -175,7 +178,7 @@ def edition_families(
             *totals(*units),
         )
     )
-    return lookup_join(with_family(entries), families, ["family"]).select(
+    return salted_join(with_family(entries), families, ["family"]).select(
         "row_ord", "family_id", "family_size", *units
     )
 

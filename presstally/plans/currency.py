@@ -1,6 +1,6 @@
 """Conversion of sales to dollars, and what the choice of rate does to revenue."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +9,17 @@ from presstally.functions.columns import as_double
 from presstally.functions.money import USD, from_cents, round_cents, to_cents, totals
 from presstally.functions.parsing import finite
 from presstally.functions.periods import leading_year, month_start
+from presstally.operators.joins import salted_join
 from presstally.sources.schemas import RATE_CURRENCIES
 
 KNOWN_CURRENCIES = ("USD", *RATE_CURRENCIES)
 
 
-def long_rates(fx_rates: DataFrame) -> DataFrame:
+def long_rates(fx_rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The wide rate table as `rate_month`, `currency` and `usd_rate`, null unless finite."""
     cells = ", ".join(f"'{code}', {code.lower()}" for code in RATE_CURRENCIES)
     return fx_rates.selectExpr(
-        "rate_month", f"stack({len(RATE_CURRENCIES)}, {cells}) AS (currency, usd_rate)"
+        *per, "rate_month", f"stack({len(RATE_CURRENCIES)}, {cells}) AS (currency, usd_rate)"
     ).withColumn("usd_rate", finite(F.col("usd_rate")))
 
 
@@ -28,9 +29,7 @@ def monthly_rates(fx_rates: DataFrame) -> DataFrame:
     `fx_rates` is keyed by `rate_month`, and only months that a report can name are kept. The
     calendar thus bounds this at 96 rows a year and under a million in all, whatever the sales.
     """
-    months = fx_rates.where("day(rate_month) = 1 AND year(rate_month) BETWEEN 1 AND 9999")
-    rates = long_rates(months).where("usd_rate IS NOT NULL")
-    return F.broadcast(rates.withColumnRenamed("rate_month", "month_start"))
+    return F.broadcast(_usable_rates(fx_rates))
 
 
 def convert_at_spot(print_sales: DataFrame, spot_rates: Mapping[str, float]) -> DataFrame:
@@ -43,7 +42,7 @@ def convert_at_spot(print_sales: DataFrame, spot_rates: Mapping[str, float]) ->
 
 
 def convert_at_monthly_rate(
-    digital_sales: DataFrame, fx_rates: DataFrame, strict: bool = False
+    digital_sales: DataFrame, fx_rates: DataFrame, strict: bool = False, per: Sequence[str] = ()
 ) -> DataFrame:
     """Add `month_start`, its `usd_rate`, the amount as `usd` and `usd_cents`, and `fx_status`.
 
@@ -51,7 +50,8 @@ def convert_at_monthly_rate(
     `usd` null or, if `strict`, fails the job. Another month's rate is never used.
     """
     # Writing the few rate months as text is far cheaper than reading every line's text as a date.
-    rates = monthly_rates(fx_rates).selectExpr(
+    rates = (_usable_rates(fx_rates, per) if per else monthly_rates(fx_rates)).selectExpr(
+        *per,
         "lower(date_format(month_start, 'MMMM')) AS month_name",
         "date_format(month_start, 'yyyy') AS report_year",
         "currency",
@@ -65,16 +65,15 @@ def convert_at_monthly_rate(
         problem = F.format_string("No %s rate for %s %s", "currency", "report_month", "report_year")
         cents = F.when(is_known & ~has_rate, F.raise_error(problem)).otherwise(cents)
     status = F.when(has_rate, "converted").when(is_known, "no_rate").otherwise("unknown_currency")
-    return (
-        digital_sales.withColumn("month_name", month_name)
-        .join(rates, ["month_name", "report_year", "currency"], "left")
-        .select(
-            *digital_sales.drop("month_start").columns,
-            month_start().alias("month_start"),
-            F.expr("if(currency = 'USD', 1D, usd_rate) AS usd_rate"),
-        )
-        .withColumns({"usd": from_cents(cents), "usd_cents": cents, "fx_status": status})
-    )
+    lines = digital_sales.withColumn("month_name", month_name)
+    on = [*per, "month_name", "report_year", "currency"]
+    # The rates of many businesses have no bound, and a large one's month is a hot key.
+    priced = salted_join(lines, rates, on) if per else lines.join(rates, on, "left")
+    return priced.select(
+        *digital_sales.drop("month_start").columns,
+        month_start().alias("month_start"),
+        F.expr("if(currency = 'USD', 1D, usd_rate) AS usd_rate"),
+    ).withColumns({"usd": from_cents(cents), "usd_cents": cents, "fx_status": status})
 
 
 def missing_rates(converted: DataFrame) -> DataFrame:
@@ -144,3 +143,9 @@ def constant_currency_revenue(digital_sales: DataFrame, fx_rates: DataFrame) ->
             F.sum(as_double("amount") * F.col("earlier_rate")).alias("constant_usd"),
         )
     )
+
+
+def _usable_rates(fx_rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    months = fx_rates.where("day(rate_month) = 1 AND year(rate_month) BETWEEN 1 AND 9999")
+    rates = long_rates(months, per).where("usd_rate IS NOT NULL")
+    return rates.withColumnRenamed("rate_month", "month_start")

@@ -1,5 +1,6 @@
 """Progress toward the monthly revenue goal."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,16 @@ FIGURES = {
     "trimmed_mean": ("Monthly revenue of a typical new title", 2),
     "titles_needed": ("New titles needed to reach the goal", None),
 }
+_CHANNELS = ("print_ytd_usd", "digital_ytd_usd", "direct_ytd_usd")
+# The figures that are 0 for a business without such sales.
+_SUMS = (
+    *_CHANNELS,
+    "ytd_usd",
+    "distinct_products",
+    "net_units",
+    "frontlist_count",
+    "frontlist_monthly_usd",
+)
 
 
 def labelled(year: int) -> Column:
@@ -46,17 +57,20 @@ def filter_current_year(rows: DataFrame, as_of: date) -> DataFrame:
     return rows.where((dated if "sale_date" in rows.columns else labelled)(as_of.year))
 
 
-def print_ytd(revenue: DataFrame, as_of: date, print_year: PrintYear = "current") -> DataFrame:
+def print_ytd(
+    revenue: DataFrame, as_of: date, print_year: PrintYear = "current", per: Sequence[str] = ()
+) -> DataFrame:
     """One row with `print_ytd_usd`, in whole dollars, from `title_revenue`.
 
     It covers the `current` year, or the `latest` label, for when this year's report is not in yet.
     """
     if print_year == "latest":
-        per_year = revenue.groupBy("report_year").agg(*totals("usd"))
-        chosen = per_year.agg(F.max_by("usd", "report_year").alias("usd"))
+        per_year = revenue.groupBy(*per, "report_year").agg(*totals("usd"))
+        chosen = per_year.groupBy(*per).agg(F.max_by("usd", "report_year").alias("usd"))
     else:
         chosen = filter_current_year(revenue, as_of)
-    return chosen.agg(F.bround(total("usd"), 0).cast("decimal(30,4)").alias("print_ytd_usd"))
+    dollars = F.bround(total("usd"), 0).cast("decimal(30,4)")
+    return chosen.groupBy(*per).agg(dollars.alias("print_ytd_usd"))
 
 
 def ytd_revenue(
@@ -65,16 +79,20 @@ def ytd_revenue(
     direct_sales: DataFrame,
     as_of: date,
     print_year: PrintYear = "current",
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One row with each channel's dollars this year and their sum, `ytd_usd`.
 
     The store's lifetime `digital_totals` come with it, from the same pass over its lines.
     """
-    return side_by_side(
-        print_ytd(revenue, as_of, print_year),
-        digital_totals(converted, digital_ytd_usd=labelled(as_of.year)),
-        filter_current_year(direct_sales, as_of).agg(*totals(direct_ytd_usd="usd_revenue")),
-    ).withColumn("ytd_usd", F.expr("print_ytd_usd + digital_ytd_usd + direct_ytd_usd"))
+    direct = filter_current_year(direct_sales, as_of).groupBy(*per)
+    channels = side_by_side(
+        print_ytd(revenue, as_of, print_year, per),
+        digital_totals(converted, per, digital_ytd_usd=labelled(as_of.year)),
+        direct.agg(*totals(direct_ytd_usd="usd_revenue")),
+        per=per,
+    )
+    return channels.fillna(0, _CHANNELS).withColumn("ytd_usd", F.expr(" + ".join(_CHANNELS)))
 
 
 def run_rate_gap(rows: DataFrame, settings: Settings, fixed_mrr: float | None = None) -> DataFrame:
@@ -101,13 +119,13 @@ def titles_needed() -> Column:
 
 
 def revenue_dashboard(
-    ytd: DataFrame, frontlist_summary: DataFrame, settings: Settings
+    ytd: DataFrame, frontlist_summary: DataFrame, settings: Settings, per: Sequence[str] = ()
 ) -> DataFrame:
     """The `FIGURES` in one row, from `ytd_revenue` and a `frontlist_summary`."""
     return (
-        run_rate_gap(side_by_side(ytd, frontlist_summary), settings)
+        run_rate_gap(side_by_side(ytd, frontlist_summary, per=per).fillna(0, _SUMS), settings)
         .withColumn("titles_needed", titles_needed())
-        .select(*FIGURES)
+        .select(*per, *FIGURES)
     )
 
 

@@ -1,5 +1,7 @@
 """Reports on the online store. `converted` stands for lines from `digital_in_dollars`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from presstally.functions.money import format_money, total_usd, totals
 from presstally.functions.periods import month_start
 from presstally.operators.heavy_hitters import heavy_hitters
 from presstally.operators.reshape import top_ranked, union_reports, with_values
+from presstally.plans.catalog import attribute_authors
 from presstally.plans.currency import convert_at_monthly_rate
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
@@ -19,10 +22,10 @@ def net_units() -> Column:
 
 
 def digital_in_dollars(
-    digital_sales: DataFrame, fx_rates: DataFrame, strict: bool = False
+    digital_sales: DataFrame, fx_rates: DataFrame, strict: bool = False, per: Sequence[str] = ()
 ) -> DataFrame:
     """Store lines as the reports take them: converted, and with `net_units`."""
-    converted = convert_at_monthly_rate(digital_sales, fx_rates, strict)
+    converted = convert_at_monthly_rate(digital_sales, fx_rates, strict, per)
     return converted.withColumn("net_units", net_units())
 
 
@@ -33,11 +36,11 @@ def dated_lines(digital_sales: DataFrame) -> DataFrame:
     return with_values(digital_sales.withColumn("month_start", parsed_once), "month_start")
 
 
-def digital_title_totals(converted: DataFrame) -> DataFrame:
+def digital_title_totals(converted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Lifetime lines, computed and stated net units, and dollars per title."""
     return (
         with_values(converted, "title")
-        .groupBy("title")
+        .groupBy(*per, "title")
         .agg(
             F.count("*").alias("lines"),
             *totals("net_units", "net_units_sold"),
@@ -53,8 +56,23 @@ def units_by_title(converted: DataFrame, units: str = "net_units") -> DataFrame:
 
 def top_digital_titles(converted: DataFrame, k: int = 10) -> DataFrame:
     """The `k` titles that have earned most, ranked."""
-    per_title = digital_title_totals(converted).select("title", "net_units", "usd")
-    return top_ranked(per_title, k, "usd", "title")
+    return rank_titles(digital_title_totals(converted), k)
+
+
+def rank_titles(title_totals: DataFrame, k: int = 10, per: Sequence[str] = ()) -> DataFrame:
+    """`top_digital_titles` from `digital_title_totals` that are already there."""
+    shown = title_totals.select(*per, "title", "net_units", "usd")
+    return top_ranked(shown, k, "usd", "title", per=per)
+
+
+def pages_read_revenue(converted: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Converted pages-read lines per account, month and ASIN, with that product's author."""
+    keys = ("account_id", "month_start", "asin")
+    sums = F.count("*").alias("lines"), *totals(pages_read="pages"), total_usd(converted)
+    monthly = converted.groupBy(*keys).agg(*sums)
+    return attribute_authors(monthly, catalog).select(
+        *keys, "author_id", "lines", "pages_read", "usd"
+    )
 
 
 def lines_per_month(digital_sales: DataFrame) -> DataFrame:
@@ -74,19 +92,20 @@ def distinct_products() -> list[Column]:
     ]
 
 
-def digital_totals(converted: DataFrame, **subtotals: Column) -> DataFrame:
+def digital_totals(converted: DataFrame, per: Sequence[str] = (), **subtotals: Column) -> DataFrame:
     """One row with lifetime `lines`, `digital_usd`, stated `net_units` and `distinct_products`.
 
     Each of `subtotals` adds a column with the dollars of the lines that meet its condition.
     """
     dollars = {"digital_usd": None, **subtotals}
     # Two distinct counts triple the rows that they read, so the lines are summed first.
-    per_product = converted.groupBy("asin", "isbn").agg(
+    per_product = converted.groupBy(*per, "asin", "isbn").agg(
         F.count("*").alias("lines"),
         *totals(net_units="net_units_sold"),
         *[total_usd(converted, where).alias(name) for name, where in dollars.items()],
     )
-    return per_product.agg(*totals("lines", "net_units", *dollars), *distinct_products())
+    sums = totals("lines", "net_units", *dollars)
+    return per_product.groupBy(*per).agg(*sums, *distinct_products())
 
 
 def digital_dashboard(converted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.money import totals
-from presstally.operators.joins import lookup_join, salted_join
+from presstally.operators.joins import salted_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.plans.catalog import flags_as_text
 from presstally.plans.quality import ACCOUNT_MONTH, WORKBOOK
@@ -87,7 +87,7 @@ def chosen_lines(stored: DataFrame, delivered: DataFrame, chosen: DataFrame) ->
 
     def winning(lines: DataFrame, side_wins: str) -> DataFrame:
         return (
-            lookup_join(lines, contested, ACCOUNT_MONTH)
+            salted_join(lines, contested, ACCOUNT_MONTH)
             .where(f"winner IS NULL OR winner = file_path AND {side_wins}")
             .select(lines.columns)
         )
@@ -121,18 +121,20 @@ def upsert_catalog(stored: DataFrame, submitted: DataFrame) -> DataFrame:
     """The catalog after `submitted` rows, from `read_catalog`, with each row's `action`.
 
     The first submission per account and ISBN overwrites the `UPDATABLE` values that it states,
-    in every entry of that edition. If there is none it is inserted, with a null `row_ord`.
+    in every entry of that edition. If there is none it is inserted, with a null `row_ord` and the
+    file and row that it came from as `origin`.
     """
     stated = [name for name in submitted.drop(*EDITION).columns if name in stored.columns]
+    origin = F.struct("file_path", "row_no")
     submissions = (
         with_values(flags_as_text(submitted), "isbn_13")
         .groupBy(*EDITION)
-        .agg(F.min_by(F.struct(*stated), F.struct("file_path", "row_no")).alias("new"))
+        .agg(F.min_by(F.struct(*stated, origin.alias("origin")), origin).alias("new"))
     )
     merged = {name: f"coalesce(new.{name}, {name})" for name in UPDATABLE}
     is_same = " AND ".join(f"{value} <=> {name}" for name, value in merged.items())
     merged["action"] = f"if({is_same}, 'unchanged', 'updated')"
-    known = lookup_join(stored, submissions, EDITION).withColumns(
+    known = salted_join(stored, submissions, EDITION).withColumns(
         {name: F.expr(value) for name, value in merged.items()}
     )
     inserted = submissions.join(stored.select(*EDITION).distinct(), list(EDITION), "left_anti")

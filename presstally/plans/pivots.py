@@ -10,34 +10,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.functions.money import totals
-from presstally.operators.joins import lookup_join
+from presstally.operators.joins import salted_join
 from presstally.operators.reshape import with_values
 from presstally.plans.catalog import isbn_entries
 
 
-def title_revenue(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+def title_revenue(sales: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Rows of `title`, `report_year` and `usd` to be summed; several per title and year.
 
     A sale counts once per catalog entry of its ISBN, and once if there is none.
     """
-    sold = with_values(sales, "title", "report_year").groupBy("isbn_13", "title", "report_year")
-    repeated = isbn_entries(catalog).where("entries > 1")
-    return lookup_join(sold.agg(*totals("usd")), repeated, ["isbn_13"]).selectExpr(
-        "title", "report_year", "usd * coalesce(entries, 1) AS usd"
+    isbn = [*per, "isbn_13"]
+    sold = with_values(sales, "title", "report_year").groupBy(*isbn, "title", "report_year")
+    repeated = isbn_entries(catalog, per).where("entries > 1")
+    return salted_join(sold.agg(*totals("usd")), repeated, isbn).selectExpr(
+        *per, "title", "report_year", "usd * coalesce(entries, 1) AS usd"
     )
 
 
-def product_revenue(sales: DataFrame, catalog: DataFrame, key: str = "product_id") -> DataFrame:
+def product_revenue(
+    sales: DataFrame, catalog: DataFrame, key: str = "product_id", per: Sequence[str] = ()
+) -> DataFrame:
     """Rows of the catalog's `key`, `report_year` and `usd` to be summed.
 
     A sale counts once per catalog entry of its ISBN, and not at all if there is none.
     """
-    entries = isbn_entries(with_values(catalog, key), [] if key == "isbn_13" else [key])
+    entries = isbn_entries(with_values(catalog, key), per if key == "isbn_13" else [*per, key])
     return (
-        sales.groupBy("isbn_13", "report_year")
+        sales.groupBy(*per, "isbn_13", "report_year")
         .agg(*totals("usd"))
-        .join(entries, "isbn_13")
-        .selectExpr(key, "report_year", "usd * entries AS usd")
+        .join(entries, [*per, "isbn_13"])
+        .selectExpr(*per, key, "report_year", "usd * entries AS usd")
     )
 
 
@@ -60,15 +63,17 @@ def year_columns(years: Iterable[int]) -> list[Column]:
     ]
 
 
-def title_year_pivot(revenue: DataFrame, years: Sequence[int]) -> DataFrame:
+def title_year_pivot(
+    revenue: DataFrame, years: Sequence[int], per: Sequence[str] = ()
+) -> DataFrame:
     """`title_revenue` as one row per title and a column per year. Cells without sales are null.
 
     The row of column totals is marked `is_total`, so it cannot be mistaken for a title.
     """
     return (
-        revenue.rollup("title")
+        revenue.groupingSets([[*per, "title"], list(per)], *per, "title")
         .agg((F.grouping("title") == 1).alias("is_total"), *year_columns(years))
-        .select("is_total", "title", *year_names(years))
+        .select(*per, "is_total", "title", *year_names(years))
     )
 
 
@@ -77,16 +82,17 @@ def split_pivot_margins(pivot: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pivot.where("NOT is_total").drop("is_total"), pivot.where("is_total").drop("is_total")
 
 
-def align_life_years(revenue: DataFrame) -> DataFrame:
+def align_life_years(revenue: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """`title_revenue` with each title's years numbered from 0 as `life_year`, and its total.
 
     Years without sales leave no gap. A title's window holds one row per year label.
     """
-    title = Window.partitionBy("title")
+    title = Window.partitionBy(*per, "title")
     return (
-        revenue.groupBy("title", "report_year")
+        revenue.groupBy(*per, "title", "report_year")
         .agg(*totals("usd"))
         .select(
+            *per,
             "title",
             (F.row_number().over(title.orderBy("report_year")) - 1).alias("life_year"),
             "report_year",

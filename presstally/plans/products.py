@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from presstally.functions.money import monthly_average, totals
-from presstally.operators.joins import lookup_join
+from presstally.operators.joins import salted_join
 from presstally.operators.reshape import with_values
 from presstally.operators.statistics import describe_measures
 from presstally.plans.pivots import product_revenue, year_columns, year_names
@@ -14,23 +14,28 @@ FIGURES = ("months_in_print", "total_usd", "monthly_avg")
 
 
 def product_performance(
-    sales: DataFrame, catalog: DataFrame, years: Sequence[int], key: str = "product_id"
+    sales: DataFrame,
+    catalog: DataFrame,
+    years: Sequence[int],
+    key: str = "product_id",
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Each entry of the prepared `catalog` whose product has sold, with the product's revenue.
 
     A product is a value of `key`. Its revenue is given per year, as `total_usd`, and per month
     of the entry's age as `monthly_avg`. Entries that share a product each show all of it.
     """
-    per_product = product_revenue(sales, catalog, key).groupBy(key).agg(*year_columns(years))
-    return attach_catalog(per_product, catalog, key).withColumn(
+    revenue = product_revenue(sales, catalog, key, per)
+    per_product = revenue.groupBy(*per, key).agg(*year_columns(years))
+    return attach_catalog(per_product, catalog, *per, key).withColumn(
         "monthly_avg", monthly_average("total_usd")
     )
 
 
-def attach_catalog(per_product: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+def attach_catalog(per_product: DataFrame, catalog: DataFrame, *key: str) -> DataFrame:
     """Repeat figures that have one row per catalogued `key` for each entry with that key."""
-    figures = [name for name in per_product.columns if name != key]
-    return lookup_join(catalog, per_product, [key], "inner").select(*catalog.columns, *figures)
+    figures = per_product.drop(*key).columns
+    return salted_join(catalog, per_product, key, "inner").select(*catalog.columns, *figures)
 
 
 def filter_by_flag(rows: DataFrame, flag: str) -> DataFrame:
@@ -38,14 +43,18 @@ def filter_by_flag(rows: DataFrame, flag: str) -> DataFrame:
     return rows.where(flag)
 
 
-def public_domain_report(performance: DataFrame, only_flagged: bool = False) -> DataFrame:
+def public_domain_report(
+    performance: DataFrame, only_flagged: bool = False, per: Sequence[str] = ()
+) -> DataFrame:
     """`product_performance` shown with, or cut to, the public-domain flag."""
-    return _flag_report(performance, "public_domain", only_flagged)
+    return _flag_report(performance, "public_domain", only_flagged, per)
 
 
-def royaltied_report(performance: DataFrame, only_flagged: bool = False) -> DataFrame:
+def royaltied_report(
+    performance: DataFrame, only_flagged: bool = False, per: Sequence[str] = ()
+) -> DataFrame:
     """`product_performance` shown with, or cut to, the flag for books that bear royalties."""
-    return _flag_report(performance, "royaltied", only_flagged)
+    return _flag_report(performance, "royaltied", only_flagged, per)
 
 
 def public_domain_editions(sales: DataFrame, catalog: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -67,6 +76,8 @@ def performance_statistics(performance: DataFrame) -> DataFrame:
     return describe_measures(performance, FIGURES).drop("scope")
 
 
-def _flag_report(performance: DataFrame, flag: str, only_flagged: bool) -> DataFrame:
+def _flag_report(
+    performance: DataFrame, flag: str, only_flagged: bool, per: Sequence[str]
+) -> DataFrame:
     rows = filter_by_flag(performance, flag) if only_flagged else performance
-    return rows.select("row_ord", "product_id", "title", flag, *FIGURES)
+    return rows.select(*per, "row_ord", "product_id", "title", flag, *FIGURES)

@@ -1,5 +1,6 @@
 """The table of monthly exchange rates, built from daily quotes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -58,13 +59,13 @@ def complete_rates(
     )
 
 
-def wide_rates(rates: DataFrame) -> DataFrame:
+def wide_rates(rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Rows of `rate_month`, `currency` and `usd_rate`, one per cell, in the form of `fx_rates`."""
     cells = [
         F.expr(f"max(usd_rate) FILTER (WHERE currency = '{code}') AS {code.lower()}")
         for code in RATE_CURRENCIES
     ]
-    return rates.groupBy("rate_month").agg(*cells)
+    return rates.groupBy(*per, "rate_month").agg(*cells)
 
 
 def rates_from_files(rate_rows: DataFrame) -> DataFrame:
@@ -75,3 +76,10 @@ def rates_from_files(rate_rows: DataFrame) -> DataFrame:
         .groupBy("rate_month", "currency")
         .agg(latest.alias("usd_rate"))
     )
+
+
+def account_rates(rate_rows: DataFrame) -> DataFrame:
+    """Each account's own `fx_rates` from its rate files. The first cell counts, even if empty."""
+    first = F.min_by("usd_rate", F.struct("file_path", "row_no")).alias("usd_rate")
+    dated = rate_rows.where("rate_month IS NOT NULL")
+    return wide_rates(dated.groupBy("account_id", "rate_month", "currency").agg(first), ["account_id"])

@@ -1,13 +1,16 @@
 """Revenue across the three channels. `in_print` and `in_store` are lines that have `usd`."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstally.functions.money import ratio, total_usd, totals
+from presstally.functions.money import ratio, total, total_usd, totals
 from presstally.functions.periods import leading_year, month_sequence, month_start
+from presstally.operators.joins import first_per_key, salted_join
 from presstally.operators.reshape import fill_series, union_reports, with_values
+from presstally.storage import materialize
 
 TRAILING_MONTHS = 12
 
@@ -81,6 +84,51 @@ def monthly_revenue_trend(
     return months.withColumn("trailing_12_usd", F.when(is_full_year, both_channels))
 
 
+def edition_net_earnings(
+    in_print: DataFrame,
+    in_store: DataFrame,
+    direct_sales: DataFrame,
+    catalog: DataFrame,
+    authors: DataFrame,
+    rate: float,
+) -> DataFrame:
+    """Per catalog entry: each channel's lifetime dollars, the author's share and what is left.
+
+    A sale goes once to the first entry with its ISBN or, from the store, its ASIN and failing that
+    its ISBN. Sales that find no entry form one row without `row_ord`. Only rostered authors share.
+    """
+    isbn = F.col("isbn_13").cast("string").alias("isbn")
+    sold = materialize(
+        union_reports(
+            in_print.groupBy(isbn).agg(*totals(print_usd="usd")),
+            in_store.groupBy("asin", F.expr("replace(isbn, '-') AS isbn")).agg(
+                total_usd(in_store).alias("digital_usd")
+            ),
+            direct_sales.groupBy(isbn).agg(*totals(direct_usd="usd_revenue")),
+        )
+    )
+    for key in ("asin", "isbn"):
+        firsts = first_per_key(catalog.select("row_ord", "asin", isbn), key, ["row_ord"])
+        sold = salted_join(sold, firsts.withColumnRenamed("row_ord", f"by_{key}"), [key])
+
+    rostered = authors.select("author_id", F.lit(Decimal(str(rate))).alias("rate")).distinct()
+    entries = salted_join(catalog.select("row_ord", "title", "author_id"), rostered, ["author_id"])
+    channels = ("print_usd", "digital_usd", "direct_usd")
+    return (
+        union_reports(entries, sold.withColumn("row_ord", F.coalesce("by_asin", "by_isbn")))
+        .groupBy("row_ord")
+        .agg(
+            F.max("title").alias("title"),
+            F.max("rate").alias("rate"),
+            *[total(name).cast("decimal(28,4)").alias(name) for name in channels],
+        )
+        .withColumn("total_usd", F.expr(" + ".join(channels)))
+        .withColumn("author_share_usd", F.expr("coalesce(rate * (print_usd + digital_usd), 0)"))
+        .withColumn("net_usd", F.expr("total_usd - author_share_usd"))
+        .drop("rate")
+    )
+
+
 def _channels(
     in_print: DataFrame, in_store: DataFrame, direct_sales: DataFrame
 ) -> dict[str, tuple[DataFrame, Column]]:

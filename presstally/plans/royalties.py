@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from presstally.functions.money import USD, round_cents, royalty_due, total, total_usd, totals
 from presstally.functions.periods import exact_year
-from presstally.operators.joins import first_per_key, lookup_join, salted_join
+from presstally.operators.joins import fan_out_join, first_per_key, salted_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.plans.catalog import isbn_entries
 from presstally.settings import Channels
+from presstally.storage import materialize
 
 FIGURES = ("print_usd", "digital_usd", "total_usd", "royalty_due")
 # Lifetime revenue above which an author's rate rises, and by how much.
@@ -30,25 +31,33 @@ def filter_statement_year(lines: DataFrame, year: int) -> DataFrame:
     return lines.where(_names_year(year))
 
 
-def roster(authors: DataFrame) -> DataFrame:
+def roster(authors: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per `author_id`, with the names of its first roster row."""
-    return first_per_key(authors, "author_id", ["last_name", "full_name"])
+    return first_per_key(authors, "author_id", ["last_name", "full_name"], per=per)
+
+
+def product_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`lines` and `usd` per `keys`. `author_royalties` accepts this in place of the lines."""
+    count = F.sum("lines") if "lines" in lines.columns else F.count("*")
+    return lines.groupBy(*keys).agg(count.alias("lines"), total_usd(lines))
 
 
 def author_earnings(
-    sales: DataFrame, converted: DataFrame, catalog: DataFrame, by: Sequence[str] = ()
+    sales: DataFrame,
+    converted: DataFrame,
+    catalog: DataFrame,
+    by: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Rows to be summed: `author_id`, the columns `by`, and lines and dollars of either channel.
 
     Lines are summed per product before they meet the catalog, so a bestseller is one row.
     """
-
-    def per_product(lines: DataFrame, key: str) -> DataFrame:
-        return lines.groupBy(key, *by).agg(F.count("*").alias("lines"), total_usd(lines))
-
-    in_print = per_product(sales, "isbn_13").join(isbn_entries(catalog, ["author_id"]), "isbn_13")
-    in_store = per_product(converted, "asin").join(_store_authors(catalog), "asin")
-    keys = ["author_id", *by]
+    isbn, asin = [*per, "isbn_13"], [*per, "asin"]
+    entries = isbn_entries(catalog, [*per, "author_id"])
+    in_print = product_totals(sales, [*isbn, *by]).join(entries, isbn)
+    in_store = product_totals(converted, [*asin, *by]).join(_store_authors(catalog, per), asin)
+    keys = [*per, "author_id", *by]
     earnings = union_reports(
         in_print.selectExpr(*keys, "lines * entries AS print_lines", "usd * entries AS print_usd"),
         in_store.selectExpr(*keys, "lines AS digital_lines", "usd AS digital_usd"),
@@ -85,11 +94,13 @@ def author_royalties(
     year: int,
     rate: float,
     require: Channels = "both",
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Names, line counts, revenue and `royalty_due` of each eligible, rostered author in `year`."""
     sales, converted = (filter_statement_year(lines, year) for lines in (sales, converted))
-    revenue = author_revenue(author_earnings(sales, converted, catalog))
-    return settle(eligible_authors(revenue, require), rate).join(roster(authors), "author_id")
+    revenue = author_revenue(author_earnings(sales, converted, catalog, per=per), per)
+    due = settle(eligible_authors(revenue, require), rate)
+    return due.join(roster(authors, per), [*per, "author_id"])
 
 
 def author_sales_lines(
@@ -99,29 +110,35 @@ def author_sales_lines(
     authors: DataFrame,
     year: int,
     details: Sequence[str] = (),
+    sold: Sequence[DataFrame | None] = (None, None),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Every line of `year` that earns for one of `authors`, with its `author_id` and `channel`.
 
     `details` are further columns of `authors`, which must have one value per author. Authors are
     joined to the catalog rather than to the lines, so the lines pass through only one join.
+    `sold` can give the year's `product_totals` of either channel, which show the bestsellers.
     """
-    earners = authors.select("author_id", *details).distinct()
+    author = [*per, "author_id"]
+    earners = authors.select(*author, *details).distinct()
 
-    def attributed(lines: DataFrame, entries: DataFrame, key: str, channel: str, units: str):
+    def attributed(lines: DataFrame, entries: DataFrame, key: str, units: str, counts):
         shown = filter_statement_year(lines, year).select(
-            key, "report_year", "title", "currency", F.col(units).alias("units"), "usd"
+            *per, key, "report_year", "title", "currency", F.col(units).alias("units"), "usd"
         )
-        earning = lookup_join(with_values(entries, key), earners, ["author_id"], "inner")
-        return salted_join(shown, earning, [key], "inner").withColumn("channel", F.lit(channel))
+        earning = salted_join(with_values(entries, key), earners, author, "inner")
+        return fan_out_join(shown, materialize(earning), [*per, key], "inner", counts)
 
-    by_isbn = catalog.selectExpr("isbn_13", "author_id", "product_id AS product")
-    by_asin = _store_authors(catalog).withColumn("product", F.col("asin"))
+    by_isbn = catalog.selectExpr(*author, "isbn_13", "product_id AS product")
+    by_asin = _store_authors(catalog, per).withColumn("product", F.col("asin"))
+    in_print = attributed(sales, by_isbn, "isbn_13", "net_quantity", sold[0])
+    in_store = attributed(converted, by_asin, "asin", "net_units_sold", sold[1])
     both = union_reports(
-        attributed(sales, by_isbn, "isbn_13", "print", units="net_quantity"),
-        attributed(converted, by_asin, "asin", "digital", units="net_units_sold"),
+        in_print.withColumn("channel", F.lit("print")),
+        in_store.withColumn("channel", F.lit("digital")),
     )
     line = ("channel", "report_year", "title", "product", "currency", "units", "usd")
-    return both.select("author_id", *line, *details)
+    return both.select(*author, *line, *details)
 
 
 def royalty_history(
@@ -258,7 +275,7 @@ def carry_forward(yearly: DataFrame, rate: float, minimum: int = MINIMUM_PAYOUT)
 def unattributed_revenue(converted: DataFrame, catalog: DataFrame, authors: DataFrame) -> DataFrame:
     """Store lines and dollars per year and `outcome`: `attributed`, or why they reach no author."""
     rostered = authors.selectExpr("author_id", "true AS rostered").distinct()
-    outcomes = lookup_join(_store_authors(catalog), rostered, ["author_id"]).selectExpr(
+    outcomes = salted_join(_store_authors(catalog), rostered, ["author_id"]).selectExpr(
         "asin",
         "CASE WHEN author_id IS NULL THEN 'no_author' WHEN rostered THEN 'attributed'"
         " ELSE 'not_rostered' END AS outcome",
@@ -277,8 +294,31 @@ def _names_year(year: int) -> Column:
     return F.col("report_year").contains(str(year))
 
 
-def _store_authors(catalog: DataFrame) -> DataFrame:
-    return first_per_key(catalog, "asin", ["author_id"])
+def statement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per author in either of two `author_royalties`: lines, dues, `adjustment` and `action`.
+
+    A statement is `issued`, `withdrawn`, `reissued` if a channel's lines or subtotal differ, or
+    `unchanged`. An absent one has no lines and nothing due.
+    """
+    stated = "struct(print_lines, digital_lines, print_usd, digital_usd, royalty_due)"
+    return (
+        old.selectExpr("author_id", f"{stated} AS old")
+        .join(new.selectExpr("author_id", f"{stated} AS new"), "author_id", "full")
+        .selectExpr(
+            "author_id",
+            "CASE WHEN old IS NULL THEN 'issued' WHEN new IS NULL THEN 'withdrawn'"
+            " WHEN old = new THEN 'unchanged' ELSE 'reissued' END AS action",
+            "coalesce(old.print_lines + old.digital_lines, 0) AS old_lines",
+            "coalesce(new.print_lines + new.digital_lines, 0) AS new_lines",
+            "coalesce(old.royalty_due, 0) AS old_due",
+            "coalesce(new.royalty_due, 0) AS new_due",
+        )
+        .withColumn("adjustment", F.expr("new_due - old_due"))
+    )
+
+
+def _store_authors(catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return first_per_key(catalog, "asin", ["author_id"], per=per)
 
 
 def _calendar_years(yearly: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Royalty statements as rows of text.
 
-A statement is never gathered into one value. Each of its lines is a row that knows its place,
-and a long statement is divided into parts that different tasks can write.
+A statement is never gathered into one value. Each of its lines is a row that knows its place. Like
+a letter of one or more pages, a statement consists of numbered parts, which different tasks can
+write; each begins with the year, the publisher and the author's name.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ LINES_PER_PART = 100_000
 # What each sales line must know of its author's row in `author_royalties` to find its place.
 AUTHOR_DETAILS = ("last_name", "print_lines", "digital_lines")
 
-HEADING, PRINT_LINES, BETWEEN_CHANNELS, DIGITAL_LINES, TOTALS = range(5)
+LETTERHEAD, HEADING, PRINT_LINES, BETWEEN_CHANNELS, DIGITAL_LINES, TOTALS = range(6)
 
 
 class Cell(NamedTuple):
@@ -54,19 +55,25 @@ def statement_key() -> Column:
     return F.concat_ws("", "author_id", "last_name")
 
 
+def part_count(lines_per_part: int = LINES_PER_PART) -> Column:
+    """The number of parts of the statement of a row of `author_royalties`."""
+    return F.expr(" + ".join(_channel_parts(lines_per_part)) + " - 1")
+
+
 def render_statements(
     royalties: DataFrame,
     lines: DataFrame,
     year: int,
     publisher: str,
     lines_per_part: int = LINES_PER_PART,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The `text` of each statement, to be read in the order of `part`, `section` and `text`.
 
     `royalties` come from `author_royalties`, and `lines` from `author_sales_lines` with the
     `AUTHOR_DETAILS`. A part holds up to about `lines_per_part` lines of each channel.
     """
-    author = ["author_id", *AUTHOR_DETAILS]
+    author = [*per, "author_id", *AUTHOR_DETAILS]
     is_print = F.col("channel") == "print"
     # Two decimals, and more only where a line has fractions of a cent.
     usd_text = F.regexp_replace(F.col("usd").cast("string"), "0?0$", "")
@@ -75,12 +82,24 @@ def render_statements(
         F.when(is_print, PRINT_LINES).otherwise(DIGITAL_LINES),
         F.when(is_print, _table_row(PRINT_CELLS)).otherwise(_table_row(DIGITAL_CELLS)),
     )
-    framing = royalties.select(*author, F.explode(_passages(year, publisher)))
-    rows = framing.union(listed).toDF(*author, "section", "text")
-    return rows.select("author_id", "last_name", _part(lines_per_part), "section", "text")
+    framing = royalties.select(*author, F.explode(_passages()))
+    body = framing.union(listed).toDF(*author, "section", "text")
+
+    parts = part_count(lines_per_part)
+    letterheads = royalties.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        *author, F.lit(LETTERHEAD), _letterhead(year, publisher, parts), "part"
+    )
+    rows = body.withColumn("part", _part(lines_per_part)).union(letterheads)
+    return rows.select(*per, "author_id", "last_name", "part", "section", "text")
+
+
+def _letterhead(year: int, publisher: str, parts: Column) -> Column:
+    title = F.lit(f"{year} royalty statement from {publisher}")
+    name = _one_line(F.expr("coalesce(full_name, last_name, 'Author ' || author_id)"))
+    return F.format_string("%s, part %d of %d\n%s\n", title, F.col("part") + 1, parts, name)
 
 
-def _passages(year: int, publisher: str) -> Column:
+def _passages() -> Column:
     """A map from section to the text that stands before, between and after the sales lines."""
 
     def passage(*texts: Column | str) -> Column:
@@ -91,12 +110,7 @@ def _passages(year: int, publisher: str) -> Column:
 
     return F.create_map(
         F.lit(HEADING),
-        passage(
-            f"{year} royalty statement from {publisher}",
-            _one_line(F.expr("coalesce(full_name, last_name, 'Author ' || author_id)")),
-            "\nPrint sales",
-            _table_heading(PRINT_CELLS),
-        ),
+        passage("Print sales", _table_heading(PRINT_CELLS)),
         F.lit(BETWEEN_CHANNELS),
         passage(
             figure("Print subtotal", "print_usd"),
@@ -112,19 +126,21 @@ def _passages(year: int, publisher: str) -> Column:
     )
 
 
+def _channel_parts(lines_per_part: int) -> list[str]:
+    return [f"greatest(ceil({name}_lines / {lines_per_part}), 1)" for name in ("print", "digital")]
+
+
 def _part(lines_per_part: int) -> Column:
     """Lines are dealt out over their channel's parts; the last print part is the first digital."""
-    print_parts, digital_parts = (
-        f"greatest(ceil({channel}_lines / {lines_per_part}), 1)" for channel in ("print", "digital")
-    )
+    print_parts, digital_parts = _channel_parts(lines_per_part)
     lot = "xxhash64(text, spark_partition_id())"
     return F.expr(
-        f"""CASE WHEN section = {HEADING} OR {print_parts} + {digital_parts} = 2 THEN 0
+        f"""CASE WHEN section = {HEADING} THEN 0
             WHEN section = {PRINT_LINES} THEN pmod({lot}, {print_parts})
             WHEN section = {BETWEEN_CHANNELS} THEN {print_parts} - 1
             WHEN section = {DIGITAL_LINES} THEN {print_parts} - 1 + pmod({lot}, {digital_parts})
             ELSE {print_parts} + {digital_parts} - 2
-        END AS part"""
+        END"""
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from presstally.functions.columns import as_double
 from presstally.functions.money import monthly_average, ratio, total, totals
 from presstally.functions.text import title_suffix
-from presstally.operators.joins import first_per_key
+from presstally.operators.joins import find_hot_keys, first_per_key, lookup_join, salted_join
 from presstally.operators.ranking import running_total
 from presstally.operators.reshape import top_ranked, with_values
 from presstally.operators.statistics import (
@@ -31,6 +31,7 @@ TITLE_YEAR_KEYS = SALES_KEYS + CATALOG_KEYS
 # Fewer keys, so that fewer rows are lost for want of one.
 BRIEF_KEYS = tuple(k for k in TITLE_YEAR_KEYS if k not in ("author_id", "page_count", "list_price"))
 MEASURES = ("units", "usd", "monthly_avg")
+NUMERIC_COLUMNS = (*MEASURES, "months_in_print", "page_count", "list_price")
 # What orders title-years that are equal in a measure.
 TIES = ("title", "isbn_13", "report_year", "months_in_print", "usd", "units")
 
@@ -70,6 +71,7 @@ def title_year_sales(
     catalog: DataFrame,
     keys: Sequence[str] = TITLE_YEAR_KEYS,
     keep_null_keys: bool = False,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """`units`, `usd` and `monthly_avg` per edition and year; `keys` must include the ISBN and age.
 
@@ -79,11 +81,12 @@ def title_year_sales(
     sales_keys = [key for key in keys if key in SALES_KEYS]
     catalog_keys = [key for key in keys if key not in SALES_KEYS]
     # Both sides are grouped by their own keys first, so each pair is a finished title-year.
-    entries = isbn_entries(catalog, catalog_keys)
-    joined = sum_sales(sales, sales_keys).join(entries, "isbn_13", "left")
+    entries = isbn_entries(catalog, [*per, *catalog_keys])
+    joined = salted_join(sum_sales(sales, [*per, *sales_keys]), entries, [*per, "isbn_13"])
     return (
         (joined if keep_null_keys else with_values(joined, *keys))
         .selectExpr(
+            *per,
             *keys,
             "net_quantity * coalesce(entries, 1) AS units",
             "usd * coalesce(entries, 1) AS usd",
@@ -98,15 +101,14 @@ def top_title_years(title_years: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(title_years.select(*columns), k, "monthly_avg", *TIES)
 
 
-def product_line_totals(title_years: DataFrame) -> DataFrame:
+def product_line_totals(title_years: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Units, dollars and summed monthly averages per product line."""
-    return title_years.groupBy("product_line").agg(*totals(*MEASURES))
+    return title_years.groupBy(*per, "product_line").agg(*totals(*MEASURES))
 
 
 def title_year_statistics(title_years: DataFrame, exact: bool = True) -> DataFrame:
     """Summary statistics of the numeric columns, for `all` title-years and the `frontlist`."""
-    numeric = (*MEASURES, "months_in_print", "page_count", "list_price")
-    measures = [name for name in numeric if name in title_years.columns]
+    measures = [name for name in NUMERIC_COLUMNS if name in title_years.columns]
     return describe_measures(title_years, measures, scopes={"frontlist": is_new()}, exact=exact)
 
 
@@ -131,24 +133,29 @@ def filter_frontlist(title_years: DataFrame) -> DataFrame:
     return title_years.where(is_new())
 
 
-def revenue_quantiles(title_years: DataFrame, exact: bool = True) -> DataFrame:
+def revenue_quantiles(
+    title_years: DataFrame, exact: bool = True, per: Sequence[str] = ()
+) -> DataFrame:
     """The 5th and 95th percentile of revenue, as `p05_usd` and `p95_usd`; no row without input."""
-    found = summarise_measures(title_years, ["usd"], (5, 95), exact=exact)
-    return found.selectExpr("p05 AS p05_usd", "p95 AS p95_usd")
+    found = summarise_measures(title_years, ["usd"], (5, 95), exact=exact, per=per)
+    return found.selectExpr(*per, "p05 AS p05_usd", "p95 AS p95_usd")
 
 
-def frontlist_report(frontlist: DataFrame, exact: bool = True) -> DataFrame:
+def frontlist_report(
+    frontlist: DataFrame, exact: bool = True, per: Sequence[str] = ()
+) -> DataFrame:
     """Add the `revenue_quantiles` and `in_band`: whether revenue lies strictly between them.
 
     `frontlist` is read more than once, so materialize it first if it is costly.
     """
-    band = revenue_quantiles(frontlist, exact).selectExpr("struct(*)").scalar()
+    bands = revenue_quantiles(frontlist, exact, per)
+    if per:
+        banded = lookup_join(frontlist, bands, per, "left", find_hot_keys(frontlist, per), TIES)
+    else:
+        band = bands.selectExpr("struct(*)").scalar()
+        banded = frontlist.withColumn("band", band).select(*frontlist.columns, "band.*")
     usd = as_double("usd")
-    return (
-        frontlist.withColumn("band", band)
-        .select(*frontlist.columns, "band.*")
-        .withColumn("in_band", (usd > F.col("p05_usd")) & (usd < F.col("p95_usd")))
-    )
+    return banded.withColumn("in_band", (usd > F.col("p05_usd")) & (usd < F.col("p95_usd")))
 
 
 def filter_quantile_band(report: DataFrame) -> DataFrame:
@@ -172,9 +179,9 @@ def trimmed_mean() -> Column:
     return ratio(F.sum(typical), F.count(typical)).alias("trimmed_mean")
 
 
-def frontlist_summary(report: DataFrame) -> DataFrame:
+def frontlist_summary(report: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row that tells from a `frontlist_report` what a typical new title earns per month."""
-    return report.agg(
+    return report.groupBy(*per).agg(
         *frontlist_totals(),
         F.max("p05_usd").alias("p05_usd"),
         F.max("p95_usd").alias("p95_usd"),
@@ -191,14 +198,17 @@ def filter_jumbo(
 
 
 def jumbo_report(
-    title_years: DataFrame, pages: int = JUMBO_PAGES, price: float = JUMBO_PRICE
+    title_years: DataFrame,
+    pages: int = JUMBO_PAGES,
+    price: float = JUMBO_PRICE,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Totals per title of very long or very expensive books, with a short `label`."""
     return (
         filter_jumbo(title_years, pages, price)
-        .groupBy("title")
+        .groupBy(*per, "title")
         .agg(*totals(*MEASURES))
-        .select("title", title_suffix("title").alias("label"), *MEASURES)
+        .select(*per, "title", title_suffix("title").alias("label"), *MEASURES)
     )
 
 

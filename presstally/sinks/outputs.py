@@ -89,9 +89,17 @@ class Outputs:
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 
-    def export(self, name: str, rows: DataFrame) -> None:
-        """Replace a CSV export. Its files, in name order, keep the order of `rows`."""
-        rows.write.mode("overwrite").csv(self.export_path(name), **CSV_OPTIONS)
+    def register_view(self, name: str, table: str, columns: Sequence[str], condition: str) -> None:
+        """Make some columns and rows of a table known to Spark SQL under a name of their own."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table_name(name)} AS "
+            f"SELECT {', '.join(map(quoted, columns))} FROM {self.table_name(table)} WHERE {condition}"
+        )
+
+    def export(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a CSV export. The files of a folder, in name order, keep the order of `rows`."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).csv(self.export_path(name), **CSV_OPTIONS)
 
     def _overwrite(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], mode: str

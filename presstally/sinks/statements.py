@@ -1,9 +1,10 @@
-"""Royalty statements as text files, `statements/<year>/texts/<statement key>.txt`.
+"""Royalty statements as text files, `statements/<year>/texts/<statement key>/part-000001.txt` on.
 
 The tasks write these files themselves. Spark's own writer would need a partition per author, and
 collects and commits partitions one by one on a single machine.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,43 +16,44 @@ from presstally.sinks.outputs import CSV_OPTIONS, Outputs
 from presstally.storage import make_folder, qualify, touch
 from presstally.tasks import text_files
 
-# Leaves room for an id and the endings within the 255 bytes of a file name.
+# Leaves room for an id within the 255 bytes of a file name.
 _LONGEST_KEY = 200
 
 
-def statement_file() -> Column:
-    """The statement key as a file name that is safe everywhere and belongs to one author.
+def statement_folder(per: Sequence[str] = ()) -> Column:
+    """Where a statement lies in its year's folder: under its key, made safe and unambiguous.
 
-    It is URL-encoded. If it must be cut, or if the last name starts with a digit and so could be
-    read as part of another id, `~` and the author's id follow.
+    The key is URL-encoded. If it must be cut, or if the last name starts with a digit and so could
+    be read as part of another id, `~` and the author's id follow. Each column of `per` adds a level.
     """
     encoded = F.replace(F.url_encode(statement_key()), F.lit("*"), F.lit("%2A"))
     is_unclear = (F.length(encoded) > _LONGEST_KEY) | F.col("last_name").rlike("^[0-9]")
     marked = F.concat_ws("~", F.substring(encoded, 1, _LONGEST_KEY), "author_id")
-    return F.concat(F.when(is_unclear, marked).otherwise(encoded), F.lit(".txt"))
+    levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in per]
+    return F.concat_ws("/", F.lit("texts"), *levels, F.when(is_unclear, marked).otherwise(encoded))
 
 
-def write_statements(index: DataFrame, rendered: DataFrame, outputs: Outputs, year: int) -> int:
-    """Replace the folder of `year` by an `index`, as CSV, and the text from `render_statements`.
+def write_statements(
+    index: DataFrame, rendered: DataFrame, outputs: Outputs, year: int, per: Sequence[str] = ()
+) -> int:
+    """Replace the folder of `year` by an `index`, as CSV, and the parts from `render_statements`.
 
-    The further parts of a very long statement are called `<file>.part-000001` and so on.
     `texts/_SUCCESS` appears when all files are there. Returns their number.
     """
-    spark, folder = outputs.spark, outputs.statements_path(year)
+    spark, folder = outputs.spark, qualify(outputs.spark, outputs.statements_path(year))
     index.write.mode("overwrite").csv(folder, **CSV_OPTIONS)
-    texts = qualify(spark, f"{folder}/texts")
-    make_folder(spark, f"{texts}/{text_files.UNFINISHED}")
+    make_folder(spark, f"{folder}/{text_files.UNFINISHED}")
 
-    ending = F.expr("if(part = 0, '', format_string('.part-%06d', part))")
+    file = F.format_string("%s/part-%06d.txt", statement_folder(per), F.col("part") + 1)
     # Tasks are kept busy by files rather than bytes, so their number is not left to go by size.
     tasks = shuffle_partitions(spark)
     written = (
-        rendered.select(F.concat(statement_file(), ending).alias("file"), "section", "text")
+        rendered.select(file.alias("file"), "section", "text")
         .repartition(tasks, "file")
         .sortWithinPartitions("file", "section", "text")
         .select("file", "text")
-        .mapInArrow(partial(text_files.write_files, folder=texts), "files bigint")
+        .mapInArrow(partial(text_files.write_files, folder=folder), "files bigint")
     )
     (files,) = written.agg(F.sum("files")).first()
-    touch(spark, f"{texts}/_SUCCESS")
+    touch(spark, f"{folder}/texts/_SUCCESS")
     return files or 0

@@ -1,5 +1,6 @@
 """Write many small text files from one sorted partition."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 
 UNFINISHED = "_unfinished"
+# These have no folders, and show an object only once it is complete.
+_OBJECT_STORES = ("s3", "gcs")
 
 
 def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -21,13 +24,16 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     half of one.
     """
     file_system, root = FileSystem.from_uri(arrow_uri(folder))
+    is_direct = file_system.type_name in _OBJECT_STORES
     draft = f"{root}/{UNFINISHED}/{uuid.uuid4().hex}"
     files = 0
     for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            for _, text in pieces:
-                stream.write(f"{text}\n".encode())
-        file_system.move(draft, f"{root}/{name}")
+        path, content = f"{root}/{name}", "".join(f"{text}\n" for _, text in pieces).encode()
+        with file_system.open_output_stream(path if is_direct else draft, compression=None) as stream:
+            stream.write(content)
+        if not is_direct:
+            file_system.create_dir(posixpath.dirname(path))
+            file_system.move(draft, path)
         files += 1
     yield pa.record_batch({"files": [files]})
 

@@ -1,3 +1,4 @@
+import csv
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -7,23 +8,26 @@ import pyarrow as pa
 import pytest
 
 from presstally.plans import royalties
-from presstally.plans.statements import AUTHOR_DETAILS, render_statements
+from presstally.plans.statements import AUTHOR_DETAILS, LETTERHEAD, render_statements
 from presstally.queries.inputs import DEFAULTS, Inputs
 from presstally.queries.royalties import write_royalty_statements
-from presstally.sinks.statements import write_statements
 from presstally.tasks import text_files
 from tests.helpers import tuples, write_tables
 
 
-def read_statements(outputs, year=2020) -> dict[str, str]:
-    """Each statement by its file name, with any further parts appended."""
-    folder = Path(outputs.statements_path(year), "texts")
-    assert (folder / "_SUCCESS").exists()
-    texts = {}
-    for file in sorted(folder.glob("*.txt*")):
-        name = file.name.partition(".part-")[0]
-        texts[name] = texts.get(name, "") + file.read_text(encoding="utf-8")
-    return texts
+def read_statements(outputs, year=2020) -> dict[str, list[str]]:
+    """The parts of each statement, by its key, found through the index alone."""
+    folder = Path(outputs.statements_path(year))
+    assert (folder / "texts" / "_SUCCESS").exists()
+    statements = {}
+    for index in folder.glob("*.csv"):
+        with index.open(newline="", encoding="utf-8") as text:
+            for row in csv.DictReader(text):
+                names = [f"part-{number + 1:06d}.txt" for number in range(int(row["parts"]))]
+                parts = [(folder / row["folder"] / name).read_text("utf-8") for name in names]
+                statements[row["folder"].removeprefix("texts/")] = parts
+    assert sum(map(len, statements.values())) == len(list(folder.rglob("*.txt")))
+    return statements
 
 
 def one_book_each(folder: Path, last_names: dict[int, str | None], years=("2020",)) -> str:
@@ -56,8 +60,8 @@ def test_the_layout_of_a_statement(spark, tmp_path, outputs):
     settings = replace(DEFAULTS, publisher="Example Press")
     write_royalty_statements(spark, data, settings=settings, outputs=outputs)
     assert read_statements(outputs) == {
-        "1Lee.txt": """\
-2020 royalty statement from Example Press
+        "1Lee": ["""\
+2020 royalty statement from Example Press, part 1 of 1
 Ann Lee
 
 Print sales
@@ -75,16 +79,16 @@ Digital subtotal: $5.00
 
 Total net revenue: $1,195.12
 Royalty due: $358.54
-"""
+"""]
     }
 
 
 def test_sample_statements_hold_what_their_rows_say(spark, sample, outputs):
     described = write_royalty_statements(spark, sample, outputs=outputs).collect()
-    texts = {unquote_plus(name): text for name, text in read_statements(outputs).items()}
+    texts = {unquote_plus(name): text for name, (text,) in read_statements(outputs).items()}
     assert len(texts) == len(described) > 0
     for row in described:
-        _, in_print, in_store, footer = texts[f"{row.statement_key}.txt"].split("\n\n")
+        _, in_print, in_store, footer = texts[row.statement_key].split("\n\n")
         assert len(in_print.splitlines()) == row.print_lines + 3
         assert len(in_store.splitlines()) == row.digital_lines + 3
         assert in_print.endswith(f"${row.print_usd:,.2f}")
@@ -97,10 +101,10 @@ def test_every_author_gets_a_folder_of_their_own_whatever_the_name(spark, tmp_pa
     write_royalty_statements(spark, one_book_each(tmp_path / "in", last_names), outputs=outputs)
     texts = read_statements(outputs)
     listed = spark.read.csv(f"{outputs.statements_path(2020)}/*.csv", header=True, multiLine=True)
-    index = tuples(listed, "author_id", "file")
+    index = tuples(listed, "author_id", "folder")
     assert len(texts) == len(index) == len(last_names)
     for author, name in index:
-        assert texts[name].splitlines()[1] == f"Author {author}"
+        assert texts[name.removeprefix("texts/")][0].splitlines()[1] == f"Author {author}"
 
 
 def test_a_rerun_replaces_its_year_and_leaves_the_others(spark, tmp_path, outputs):
@@ -110,11 +114,37 @@ def test_a_rerun_replaces_its_year_and_leaves_the_others(spark, tmp_path, output
         write_royalty_statements(spark, before, settings=settings, outputs=outputs)
     first = read_statements(outputs)
     write_royalty_statements(spark, one_book_each(tmp_path / "after", {1: "A"}), outputs=outputs)
-    assert read_statements(outputs) == {"1A.txt": first["1A.txt"]}
-    assert set(read_statements(outputs, 2019)) == {"1A.txt", "2B.txt"}
+    assert read_statements(outputs) == {"1A": first["1A"]}
+    assert set(read_statements(outputs, 2019)) == {"1A", "2B"}
 
 
-def test_a_long_statement_is_written_in_parts_and_reads_the_same(spark, tmp_path, outputs):
+@pytest.mark.parametrize(("count", "parts"), [(3, 1), (100_001, 2)])
+def test_the_index_leads_to_the_whole_statement_at_any_size(spark, tmp_path, outputs, count, parts):
+    data = write_tables(
+        tmp_path / "in",
+        authors=[dict(author_id=1, last_name="Lee", full_name="Ann Lee")],
+        title_catalog=[dict(isbn_13=1, asin="B1")],
+        print_sales=[dict(amount=10)],
+        digital_sales=[dict(net_units_sold=n, amount=1) for n in range(count)],
+    )
+    write_royalty_statements(spark, data, outputs=outputs)
+    lines = []
+    for number, part in enumerate(read_statements(outputs)["1Lee"], 1):
+        title, name, *rest = part.splitlines()
+        assert title.endswith(f"part {number} of {parts}") and name == "Ann Lee"
+        lines += rest
+    listed = [int(line.split()[3]) for line in lines if line.startswith("USD")]
+    assert sorted(listed) == list(range(count))
+    assert [line for line in lines if "$" in line] == [
+        "Print subtotal: $10.00",
+        f"Digital subtotal: ${count:,.2f}",
+        f"Total net revenue: ${count + 10:,.2f}",
+        f"Royalty due: ${0.3 * (count + 10):,.2f}",
+    ]
+    assert lines[-1].startswith("Royalty due")
+
+
+def test_a_statement_in_many_parts_reads_the_same(spark, tmp_path):
     data = write_tables(
         tmp_path / "in",
         authors=[dict(author_id=1, full_name="Ann Lee")],
@@ -129,9 +159,11 @@ def test_a_long_statement_is_written_in_parts_and_reads_the_same(spark, tmp_path
 
     def written(**options):
         rendered = render_statements(due, lines, 2020, "Press", **options)
-        files = write_statements(due, rendered, outputs, 2020)
-        sections = [part.splitlines() for part in read_statements(outputs)["1.txt"].split("\n\n")]
-        return [(rows[:2], Counter(rows), rows[-1]) for rows in sections], files
+        rows = sorted(tuples(rendered, "part", "section", "text"))
+        body = "\n".join(text for _, section, text in rows if section != LETTERHEAD)
+        sections = [section.splitlines() for section in body.split("\n\n")]
+        letterheads = sum(section == LETTERHEAD for _, section, _ in rows)
+        return [(texts[:2], Counter(texts), texts[-1]) for texts in sections], letterheads
 
     (whole, one), (divided, several) = written(), written(lines_per_part=100)
     assert divided == whole and one == 1 and several == 3 + 9 - 1
