@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from presstally import queries
-from presstally.jobs import rates, reporting, reviews
+from presstally.jobs import publishers, rates, reporting, reviews
+from presstally.jobs.refresh import refresh_from_deliveries
 from presstally.session import build_session
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
@@ -28,6 +29,14 @@ _PATHS = {
     "quotes": "Parquet table of daily quotes",
     "output": "folder for tables, exports and statements",
 }
+# Instead of one delivery folder, each input can have a file or folder of its own.
+_LOCATIONS = {
+    "print-reports": "the distributor's yearly reports",
+    "workbooks": "the store's monthly workbooks",
+    "catalog": "the title catalog",
+    "ledger": "the ledger of direct sales",
+    "roster": "the roster of authors",
+}
 
 
 def reports(outputs: Outputs, args: Arguments) -> DataFrame:
@@ -37,14 +46,27 @@ def reports(outputs: Outputs, args: Arguments) -> DataFrame:
 
 def reports_from_files(outputs: Outputs, args: Arguments) -> DataFrame:
     """Write all tables, reports and statements from delivered files."""
-    deliveries = Deliveries.from_folder(outputs.spark, args.files)
+    deliveries = _deliveries(outputs.spark, args)
     fx_rates = rates.read_rates(outputs.spark, args.rates)
     return reporting.run_reports_from_files(deliveries, fx_rates, outputs, _settings(args))
 
 
+def publisher_reports(outputs: Outputs, args: Arguments) -> DataFrame:
+    """Write all tables, reports and statements for each account apart, from its own files."""
+    deliveries = _deliveries(outputs.spark, args, rate_files=args.rates)
+    return publishers.run_publisher_reports(deliveries, outputs, _settings(args))
+
+
+def refresh(outputs: Outputs, args: Arguments) -> DataFrame:
+    """Apply deliveries to the stored tables, and reissue the statements that change."""
+    deliveries = _deliveries(outputs.spark, args)
+    changes = refresh_from_deliveries(args.tables, deliveries, outputs, _settings(args))
+    return changes.groupBy("action").agg({"*": "count", "adjustment": "sum"})
+
+
 def review(outputs: Outputs, args: Arguments) -> DataFrame:
     """Review print and e-book sales against the goal, at a fixed run rate."""
-    deliveries = Deliveries.from_folder(outputs.spark, args.files)
+    deliveries = _deliveries(outputs.spark, args)
     fx_rates = rates.read_rates(outputs.spark, args.rates)
     return reviews.review_print_and_digital(
         deliveries, fx_rates, outputs, _settings(args), args.run_rate, args.statistics
@@ -102,8 +124,12 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     _with_terms(command(reports, "tables"))
-    _with_terms(command(reports_from_files, "files", "rates"))
-    add = _with_terms(command(review, "files", "rates")).add_argument
+    _with_deliveries(command(reports_from_files, "rates"))
+    _with_deliveries(command(refresh, "tables"))
+    _with_deliveries(command(publisher_reports)).add_argument(
+        "--rates", metavar="PATH", help="the accounts' CSV rate files, unless --files holds them"
+    )
+    add = _with_deliveries(command(review, "rates")).add_argument
     add("--run-rate", type=float, default=reviews.ASSUMED_MRR, help="assumed dollars per month")
     add("--statistics", action="store_true", help="export summary statistics too")
     command(digital_review, "workbooks", "rates")
@@ -128,6 +154,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         summary.show(100, truncate=False)
 
 
+def _with_deliveries(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    add = options.add_argument_group("deliveries: one folder, or a path per input").add_argument
+    for name, description in {"files": _PATHS["files"], **_LOCATIONS}.items():
+        add(f"--{name}", metavar="PATH", help=description)
+    return _with_terms(options)
+
+
+def _deliveries(spark: SparkSession, args: Arguments, rate_files: str | None = None) -> Deliveries:
+    office = dict(catalog=args.catalog, direct=args.ledger, authors=args.roster, rates=rate_files)
+    if bool(args.files) == any([args.print_reports, args.workbooks, *office.values()]):
+        raise SystemExit("Give either --files or a path for each input")
+    if args.files:
+        return Deliveries.from_folder(spark, args.files)
+    return Deliveries.from_locations(spark, args.print_reports, args.workbooks, office)
+
+
 def _with_terms(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     add = options.add_argument_group("terms of the run").add_argument
     add("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")

@@ -1,6 +1,7 @@
 """Loading delivered files into tables. A bad file is set aside and never stops a load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from presstally.plans import quality
 from presstally.plans.catalog import flags_as_text
 from presstally.plans.currency import missing_rates
 from presstally.sinks.outputs import Outputs
+from presstally.sinks.rolling import RollingTable
 from presstally.sources import office, print_reports, workbooks
+from presstally.sources.files import Deliveries
 from presstally.storage import cached, materialize
 
 
@@ -21,9 +24,30 @@ def save_sales(outputs: Outputs, name: str, lines: DataFrame) -> DataFrame:
     return outputs.save_table(name, lines.withColumn("sale_year", leading_year()), ["sale_year"])
 
 
-def accept_print_reports(files: DataFrame, publisher: Publisher) -> DataFrame:
+def quarantine(
+    outputs: Outputs, name: str, rejected: DataFrame, files: DataFrame, cumulative: bool
+) -> None:
+    """Store what was `rejected` of `files` as the table `name`.
+
+    A `cumulative` table keeps earlier rejections until a file of their path is delivered again.
+    """
+    if not cumulative:
+        outputs.save_table(name, rejected)
+        return
+
+    def updated(earlier: DataFrame) -> DataFrame:
+        return earlier.join(files.select("file_path"), "file_path", "left_anti").unionByName(rejected)
+
+    table = RollingTable(outputs, name, rejected.schema.toNullable())
+    table.apply(table.next_step(), updated)
+
+
+def accept_print_reports(
+    files: DataFrame, publisher: Publisher, cumulative: bool = False
+) -> DataFrame:
     """The lines of `files`, while `rejected_print_reports` is written with those that give none."""
-    publisher.table("rejected_print_reports", print_reports.rejected_print_reports(files))
+    rejected = "rejected_print_reports", print_reports.rejected_print_reports(files)
+    publisher.start(quarantine, publisher.outputs, *rejected, files, cumulative)
     return print_reports.read_print_reports(files)
 
 
@@ -38,22 +62,37 @@ def load_workbooks(
     outputs: Outputs,
     table: str = "digital_sales",
     sheets: Mapping[int, str] = workbooks.SALES_SHEETS,
+    cumulative: bool = False,
 ) -> DataFrame:
     """Replace `table` by the lines of the workbooks; `rejected_workbooks` lists the rest."""
     with cached(workbooks.open_workbooks(files, sheets)) as opened, Publisher(outputs) as publisher:
-        publisher.table("rejected_workbooks", workbooks.rejected_workbooks(opened))
+        rejected = "rejected_workbooks", workbooks.rejected_workbooks(opened)
+        publisher.start(quarantine, outputs, *rejected, files, cumulative)
         return save_sales(outputs, table, workbooks.workbook_lines(opened))
 
 
+def load_pages_read(files: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace `pages_read` by the lines of the workbooks' second tab; list `skipped_workbooks`."""
+    opened = workbooks.open_workbooks(files, workbooks.PAGES_SHEETS)
+    with cached(opened), Publisher(outputs) as publisher:
+        publisher.table("skipped_workbooks", workbooks.rejected_workbooks(opened))
+        return save_sales(outputs, "pages_read", workbooks.pages_read_lines(opened))
+
+
 def load_office_files(
-    files: DataFrame, form: office.OfficeFormat, outputs: Outputs, table: str | None = None
+    files: DataFrame,
+    form: office.OfficeFormat,
+    outputs: Outputs,
+    table: str | None = None,
+    cumulative: bool = False,
 ) -> DataFrame:
     """Replace `table`, or `office_<kind>`, by the files' rows, taken as entered on arrival.
 
-    `rejected_office_<kind>` lists the unreadable files.
+    `rejected_office_<kind>` lists the files of this kind that were not read.
     """
     with cached(office.open_office_files(files, form)) as opened, Publisher(outputs) as publisher:
-        publisher.table(f"rejected_office_{form.kind}", office.rejected_office_files(opened))
+        rejected = f"rejected_office_{form.kind}", office.rejected_office_files(opened)
+        publisher.start(quarantine, outputs, *rejected, files, cumulative)
         rows = office.office_rows(opened, form).withColumnRenamed("received_at", "entered_at")
         return outputs.save_table(table or f"office_{form.kind}", rows)
 
@@ -66,6 +105,25 @@ def load_list(
     return outputs.save_table(table, number_in_order(rows, ["file_path", "row_no"], "row_ord"))
 
 
+def start_loads(
+    deliveries: Deliveries, loads: Publisher, also_read: Sequence[office.OfficeFormat] = ()
+) -> list[Future]:
+    """Start to load print, store and direct sales, the XLSX catalogs and the rosters, in this order.
+
+    Every other file ends in a `rejected_*` table or, unless `also_read`, in `skipped_office_files`.
+    """
+    outputs, own_files, catalogs = loads.outputs, deliveries.office_files, office.CATALOG.only(".xlsx")
+    read = [office.LEDGER, catalogs, office.ROSTER, *also_read]
+    loads.table("skipped_office_files", office.skipped_office_files(own_files, read))
+    return [
+        loads.start(materialize, accept_print_reports(deliveries.print_reports, loads)),
+        loads.start(load_workbooks, deliveries.workbooks, outputs),
+        loads.start(load_office_files, own_files, office.LEDGER, outputs, "direct_sales"),
+        loads.start(load_list, own_files, catalogs, outputs, "title_catalog"),
+        loads.start(load_list, own_files, office.ROSTER, outputs, "authors"),
+    ]
+
+
 def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace `converted_digital_sales`, and export the months and currencies without a rate."""
     stored = save_sales(outputs, "converted_digital_sales", converted)
@@ -74,9 +132,13 @@ def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def validate_digital_lines(digital_sales: DataFrame, outputs: Outputs) -> DataFrame:
-    """Sort the rows into `clean_digital_sales` and `faulty_digital_sales`; return the latter."""
+    """Store the rows as `checked_digital_sales`, in a clean and a faulty partition; return the latter.
+
+    The two can also be queried as `clean_digital_sales` and `faulty_digital_sales`.
+    """
     flagged = quality.flag_faults(digital_sales, materialize(quality.repeated_lines(digital_sales)))
-    is_clean = F.col("reasons") == ""
-    with Publisher(outputs) as publisher:
-        publisher.table("clean_digital_sales", flagged.where(is_clean).drop("copies", "reasons"))
-        return outputs.save_table("faulty_digital_sales", flagged.where(~is_clean))
+    table, verdict = "checked_digital_sales", F.expr("if(reasons = '', 'clean', 'faulty')")
+    checked = outputs.save_table(table, flagged.withColumn("verdict", verdict), ["verdict"])
+    outputs.register_view("clean_digital_sales", table, digital_sales.columns, "verdict = 'clean'")
+    outputs.register_view("faulty_digital_sales", table, flagged.columns, "verdict = 'faulty'")
+    return checked.where("verdict = 'faulty'").drop("verdict")

@@ -2,14 +2,15 @@
 
 Each job keeps a table of its own, which starts as the stored input and leaves that alone. A later
 run with the same outputs continues from the job's table, and rewrites only the years that its
-delivery touches. Runs can be repeated or resumed without changing the result.
+delivery touches. Runs can be repeated or resumed without changing the result. What was rejected stays
+in quarantine until a file of the same path is delivered again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.periods import leading_year, month_start
-from presstally.jobs.loading import accept_print_reports, load_office_files, load_workbooks
+from presstally.jobs import loading
 from presstally.jobs.publishing import Publisher
 from presstally.operators.ranking import number_in_order
 from presstally.operators.reshape import union_reports
@@ -20,9 +21,10 @@ from presstally.sinks.outputs import Outputs
 from presstally.sinks.rolling import RollingTable
 from presstally.sources import office
 from presstally.sources.print_reports import period_from_filename
-from presstally.storage import materialize
+from presstally.storage import frees_scratch, materialize
 
 
+@frees_scratch
 def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
     """Let each delivered report replace its older copy, in the table `merged_print_sales`.
 
@@ -31,9 +33,8 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
     # Taken from the path, so that all copies of a report fall in the same partition.
     year = leading_year(period_from_filename("file_path"))
     with Publisher(outputs) as publisher:
-        delivered = materialize(
-            accept_print_reports(files, publisher).withColumn("sale_year", year)
-        )
+        accepted = loading.accept_print_reports(files, publisher, cumulative=True)
+        delivered = materialize(accepted.withColumn("sale_year", year))
         seed = print_sales.withColumn("sale_year", year)
         table = _yearly_table(outputs, "merged_print_sales", seed, delivered)
         step = table.next_step()
@@ -42,6 +43,7 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
     return changes
 
 
+@frees_scratch
 def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
     """Leave each account and month one workbook, in the table `merged_digital_sales`.
 
@@ -50,7 +52,8 @@ def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs
     """
     with Publisher(outputs) as publisher:
         publisher.table("undated_digital_sales", digital_sales.where(month_start().isNull()))
-        delivered = dated_lines(load_workbooks(files, outputs, table="delivered_digital_sales"))
+        loaded = loading.load_workbooks(files, outputs, "delivered_digital_sales", cumulative=True)
+        delivered = dated_lines(loaded)
         seed = dated_lines(digital_sales).withColumn("sale_year", F.year("month_start"))
         table = _yearly_table(outputs, "merged_digital_sales", seed, delivered)
         step = table.next_step()
@@ -66,15 +69,18 @@ def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs
     return standing.select(*WORKBOOK, "action", "lines", "net_units")
 
 
+@frees_scratch
 def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
     """Apply resubmitted CSV catalogs, in the table `merged_title_catalog`.
 
     Submitted rows without an ISBN go to `catalog_rows_without_isbn`. Returns every entry with its
-    `action`. New entries have no `row_ord` there; in the table they are placed after all others.
+    `action`. New entries have no `row_ord` there; in the table they follow all others, by file
+    and row.
     """
-    submitted = load_office_files(files, office.CATALOG.only(".csv"), outputs)
+    submitted = loading.load_office_files(files, office.CATALOG.only(".csv"), outputs, cumulative=True)
     with Publisher(outputs) as publisher:
-        publisher.table("catalog_rows_without_isbn", submitted.where("isbn_13 IS NULL"))
+        rejected = "catalog_rows_without_isbn", submitted.where("isbn_13 IS NULL")
+        publisher.start(loading.quarantine, outputs, *rejected, files, True)
         table = RollingTable(
             outputs, "merged_title_catalog", title_catalog.schema, seed=title_catalog
         )
@@ -95,6 +101,6 @@ def _yearly_table(
 def _place_new_entries(merged: DataFrame) -> DataFrame:
     is_new = F.col("action") == "inserted"
     first_free = merged.agg(F.expr("coalesce(max(row_ord), 0) + 1")).scalar()
-    placed = number_in_order(merged.where(is_new), merging.EDITION, "row_ord")
+    placed = number_in_order(merged.where(is_new), ["origin"], "row_ord")
     appended = placed.withColumn("row_ord", F.col("row_ord") + first_free)
     return merged.where(~is_new).unionByName(appended)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
@@ -25,6 +26,7 @@ REPORT_ORDER = {
     "product_line_performance": ("-monthly_avg", "product_line"),
     "product_line_totals": ("-monthly_avg", "product_line"),
     "product_year_crosstab": ("-is_total", "-total_usd", "product_id"),
+    "products_by_total": ("-total_usd", "row_ord"),
     "public_domain_editions": ("-monthly_avg", "-total_usd", "row_ord"),
     "public_domain_editions_by_total": ("-total_usd", "row_ord"),
     "public_domain_lines": ("-monthly_avg", "product_line"),
@@ -43,11 +45,11 @@ NOT_EXPORTED = {"title_year_pivot": ("total_usd",)}
 CONCURRENT_WRITES = 8
 
 
-def in_order(name: str, rows: DataFrame) -> DataFrame:
+def in_order(name: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The `rows` of the report `name` in its order, if it has one."""
     keys = [
         F.desc_nulls_last(key[1:]) if key.startswith("-") else key
-        for key in REPORT_ORDER.get(name, ())
+        for key in (*per, *REPORT_ORDER.get(name, ()))
     ]
     return rows.orderBy(*keys) if keys else rows
 
@@ -79,7 +81,7 @@ class Publisher:
     def start(self, task: Callable, *arguments) -> Future:
         """Run `task` in the background, within the caller's job group and scheduler pool."""
         inheriting = inheritable_thread_target(self.outputs.spark)(task)
-        future = self._pool.submit(inheriting, *arguments)
+        future = self._pool.submit(copy_context().run, inheriting, *arguments)
         self._started.append(future)
         return future
 

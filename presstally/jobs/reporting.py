@@ -1,21 +1,28 @@
 """The full run: every table, report and statement from one set of inputs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from presstally.jobs import loading, publishing
 from presstally.jobs.publishing import Publisher
 from presstally.jobs.statements import issue_statements
+from presstally.operators.statistics import column_profile
 from presstally.plans import dashboard, digital, pivots, products, royalties, titles
-from presstally.plans.catalog import REPORTING_COLUMNS, dedupe_catalog, prepare_catalog
+from presstally.plans.catalog import (
+    REPORTING_COLUMNS,
+    dedupe_catalog,
+    enriched_profile,
+    prepare_catalog,
+)
+from presstally.plans.currency import missing_rates
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
-from presstally.sources import office
 from presstally.sources.files import Deliveries
 from presstally.sources.schemas import RATE_CURRENCIES
 from presstally.sources.tables import require_columns, table_path
-from presstally.storage import materialize, qualify
+from presstally.storage import frees_scratch, materialize, qualify
 
 NEEDED_COLUMNS = {
     "print_sales": (*titles.SALES_KEYS, "currency", "net_quantity", "amount"),
@@ -50,36 +57,41 @@ class SalesData:
     fx_rates: DataFrame
 
 
+@frees_scratch
 def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFrame:
     """Write all tables, exports and statements; return control totals of the fourteen main ones.
 
     Nothing is written if an input lacks a column. Every output replaces its predecessor, so a
-    run that stopped is simply run again.
+    run that stopped is simply run again. The store lines and the catalog are read once and the
+    print lines twice; all else starts from what has been stored.
     """
     require_columns(vars(data), NEEDED_COLUMNS)
     catalog = prepare_catalog(data.title_catalog, settings.as_of)
     if settings.dedupe_catalog:
-        catalog = materialize(dedupe_catalog(catalog))
-    sales = titles.print_in_dollars(data.print_sales, settings.spot_rates)
+        catalog = dedupe_catalog(catalog)
     converted = digital.digital_in_dollars(data.digital_sales, data.fx_rates, settings.strict_rates)
 
     with Publisher(outputs) as publisher:
-        paid = publisher.start(
-            issue_statements, sales, converted, catalog, data.authors, outputs, settings
-        )
         print_lines = publisher.controlled("print_sales", data.print_sales, "amount")
-        publisher.start(loading.save_sales, outputs, "print_sales", print_lines)
+        printed = publisher.start(loading.save_sales, outputs, "print_sales", print_lines)
         store_lines = publisher.controlled("convert_digital_sales", converted, "usd")
-        stored = publisher.start(loading.save_converted_sales, store_lines, outputs)
-        publisher.report("prepare_catalog", catalog, control="list_price")
+        stored = publisher.start(loading.save_sales, outputs, "converted_digital_sales", store_lines)
+        prepared = publisher.start(materialize, catalog)
 
         # All title reports start from these sums, not from the lines.
-        summed = materialize(titles.sum_sales(sales))
+        in_dollars = partial(titles.print_in_dollars, spot_rates=settings.spot_rates)
+        summed, catalog = materialize(titles.sum_sales(in_dollars(data.print_sales))), prepared.result()
         publisher.start(_publish_products, publisher, summed, catalog, settings)
         by_title = publisher.start(_publish_pivots, publisher, summed, catalog, settings)
-        frontlist = _publish_title_years(publisher, summed, catalog)
+        frontlist = publisher.start(_publish_title_years, publisher, summed, catalog)
 
-        publisher.report("top_digital_titles", digital.top_digital_titles(stored.result()), "usd")
+        sales = in_dollars(printed.result())
+        paid = publisher.start(
+            issue_statements, sales, stored.result(), catalog, data.authors, outputs, settings
+        )
+        publisher.report("prepare_catalog", catalog, control="list_price")
+        publisher.report("enriched_column_profile", enriched_profile(sales, catalog))
+        _publish_store_titles(publisher, stored.result())
         ytd = dashboard.ytd_revenue(
             by_title.result(),
             stored.result(),
@@ -87,9 +99,8 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
             settings.as_of,
             settings.print_year,
         )
-        figures = materialize(
-            dashboard.revenue_dashboard(ytd, titles.frontlist_summary(frontlist), settings)
-        )
+        summary = titles.frontlist_summary(frontlist.result())
+        figures = materialize(dashboard.revenue_dashboard(ytd, summary, settings))
         publisher.report("revenue_dashboard", figures, control="ytd_usd")
         publisher.report("dashboard_text", dashboard.dashboard_text(figures))
         due = paid.result().select("author_id", "full_name", *royalties.FIGURES)
@@ -107,31 +118,30 @@ def run_reports_from_tables(folder: str, outputs: Outputs, settings: Settings) -
     return run_reports(SalesData(**tables), outputs, settings)
 
 
+@frees_scratch
 def run_reports_from_files(
     deliveries: Deliveries, fx_rates: DataFrame, outputs: Outputs, settings: Settings
 ) -> DataFrame:
     """`run_reports` on delivered files, all accounts pooled, with the XLSX catalogs.
 
-    Each file is unpacked once, and unusable ones are listed in the `rejected_*` tables. Afterwards
-    `outputs.tables` holds all the stored tables that a report needs.
+    Each file is unpacked once, and unusable ones are listed in the `rejected_*` tables and in
+    `skipped_office_files`. Afterwards `outputs.tables` holds all the stored tables that a report needs.
     """
     require_columns({"fx_rates": fx_rates}, {"fx_rates": NEEDED_COLUMNS["fx_rates"]})
-    own_files, catalogs = deliveries.office_files, office.CATALOG.only(".xlsx")
     with Publisher(outputs) as loads:
-        inputs = [
-            loads.start(materialize, loading.accept_print_reports(deliveries.print_reports, loads)),
-            loads.start(loading.load_workbooks, deliveries.workbooks, outputs),
-            loads.start(
-                loading.load_office_files, own_files, office.LEDGER, outputs, "direct_sales"
-            ),
-            loads.start(loading.load_list, own_files, catalogs, outputs, "title_catalog"),
-            loads.start(loading.load_list, own_files, office.ROSTER, outputs, "authors"),
-            # The rates may have been read from the very table that they now replace.
-            loads.table("fx_rates", materialize(fx_rates)),
-        ]
+        inputs = loading.start_loads(deliveries, loads)
+        # The rates may have been read from the very table that they now replace.
+        inputs.append(loads.table("fx_rates", materialize(fx_rates)))
     return run_reports(SalesData(*[rows.result() for rows in inputs]), outputs, settings)
 
 
+def _publish_store_titles(publisher: Publisher, converted: DataFrame) -> None:
+    publisher.report("missing_fx_rates", missing_rates(converted))
+    per_title = materialize(digital.digital_title_totals(converted))
+    publisher.report("digital_title_totals", per_title)
+    publisher.report("top_digital_titles", digital.rank_titles(per_title), control="usd")
+
+
 def _publish_title_years(publisher: Publisher, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Export the reports on title-years, and return the frontlist report."""
     title_years = materialize(titles.title_year_sales(sales, catalog))
@@ -139,7 +149,9 @@ def _publish_title_years(publisher: Publisher, sales: DataFrame, catalog: DataFr
     publisher.report("product_line_totals", titles.product_line_totals(title_years), control="usd")
     publisher.report("top_title_years", titles.top_title_years(title_years))
     publisher.report("title_year_statistics", titles.title_year_statistics(title_years))
-    publishing.publish_jumbo(publisher, titles.jumbo_report(title_years))
+    jumbo = titles.jumbo_report(title_years)
+    publishing.publish_jumbo(publisher, jumbo)
+    publisher.report("jumbo_profile", column_profile(jumbo))
     frontlist = materialize(titles.frontlist_report(titles.filter_frontlist(title_years)))
     publisher.report("frontlist_report", frontlist.select(*titles.FRONTLIST_COLUMNS), control="usd")
     return frontlist
@@ -165,4 +177,5 @@ def _publish_products(
     publisher.report(
         "product_line_performance", products.performance_by_line(stored, settings.years)
     )
+    publisher.report("products_by_total", products.public_domain_report(stored))
     publishing.publish_royaltied(publisher, stored)

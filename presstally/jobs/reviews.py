@@ -6,24 +6,26 @@ from presstally.jobs import loading
 from presstally.jobs.publishing import Publisher
 from presstally.operators.reshape import side_by_side
 from presstally.plans import dashboard, digital, pivots, products, titles
-from presstally.plans.catalog import prepare_catalog
+from presstally.plans.catalog import dedupe_catalog, prepare_catalog
 from presstally.settings import Settings
 from presstally.sinks.outputs import Outputs
 from presstally.sources import office, workbooks
 from presstally.sources.files import Deliveries
-from presstally.storage import materialize
+from presstally.storage import frees_scratch, materialize
 
 ASSUMED_MRR = 1_500
 
 
-def review_digital(files: DataFrame, fx_rates: DataFrame, outputs: Outputs) -> DataFrame:
+def review_digital(
+    files: DataFrame, fx_rates: DataFrame, outputs: Outputs, strict_rates: bool = False
+) -> DataFrame:
     """From store workbooks to one row of lifetime e-book lines, earnings, products and units.
 
     Exports lines per month name, units per title and the ten best titles. Skipped workbooks are
     listed in `rejected_workbooks`.
     """
     with Publisher(outputs) as publisher:
-        ebooks = _publish_ebooks(publisher, files, fx_rates)
+        ebooks = _publish_ebooks(publisher, files, fx_rates, strict_rates)
         publisher.report("digital_lines_per_month", digital.lines_per_month(ebooks))
         publisher.report("units_by_title", digital.units_by_title(ebooks, "net_units_sold"))
         figures = digital.digital_totals(ebooks)
@@ -32,6 +34,7 @@ def review_digital(files: DataFrame, fx_rates: DataFrame, outputs: Outputs) -> D
     return review
 
 
+@frees_scratch
 def review_print_and_digital(
     deliveries: Deliveries,
     fx_rates: DataFrame,
@@ -47,12 +50,18 @@ def review_print_and_digital(
     and on request with summary `statistics`.
     """
     with Publisher(outputs) as publisher:
-        ebooks = publisher.start(_publish_ebooks, publisher, deliveries.workbooks, fx_rates)
+        ebooks = publisher.start(
+            _publish_ebooks, publisher, deliveries.workbooks, fx_rates, settings.strict_rates
+        )
+        skipped = office.skipped_office_files(deliveries.office_files, [office.CATALOG])
+        publisher.table("skipped_office_files", skipped)
         catalogs = deliveries.office_files, office.CATALOG.only(".csv")
         entries = publisher.start(loading.load_list, *catalogs, outputs, "title_catalog")
         lines = loading.accept_print_reports(deliveries.print_reports, publisher)
         sales = materialize(titles.sum_sales(titles.print_in_dollars(lines, settings.spot_rates)))
         catalog = prepare_catalog(entries.result(), settings.as_of)
+        if settings.dedupe_catalog:
+            catalog = materialize(dedupe_catalog(catalog))
 
         revenue = pivots.title_revenue(sales, catalog)
         publisher.report("title_year_pivot", pivots.title_year_pivot(revenue, settings.years))
@@ -95,9 +104,11 @@ def _publish_public_domain(
     publisher.report("public_domain_editions", editions)
 
 
-def _publish_ebooks(publisher: Publisher, files: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def _publish_ebooks(
+    publisher: Publisher, files: DataFrame, fx_rates: DataFrame, strict_rates: bool
+) -> DataFrame:
     """Load the e-book sheets, export the best titles, and return the lines in dollars."""
     lines = loading.load_workbooks(files, publisher.outputs, "ebook_sales", workbooks.EBOOK_SHEET)
-    ebooks = digital.digital_in_dollars(lines, fx_rates)
+    ebooks = digital.digital_in_dollars(lines, fx_rates, strict_rates)
     publisher.report("top_digital_titles", digital.top_digital_titles(ebooks))
     return ebooks

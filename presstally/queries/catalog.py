@@ -10,9 +10,6 @@ from presstally.plans.titles import clean_print_sales
 from presstally.queries.inputs import DEFAULTS, Inputs, exported, query
 from presstally.storage import materialize
 
-_SALES_DETAILS = ("report_year", "title", "author", "page_count", "currency", "net_quantity")
-_ENTRY_DETAILS = ("product_id", "product_line", "author_id", "list_price", *catalog.FLAGS)
-
 
 @query
 def prepare_catalog(
@@ -26,38 +23,35 @@ def prepare_catalog(
 def enrich_print_sales(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Print lines in dollars beside their catalog entries, keeping what either side lacks."""
     inputs = Inputs(spark, data_dir, settings)
-    sales = inputs.sales.select("file_path", "row_no", "isbn_13", *_SALES_DETAILS, "usd")
+    sales = inputs.sales.select("file_path", "row_no", "isbn_13", *catalog.SALES_DETAILS, "usd")
     return catalog.enrich_with_catalog(sales, inputs.catalog).select(
         "file_path",
         "row_no",
         "row_ord",
         "isbn_13",
-        *_SALES_DETAILS,
+        *catalog.SALES_DETAILS,
         "usd",
         "catalog_title",
-        *_ENTRY_DETAILS,
+        *catalog.ENTRY_DETAILS,
         "months_in_print",
     )
 
 
 @query
-def enriched_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_column_profile(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The type and number of filled values of each column of the enriched print sales."""
-    inputs = Inputs(spark, data_dir)
-    return catalog.enriched_profile(
-        clean_print_sales(inputs["print_sales"]),
-        inputs.catalog,
-        sales_columns=(*_SALES_DETAILS, "amount"),
-        catalog_columns=("asin", "pub_date", *_ENTRY_DETAILS),
-    )
+    inputs = Inputs(spark, data_dir, settings)
+    return catalog.enriched_profile(inputs.sales, inputs.catalog)
 
 
 @query
-def attribute_digital_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_digital_authors(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS
+) -> DataFrame:
     """Each store line with the author of the first catalog entry for its product."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     lines = inputs["digital_sales"].select("file_path", "sheet", "row_no", "asin")
-    attributed = catalog.attribute_authors(lines, inputs["title_catalog"])
+    attributed = catalog.attribute_authors(lines, inputs.entries)
     return attributed.select(*lines.columns, "row_ord", "author_id")
 
 
@@ -77,19 +71,21 @@ def edition_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def match_uncatalogued_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_uncatalogued_titles(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS
+) -> DataFrame:
     """The likely catalog entry behind print sales with an unknown ISBN, by near-equal titles."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     sales = clean_print_sales(inputs["print_sales"])
-    return matching.match_uncatalogued_titles(sales, inputs["title_catalog"])
+    return matching.match_uncatalogued_titles(sales, inputs.entries)
 
 
 @query
-def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_author_names(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The rostered author behind each spelling and pen name on print and store lines."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     sales = clean_print_sales(inputs["print_sales"])
-    credits = author_names.credited_names(sales, inputs["digital_sales"], inputs["title_catalog"])
+    credits = author_names.credited_names(sales, inputs["digital_sales"], inputs.entries)
     return author_names.resolve_author_names(materialize(credits), inputs["authors"])
 
 
@@ -99,7 +95,7 @@ def recoverable_royalties(spark: SparkSession, data_dir: str, *, settings=DEFAUL
     inputs = Inputs(spark, data_dir, settings)
     credits = materialize(
         author_names.credited_names(
-            inputs.sales, inputs.converted, inputs["title_catalog"], ["usd"]
+            inputs.sales, inputs.converted, inputs.entries, ["usd"]
         )
     )
     resolved = author_names.resolve_author_names(credits, inputs["authors"])

@@ -12,9 +12,11 @@ from presstally.sources.schemas import DIGITAL_LINE_KEY
 
 
 @query
-def convert_digital_sales(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
+def convert_digital_sales(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Every store line in dollars at its month's rate; stored, with a list of missing rates."""
-    converted = Inputs(spark, data_dir).converted
+    converted = Inputs(spark, data_dir, settings).converted
     return loading.save_converted_sales(converted, outputs).select(
         *DIGITAL_LINE_KEY,
         "report_year",

@@ -2,23 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presstally.jobs.loading import load_pages_read
 from presstally.jobs.publishing import in_order
+from presstally.models.elasticity import price_elasticity
 from presstally.models.seasonality import demand_index
 from presstally.plans import demand, digital
+from presstally.plans.currency import convert_at_monthly_rate
 from presstally.queries.inputs import DEFAULTS, Inputs, query
 
 
 @query
-def digital_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def digital_title_totals(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Lifetime store units and dollars per title, most units first."""
-    per_title = digital.digital_title_totals(Inputs(spark, data_dir).converted)
+    per_title = digital.digital_title_totals(Inputs(spark, data_dir, settings).converted)
     return in_order("digital_title_totals", per_title)
 
 
 @query
-def top_digital_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_digital_titles(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The ten most profitable store titles of all time."""
-    return digital.top_digital_titles(Inputs(spark, data_dir).converted)
+    return digital.top_digital_titles(Inputs(spark, data_dir, settings).converted)
 
 
 @query
@@ -29,9 +32,9 @@ def digital_lines_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def digital_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def digital_dashboard(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Lifetime store earnings, products and units in one row."""
-    return digital.digital_dashboard(Inputs(spark, data_dir).converted)
+    return digital.digital_dashboard(Inputs(spark, data_dir, settings).converted)
 
 
 @query
@@ -49,9 +52,9 @@ def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def launch_cohort_curves(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Publication years compared by the units that their products sell in the first 24 months."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return demand.launch_cohort_curves(
-        inputs["digital_sales"], inputs["title_catalog"], settings.years
+        inputs["digital_sales"], inputs.entries, settings.years
     )
 
 
@@ -65,3 +68,21 @@ def refund_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_title_demand_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly index of store demand that new and retired titles do not distort."""
     return demand_index(Inputs(spark, data_dir)["digital_sales"])
+
+
+@query
+def pages_read_revenue(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
+    """Earnings from pages read, which no statement includes, per account, month and product."""
+    inputs = Inputs(spark, data_dir, settings)
+    lines = load_pages_read(inputs["royalty_workbooks"], outputs)
+    converted = convert_at_monthly_rate(lines, inputs["fx_rates"], settings.strict_rates)
+    return digital.pages_read_revenue(converted, inputs.entries)
+
+
+@query
+def ebook_price_elasticity(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
+    """How e-book units respond to price in each product line, comparing a book only with itself."""
+    inputs = Inputs(spark, data_dir, settings)
+    return price_elasticity(inputs["digital_sales"], inputs.entries)

@@ -83,3 +83,26 @@ selling AS MATERIALIZED (FROM cells WHERE sold > 0),
 index_0 AS (SELECT DISTINCT month_start, 1::DOUBLE AS factor FROM selling){_PASSES}
 SELECT month_start, products, units, factor / avg(factor) OVER () AS demand_index FROM index_10
 """
+
+EBOOK_PRICE_ELASTICITY = f"""{WITH_INPUTS},
+observed AS (
+    SELECT asin, [asin, marketplace, currency, report_year] AS cell,
+        ln(offer_price) - avg(ln(offer_price)) OVER cell AS x,
+        if(min(units_sold) OVER cell = max(units_sold) OVER cell, 0,
+            ln(units_sold) - avg(ln(units_sold)) OVER cell) AS y
+    FROM (SELECT DISTINCT * FROM digital_sales)
+    WHERE sheet = 'e-books' AND offer_price > 0 AND units_sold > 0
+        AND asin || marketplace || currency || report_year IS NOT NULL
+    WINDOW cell AS (PARTITION BY asin, marketplace, currency, report_year)
+    QUALIFY min(offer_price) OVER cell < max(offer_price) OVER cell
+),
+fitted AS (
+    SELECT product_line, cell, x, y, sum(x * y) OVER line / sum(x * x) OVER line AS slope
+    FROM observed LEFT JOIN first_by_asin USING (asin)
+    WINDOW line AS (PARTITION BY product_line)
+)
+SELECT product_line, count(DISTINCT cell) AS cells, count(*) AS observations,
+    any_value(slope) AS elasticity,
+    sqrt(sum((y - slope * x) ** 2) / nullif((observations - cells - 1) * sum(x * x), 0)) AS std_error
+FROM fitted GROUP BY product_line
+"""

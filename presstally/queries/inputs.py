@@ -3,14 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import wraps
+from functools import cached_property, wraps
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from presstally.functions.money import decimals_to_doubles
 from presstally.jobs.publishing import Publisher
-from presstally.plans.catalog import prepare_catalog
+from presstally.plans.catalog import dedupe_catalog, prepare_catalog
 from presstally.plans.currency import convert_at_spot
 from presstally.plans.digital import digital_in_dollars
 from presstally.plans.titles import print_in_dollars, title_year_sales
@@ -24,7 +24,10 @@ DEFAULTS = Settings(as_of=date(2021, 8, 1), statement_year=2020, spot_rates={"GB
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of a folder, as `inputs["name"]`, and the forms in which reports take them."""
+    """The tables of a folder as stored, `inputs["name"]`, and in the forms that reports take.
+
+    Those forms honour the `settings`, so no report has to.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -33,9 +36,15 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The catalog rows that count, with all their columns."""
+        stored = self["title_catalog"]
+        return dedupe_catalog(stored) if self.settings.dedupe_catalog else stored
+
     @property
     def catalog(self) -> DataFrame:
-        return prepare_catalog(self["title_catalog"], self.settings.as_of)
+        return prepare_catalog(self.entries, self.settings.as_of)
 
     @property
     def sales(self) -> DataFrame:
@@ -50,7 +59,8 @@ class Inputs:
     @property
     def converted(self) -> DataFrame:
         """Store lines in dollars."""
-        return digital_in_dollars(self["digital_sales"], self["fx_rates"])
+        strict = self.settings.strict_rates
+        return digital_in_dollars(self["digital_sales"], self["fx_rates"], strict)
 
     @property
     def title_years(self) -> DataFrame:

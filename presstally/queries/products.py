@@ -48,7 +48,7 @@ def product_year_pivot(
 ) -> DataFrame:
     """Print dollars by product and year label with all margins; exported as a cross-tab."""
     inputs = Inputs(spark, data_dir, settings)
-    revenue = pivots.product_revenue(inputs.sales, inputs["title_catalog"])
+    revenue = pivots.product_revenue(inputs.sales, inputs.entries)
     pivot = materialize(pivots.product_year_pivot(revenue))
     with Publisher(outputs) as publisher:
         publisher.report("product_year_crosstab", pivots.product_year_crosstab(pivot))
@@ -115,7 +115,7 @@ def public_domain_lines(spark: SparkSession, data_dir: str, *, settings=DEFAULTS
 
 
 def _title_revenue(inputs: Inputs) -> DataFrame:
-    return pivots.title_revenue(inputs.sales, inputs["title_catalog"])
+    return pivots.title_revenue(inputs.sales, inputs.entries)
 
 
 def _performance(inputs: Inputs) -> DataFrame:

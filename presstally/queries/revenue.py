@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstally.plans import dashboard, pivots, revenue, titles
 from presstally.queries.inputs import DEFAULTS, Inputs, query
-from presstally.queries.titles import banded_frontlist
+from presstally.storage import materialize
 
 
 @query
@@ -48,21 +48,32 @@ def channel_year_revenue(spark: SparkSession, data_dir: str, *, settings=DEFAULT
 @query
 def monthly_revenue_trend(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Each account's store and direct revenue for every reported month, with a trailing year."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     months = date(settings.first_year, 1, 1), settings.last_reported_month
     return revenue.monthly_revenue_trend(inputs.converted, inputs["direct_sales"], *months)
 
 
+@query
+def edition_net_earnings(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
+    """What each edition has earned in all channels, and what is left after its author's share."""
+    inputs = Inputs(spark, data_dir, settings)
+    return revenue.edition_net_earnings(
+        *_channels(inputs), inputs.entries, inputs["authors"], settings.royalty_rate
+    )
+
+
 def _channels(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     return inputs.uncleaned_sales, inputs.converted, inputs["direct_sales"]
 
 
 def _dashboard(inputs: Inputs) -> DataFrame:
     settings = inputs.settings
-    by_title = pivots.title_revenue(inputs.sales, inputs["title_catalog"])
+    summed = materialize(titles.sum_sales(inputs.sales))
+    by_title = pivots.title_revenue(summed, inputs.entries)
+    frontlist = materialize(titles.filter_frontlist(titles.title_year_sales(summed, inputs.catalog)))
     ytd = dashboard.ytd_revenue(
         by_title, inputs.converted, inputs["direct_sales"], settings.as_of, settings.print_year
     )
     return dashboard.revenue_dashboard(
-        ytd, titles.frontlist_summary(banded_frontlist(inputs)), settings
+        ytd, titles.frontlist_summary(titles.frontlist_report(frontlist)), settings
     )

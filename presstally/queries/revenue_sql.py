@@ -81,3 +81,31 @@ SELECT account_id, month_start, in_store::DOUBLE AS digital_usd, direct::DOUBLE
     END::DOUBLE AS trailing_12_usd
 FROM months
 """
+
+EDITION_NET_EARNINGS = f"""{WITH_INPUTS},
+credited AS (
+    SELECT row_ord, usd AS in_print FROM print_usd LEFT JOIN first_by_isbn USING (isbn_13)
+    UNION ALL BY NAME
+    SELECT coalesce(a.row_ord, i.row_ord) AS row_ord, usd AS in_store
+    FROM store_lines s
+    LEFT JOIN first_by_asin a ON a.asin = s.asin
+    LEFT JOIN first_by_isbn i ON i.isbn_13::VARCHAR = replace(s.isbn, '-', '')
+    UNION ALL BY NAME
+    SELECT row_ord, usd_revenue AS direct FROM direct_sales LEFT JOIN first_by_isbn USING (isbn_13)
+    UNION ALL BY NAME
+    SELECT row_ord FROM entries
+),
+earned AS (
+    SELECT row_ord, coalesce(sum(in_print), 0) AS p, coalesce(sum(in_store), 0) AS s,
+        coalesce(sum(direct), 0) AS d
+    FROM credited GROUP BY row_ord
+),
+shared AS (
+    SELECT *, if(author_id IN (SELECT author_id FROM authors), 0.3 * (p + s), 0) AS share
+    FROM earned LEFT JOIN entries USING (row_ord)
+)
+SELECT row_ord, title, p::DOUBLE AS print_usd, s::DOUBLE AS digital_usd, d::DOUBLE AS direct_usd,
+    (p + s + d)::DOUBLE AS total_usd, share::DOUBLE AS author_share_usd,
+    (p + s + d - share)::DOUBLE AS net_usd
+FROM shared
+"""

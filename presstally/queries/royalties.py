@@ -69,17 +69,19 @@ def royalty_carry_forward(spark: SparkSession, data_dir: str, *, settings=DEFAUL
 
 
 @query
-def unattributed_digital_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def unattributed_digital_revenue(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS
+) -> DataFrame:
     """How much store revenue reaches no author's statement, and why."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return royalties.unattributed_revenue(
-        inputs.converted, inputs["title_catalog"], inputs["authors"]
+        inputs.converted, inputs.entries, inputs["authors"]
     )
 
 
 def _sources(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return inputs.sales, inputs.converted, inputs["title_catalog"], inputs["authors"]
+    return inputs.sales, inputs.converted, inputs.entries, inputs["authors"]
 
 
 def _yearly_revenue(inputs: Inputs) -> DataFrame:
-    return royalties.yearly_revenue(inputs.sales, inputs.converted, inputs["title_catalog"])
+    return royalties.yearly_revenue(inputs.sales, inputs.converted, inputs.entries)

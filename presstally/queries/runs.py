@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presstally.jobs import reporting, reviews
+from presstally.jobs import publishers, refresh, reporting, reviews
 from presstally.queries.inputs import DEFAULTS, query
 from presstally.sources.files import Deliveries
 from presstally.sources.tables import read_table, read_tables
@@ -35,7 +35,27 @@ def run_print_digital_review(
 
 
 @query
-def run_digital_review(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
+def run_digital_review(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """From the store's workbooks to lifetime e-book earnings, products and units."""
     tables = read_tables(spark, data_dir, "royalty_workbooks", "fx_rates")
-    return reviews.review_digital(*tables, outputs)
+    return reviews.review_digital(*tables, outputs, settings.strict_rates)
+
+
+@query
+def run_publisher_reports(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
+    """The full run for each account on its own files and rates; control totals per account."""
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    return publishers.run_publisher_reports(deliveries, outputs, settings)
+
+
+@query
+def run_delivery_refresh(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
+    """Apply new deliveries and reissue the statements that change; one row per author."""
+    deliveries = Deliveries.from_tables(spark, data_dir)
+    return refresh.refresh_from_deliveries(data_dir, deliveries, outputs, settings)

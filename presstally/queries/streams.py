@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from presstally.functions.money import totals
 from presstally.plans.digital import dated_lines
-from presstally.queries.inputs import DEFAULTS, query
-from presstally.sources.tables import read_table, read_tables, stream_table
+from presstally.queries.inputs import DEFAULTS, Inputs, query
+from presstally.sources.tables import read_table, stream_table
 from presstally.streaming import accruals, direct, store
 
 
@@ -26,11 +26,13 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, *, outputs=None)
 
 
 @query
-def stream_digital_month_totals(spark: SparkSession, data_dir: str, *, outputs=None) -> DataFrame:
+def stream_digital_month_totals(
+    spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
+) -> DataFrame:
     """Store revenue per month and marketplace, kept current without counting resent lines."""
     lines = stream_table(spark, data_dir, "digital_sales")
     fx_rates = read_table(spark, data_dir, "fx_rates")
-    return store.month_totals(lines, fx_rates, outputs).finish()
+    return store.month_totals(lines, fx_rates, outputs, strict_rates=settings.strict_rates).finish()
 
 
 @query
@@ -53,5 +55,6 @@ def stream_author_accruals(
 ) -> DataFrame:
     """Each author's royalties per year, accrued from the print and store feeds."""
     feeds = [stream_table(spark, data_dir, name) for name in ("print_sales", "digital_sales")]
-    lookups = read_tables(spark, data_dir, "title_catalog", "fx_rates")
+    inputs = Inputs(spark, data_dir, settings)
+    lookups = inputs.entries, inputs["fx_rates"]
     return accruals.author_accruals(*feeds, *lookups, outputs, settings).finish()

@@ -27,7 +27,8 @@ def top_title_years(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) ->
 @query
 def title_year_statistics(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Exact summary statistics of the title-years, for all titles and for new ones."""
-    return titles.title_year_statistics(materialize(Inputs(spark, data_dir, settings).title_years))
+    numbers = Inputs(spark, data_dir, settings).title_years.select(*titles.NUMERIC_COLUMNS)
+    return titles.title_year_statistics(materialize(numbers))
 
 
 @query
@@ -41,14 +42,14 @@ def frontlist_report(
     spark: SparkSession, data_dir: str, *, settings=DEFAULTS, outputs=None
 ) -> DataFrame:
     """The title-years of new books, marking those with typical revenue; also exported."""
-    report = banded_frontlist(Inputs(spark, data_dir, settings))
+    report = _banded_frontlist(Inputs(spark, data_dir, settings))
     return exported("frontlist_report", report.select(*titles.FRONTLIST_COLUMNS), outputs)
 
 
 @query
 def frontlist_summary(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """What a typical new title earns per month: count, total and trimmed mean in one row."""
-    return titles.frontlist_summary(banded_frontlist(Inputs(spark, data_dir, settings)))
+    return titles.frontlist_summary(_banded_frontlist(Inputs(spark, data_dir, settings)))
 
 
 @query
@@ -56,7 +57,7 @@ def typical_frontlist_statistics(
     spark: SparkSession, data_dir: str, *, settings=DEFAULTS
 ) -> DataFrame:
     """Statistics, with the median, of the new title-years whose revenue is typical."""
-    report = banded_frontlist(Inputs(spark, data_dir, settings))
+    report = _banded_frontlist(Inputs(spark, data_dir, settings))
     return titles.typical_statistics(materialize(report))
 
 
@@ -97,7 +98,7 @@ def jumbo_column_profile(spark: SparkSession, data_dir: str, *, settings=DEFAULT
 def top_editions_per_line(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """The three best-earning editions of each product line and year, with their share of it."""
     inputs = Inputs(spark, data_dir, settings)
-    return titles.top_editions_per_line(inputs.uncleaned_sales, inputs["title_catalog"])
+    return titles.top_editions_per_line(inputs.uncleaned_sales, inputs.entries)
 
 
 @query
@@ -109,18 +110,18 @@ def revenue_concentration(spark: SparkSession, data_dir: str, *, settings=DEFAUL
 @query
 def sales_decay_fit(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """How fast print sales fade with age in each product line, over the complete years."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return decay.fit_sales_decay(
-        inputs["print_sales"], inputs["title_catalog"], settings.years[:-1]
+        inputs["print_sales"], inputs.entries, settings.years[:-1]
     )
 
 
 @query
 def forecast_edition_units(spark: SparkSession, data_dir: str, *, settings=DEFAULTS) -> DataFrame:
     """Each edition's units in the statement year as forecast from earlier years, and as sold."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return forecast.forecast_edition_units(
-        inputs["print_sales"], inputs["title_catalog"], settings.statement_year, settings.first_year
+        inputs["print_sales"], inputs.entries, settings.statement_year, settings.first_year
     )
 
 
@@ -131,6 +132,6 @@ def cluster_sales_curves(spark: SparkSession, data_dir: str, *, settings=DEFAULT
     return curves.cluster_sales_curves(curves.sales_curves(print_sales, settings.as_of.year - 1))
 
 
-def banded_frontlist(inputs: Inputs) -> DataFrame:
+def _banded_frontlist(inputs: Inputs) -> DataFrame:
     """The frontlist report with all its columns."""
     return titles.frontlist_report(materialize(titles.filter_frontlist(inputs.title_years)))

@@ -23,8 +23,8 @@ class Settings:
         publisher: The name printed on statements.
         require_channels: Whether a statement needs sales in `both` channels or in `any`.
         print_year: Whether the dashboard shows the `current` year's print revenue or the `latest`.
-        dedupe_catalog: Whether a full run uses only the first catalog entry of each ISBN.
-        strict_rates: Whether a full run fails on a store line whose month has no exchange rate.
+        dedupe_catalog: Whether reports use only the first catalog entry of each ISBN.
+        strict_rates: Whether reports fail on a store line whose month has no exchange rate.
     """
 
     as_of: date

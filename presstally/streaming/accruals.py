@@ -30,7 +30,7 @@ def author_accruals(
     Each batch is instead summed per product first, as in the yearly run, and added to the table.
     """
     in_print = print_in_dollars(print_lines, settings.spot_rates)
-    in_store = convert_at_monthly_rate(store_lines, fx_rates)
+    in_store = convert_at_monthly_rate(store_lines, fx_rates, settings.strict_rates)
     feed = union_reports(
         in_print.select("isbn_13", "report_year", "usd"), in_store.select(
             "asin", "report_year", "usd"

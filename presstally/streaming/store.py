@@ -41,7 +41,11 @@ def ingest_workbooks(files: DataFrame, outputs: Outputs, every: str | None = Non
 
 
 def month_totals(
-    lines: DataFrame, fx_rates: DataFrame, outputs: Outputs, every: str | None = None
+    lines: DataFrame,
+    fx_rates: DataFrame,
+    outputs: Outputs,
+    every: str | None = None,
+    strict_rates: bool = False,
 ) -> LiveTable:
     """Keep `digital_month_totals`: lines, units and dollars per month and marketplace.
 
@@ -53,7 +57,7 @@ def month_totals(
 
     def summarise(batch: DataFrame) -> DataFrame:
         return (
-            convert_at_monthly_rate(batch, fx_rates)
+            convert_at_monthly_rate(batch, fx_rates, strict_rates)
             .groupBy(*keys)
             .agg(F.count("*").alias("lines"), *totals(net_units="net_units_sold", usd="usd"))
         )

@@ -247,6 +247,14 @@ def expected_office_rows(data_dir: str, kind: str, ending: str = "") -> list[dic
     return lines
 
 
+def stored_office_rows(data_dir: str, kind: str, ending: str = "") -> list[dict]:
+    """Rows of office files in the form of the stored tables, whose flags are text."""
+    return [
+        {name: str(cell).upper() if isinstance(cell, bool) else cell for name, cell in row.items()}
+        for row in expected_office_rows(data_dir, kind, ending)
+    ]
+
+
 def csv_records(content: bytes) -> list[list[str]]:
     return list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
 

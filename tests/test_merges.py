@@ -174,3 +174,19 @@ def test_a_rate_once_stored_survives_a_corrected_quote(spark, outputs):
         assert values(updated.where("currency = 'GBP'").orderBy("rate_month"), "source") == sources
         wide = tuples(spark.table("presstally.updated_fx_rates"), "rate_month", "gbp", "eur")
         assert sorted(wide) == [(march, 1.3, None), (april, 1.1, None)]
+
+
+def test_a_rejection_stays_until_a_good_copy_comes(spark, outputs):
+    good = {"xlsx": store_workbook("March 2020", 7), "xls": report_of(1), "csv": b"isbn_13\n1"}
+    for ending, merge, stored, quarantine in (
+        ("xlsx", merges.merge_workbooks, "digital_sales", "rejected_workbooks"),
+        ("xls", merges.merge_print_reports, "print_sales", "rejected_print_reports"),
+        ("csv", merges.upsert_catalog, "title_catalog", "catalog_rows_without_isbn"),
+    ):
+        # Made up to be no workbook, no report, and a catalog without ISBNs.
+        bad = b"title\nNameless"
+        for delivery in ({"a": bad, "b": bad}, {"b": good[ending], "c": bad}):
+            contents = {f"{name}.{ending}": content for name, content in delivery.items()}
+            merge(table(spark, stored, {}), delivered(spark, contents), outputs)
+        held = sorted(values(spark.table(f"presstally.{quarantine}"), "file_path"))
+        assert held == [f"a.{ending}", f"c.{ending}"]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from presstally import cli
 from presstally.jobs import rates
@@ -24,7 +25,15 @@ from presstally.queries import (
 )
 from presstally.sources.tables import MissingColumnsError
 from tests import files
-from tests.helpers import assert_same_rows, read_export, run_sql, stored_rows, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    configured,
+    read_export,
+    run_sql,
+    stored_rows,
+    write_tables,
+)
+from tests.plan_checks import physical_plan
 
 TERMS = ["--as-of", "2021-08-01", "--spot-rate", "GBP=1.25"]
 TABLES = {
@@ -35,17 +44,6 @@ TABLES = {
 }
 
 
-def listed(sample: str, kind: str, ending: str = "") -> list[dict]:
-    """Rows of office files in the form of the stored tables, whose flags are text."""
-    return [
-        {
-            name: str(value).upper() if isinstance(value, bool) else value
-            for name, value in row.items()
-        }
-        for row in files.expected_office_rows(sample, kind, ending)
-    ]
-
-
 @pytest.fixture(scope="module")
 def inbox(sample, tmp_path_factory) -> str:
     return files.unpack_deliveries(sample, tmp_path_factory.mktemp("inbox"))
@@ -58,9 +56,9 @@ def loaded(spark, sample, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("loaded"),
         print_sales=files.expected_print_lines(sample),
         digital_sales=files.expected_store_lines(sample),
-        direct_sales=listed(sample, "direct"),
-        title_catalog=listed(sample, "catalog", ".xlsx"),
-        authors=listed(sample, "authors"),
+        direct_sales=files.stored_office_rows(sample, "direct"),
+        title_catalog=files.stored_office_rows(sample, "catalog", ".xlsx"),
+        authors=files.stored_office_rows(sample, "authors"),
         fx_rates=stored_rows(sample, "fx_rates"),
     )
 
@@ -75,7 +73,8 @@ def loaded_for_review(spark, sample, tmp_path_factory) -> str:
             line for line in files.expected_store_lines(sample) if line["sheet"] == "e-books"
         ],
         title_catalog=[
-            row | dict(author_id=1, list_price=1) for row in listed(sample, "catalog", ".csv")
+            row | dict(author_id=1, list_price=1)
+            for row in files.stored_office_rows(sample, "catalog", ".csv")
         ],
         fx_rates=stored_rows(sample, "fx_rates"),
     )
@@ -95,7 +94,12 @@ def assert_complete_outputs(spark, root: str, data_dir: str) -> None:
         assert spark.table(f"presstally.{table}").count() == counts[output]
     for output in counts.keys() - {"print_sales", "convert_digital_sales"}:
         assert len(read_export(root, output)) == counts[output]
-    assert len(list(Path(root).glob("statements/2020/texts/*.txt"))) == counts["author_royalties"]
+    statements = Path(root).glob("statements/2020/texts/*/part-000001.txt")
+    assert len(list(statements)) == counts["author_royalties"]
+    assert is_descending(read_export(root, "products_by_total"), "total_usd")
+    assert is_descending(read_export(root, "digital_title_totals"), "net_units")
+    assert len(read_export(root, "enriched_column_profile")) == 16
+    assert len(read_export(root, "jumbo_profile")) == 5
 
     for report in (
         "frontlist_report",
@@ -119,6 +123,22 @@ def test_a_run_replaces_everything_that_an_earlier_run_left(spark, sample, data_
         assert_complete_outputs(spark, outputs.root, tables)
 
 
+@pytest.mark.parametrize("job", [runs.run_all_reports, royalties.write_royalty_statements])
+def test_a_job_scans_each_sales_table_at_most_twice(spark, sample, monkeypatch, job):
+    plans = []
+
+    def recording(action):
+        return lambda rows: plans.append(physical_plan(rows)) or action(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect))
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    with configured(spark, large):
+        job(spark, sample)
+    for table in ("print_sales", "digital_sales"):
+        assert 1 <= "".join(plans).count(f"{sample}/{table}.parquet") <= 2
+
+
 def test_nothing_is_written_if_a_column_is_missing(spark, tmp_path, outputs):
     data = write_tables(tmp_path / "in")
     path = f"{data}/direct_sales.parquet"
