@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: small helpers for `mapInArrow`.
+"""The only Python that reports run on executors: small helpers for `mapInArrow`.
 
 They import nothing from the rest of the package and travel with the tasks that use them, so the
 package need not be installed on the executors.
