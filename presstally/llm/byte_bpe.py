@@ -8,7 +8,9 @@
 3. The ids are shuffled to their block, joined to its layout and reassembled by position.
 
 However frequent a word is, it travels once per block, so no word is a hot key. All that a block
-sends to one bucket is a single compressed row. Decoding joins the ids to the token-byte table.
+sends to one bucket is a single compressed row.
+
+Decoding joins the ids to the token-byte table, which is small enough to go to every task.
 """
 
 import base64
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from presstally.llm.merging import MergeTable
-from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, pre_tokenize
+from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, PreTokenizer
 from presstally.llm.ragged import Ragged, run_starts, spans
 from presstally.llm.texts import Words, whole_text
 from presstally.session import shuffle_partitions
@@ -59,7 +61,7 @@ _TOKENS_SCHEMA = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits a text.
 
-    No match of the pattern may run on from a word into white space.
+    The pattern must be one that a `PreTokenizer` can apply.
     """
 
     ranks: dict[bytes, int]
@@ -71,6 +73,11 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def pre_tokenizer(self) -> PreTokenizer:
+        # This engine knows the same letters and digits as that of tiktoken; Python's do not.
+        splitter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
+        return PreTokenizer.around(lambda text: [m for m, _ in splitter.pre_tokenize_str(text)])
+
     def byte_ids(self) -> np.ndarray:
         return np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
 
@@ -96,7 +103,7 @@ def encode(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), corpus_bytes // TEXT_BYTES_PER_BUCKET)
-    explode = partial(_explode, pattern=vocabulary.pattern, size=block_bytes, buckets=buckets)
+    explode = partial(_explode, split=vocabulary.pre_tokenizer(), size=block_bytes, buckets=buckets)
     byte_ids, merges = vocabulary.byte_ids(), vocabulary.merges()
 
     # Sorted, so that a task which is run again cuts the same blocks. Both branches below read all
@@ -114,30 +121,30 @@ def encode(
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row of `doc_id`, `ids` and the `decoded` bytes for each row of `tokens`.
+    """Add the bytes that each row's `ids` stand for, as `decoded`, without a shuffle.
 
     Null or empty `ids` decode to no bytes. An id that is null or not in the vocabulary makes
-    `decoded` null. Other columns are left out.
+    `decoded` null.
     """
     ranks = vocabulary.ranks
-    token_bytes = tokens.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": pa.array(ranks.keys())})
-    )
-    # The table is as large as the vocabulary. Broadcast, it leaves a document's tokens in order.
-    return (
-        tokens.selectExpr(
-            "CAST(doc_id AS bigint)", "posexplode_outer(CAST(ids AS array<int>)) AS (position, id)"
-        )
-        .join(F.broadcast(token_bytes), "id", "left")
-        .mapInArrow(_concatenate, f"{_TOKENS}, decoded binary")
-    )
+    token_bytes = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+
+    def joined(documents: pa.Array) -> pa.Array:
+        offsets = np.cumsum([0, *pc.list_value_length(documents).fill_null(0).to_numpy()])
+        decoded = []
+        for start, end in spans(offsets, TOKENS_PER_DECODING_STEP):
+            matches = pc.index_in(documents[start:end].flatten(), token_bytes["id"])
+            bounds = pa.array(offsets[start : end + 1] - offsets[start], pa.int32())
+            pieces = pa.ListArray.from_arrays(bounds, token_bytes["bytes"].take(matches))
+            decoded.append(pc.binary_join(pieces, b""))
+        return pa.concat_arrays(decoded)
+
+    return tokens.withColumn("decoded", F.arrow_udf(joined, "binary")("ids"))
 
 
 def _explode(
-    batches: Iterator[pa.RecordBatch], pattern: str, size: int, buckets: int
+    batches: Iterator[pa.RecordBatch], split: PreTokenizer, size: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    # This engine knows the same letters and digits as that of tiktoken; Python's do not.
-    matches = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
     # Blocks are numbered by all that the task has read, so ids can never meet another's layout.
     history = xxhash.xxh3_64(seed=TaskContext.get().partitionId())
     for batch in batches:
@@ -146,7 +153,7 @@ def _explode(
             block = text.between(start, end)
             history.update(block.offsets)
             history.update(block.values)
-            words = pre_tokenize(batch["text"][start:end], lambda s: [m for m, _ in matches(s)])
+            words = split(batch["text"][start:end])
             parcels = _parcels(history.intdigest() >> 1, batch["doc_id"][start:end], words, buckets)
             yield pa.RecordBatch.from_pylist(list(parcels), _PARCEL_SCHEMA)
 
@@ -191,34 +198,6 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     raise RuntimeError("The documents changed while they were being encoded")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put together the successive tokens of each document, which may span several batches."""
-    waiting, count = [], 0
-    for batch in batches:
-        if count >= TOKENS_PER_DECODING_STEP and len(starts := _document_starts(batch)):
-            yield _documents(pa.concat_batches([*waiting, batch[: starts[0]]]))
-            waiting, count, batch = [], 0, batch[starts[0] :]
-        waiting.append(batch)
-        count += len(batch)
-    if count:
-        yield _documents(pa.concat_batches(waiting))
-
-
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts, is_token = _document_starts(tokens), tokens["position"].is_valid()
-    lengths = np.add.reduceat(np.asarray(is_token), starts)
-    offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
-    ids, pieces = (
-        pa.ListArray.from_arrays(offsets, tokens[name].filter(is_token)) for name in ("id", "piece")
-    )
-    decoded = pc.binary_join(pieces, pa.scalar(b"", tokens["piece"].type))
-    return pa.record_batch({"doc_id": tokens["doc_id"].take(starts), "ids": ids, "decoded": decoded})
-
-
 def _pack(rows: Ragged) -> list[bytes]:
     return [_compress(rows.values), _compress(rows.lengths.astype(np.int32))]
 

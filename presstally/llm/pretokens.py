@@ -2,18 +2,22 @@
 
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from presstally.llm.ragged import Ragged
 from presstally.llm.texts import Words
 
 # The larger a batch, the more often its words repeat, and each is split and encoded only once.
-TOKENIZER_BATCH_BYTES = 16 * 2**20
+TOKENIZER_BATCH_BYTES = 12 * 2**20
 
 # The characters beyond ASCII that have Unicode's White_Space property.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# The Latin letters end at this code point.
+_LATIN_END = 0x250
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -27,16 +31,18 @@ def use_one_thread() -> None:
 
 
 def stretches(texts: pa.Array) -> Words:
-    """Cut `texts` wherever ASCII white space follows a character that is no white space.
+    """Cut `texts` before the ASCII white space that ends a word, and between a-z and `.` or `,`.
 
-    A tokenizer none of whose pre-tokens runs on from a word into white space, such as those of
-    GPT-2 and CLIP, gives the same tokens for a text as for its stretches one by one.
+    A tokenizer none of whose pre-tokens runs across such a place, like those of GPT-2 and CLIP, gives
+    the same tokens for a text as for its stretches one by one.
     """
     text = Ragged.from_bytes(texts)
     data = text.values
     is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_letter, is_stop = data - np.uint8(ord("a")) < 26, (data == ord(".")) | (data == ord(","))
+    is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
     # The last two bytes tell a wide space well enough, as it does no harm to leave out a cut.
     endings = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80))
@@ -48,12 +54,51 @@ def stretches(texts: pa.Array) -> Words:
     return Words.encode(pieces, np.searchsorted(cuts, text.offsets))
 
 
-def pre_tokenize(texts: pa.Array, split: Callable[[str], Sequence[str]]) -> Words:
-    """The pre-tokens of `texts`, with one call of `split` for each distinct stretch."""
-    cut = stretches(texts)
-    pieces, counts = [], []
-    for found in map(split, np.asarray(cut.distinct)):
-        pieces += found
-        counts.append(len(found))
-    parts = Words.encode(pa.array(pieces, pa.large_string()), np.cumsum([0, *counts]))
-    return Words(cut.codes.substitute(parts.codes), parts.distinct)
+def code_points(strings: pa.Array) -> Ragged:
+    """The code points of each string."""
+    wide = str(Ragged.from_bytes(strings).values, "utf-8").encode("utf-32-le")
+    return Ragged.from_lengths(np.frombuffer(wide, "<u4"), pc.utf8_length(strings).to_numpy())
+
+
+@dataclass(frozen=True)
+class PreTokenizer:
+    """Applies a function that `split`s a text into pre-tokens, calling it as seldom as possible.
+
+    It sees each distinct stretch at most once. Most stretches are a space and Latin letters, which
+    stay one pre-token; those are rewritten from a table of what `split` makes of each character.
+    """
+
+    split: Callable[[str], Sequence[str]]
+    plain_word: str
+    rewritten: Ragged
+
+    @classmethod
+    def around(cls, split: Callable[[str], Sequence[str]]) -> "PreTokenizer":
+        """Raises `ValueError` if a trial shows that `split` cannot be applied in this way."""
+        space, spellings = split(" a")[0].removesuffix("a"), {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            word, *rest = split(f" a{letter}a")
+            if not rest:
+                spellings[letter] = word[len(space) + 1 : -1]
+        letters, spellings[" "] = "".join(spellings), space
+        table = pa.array([spellings.get(chr(code), "") for code in range(_LATIN_END)])
+        fast = cls(split, f"^ [{letters}]+$", Ragged.from_bytes(table))
+
+        trial = f"One,  two.\n\nIt's 345!\n\tsix.Seven camelCase {letters} \r\n"
+        found = fast(pa.array([trial]))
+        if found.distinct.take(found.codes.values).to_pylist() != list(split(trial)):
+            raise ValueError("The tokenizer does not split the words of a text independently")
+        return fast
+
+    def __call__(self, texts: pa.Array) -> Words:
+        cut = stretches(texts)
+        is_plain = np.asarray(pc.match_substring_regex(cut.distinct, self.plain_word))
+        plain = code_points(cut.distinct.filter(is_plain)).substitute(self.rewritten)
+        pieces, counts = [], [1] * len(plain)
+        for found in map(self.split, np.asarray(cut.distinct.filter(~is_plain))):
+            pieces += found
+            counts.append(len(found))
+        both = [plain.to_bytes().view(pa.large_string()), pa.array(pieces, pa.large_string())]
+        parts = Words.encode(pa.concat_arrays(both), np.cumsum([0, *counts]))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return Words(cut.codes.substitute(parts.codes.take(places)), parts.distinct)

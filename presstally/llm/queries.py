@@ -59,10 +59,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: its `ids`, their number and digest, and the digest of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    # JSON is by far the cheapest way to write numbers with commas between them.
+    return tokens.withColumn("json", F.to_json("ids").cast("binary")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(substr(json, 2, length(json) - 2), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
         "ids",
     )

@@ -6,17 +6,17 @@ pair of lowest rank at the same time, round after round, and the symbols that su
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from presstally.llm.merging import MergeTable
-from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, pre_tokenize
+from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, PreTokenizer, code_points
 from presstally.llm.ragged import Ragged
 from presstally.llm.texts import per_text, whole_text
 
@@ -45,14 +45,10 @@ class TokenCounter:
     """The rules of a tokenizer file. Its library only normalizes and splits; merging is done here.
 
     Attributes:
-        stand_ins: For each added token, the single character that represents it.
         alphabet: The symbol of each character, by code point: inside a word, and at its end.
     """
 
-    normalizer: normalizers.Normalizer | None
-    pre_tokenizer: pre_tokenizers.PreTokenizer
-    added_tokens: re.Pattern
-    stand_ins: dict[str, str]
+    pre_tokenize: PreTokenizer
     alphabet: np.ndarray
     merges: MergeTable
 
@@ -75,32 +71,36 @@ class TokenCounter:
             (vocabulary[left], vocabulary[right], rank, vocabulary[left + right])
             for rank, (left, right) in enumerate(rules["model"]["merges"])
         )
-        pattern = re.compile(f"({'|'.join(map(re.escape, stand_ins)) or '(?!)'})")
-        return cls(
-            tokenizer.normalizer, tokenizer.pre_tokenizer, pattern, stand_ins, alphabet, merges
-        )
+        return cls(PreTokenizer.around(_splitter(tokenizer, stand_ins)), alphabet, merges)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        words = pre_tokenize(texts, self._split)
+        words = self.pre_tokenize(texts)
         return words.codes.sum_of(self.merges.merge(self._spell(words.distinct)).lengths)
 
-    def _split(self, text: str) -> list[str]:
+    def _spell(self, words: pa.Array) -> Ragged:
+        characters = code_points(words)
+        symbols, ends = self.alphabet[characters.values, 0], characters.offsets[1:] - 1
+        symbols[ends] = self.alphabet[characters.values[ends], 1]
+        return Ragged(symbols, characters.offsets)
+
+
+def _splitter(tokenizer: Tokenizer, stand_ins: dict[str, str]) -> Callable[[str], list[str]]:
+    """Split a text as the tokenizer does, with one character standing in for each added token."""
+    normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added_tokens = re.compile(f"({'|'.join(map(re.escape, stand_ins)) or '(?!)'})")
+
+    def split(text: str) -> list[str]:
         pieces = []
-        for part in self.added_tokens.split(text):
-            if part in self.stand_ins:
-                pieces.append(self.stand_ins[part])
+        for part in added_tokens.split(text):
+            if part in stand_ins:
+                pieces.append(stand_ins[part])
             else:
-                normal = part if self.normalizer is None else self.normalizer.normalize_str(part)
-                pieces += [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
+                normal = part if normalizer is None else normalizer.normalize_str(part)
+                pieces += [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normal)]
         return pieces
 
-    def _spell(self, words: pa.Array) -> Ragged:
-        code_points = np.frombuffer("".join(np.asarray(words)).encode("utf-32-le"), "<u4")
-        spelt = Ragged.from_lengths(self.alphabet[code_points, 0], pc.utf8_length(words).to_numpy())
-        ends = spelt.offsets[1:] - 1
-        spelt.values[ends] = self.alphabet[code_points[ends], 1]
-        return spelt
+    return split
 
 
 def _require_byte_level_bpe(rules: dict, path: str) -> None:

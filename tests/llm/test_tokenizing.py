@@ -20,7 +20,7 @@ from tests.helpers import configured, stored_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, SCATTERED, documents, prose, with_clashes
 from tests.plan_checks import final_plan
 
-PIECES = [*" \n\t\r'sdtaAeé1!.  ́Σ日😀", "'re", "  ", "<|endoftext|>"]
+PIECES = [*" \n\t\r'sdtaAeéÉİ1!.,  ́Σ日😀", "'re", "  ", "<|endoftext|>"]
 
 
 def scrambled_texts(count: int) -> list[str]:
@@ -133,6 +133,11 @@ def test_encoding_explodes_the_texts_once_and_does_not_depend_on_it(spark, vocab
         assert sorted(byte_bpe.encode(docs, vocabulary).collect()) == sorted(tokens.collect())
 
 
+def test_a_pattern_that_looks_across_words_is_refused(vocabulary):
+    with pytest.raises(ValueError, match="independently"):
+        byte_bpe.Vocabulary(vocabulary.ranks, r" ?\S+\n*|\s").pre_tokenizer()
+
+
 def test_no_documents_give_no_tokens(spark, vocabulary):
     assert queries.encode_and_verify(documents(spark, [])).collect() == []
 
@@ -141,7 +146,7 @@ def test_unknown_ids_decode_to_null_and_none_to_nothing(spark, vocabulary, monke
     monkeypatch.setattr(byte_bpe, "TOKENS_PER_DECODING_STEP", 3)
     a = vocabulary.ranks[b"a"]
     rows = [(1, [a, 10**6]), (2, [None]), (3, None), (4, []), (5, [a] * 120), (6, [a])]
-    tokens = literal_rows(spark, rows, "doc_id bigint, ids array<int>").coalesce(2)
+    tokens = literal_rows(spark, rows, "doc_id bigint, ids array<int>")
     with configured(spark, SCATTERED):
         decoded = dict(tuples(byte_bpe.decode(tokens, vocabulary), "doc_id", "decoded"))
     assert decoded == {1: None, 2: None, 3: b"", 4: b"", 5: b"a" * 120, 6: b"a"}
