@@ -36,7 +36,8 @@ def quarantine(
         return
 
     def updated(earlier: DataFrame) -> DataFrame:
-        return earlier.join(files.select("file_path"), "file_path", "left_anti").unionByName(rejected)
+        still_open = earlier.join(files.select("file_path"), "file_path", "left_anti")
+        return still_open.unionByName(rejected)
 
     table = RollingTable(outputs, name, rejected.schema.toNullable())
     table.apply(table.next_step(), updated)
@@ -108,11 +109,12 @@ def load_list(
 def start_loads(
     deliveries: Deliveries, loads: Publisher, also_read: Sequence[office.OfficeFormat] = ()
 ) -> list[Future]:
-    """Start to load print, store and direct sales, the XLSX catalogs and the rosters, in this order.
+    """Start to load, in this order: print, store and direct sales, XLSX catalogs and rosters.
 
     Every other file ends in a `rejected_*` table or, unless `also_read`, in `skipped_office_files`.
     """
-    outputs, own_files, catalogs = loads.outputs, deliveries.office_files, office.CATALOG.only(".xlsx")
+    outputs, own_files = loads.outputs, deliveries.office_files
+    catalogs = office.CATALOG.only(".xlsx")
     read = [office.LEDGER, catalogs, office.ROSTER, *also_read]
     loads.table("skipped_office_files", office.skipped_office_files(own_files, read))
     return [
@@ -132,9 +134,9 @@ def save_converted_sales(converted: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def validate_digital_lines(digital_sales: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the rows as `checked_digital_sales`, in a clean and a faulty partition; return the latter.
+    """Store the rows as `checked_digital_sales`, partitioned by verdict; return the faulty ones.
 
-    The two can also be queried as `clean_digital_sales` and `faulty_digital_sales`.
+    The two partitions can also be queried as `clean_digital_sales` and `faulty_digital_sales`.
     """
     flagged = quality.flag_faults(digital_sales, materialize(quality.repeated_lines(digital_sales)))
     table, verdict = "checked_digital_sales", F.expr("if(reasons = '', 'clean', 'faulty')")

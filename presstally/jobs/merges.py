@@ -2,8 +2,8 @@
 
 Each job keeps a table of its own, which starts as the stored input and leaves that alone. A later
 run with the same outputs continues from the job's table, and rewrites only the years that its
-delivery touches. Runs can be repeated or resumed without changing the result. What was rejected stays
-in quarantine until a file of the same path is delivered again.
+delivery touches. Runs can be repeated or resumed without changing the result. What was rejected
+stays in quarantine until a file of the same path is delivered again.
 """
 
 from pyspark.sql import DataFrame
@@ -77,7 +77,9 @@ def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs)
     `action`. New entries have no `row_ord` there; in the table they follow all others, by file
     and row.
     """
-    submitted = loading.load_office_files(files, office.CATALOG.only(".csv"), outputs, cumulative=True)
+    submitted = loading.load_office_files(
+        files, office.CATALOG.only(".csv"), outputs, cumulative=True
+    )
     with Publisher(outputs) as publisher:
         rejected = "catalog_rows_without_isbn", submitted.where("isbn_13 IS NULL")
         publisher.start(loading.quarantine, outputs, *rejected, files, True)

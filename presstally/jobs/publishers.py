@@ -50,7 +50,9 @@ CONTROLS = {
 
 
 @frees_scratch
-def run_publisher_reports(deliveries: Deliveries, outputs: Outputs, settings: Settings) -> DataFrame:
+def run_publisher_reports(
+    deliveries: Deliveries, outputs: Outputs, settings: Settings
+) -> DataFrame:
     """Write every account's tables, exports and statements from its own files alone.
 
     Tables and exports have a folder `account_id=N` for each account with rows. Returns `row_count`
@@ -104,23 +106,31 @@ class _Run:
 
         channels = by_title.result(), converted.result(), data.direct_sales
         ytd = dashboard.ytd_revenue(*channels, settings.as_of, settings.print_year, ACCOUNT)
-        summary = union_reports(titles.frontlist_summary(frontlist.result(), ACCOUNT), self._accounts)
-        self._report("revenue_dashboard", dashboard.revenue_dashboard(ytd, summary, settings, ACCOUNT))
+        summary = titles.frontlist_summary(frontlist.result(), ACCOUNT)
+        # An account without any sales still gets its row.
+        summary = union_reports(summary, self._accounts)
+        figures = dashboard.revenue_dashboard(ytd, summary, settings, ACCOUNT)
+        self._report("revenue_dashboard", figures)
 
     def _store_sales(self, data: SalesData) -> DataFrame:
         strict = self._settings.strict_rates
         converted = digital.digital_in_dollars(data.digital_sales, data.fx_rates, strict, ACCOUNT)
         converted = self._table("converted_digital_sales", converted, "convert_digital_sales")
-        totals = self._report("digital_title_totals", digital.digital_title_totals(converted, ACCOUNT))
+        totals = self._report(
+            "digital_title_totals", digital.digital_title_totals(converted, ACCOUNT)
+        )
         self._start(self._report, "top_digital_titles", digital.rank_titles(totals, per=ACCOUNT))
         return converted
 
     def _title_years(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
-        years = self._report("title_year_sales", titles.title_year_sales(sales, catalog, per=ACCOUNT))
+        years = self._report(
+            "title_year_sales", titles.title_year_sales(sales, catalog, per=ACCOUNT)
+        )
         self._start(self._report, "product_line_totals", titles.product_line_totals(years, ACCOUNT))
         jumbo = self._report("jumbo_report", titles.jumbo_report(years, per=ACCOUNT))
         self._start(self._report, "jumbo_profile", column_profile(jumbo, self._accounts))
-        frontlist = materialize(titles.frontlist_report(titles.filter_frontlist(years), per=ACCOUNT))
+        new_titles = titles.filter_frontlist(years)
+        frontlist = materialize(titles.frontlist_report(new_titles, per=ACCOUNT))
         self._export("frontlist_report", frontlist.select(*ACCOUNT, *titles.FRONTLIST_COLUMNS))
         return frontlist
 
@@ -164,4 +174,6 @@ class _Run:
 
     def _control(self, name: str, rows: DataFrame) -> None:
         control = f"CAST({CONTROLS[name]} AS decimal(38,4)) AS control"
-        self.controls.append(rows.selectExpr(*ACCOUNT, f"'{name}' AS output", "1 AS row_count", control))
+        self.controls.append(
+            rows.selectExpr(*ACCOUNT, f"'{name}' AS output", "1 AS row_count", control)
+        )

@@ -32,9 +32,10 @@ def refresh_from_deliveries(
 ) -> DataFrame:
     """Merge reports, workbooks, catalogs and the folder's `fx_quotes` into the `REFRESHED` tables.
 
-    The stored tables in `folder` are left alone, and stand for the statements that went out. Returns
-    `statement_changes` against those, and writes the new statement of each author for whom it is
-    issued or reissued, and of no other. The same delivery can be applied again, also after a stop.
+    The stored tables in `folder` are left alone, and stand for the statements that went out.
+    Returns `statement_changes` against those, and writes the new statement of each author for whom
+    it is issued or reissued, and of no other. The same delivery can be applied again, also after a
+    stop.
     """
     spark = outputs.spark
     *stored, authors, quotes = read_tables(spark, folder, *REFRESHED, "authors", "fx_quotes")

@@ -75,12 +75,15 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
         print_lines = publisher.controlled("print_sales", data.print_sales, "amount")
         printed = publisher.start(loading.save_sales, outputs, "print_sales", print_lines)
         store_lines = publisher.controlled("convert_digital_sales", converted, "usd")
-        stored = publisher.start(loading.save_sales, outputs, "converted_digital_sales", store_lines)
+        stored = publisher.start(
+            loading.save_sales, outputs, "converted_digital_sales", store_lines
+        )
         prepared = publisher.start(materialize, catalog)
 
         # All title reports start from these sums, not from the lines.
         in_dollars = partial(titles.print_in_dollars, spot_rates=settings.spot_rates)
-        summed, catalog = materialize(titles.sum_sales(in_dollars(data.print_sales))), prepared.result()
+        summed = materialize(titles.sum_sales(in_dollars(data.print_sales)))
+        catalog = prepared.result()
         publisher.start(_publish_products, publisher, summed, catalog, settings)
         by_title = publisher.start(_publish_pivots, publisher, summed, catalog, settings)
         frontlist = publisher.start(_publish_title_years, publisher, summed, catalog)
@@ -125,7 +128,8 @@ def run_reports_from_files(
     """`run_reports` on delivered files, all accounts pooled, with the XLSX catalogs.
 
     Each file is unpacked once, and unusable ones are listed in the `rejected_*` tables and in
-    `skipped_office_files`. Afterwards `outputs.tables` holds all the stored tables that a report needs.
+    `skipped_office_files`. Afterwards `outputs.tables` holds all the stored tables that a report
+    needs.
     """
     require_columns({"fx_rates": fx_rates}, {"fx_rates": NEEDED_COLUMNS["fx_rates"]})
     with Publisher(outputs) as loads:

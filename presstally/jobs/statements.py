@@ -21,7 +21,7 @@ def issue_statements(
     settings: Settings,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each eligible author's statement, and return the `Earnings.index` of what they state."""
+    """Write each eligible author's statement, and return their `Earnings.index`."""
     earnings = Earnings(sales, converted, catalog, authors, settings, per)
     earnings.write(outputs)
     return earnings.index

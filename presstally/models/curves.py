@@ -54,7 +54,8 @@ def cluster_sales_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
         found = sorted(_measure(curves, centres), key=lambda cluster: cluster.spread)
         before, spread = spread, sum(cluster.spread for cluster in found)
         if len(found) < clusters and spread > 0:
-            centres, spread = [*(cluster.mean for cluster in found[:-1]), *_split(found[-1])], np.inf
+            centres = [*(cluster.mean for cluster in found[:-1]), *_split(found[-1])]
+            spread = np.inf
         elif not found or spread >= before * (1 - TOLERANCE):
             break
         else:

@@ -30,10 +30,9 @@ def price_elasticity(digital_sales: DataFrame, catalog: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(n * x * y), sum(n * x * x)) AS elasticity"),
         )
     )
-    # A second pass, since residuals taken from the sums would drown in rounding if the fit is close.
-    variance = (
-        "try_divide(sum(n * pow(y - elasticity * x, 2)), (observations - cells - 1) * sum(n * x * x))"
-    )
+    # A second pass: taken from the sums, the residuals of a close fit would drown in rounding.
+    residuals, freedom = "sum(n * pow(y - elasticity * x, 2))", "(observations - cells - 1)"
+    variance = f"try_divide({residuals}, {freedom} * sum(n * x * x))"
     return (
         salted_join(points, fits, ["line"])
         .groupBy("product_line", "cells", "observations", "elasticity")

@@ -38,8 +38,9 @@ def predict_product_lines(title_catalog: DataFrame, held_out_from: date) -> Data
     )
     lines = materialize(_line_priors(training, counts))
     scores = _scores(others.select("row_ord", "words"), counts, lines)
+    top_score = F.max("score").over(Window.partitionBy("row_ord"))
     best = (
-        scores.withColumn("behind", F.max("score").over(Window.partitionBy("row_ord")) - F.col("score"))
+        scores.withColumn("behind", top_score - F.col("score"))
         .groupBy("row_ord")
         .agg(
             F.expr("min(struct(behind, line)).line AS predicted_line"),

@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted until no edge is left, by minimum selection (Lulli et al., "Fast
     connected components computation in large graphs by vertex pruning", 2017). In each pass a node
     hears of the lowest nodes around it and merges into the lowest of them, to which it also links
-    the others. Nodes are ordered by hash, so even a chain needs only a logarithmic number of passes.
+    the others. Nodes are ordered by hash, so even a chain needs only a logarithmic number of
+    passes.
     """
     edges = edges.where("a <> b")
     contractions = []

@@ -38,7 +38,8 @@ def summarise_measures(
     """`n`, `mean`, sample `stddev`, `minimum`, `maximum` and percentiles such as `p05`.
 
     There is a row for each `measure` that has values in a `scope`: 'all' rows, or those that meet
-    one of the named conditions `scopes`. Rows that differ in the columns `per` are summarised apart.
+    one of the named conditions `scopes`. Rows that differ in the columns `per` are summarised
+    apart.
 
     Exact percentiles are interpolated linearly at position p * (n - 1). They read `rows` twice, so
     materialize them first if they are costly. Estimates are values from the data, found in a
@@ -82,7 +83,8 @@ def describe_measures(
 def column_profile(rows: DataFrame, businesses: DataFrame | None = None) -> DataFrame:
     """One row per column: its type, the number of rows and the number of filled values.
 
-    Given `businesses`, each of its rows gets a profile of the rows that agree with it, if only of none.
+    Given `businesses`, each of its rows gets a profile of the rows that agree with it, if only of
+    none.
     """
     per = [] if businesses is None else businesses.columns
     dtypes = rows.drop(*per).dtypes
@@ -138,8 +140,8 @@ def _exact_summary(values: DataFrame, percents: Sequence[int], per: Sequence[str
         .drop("count")
     )
     in_slice = Window.partitionBy(*series, "percent", "slice").orderBy("value")
-    # At most two slices are wanted per series and percent, which is a bound if no column divides the
-    # series. Equal values are counted, not sorted.
+    # At most two slices are wanted per series and percent, which is a bound if no column divides
+    # the series. Equal values are counted, not sorted.
     on = [*series, "slice"]
     neighbours = (
         (lookup_join(sliced, wanted, on, "inner") if per else sliced.join(F.broadcast(wanted), on))

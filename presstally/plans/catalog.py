@@ -97,7 +97,8 @@ def enriched_profile(
 ) -> DataFrame:
     """The `column_profile` of `enrich_with_catalog`, worked out from counts per ISBN."""
     per = [] if businesses is None else businesses.columns
-    sales_columns, catalog_columns = (*SALES_DETAILS, "amount"), ("asin", "pub_date", *ENTRY_DETAILS)
+    sales_columns = (*SALES_DETAILS, "amount")
+    catalog_columns = ("asin", "pub_date", *ENTRY_DETAILS)
     lines = sales.select(*per, "isbn_13", *sales_columns, F.lit(True).alias("lines"))
     entries = catalog.select(*per, "isbn_13", *catalog_columns, F.lit(True).alias("entries"))
     stacked = union_reports(lines, entries)

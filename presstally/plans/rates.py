@@ -82,4 +82,5 @@ def account_rates(rate_rows: DataFrame) -> DataFrame:
     """Each account's own `fx_rates` from its rate files. The first cell counts, even if empty."""
     first = F.min_by("usd_rate", F.struct("file_path", "row_no")).alias("usd_rate")
     dated = rate_rows.where("rate_month IS NOT NULL")
-    return wide_rates(dated.groupBy("account_id", "rate_month", "currency").agg(first), ["account_id"])
+    cells = dated.groupBy("account_id", "rate_month", "currency").agg(first)
+    return wide_rates(cells, ["account_id"])

@@ -103,6 +103,7 @@ fitted AS (
 )
 SELECT product_line, count(DISTINCT cell) AS cells, count(*) AS observations,
     any_value(slope) AS elasticity,
-    sqrt(sum((y - slope * x) ** 2) / nullif((observations - cells - 1) * sum(x * x), 0)) AS std_error
+    sqrt(sum((y - slope * x) ** 2) / nullif((observations - cells - 1) * sum(x * x), 0))
+        AS std_error
 FROM fitted GROUP BY product_line
 """

@@ -70,7 +70,8 @@ def _dashboard(inputs: Inputs) -> DataFrame:
     settings = inputs.settings
     summed = materialize(titles.sum_sales(inputs.sales))
     by_title = pivots.title_revenue(summed, inputs.entries)
-    frontlist = materialize(titles.filter_frontlist(titles.title_year_sales(summed, inputs.catalog)))
+    title_years = titles.title_year_sales(summed, inputs.catalog)
+    frontlist = materialize(titles.filter_frontlist(title_years))
     ytd = dashboard.ytd_revenue(
         by_title, inputs.converted, inputs["direct_sales"], settings.as_of, settings.print_year
     )

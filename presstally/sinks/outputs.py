@@ -91,10 +91,9 @@ class Outputs:
 
     def register_view(self, name: str, table: str, columns: Sequence[str], condition: str) -> None:
         """Make some columns and rows of a table known to Spark SQL under a name of their own."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.table_name(name)} AS "
-            f"SELECT {', '.join(map(quoted, columns))} FROM {self.table_name(table)} WHERE {condition}"
-        )
+        rows = f"SELECT {', '.join(map(quoted, columns))} FROM {self.table_name(table)}"
+        view = self.table_name(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows} WHERE {condition}")
 
     def export(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a CSV export. The files of a folder, in name order, keep the order of `rows`."""

@@ -24,7 +24,8 @@ def statement_folder(per: Sequence[str] = ()) -> Column:
     """Where a statement lies in its year's folder: under its key, made safe and unambiguous.
 
     The key is URL-encoded. If it must be cut, or if the last name starts with a digit and so could
-    be read as part of another id, `~` and the author's id follow. Each column of `per` adds a level.
+    be read as part of another id, `~` and the author's id follow. Each column of `per` adds a
+    level.
     """
     encoded = F.replace(F.url_encode(statement_key()), F.lit("*"), F.lit("%2A"))
     is_unclear = (F.length(encoded) > _LONGEST_KEY) | F.col("last_name").rlike("^[0-9]")

@@ -22,7 +22,8 @@ from presstally.sources.schemas import SCHEMAS
 from presstally.sources.tables import BYTES_PER_BATCH, read_tables
 from presstally.storage import escape_pattern, file_size, list_leaves, qualify
 
-# The kind of an office file, and the words of which its name holds one. The first kind to fit counts.
+# The kind of an office file, and the words of which its name holds one. The first kind to fit
+# counts.
 OFFICE_KINDS = {
     "rates": "rates?|exchange|fx",
     "authors": "roster|authors?",
@@ -37,7 +38,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The three kinds of delivered files. Office files also have a `kind`, null if it is unknown."""
+    """The three kinds of delivered files. Office files also have a `kind`, null if unknown."""
 
     print_reports: DataFrame
     workbooks: DataFrame
@@ -123,7 +124,7 @@ def spread(files: DataFrame, *piece: str) -> DataFrame:
 
 
 class _Tree:
-    """The files below a folder, listed once: those that Spark reads and those that it passes over."""
+    """The files below a folder, listed once, whether Spark reads them or passes them over."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = qualify(spark, folder)
@@ -140,7 +141,7 @@ class _Tree:
         )
 
     def section(self, name: str | None) -> DataFrame:
-        """The files under a folder `print` or `store`; with an empty name the rest, with none all."""
+        """The files under `print` or `store`; with an empty name the rest, with none all."""
         depth = len([level for level in self._root.split("/") if level])
         pattern = f"^(?:[^/]+/+){{{depth}}}(?:[^/]+/)*?(print|store)/"
 

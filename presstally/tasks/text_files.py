@@ -29,7 +29,8 @@ def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     files = 0
     for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
         path, content = f"{root}/{name}", "".join(f"{text}\n" for _, text in pieces).encode()
-        with file_system.open_output_stream(path if is_direct else draft, compression=None) as stream:
+        target = path if is_direct else draft
+        with file_system.open_output_stream(target, compression=None) as stream:
             stream.write(content)
         if not is_direct:
             file_system.create_dir(posixpath.dirname(path))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 
 from presstally.sources.schemas import RATE_CURRENCIES
 
@@ -51,6 +52,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def rate():
         return pick([round(draw.uniform(0.01, 2), 10)] * 12 + [float("nan"), float("inf")])
 
+    prices = cycle([0.99, 2.99, 4.99, 2.99, 9.99, 0, 0.0001, 7.5, 3, 1.25, None])
+
     def store_line():
         sold, refunded = draw.choice([0, 1, 2, 30, -1]), draw.choice([0, 0, 0, 1, 9])
         return dict(
@@ -61,6 +64,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             isbn=pick(["31", "3-2", "033", "+34", "x", ""], 0.8),
             marketplace=pick(["us", "uk", ""]),
             units_sold=maybe(sold),
+            offer_price=next(prices),
             units_refunded=maybe(refunded),
             net_units_sold=pick([sold - refunded] * 9 + [5]),
             currency=pick(CURRENCIES),

@@ -49,17 +49,23 @@ def test_each_file_of_a_single_publisher_is_loaded_or_listed(spark, tmp_path, ou
     inbox = tmp_path / "store" / "Ann's [100%]"
     lay_out(inbox, loaded | {name: content for name, (content, _) in refused.items()})
     (inbox / "nothing here").mkdir()
-    paths = ["--files", str(inbox), "--rates", f"{inbox}/office/rates.csv", "--output", outputs.root]
+    paths = [
+        "--files", str(inbox), "--rates", f"{inbox}/office/rates.csv", "--output", outputs.root
+    ]
     cli.main(["reports-from-files", *paths, *TERMS], spark)
 
     def listed(tables: list[str], *columns: str) -> set[tuple]:
-        return {row for name in tables for row in tuples(spark.table(f"presstally.{name}"), *columns)}
+        return {
+            row for name in tables for row in tuples(spark.table(f"presstally.{name}"), *columns)
+        }
 
     tables = ["print_sales", "digital_sales", "title_catalog", "authors"]
     assert listed(tables, "file_path", "account_id") == {(name, DEFAULT_ACCOUNT) for name in loaded}
     kinds = ["print_reports", "workbooks", "office_catalog", "office_direct", "office_authors"]
     lists = ["skipped_office_files", *(f"rejected_{kind}" for kind in kinds)]
-    assert listed(lists, "file_path", "reason") == {(name, why) for name, (_, why) in refused.items()}
+    assert listed(lists, "file_path", "reason") == {
+        (name, why) for name, (_, why) in refused.items()
+    }
     assert values(quality.duplicate_workbooks(spark, outputs.tables), "identical") == [True]
 
 

@@ -60,12 +60,16 @@ def test_a_key_is_hot_sooner_the_more_partitions_there_are(spark):
 
 @pytest.mark.parametrize("lines", [1, 40])
 def test_a_key_on_a_third_of_the_other_side_is_shared_among_tasks(spark, lines):
-    sales = spark.range(6_000).selectExpr("id AS line", f"if(id < {lines}, 0, nullif(id, 99)) AS isbn")
+    sales = spark.range(6_000).selectExpr(
+        "id AS line", f"if(id < {lines}, 0, nullif(id, 99)) AS isbn"
+    )
     catalog = spark.range(6_000).selectExpr("id AS entry", "if(id % 3 = 0, 0, id) AS isbn")
     with configured(spark, SHUFFLED | {"spark.sql.shuffle.partitions": "32"}):
         joined = joins.fan_out_join(sales, catalog, ["isbn"])
         found = tuples(joined.withColumn("task", F.spark_partition_id()))
-    assert Counter(row[:-1] for row in found) == Counter(tuples(sales.join(catalog, "isbn", "left")))
+    assert Counter(row[:-1] for row in found) == Counter(
+        tuples(sales.join(catalog, "isbn", "left"))
+    )
     assert max(Counter(row[-1] for row in found).values()) < len(found) / 10
 
 

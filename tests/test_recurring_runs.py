@@ -33,7 +33,8 @@ def control_totals_alone(folder: Path, deliveries: dict[str, list[dict]]) -> lis
     sql = f"""FROM {pooled}
         UNION ALL SELECT 'products_by_total', row_count, control_total FROM {pooled}
             WHERE output = 'public_domain_report'
-        UNION ALL SELECT 'jumbo_profile', 5, 5 * row_count FROM {pooled} WHERE output = 'jumbo_report'
+        UNION ALL SELECT 'jumbo_profile', 5, 5 * row_count FROM {pooled}
+            WHERE output = 'jumbo_report'
         UNION ALL SELECT 'digital_title_totals', count(*), coalesce(sum(net_units), 0)
             FROM ({digital_sql.DIGITAL_TITLE_TOTALS})
         UNION ALL SELECT 'enriched_column_profile', count(*), sum(non_null)
@@ -60,7 +61,9 @@ def test_each_publisher_gets_what_a_run_on_its_files_alone_gives(spark, sample,
         4: files_of(1, 4, "catalog", "royalty_workbooks"),
         5: files_of(1, 5, "catalog", "direct", "print_report_files", "royalty_workbooks"),
     }
-    everything = {name: sum((own[name] for own in accounts.values()), []) for name in files.FILE_TABLES}
+    everything = {
+        name: sum((own[name] for own in accounts.values()), []) for name in files.FILE_TABLES
+    }
     data = write_tables(tmp_path / "in", **everything)
     expected = [
         row | dict(account_id=account)
@@ -89,7 +92,9 @@ def test_a_refresh_reissues_only_the_statements_that_change(spark, tmp_path, out
         authors=[dict(author_id=n) for n in (1, 2, 3, 4)],
         title_catalog=[dict(isbn_13=n, asin=f"B{n}", author_id=n) for n in (1, 2, 3)],
         print_sales=[dict(isbn_13=1), dict(isbn_13=2), dict(isbn_13=3, file_path="2020UK.xls")],
-        digital_sales=[dict(asin=f"B{n}", currency="EUR" if n == 2 else "USD") for n in (1, 2, 3, 4)],
+        digital_sales=[
+            dict(asin=f"B{n}", currency="EUR" if n == 2 else "USD") for n in (1, 2, 3, 4)
+        ],
         fx_quotes=[dict(quote_date=date(2020, 2, 28), currency="EUR", usd_rate=1.1)],
         print_report_files=[dict(file_path="2020UK.xls", content=report)],
         office_files=[dict(file_path="titles.csv", kind="catalog", content=submitted)],

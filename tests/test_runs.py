@@ -132,7 +132,9 @@ def test_a_job_scans_each_sales_table_at_most_twice(spark, sample, monkeypatch,
 
     monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
     monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect))
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
     with configured(spark, large):
         job(spark, sample)
     for table in ("print_sales", "digital_sales"):

@@ -62,7 +62,9 @@ def test_the_history_includes_years_with_one_channel(run):
 
 
 def test_each_store_line_has_the_first_outcome_that_applies(run):
-    entries = [dict(asin=asin, author_id=n) for asin, n in (("A", None), ("A", 1), ("B", 2), ("C", 1))]
+    entries = [
+        dict(asin=asin, author_id=n) for asin, n in (("A", None), ("A", 1), ("B", 2), ("C", 1))
+    ]
     lines = [dict(asin=asin, amount=2**n) for n, asin in enumerate([None, "a", "A", "B", "C"])]
     tables = dict(authors=[dict(author_id=1)] * 2, title_catalog=entries, digital_sales=lines)
     assert [row[1:] for row in run("unattributed_digital_revenue", **tables)] == [
@@ -143,7 +145,9 @@ def test_a_return_does_not_wake_a_dormant_edition_but_a_paperback_sale_does(run)
     entries = [*(dict(isbn_13=n) for n in (1, 22, 3)), dict(isbn_13=4, pub_date=date(2020, 1, 1))]
     sales = [dict(report_year="2019"), dict(report_year="2020", net_quantity=-1)]
     tables = dict(title_catalog=entries, print_sales=sales, digital_sales=[dict(isbn="2-2")])
-    assert [(row[1], row[-1]) for row in run("dormant_editions", **tables)] == [(1, 2019), (3, None)]
+    assert [
+        (row[1], row[-1]) for row in run("dormant_editions", **tables)
+    ] == [(1, 2019), (3, None)]
 
 
 def test_channel_shares_and_growth(run):
