@@ -25,11 +25,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def use_one_thread() -> None:
-    """Keep the tokenizers library from starting a thread per core in a task that has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
 def stretches(texts: pa.Array) -> Words:
     """Cut `texts` before the ASCII white space that ends a word, and between a-z and `.` or `,`.
 

@@ -14,7 +14,7 @@ attempt of a task writes a file of its own, and the file of a lost attempt is ne
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,10 +24,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from presstally.llm.array_tokenizer import ArrayTokenizer
 from presstally.llm.bit_packing import bits_needed, pack_bits, unpack_bits
-from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, stretches, use_one_thread
+from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES
 from presstally.llm.ragged import Ragged, spans
 from presstally.llm.texts import whole_text
 from presstally.operators.ranking import running_total
@@ -36,7 +36,6 @@ from presstally.storage import exists, make_folder, materialize, qualify
 from presstally.tasks.text_files import arrow_uri
 
 TOKENS_PER_BLOCK = 2**17
-_STRETCHES_PER_CALL = 512
 
 _BLOCK = (
     "part int, file string, byte_offset bigint, bits int, n_tokens bigint, "
@@ -64,8 +63,8 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append `end_id`, and write a new store in ascending `doc_id` order.
 
-    `tokenizer_path` is a file of the tokenizers library, which adds no special tokens. It must
-    encode a text as it does the text's `stretches`, which is tried out first.
+    `tokenizer_path` is a byte-level BPE file of the tokenizers library, and the ids are those that
+    the library gives when it adds no special tokens.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
     and rows that share an id go by a checksum of the text. An empty table gives an empty store. Other
@@ -74,14 +73,14 @@ def write_token_store(
     spark = docs.sparkSession
     if exists(spark, f"{folder}/index.parquet"):
         raise FileExistsError(f"{folder} already holds a token store")
-    tokenizer = _load(tokenizer_path)
+    tokenizer = ArrayTokenizer.from_file(tokenizer_path)
     make_folder(spark, f"{folder}/ids")
     write = partial(
         _write_part,
         uri=arrow_uri(qualify(spark, folder)),
         tokenizer=tokenizer,
         end_id=end_id,
-        bits=bits_needed(max(end_id, *tokenizer.get_vocab().values()) + 1),
+        bits=bits_needed(max(end_id + 1, tokenizer.vocabulary_size)),
         tokens_per_block=tokens_per_block,
     )
     blocks = materialize(
@@ -149,36 +148,13 @@ class TokenReader:
             return _read_ids(file, block, first, count)
 
 
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    trial = "One,  two.\n\nIt's 345!\n\tSix \r\n"
-    whole = tokenizer.encode(trial, add_special_tokens=False).ids
-    if _encode(pa.array([trial]), tokenizer).values.tolist() != whole:
-        raise ValueError(f"{path} does not encode the words of a text independently")
-    return tokenizer
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> Ragged:
-    """The ids of each text. The library sees each distinct stretch only once."""
-    use_one_thread()
-    cut = stretches(texts)
-    parts = [Ragged.from_rows([], np.int32)]
-    for some in batched(np.asarray(cut.distinct), _STRETCHES_PER_CALL):
-        rows = [found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(rows), np.int32)
-        parts.append(Ragged.from_lengths(ids, list(map(len, rows))))
-    return cut.codes.substitute(Ragged.stack(parts))
-
-
 def _blocks(
-    batch: pa.RecordBatch, tokenizer: Tokenizer, end_id: int, size: int
+    batch: pa.RecordBatch, tokenizer: ArrayTokenizer, end_id: int, size: int
 ) -> Iterator[tuple[list, Ragged]]:
     """The document ids and the tokens of each block."""
     for start, end in spans(Ragged.from_bytes(batch["text"]).offsets, TOKENIZER_BATCH_BYTES):
         doc_ids = batch["doc_id"][start:end].to_pylist()
-        plain = _encode(batch["text"][start:end], tokenizer)
+        plain = tokenizer.encode(batch["text"][start:end])
         closed = np.insert(plain.values, plain.offsets[1:], end_id)
         tokens = Ragged.from_lengths(closed, plain.lengths + 1)
         for first, last in spans(tokens.offsets, size):
@@ -188,7 +164,7 @@ def _blocks(
 def _write_part(
     batches: Iterator[pa.RecordBatch],
     uri: str,
-    tokenizer: Tokenizer,
+    tokenizer: ArrayTokenizer,
     end_id: int,
     bits: int,
     tokens_per_block: int,

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from presstally.llm import byte_bpe, queries
+from presstally.llm.array_tokenizer import ArrayTokenizer
 from presstally.llm.merging import MergeTable
 from presstally.llm.pretokens import tokenizer_file
 from presstally.llm.ragged import Ragged
-from presstally.llm.token_counts import TokenCounter, count_tokens
+from presstally.llm.token_counts import count_tokens
 from presstally.operators.reshape import literal_rows
 from tests.helpers import configured, stored_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, SCATTERED, documents, prose, with_clashes
@@ -31,7 +32,7 @@ def scrambled_texts(count: int) -> list[str]:
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def counter_and_library(request):
     path = tokenizer_file(request.param)
-    return TokenCounter.from_file(path), Tokenizer.from_file(path)
+    return ArrayTokenizer.from_file(path), Tokenizer.from_file(path)
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,7 @@ def test_counting_keeps_every_row_and_column(spark):
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     Tokenizer(models.WordLevel({"a": 0}, "a")).save(str(tmp_path / "words.json"))
     with pytest.raises(ValueError, match="byte-level BPE"):
-        TokenCounter.from_file(str(tmp_path / "words.json"))
+        ArrayTokenizer.from_file(str(tmp_path / "words.json"))
 
 
 def test_the_sample_documents_count_as_in_the_library(spark, sample):
