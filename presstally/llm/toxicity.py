@@ -31,7 +31,7 @@ from presstally.storage import materialize
 
 FOLDS = 10
 # A term counts at most so often in one text, and must occur in so many toxic texts.
-MOST_PER_TEXT = 3
+MOST_PER_TEXT = 6
 LEAST_TOXIC_TEXTS = 2
 # The least share of a term's occurrences that lie in toxic texts.
 LEAST_PRECISION = 0.7

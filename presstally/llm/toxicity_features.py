@@ -37,6 +37,7 @@ FEATURES = (
     *(f"{lexicon}_{kind}" for lexicon in ("insult", *TIERS) for kind in ("count", "density")),
     "evidence_density",
     "strongest_evidence",
+    "further_evidence",
     "second_person_density",
     "second_person_proximity",
     "capitals_rate",
@@ -101,9 +102,11 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     def signs(characters: str) -> np.ndarray:
         return spelt.sum_of(np.isin(np.arange(256), list(characters.encode())))
 
+    strongest = codes.reduce(np.maximum, evidence[codes.values])
     found = {
         "evidence_density": rate(np.log1p(evidence)),
-        "strongest_evidence": codes.reduce(np.maximum, evidence[codes.values]),
+        "strongest_evidence": strongest,
+        "further_evidence": codes.sum_of(evidence) - strongest,
         "second_person_density": rate(is_address),
         "second_person_proximity": _proximity(codes, is_hit, is_address),
         "capitals_rate": rate(np.asarray(pc.utf8_is_upper(words.distinct)) & (spelt.lengths > 2)),
