@@ -60,7 +60,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class IsotonicCurve:
-    """The rising function nearest to the labels: flat over pooled scores, straight between pools."""
+    """The rising function nearest to the labels: flat within pools, straight between them."""
 
     scores: np.ndarray
     rates: np.ndarray

@@ -27,7 +27,8 @@ class MergeTable:
         left, right, rank, result = np.array(list(merges), np.int64).reshape(-1, 4).T
         results = np.zeros(rank.max(initial=0) + 1, np.int32)
         results[rank] = result
-        return cls(pd.Index(left << 32 | right), np.append(rank, NO_MERGE).astype(np.int32), results)
+        ranks = np.append(rank, NO_MERGE).astype(np.int32)
+        return cls(pd.Index(left << 32 | right), ranks, results)
 
     def merge(self, sequences: Ragged) -> Ragged:
         """The symbols that survive in each of the non-empty `sequences`.

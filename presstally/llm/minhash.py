@@ -22,13 +22,14 @@ class Similarity:
     """When two texts are near duplicates.
 
     A text's set holds its distinct runs of `shingle_words` words, with A-Z in lower case, each as a
-    64-bit hash. With fewer words, the whole sequence is the one shingle; without words, there is none.
+    64-bit hash. With fewer words, the whole sequence is the one shingle; without words, there is
+    none.
 
     Attributes:
         percent: The least Jaccard similarity of two linked sets.
         coordinates: The length of a signature. More of them propose fewer false candidates.
-        miss_rate: The most that a pair at exactly `percent` risks not being proposed. The risk falls
-            steeply for more similar pairs.
+        miss_rate: The most that a pair at exactly `percent` risks not being proposed. The risk
+            falls steeply for more similar pairs.
     """
 
     percent: int = 80
@@ -39,7 +40,9 @@ class Similarity:
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or self.least_matches < 1:
-            raise ValueError(f"{self.coordinates} coordinates cannot find {self.percent}% similarity")
+            raise ValueError(
+                f"{self.coordinates} coordinates cannot find {self.percent}% similarity"
+            )
 
     @property
     def least_matches(self) -> int:
@@ -49,7 +52,7 @@ class Similarity:
         return sum(risk <= self.miss_rate for risk in risks)
 
     def sketch(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text: `n_shingles`, a 128-bit `fingerprint` of the set, `signature` and `shingles`."""
+        """Per text: `n_shingles`, the set's 128-bit `fingerprint`, `signature` and `shingles`."""
         sets = self._shingle_sets(texts)
         return {
             "n_shingles": sets.lengths,
@@ -75,7 +78,8 @@ class Similarity:
         for start, end in spans(sets.offsets, _SHINGLES_PER_STEP):
             some = sets.between(start, end)
             filled = np.flatnonzero(some.lengths)
-            found = [np.minimum.reduceat(some.values * m, some.offsets[filled]) for m in multipliers]
+            starts = some.offsets[filled]
+            found = [np.minimum.reduceat(some.values * m, starts) for m in multipliers]
             minima[start + filled] = np.stack(found, axis=1)
         return Ragged(minima.view(np.int64).ravel(), np.arange(len(sets) + 1) * self.coordinates)
 
@@ -83,11 +87,11 @@ class Similarity:
 def confirm_links(
     residents: pa.RecordBatch, visitors: pa.RecordBatch, least_matches: int, percent: int
 ) -> Iterator[tuple[int, int]]:
-    """Pairs of `id` that connect every visitor with all the residents whose sets are similar to its.
+    """Pairs of `id` that connect every visitor with all the residents similar to it.
 
     Rows have an `id`, a `signature`, `shingles` and a `label`; those of equal label are known to be
-    connected. Pairs that have become connected are neither compared nor returned, so there are fewer
-    links than rows.
+    connected. Pairs that have become connected are neither compared nor returned, so there are
+    fewer links than rows.
     """
     lists = _PostingLists(_signature_matrix(residents))
     sets = _ShingleSets(Ragged.from_lists(residents["shingles"]))
@@ -126,16 +130,17 @@ class _PostingLists:
         """The rows that share `least` or more coordinates with `signature`.
 
         Such a row is on one of the lists that remain when the `least - 1` longest are skipped. Only
-        those are merged, and the rows found are looked up for the skipped coordinates: DivideSkip of
-        Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string searches".
+        those are merged, and the rows found are looked up for the skipped coordinates: DivideSkip
+        of Li, Lu and Lu, "Efficient merging and filtering algorithms for approximate string
+        searches".
         """
         keys = signature ^ self._coordinates
         starts = self._keys.searchsorted(keys)
         lengths = self._keys.searchsorted(keys, "right") - starts
         by_length, merged = lengths.argsort(), len(keys) - least + 1
         short, skipped = by_length[:merged], by_length[merged:]
-        ends = lengths[short].cumsum()
-        postings = np.arange(ends[-1]) + (starts[short] + lengths[short] - ends).repeat(lengths[short])
+        starts, lengths = starts[short], lengths[short]
+        postings = np.arange(lengths.sum()) + (starts + lengths - lengths.cumsum()).repeat(lengths)
         collisions = np.bincount(self._rows[postings])
         rows = collisions.nonzero()[0]
         looked_up = (self._signatures[rows] == signature)[:, skipped].sum(axis=1)

@@ -61,7 +61,7 @@ def word_count() -> Column:
 
 
 def prose_share() -> Column:
-    """The share of the bytes of the `text` that are lower-case or caseless letters or white space."""
+    """The share of the `text`, in bytes, that is small or caseless letters or white space."""
     rest = F.regexp_replace(whole_text(), r"[a-z\s\p{Ll}\p{Lo}]+", "")
     return 1 - F.try_divide(F.octet_length(rest), F.octet_length(whole_text()))
 
@@ -88,7 +88,7 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, recipe: Recipe, size: Column | None = None, quality: Column | None = None
 ) -> DataFrame:
-    """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` gives it copies."""
+    """The mix itself: each row of `docs`, unchanged, as often as `plan_mix` says."""
     choice = spare_name(docs, "choice")
     repeats = F.explode(F.array_repeat(F.lit(True), F.col(choice)["copies"]))
     return _choose(docs, choice, recipe, size, quality).withColumn(choice, repeats).drop(choice)
@@ -97,7 +97,7 @@ def mix_sources(
 def _choose(
     docs: DataFrame, choice: str, recipe: Recipe, size: Column | None, quality: Column | None
 ) -> DataFrame:
-    """Add the struct `choice`. Only sizes and keys are sorted; a text meets just its source's cut."""
+    """Add the struct `choice`. Only sizes and keys are sorted; a text only meets its cut."""
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
     key = _exponential_key(prose_share() if quality is None else quality, recipe.seed)
     # Never null, and in the order of the sources.
@@ -123,7 +123,7 @@ def _exponential_key(quality: Column, seed: int) -> Column:
 
 @frees_scratch
 def _cuts(ledger: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per `source`: its `source_size`, `target`, whole `epochs`, and the `last_key` taken beyond."""
+    """Per `source`: its `source_size`, `target`, whole `epochs`, and the `last_key` beyond."""
     sizes = ledger.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = recipe.weights(F.expr("if(source = '1', NULL, substr(source, 2))"), F.col("rank") - 1)
     sources = materialize(

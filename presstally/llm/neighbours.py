@@ -4,8 +4,8 @@ Every vector lies in one bucket of each table. A query probes several buckets of
 vectors that it finds there are ranked by their exact cosine. Queries and vectors meet by a shuffle
 on the bucket, so neither has to fit on one machine, and crowded buckets are divided into tiles.
 
-Rows have a `vec_id` and an `embedding`. A row takes no part if its id is null, or its vector is null,
-empty or zero or has a null or non-finite component. Shorter vectors are padded with zeros.
+Rows have a `vec_id` and an `embedding`. A row takes no part if its id is null, or its vector is
+null, empty or zero or has a null or non-finite component. Shorter vectors are padded with zeros.
 """
 
 from collections.abc import Iterator
@@ -67,7 +67,8 @@ def tune_probes(index: VectorIndex, k: int, recall: float, sample_size: int = 25
     that is collected.
     """
     hashing = index.hashing
-    sample = index.rows.select("id", "vector").orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
+    shuffled = index.rows.select("id", "vector").orderBy(F.xxhash64("id"))
+    sample = shuffled.limit(sample_size).toArrow()
     if not sample:
         return 1
     (sample,) = sample.combine_chunks().to_batches()
@@ -97,8 +98,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the cosine of the original vectors in double precision; ties go to the smaller id.
-    A query never finds its own id, and finds a repeated id once, by its nearest vector. A query that
-    finds fewer than `k` probes further, until it has `k` or has seen every vector.
+    A query never finds its own id, and finds a repeated id once, by its nearest vector. A query
+    that finds fewer than `k` probes further, until it has `k` or has seen every vector.
     """
     # Of equal vectors, only the first `k` beside the query itself can be among its nearest.
     among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
@@ -110,7 +111,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataF
     while True:
         probing = materialize(waiting.withColumn("keys", _keys(index.hashing, probes)))
         visitors = probing.selectExpr("id", "vector", "explode(keys) AS key", "true AS visitor")
-        seated = assign_tiles(residents.union(visitors).withColumn("weight", F.lit(1)), TILE_VECTORS)
+        seated = assign_tiles(
+            residents.union(visitors).withColumn("weight", F.lit(1)), TILE_VECTORS
+        )
         found = materialize(_ranked(map_tiles(seated, partial(_rerank, k=k), _MATCH), k))
 
         served = found.where(F.col("rank") == k).select("query_id")
@@ -222,7 +225,7 @@ def _best(matches: np.ndarray, k: int) -> pa.RecordBatch:
 
 
 def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
-    """The vectors as rows of at least `width`, scaled by powers of two so that no square overflows."""
+    """The vectors as rows of at least `width`, scaled by powers of two against overflow."""
     rows = Ragged.from_lists(vectors)
     matrix = np.zeros((len(rows), max(width, rows.lengths.max())))
     matrix[np.arange(matrix.shape[1]) < rows.lengths[:, None]] = rows.values

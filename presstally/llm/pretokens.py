@@ -28,8 +28,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def stretches(texts: pa.Array) -> Words:
     """Cut `texts` before the ASCII white space that ends a word, and between a-z and `.` or `,`.
 
-    A tokenizer none of whose pre-tokens runs across such a place, like those of GPT-2 and CLIP, gives
-    the same tokens for a text as for its stretches one by one.
+    A tokenizer none of whose pre-tokens runs across such a place, like those of GPT-2 and CLIP,
+    gives the same tokens for a text as for its stretches one by one.
     """
     text = Ragged.from_bytes(texts)
     data = text.values

@@ -75,7 +75,7 @@ BITS = {rule.name: 1 << place for place, rule in enumerate(RULES)}
 
 @dataclass(frozen=True)
 class Policy:
-    """A text is rejected if it fails a `fatal` rule, or more than `tolerated` of the `minor` ones."""
+    """Rejects a text that fails a `fatal` rule, or more than `tolerated` of the `minor` ones."""
 
     version: str
     fatal: tuple[str, ...]

@@ -6,7 +6,8 @@ BASE_QUALITY_MEASUREMENTS = rf"""
 WITH split AS (SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 3)) AS first,
-        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS passage
+        unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)])
+            AS passage
     FROM split
 ),
 repeated AS (

@@ -59,7 +59,9 @@ def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> No
     sharded.write.partitionBy("shard").parquet(folder)
 
 
-def communication_matrix(counts: Sequence[int], shards: int, rng: np.random.Generator) -> np.ndarray:
+def communication_matrix(
+    counts: Sequence[int], shards: int, rng: np.random.Generator
+) -> np.ndarray:
     """How many of its `counts` rows each partition sends to each shard in a uniform shuffle."""
     each, rest = divmod(sum(counts), shards)
     room = each + (np.arange(shards) < rest)

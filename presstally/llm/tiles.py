@@ -26,8 +26,8 @@ Tiles = Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]
 def assign_tiles(rows: DataFrame, capacity: int) -> DataFrame:
     """Repeat each row for every `tile` that it belongs to. `rows` are read twice.
 
-    They have a `key`, an `id`, a `weight` and the flag `visitor`. Either side of a tile weighs about
-    `capacity` at most.
+    They have a `key`, an `id`, a `weight` and the flag `visitor`. Either side of a tile weighs
+    about `capacity` at most.
     """
     crowded = materialize(
         rows.groupBy("key")
@@ -44,7 +44,9 @@ def assign_tiles(rows: DataFrame, capacity: int) -> DataFrame:
     return (
         lookup_join(rows, crowded.drop("crowd"), ["key"], "left", hot, ["id"])
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-        .withColumn("tile", F.expr("xxhash64(key, if(visitor, other, own), if(visitor, own, other))"))
+        .withColumn(
+            "tile", F.expr("xxhash64(key, if(visitor, other, own), if(visitor, own, other))")
+        )
         .drop("key", "weight", "resident_parts", "visitor_parts", "own", "other")
     )
 

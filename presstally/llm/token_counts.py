@@ -17,7 +17,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     `tokenizer_path` is a byte-level BPE file of the tokenizers library, and the count is the one
     that the library gives without begin and end tokens. The string of a special token inside a text
-    counts as that one token. A null or empty text has 0 of both; repeated rows each get their count.
+    counts as that one token. A null or empty text has 0 of both; repeated rows each get their
+    count.
     """
     tokenizer = ArrayTokenizer.from_file(tokenizer_path)
     counted = per_text(

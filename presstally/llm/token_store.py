@@ -3,14 +3,15 @@
 A store is a folder:
 
     ids/part-*.bin   blocks of packed ids, each beginning on a byte boundary
-    index.parquet    one row per block: `file`, `byte_offset`, `bits`, `n_tokens`, the `start` of its
-                     ids in the whole store, and the `doc_ids` and `lengths` of its documents
+    index.parquet    one row per block: `file`, `byte_offset`, `bits`, `n_tokens`, the `start` of
+                     its ids in the whole store, and its documents' `doc_ids` and `lengths`
 
 Id number `i` of a block lies `i * bits` bits behind its offset, so any stretch can be fetched with
 one ranged read per block. The index is written last and alone says what belongs to the store: every
 attempt of a task writes a file of its own, and the file of a lost attempt is never read.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -67,8 +68,8 @@ def write_token_store(
     the library gives when it adds no special tokens.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
-    and rows that share an id go by a checksum of the text. An empty table gives an empty store. Other
-    columns are left out. A store that exists is never replaced.
+    and rows that share an id go by a checksum of the text. An empty table gives an empty store.
+    Other columns are left out. A store that exists is never replaced.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/index.parquet"):
@@ -117,7 +118,8 @@ class TokenReader:
     """Random access to a store without Spark, for the loader of a training job."""
 
     def __init__(self, folder: str):
-        self._files, self._root = FileSystem.from_uri(arrow_uri(folder) if ":" in folder else folder)
+        location = arrow_uri(folder) if ":" in folder else os.path.abspath(folder)
+        self._files, self._root = FileSystem.from_uri(location)
         self._index = ds.dataset(f"{self._root}/index.parquet", filesystem=self._files)
 
     def tokens(self, start: int, count: int) -> np.ndarray:

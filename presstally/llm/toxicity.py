@@ -186,7 +186,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, counts = pairs >> 32, np.minimum(counts, MOST_PER_TEXT)
         cells, places = np.unique((pairs & 0xFFFFFFFF) * FOLDS + folds[texts], return_inverse=True)
         is_toxic = labels[texts]
-        sums = {"toxic_texts": is_toxic, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)}
+        sums = {
+            "toxic_texts": is_toxic, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)
+        }
         yield pa.record_batch(
             {"term": terms.dictionary.take(cells // FOLDS), "fold": (cells % FOLDS).astype(np.int32)}
             | {name: np.bincount(places, values).astype(np.int32) for name, values in sums.items()}

@@ -64,7 +64,9 @@ class Lexicon:
 
 def terms_of(plain: pa.Array) -> list[pa.Array]:
     """The terms of each word: itself, and its stem of every length."""
-    closed = pc.binary_join_element_wise(plain, pa.scalar("", plain.type), pa.scalar(" ", plain.type))
+    closed = pc.binary_join_element_wise(
+        plain, pa.scalar("", plain.type), pa.scalar(" ", plain.type)
+    )
     return [closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in STEM_LENGTHS)]
 
 

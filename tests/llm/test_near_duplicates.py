@@ -110,6 +110,8 @@ def test_tiles_are_bounded_and_let_every_pair_of_a_key_meet_once(spark):
     )
     seats = assign_tiles(rows, capacity=40)
     assert max(tuples(seats.groupBy("tile", "visitor").count(), "count")) < (60,)
-    met = seats.where("visitor").join(seats.where("NOT visitor").selectExpr("tile", "id AS b"), "tile")
+    met = seats.where("visitor").join(
+        seats.where("NOT visitor").selectExpr("tile", "id AS b"), "tile"
+    )
     pairs = tuples(met, "id", "b")
     assert len(pairs) == len(set(pairs)) == 200 * 200 + 50 * 4

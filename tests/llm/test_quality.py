@@ -9,6 +9,7 @@ from presstally.llm import quality, queries, queries_sql
 from presstally.operators.reshape import literal_rows
 from tests.helpers import assert_same_rows, stored_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, query_documents, with_clashes, words_of
+from tests.plan_checks import physical_plan
 
 CLEAN = " ".join(prose(0, 60)) + "."
 # Made-up texts, each spoilt in the way that a rule looks for.
@@ -29,7 +30,9 @@ def measure_plainly(text: str) -> dict:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -55,7 +58,9 @@ def test_measurements_equal_those_of_plain_python():
 def test_each_fatal_rule_sets_its_bit_and_rejects(spark, tmp_path):
     texts = [*SPOILT.values(), CLEAN, None]
     ledger = quality.write_ledger(documents(spark, enumerate(texts)), str(tmp_path / "ledger"))
-    *spoilt, clean, null = tuples(quality.apply_policy(ledger).orderBy("doc_id"), "failures", "kept")
+    *spoilt, clean, null = tuples(
+        quality.apply_policy(ledger).orderBy("doc_id"), "failures", "kept"
+    )
     assert set(SPOILT) == set(quality.STANDARD.fatal)
     for name, (failures, kept) in zip(SPOILT, spoilt):
         assert failures & quality.BITS[name] and not kept, name
@@ -74,12 +79,18 @@ def test_policies_differ_on_the_same_ledger(spark, tmp_path):
 
 def test_an_ablation_equals_the_policy_without_that_rule(spark):
     draw = random.Random(1)
-    patterns = [sum(draw.sample(list(quality.BITS.values()), draw.randrange(4))) for _ in range(400)]
-    ledger = literal_rows(spark, [(bits, 7) for bits in patterns], "failures bigint, n_words bigint")
+    patterns = [
+        sum(draw.sample(list(quality.BITS.values()), draw.randrange(4))) for _ in range(400)
+    ]
+    ledger = literal_rows(
+        spark, [(bits, 7) for bits in patterns], "failures bigint, n_words bigint"
+    )
     policy = replace(quality.STANDARD, tolerated=1)
 
     def kept(ignored: int) -> int:
-        fatal, minor = (quality.rule_mask(names) & ~ignored for names in (policy.fatal, policy.minor))
+        fatal, minor = (
+            quality.rule_mask(names) & ~ignored for names in (policy.fatal, policy.minor)
+        )
         return sum(not bits & fatal and (bits & minor).bit_count() <= 1 for bits in patterns)
 
     assert {row[1]: row[2:] for row in tuples(quality.ablate_rules(ledger, [policy]))} == {
@@ -95,6 +106,7 @@ def test_filtering_leaves_the_kept_rows_as_they_are(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS[:5]), *good])
     docs = with_clashes(docs, "failures", "kept", "n_words", "_measured")
     assert tuples(quality.drop_low_quality(docs)) == tuples(docs)[5:]
+    assert physical_plan(quality.drop_low_quality(docs)).count("in_batches(") == 1
     assert quality.drop_low_quality(docs.limit(0)).collect() == []
 
 

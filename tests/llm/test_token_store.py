@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
 def test_the_width_is_the_least_that_holds_the_vocabulary():
-    assert [bits_needed(size) for size in (1, 2, 3, 32_768, 32_769, 49_408)] == [1, 1, 2, 15, 16, 16]
+    assert [
+        bits_needed(size) for size in (1, 2, 3, 32_768, 32_769, 49_408)
+    ] == [1, 1, 2, 15, 16, 16]
 
 
 def test_ids_are_packed_lowest_bit_first():
@@ -37,7 +39,9 @@ def test_an_id_outside_the_width_is_refused(stray):
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "bits"), [(queries.WORD_TOKENIZER, 2, 16), (queries.BYTE_TOKENIZER, 2**16, 17)]
+    ("name", "end_id", "bits"), [
+        (queries.WORD_TOKENIZER, 2, 16), (queries.BYTE_TOKENIZER, 2**16, 17)
+    ]
 )
 def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, end_id, bits):
     path, folder = tokenizer_file(name), tmp_path / "Ann's 100% store"
@@ -52,13 +56,17 @@ def test_a_store_gives_back_every_document_in_order(spark, tmp_path, name, end_i
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     assert tuples(read_token_store(spark, str(folder)).orderBy("start")) == [
-        (doc_id, start, len(tokens), tokens) for (doc_id, _), start, tokens in zip(rows, starts, ids)
+        (
+            doc_id, start, len(tokens), tokens
+        ) for (doc_id, _), start, tokens in zip(rows, starts, ids)
     ]
 
     stream, reader = np.concatenate(ids), TokenReader(str(folder))
     files = list(folder.glob("ids/*.bin"))
     assert len(files) > 2
-    assert sum(file.stat().st_size for file in files) == pytest.approx(len(stream) * bits / 8, abs=80)
+    assert sum(
+        file.stat().st_size for file in files
+    ) == pytest.approx(len(stream) * bits / 8, abs=80)
     for start, count in [(0, 1), (5, 0), (3, 4_001), (len(stream) - 700, 9_999), (len(stream), 5)]:
         assert reader.tokens(start, count).tolist() == stream[start : start + count].tolist()
     assert reader.document(60).tolist() == ids[63]

@@ -49,7 +49,9 @@ def library_ids(vocabulary):
 
 
 def merge_one_at_a_time(symbols: list[int], merges: dict) -> list[int]:
-    while ranked := [(merges[p], i) for i, p in enumerate(zip(symbols, symbols[1:])) if p in merges]:
+    while ranked := [
+        (merges[p], i) for i, p in enumerate(zip(symbols, symbols[1:])) if p in merges
+    ]:
         (_, result), place = min(ranked)
         symbols = [*symbols[:place], result, *symbols[place + 2 :]]
     return symbols
