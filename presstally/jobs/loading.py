@@ -1,7 +1,8 @@
 """Loading delivered files into tables. A bad file is set aside and never stops a load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +45,22 @@ def quarantine(
 
 
 def accept_print_reports(
-    files: DataFrame, publisher: Publisher, cumulative: bool = False
+    files: DataFrame,
+    publisher: Publisher,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+    cumulative: bool = False,
 ) -> DataFrame:
-    """The lines of `files`, while `rejected_print_reports` is written with those that give none."""
-    rejected = "rejected_print_reports", print_reports.rejected_print_reports(files)
+    """`store` the lines of `files`, and start to list the others in `rejected_print_reports`."""
+    lines = store(print_reports.read_print_reports(files))
+    rejected = "rejected_print_reports", print_reports.rejected_print_reports(files, lines)
     publisher.start(quarantine, publisher.outputs, *rejected, files, cumulative)
-    return print_reports.read_print_reports(files)
+    return lines
 
 
 def load_print_reports(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace `print_sales` by the lines of `files`; `rejected_print_reports` lists the rest."""
     with Publisher(outputs) as publisher:
-        return save_sales(outputs, "print_sales", accept_print_reports(files, publisher))
+        return accept_print_reports(files, publisher, partial(save_sales, outputs, "print_sales"))
 
 
 def load_workbooks(
@@ -118,7 +123,7 @@ def start_loads(
     read = [office.LEDGER, catalogs, office.ROSTER, *also_read]
     loads.table("skipped_office_files", office.skipped_office_files(own_files, read))
     return [
-        loads.start(materialize, accept_print_reports(deliveries.print_reports, loads)),
+        loads.start(accept_print_reports, deliveries.print_reports, loads),
         loads.start(load_workbooks, deliveries.workbooks, outputs),
         loads.start(load_office_files, own_files, office.LEDGER, outputs, "direct_sales"),
         loads.start(load_list, own_files, catalogs, outputs, "title_catalog"),

@@ -34,7 +34,7 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
     year = leading_year(period_from_filename("file_path"))
     with Publisher(outputs) as publisher:
         accepted = loading.accept_print_reports(files, publisher, cumulative=True)
-        delivered = materialize(accepted.withColumn("sale_year", year))
+        delivered = accepted.withColumn("sale_year", year)
         seed = print_sales.withColumn("sale_year", year)
         table = _yearly_table(outputs, "merged_print_sales", seed, delivered)
         step = table.next_step()

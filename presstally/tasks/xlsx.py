@@ -1,6 +1,7 @@
 """Unpack the cells of XLSX files as text. Headers, types and validation are left to Spark."""
 
 import io
+import pickle
 import posixpath
 import re
 import zipfile
@@ -9,6 +10,7 @@ from collections import deque
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import batched
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
@@ -65,11 +67,11 @@ def unpack(
                 book.check(checked_tabs)
                 found = _read_blocks(book, tabs, header_row, date_headers)
             except _UNREADABLE as error:
-                found = [{"error": f"{type(error).__name__}: {error}", "rows": []}]
+                found = [{"error": f"{type(error).__name__}: {error}", "rows": _shelve(())}]
             for number, block in enumerate(found):
                 owners.append(index)
-                blocks.append({**block, "block": number})
-                rows += len(block["rows"])
+                blocks.append({**block, "block": number, "rows": _unshelve(block["rows"])})
+                rows += len(blocks[-1]["rows"])
                 if rows >= ROWS_PER_BLOCK:
                     yield _attach(files.take(owners), blocks)
                     owners, blocks, rows = [], [], 0
@@ -88,21 +90,28 @@ def _read_blocks(
     summary = {"tab_count": len(book.tab_members), "line_counts": [], "top_row": None}
     blocks = []
     for tab in tabs:
-        exists = tab < len(book.tab_members)
-        rows = dict(book.rows(tab, header_row, date_headers)) if exists else {}
-        lines = [line for line in rows.items() if line[0] > header_row]
-        summary["line_counts"].append(len(lines))
+        rows = book.rows(tab, header_row, date_headers) if tab < len(book.tab_members) else ()
+        top_rows, shelved, count = {}, [], 0
+        for some in batched(rows, ROWS_PER_BLOCK):
+            top_rows.update(row for row in some if row[0] <= header_row)
+            if lines := [row for row in some if row[0] > header_row]:
+                shelved.append(_shelve(lines))
+                count += len(lines)
+        summary["line_counts"].append(count)
         if tab == 0:
-            summary["top_row"] = rows.get(1)
-        blocks += [
-            {
-                "tab": tab,
-                "header": rows.get(header_row, []),
-                "rows": lines[at : at + ROWS_PER_BLOCK],
-            }
-            for at in range(0, len(lines), ROWS_PER_BLOCK)
-        ]
-    return [{**summary, **block} for block in blocks or [{"rows": []}]]
+            summary["top_row"] = top_rows.get(1)
+        header = top_rows.get(header_row, [])
+        blocks += [{"tab": tab, "header": header, "rows": lines} for lines in shelved]
+    return [{**summary, **block} for block in blocks or [{"rows": _shelve(())}]]
+
+
+def _shelve(rows: Sequence) -> bytes:
+    """No row may leave before the whole file has proved readable, so rows wait compressed."""
+    return zlib.compress(pickle.dumps(rows), 1)
+
+
+def _unshelve(rows: bytes) -> Sequence:
+    return pickle.loads(zlib.decompress(rows))
 
 
 class _Workbook:
