@@ -24,9 +24,18 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 3, rate: float = 0.2
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        rising: bool = False,
+        trees: int = 50,
+        depth: int = 3,
+        rate: float = 0.2,
     ) -> "BoostedTrees":
-        """Minimize the logistic loss by Newton steps, with splits found in histograms."""
+        """Minimize the logistic loss by Newton steps, with splits found in histograms.
+
+        If `rising`, no split gives the side with the higher values the lower step.
+        """
         candidates = np.stack([_split_points(column) for column in rows.T])
         bins = np.stack([points.searchsorted(column) for points, column in zip(candidates, rows.T)])
         prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
@@ -38,7 +47,7 @@ class BoostedTrees:
             errors, curvature = labels - predicted, predicted * (1 - predicted)
             nodes = np.zeros(len(rows), np.int64)
             for count in 2 ** np.arange(depth):
-                feature, cut = _best_splits(bins, nodes, count, errors, curvature)
+                feature, cut = _best_splits(bins, nodes, count, errors, curvature, rising)
                 features[tree, count - 1 : 2 * count - 1] = feature
                 thresholds[tree, count - 1 : 2 * count - 1] = candidates[feature, cut]
                 nodes = 2 * nodes + (bins[feature[nodes], everyone] > cut[nodes])
@@ -92,7 +101,12 @@ def _split_points(column: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, count: int, errors: np.ndarray, curvature: np.ndarray
+    bins: np.ndarray,
+    nodes: np.ndarray,
+    count: int,
+    errors: np.ndarray,
+    curvature: np.ndarray,
+    rising: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of `count` nodes, the feature and the last bin that goes left."""
     shape = (count, len(bins), _THRESHOLDS + 1)
@@ -102,5 +116,9 @@ def _best_splits(
         for x in (errors, curvature)
     )
     other_pull, other_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
-    gain = pull**2 / (weight + _DAMPING) + other_pull**2 / (other_weight + _DAMPING)
+    step, other_step = pull / (weight + _DAMPING), other_pull / (other_weight + _DAMPING)
+    gain = pull * step + other_pull * other_step
+    if rising:
+        # The last bin, which sends every row left, is always allowed.
+        gain[..., :-1][(other_step <= step)[..., :-1]] = -np.inf
     return np.divmod(gain.reshape(count, -1).argmax(axis=1), shape[2])

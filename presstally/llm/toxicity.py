@@ -82,11 +82,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     toxic, folds = sample["toxic"].to_numpy(), sample["fold"].to_numpy() // 2
 
-    margins = np.zeros(len(rows))
+    # More of any feature can only be more suspicious; saying so keeps small samples from
+    # misleading.
+    fit, margins = partial(BoostedTrees.fit, rising=True), np.zeros(len(rows))
     for fold in np.unique(folds):
         unseen = folds == fold
-        margins[unseen] = BoostedTrees.fit(rows[~unseen], toxic[~unseen]).margins(rows[unseen])
-    return ToxicityModel(lexicon, BoostedTrees.fit(rows, toxic), IsotonicCurve.fit(margins, toxic))
+        margins[unseen] = fit(rows[~unseen], toxic[~unseen]).margins(rows[unseen])
+    return ToxicityModel(lexicon, fit(rows, toxic), IsotonicCurve.fit(margins, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
