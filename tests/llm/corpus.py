@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +56,16 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in (*names, "_salt", "a.b")})
 
 
+def after_each_loss(rows: DataFrame) -> Iterator[list]:
+    """The sorted rows; then again after each of their shuffles is lost, as with its executors."""
+    context = rows.sparkSession._jsc.sc()
+    tracker, first = context.env().mapOutputTracker(), context.newShuffleId()
+    yield sorted(rows.collect())
+    for shuffle in filter(tracker.containsShuffle, range(first, context.newShuffleId())):
+        tracker.unregisterAllMapAndMergeOutput(shuffle)
+        yield sorted(rows.collect())
+
+
 def query_documents(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")

@@ -47,3 +47,10 @@ def test_a_run_leaves_no_junk_and_no_text_more_than_twice(spark, data_root):
     junk = {row["doc_id"] for row in stored_rows(data_dir, "labels") if not row["quality"]}
     assert junk and not junk & set(values(result, "doc_id"))
     assert set(Counter(values(result, "decoded_sha256")).values()) == {1, 2}
+
+
+def test_every_stage_takes_an_empty_table(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    nothing = materialize(read_corpus_table(spark, data_dir).limit(0))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, data_dir).collect() == []

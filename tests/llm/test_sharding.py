@@ -8,7 +8,7 @@ import pytest
 from presstally.llm import queries
 from presstally.llm.sharding import assign_shards, communication_matrix, write_shards
 from tests.helpers import stored_rows, tuples
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, after_each_loss, documents, with_clashes
 from tests.plan_checks import final_plan
 
 
@@ -44,6 +44,11 @@ def test_the_seed_decides_the_arrangement(spark):
     assert first == again != other
 
 
+def test_the_arrangement_survives_the_loss_of_any_shuffle(spark):
+    first, *others = after_each_loss(assign_shards(spark.range(999).repartition(3), shards=4))
+    assert others and all(again == first for again in others)
+
+
 @pytest.mark.parametrize("count", [0, 3, 40])
 def test_odd_rows_and_columns_are_all_kept(spark, count):
     rows = [*enumerate(ODD_TEXTS), *[(None, "copy")] * 40][:count]

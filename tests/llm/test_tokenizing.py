@@ -18,7 +18,7 @@ from presstally.llm.ragged import Ragged
 from presstally.llm.token_counts import count_tokens
 from presstally.operators.reshape import literal_rows
 from tests.helpers import configured, stored_rows, tuples
-from tests.llm.corpus import ODD_TEXTS, SCATTERED, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SCATTERED, after_each_loss, documents, prose, with_clashes
 from tests.plan_checks import final_plan
 
 PIECES = [*" \n\t\r'sdtaAeéÉİ1!.,  ́Σ日😀", "'re", "  ", "<|endoftext|>"]
@@ -136,6 +136,12 @@ def test_encoding_explodes_the_texts_once_and_does_not_depend_on_it(spark, vocab
         assert sorted(byte_bpe.encode(docs, vocabulary).collect()) == sorted(tokens.collect())
 
 
+def test_blocks_that_are_cut_again_fit_the_ids_of_the_lost_ones(spark, vocabulary):
+    docs = documents(spark, [(n, " ".join(prose(n, 30))) for n in range(300)]).repartition(3)
+    first, *others = after_each_loss(byte_bpe.encode(docs, vocabulary, block_bytes=2_000))
+    assert others == [first] * 3
+
+
 def test_a_pattern_that_looks_across_words_is_refused(vocabulary):
     with pytest.raises(ValueError, match="independently"):
         byte_bpe.Vocabulary(vocabulary.ranks, r" ?\S+\n*|\s").pre_tokenizer()
