@@ -42,7 +42,7 @@ REPORT_ORDER = {
 # Columns that order a report but are left out of its export.
 NOT_EXPORTED = {"title_year_pivot": ("total_usd",)}
 
-CONCURRENT_WRITES = 8
+CONCURRENT_WRITES = 12
 
 
 def in_order(name: str, rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -46,23 +46,22 @@ def refresh_from_deliveries(
         jobs.start(merges.merge_print_reports, print_sales, deliveries.print_reports, outputs)
         jobs.start(merges.upsert_catalog, title_catalog, deliveries.office_files, outputs)
         jobs.start(rates.update_fx_table, fx_rates, quotes, *months, outputs)
-        before = _earnings(stored, authors, settings)
+        before = Earnings(*_for_royalties(stored, settings), authors, settings)
 
     refreshed = [spark.table(outputs.table_name(name)) for name in REFRESHED.values()]
-    after = _earnings(refreshed, authors, settings)
+    sales, converted, catalog = _for_royalties(refreshed, settings)
+    after = Earnings(sales, converted, catalog, authors, settings)
     changes = outputs.save_table(
         "statement_changes", royalties.statement_changes(before.index, after.index)
     )
-    after.write(outputs, only=changes.where("action IN ('issued', 'reissued')"))
+    after.write(sales, converted, outputs, only=changes.where("action IN ('issued', 'reissued')"))
     return changes
 
 
-def _earnings(tables: list[DataFrame], authors: DataFrame, settings: Settings) -> Earnings:
+def _for_royalties(tables: list[DataFrame], settings: Settings) -> tuple[DataFrame, ...]:
     print_sales, digital_sales, catalog, fx_rates = tables
-    return Earnings(
+    return (
         print_in_dollars(print_sales, settings.spot_rates),
         digital_in_dollars(digital_sales, fx_rates, settings.strict_rates),
         dedupe_catalog(catalog) if settings.dedupe_catalog else catalog,
-        authors,
-        settings,
     )

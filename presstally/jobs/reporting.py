@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from presstally.jobs import loading, publishing
 from presstally.jobs.publishing import Publisher
-from presstally.jobs.statements import issue_statements
+from presstally.jobs.statements import Earnings
 from presstally.operators.statistics import column_profile
 from presstally.plans import dashboard, digital, pivots, products, royalties, titles
 from presstally.plans.catalog import (
@@ -62,8 +62,8 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
     """Write all tables, exports and statements; return control totals of the fourteen main ones.
 
     Nothing is written if an input lacks a column. Every output replaces its predecessor, so a
-    run that stopped is simply run again. The store lines and the catalog are read once and the
-    print lines twice; all else starts from what has been stored.
+    run that stopped is simply run again. The catalog is read once and the sales twice, to be
+    stored and to be summed; all else starts from that.
     """
     require_columns(vars(data), NEEDED_COLUMNS)
     catalog = prepare_catalog(data.title_catalog, settings.as_of)
@@ -84,17 +84,22 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
         in_dollars = partial(titles.print_in_dollars, spot_rates=settings.spot_rates)
         summed = materialize(titles.sum_sales(in_dollars(data.print_sales)))
         catalog = prepared.result()
+
+        def pay_authors() -> None:
+            earnings = Earnings(summed, converted, catalog, data.authors, settings)
+            due = earnings.index.select("author_id", "full_name", *royalties.FIGURES)
+            publisher.report("author_royalties", due, control="royalty_due")
+            earnings.write(in_dollars(printed.result()), stored.result(), outputs)
+
+        publisher.start(pay_authors)
         publisher.start(_publish_products, publisher, summed, catalog, settings)
         by_title = publisher.start(_publish_pivots, publisher, summed, catalog, settings)
         frontlist = publisher.start(_publish_title_years, publisher, summed, catalog)
-
-        sales = in_dollars(printed.result())
-        paid = publisher.start(
-            issue_statements, sales, stored.result(), catalog, data.authors, outputs, settings
-        )
         publisher.report("prepare_catalog", catalog, control="list_price")
-        publisher.report("enriched_column_profile", enriched_profile(sales, catalog))
-        _publish_store_titles(publisher, stored.result())
+        profile = enriched_profile(in_dollars(printed.result()), catalog)
+        publisher.report("enriched_column_profile", profile)
+        publisher.start(_publish_store_titles, publisher, stored.result())
+
         ytd = dashboard.ytd_revenue(
             by_title.result(),
             stored.result(),
@@ -106,8 +111,6 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
         figures = materialize(dashboard.revenue_dashboard(ytd, summary, settings))
         publisher.report("revenue_dashboard", figures, control="ytd_usd")
         publisher.report("dashboard_text", dashboard.dashboard_text(figures))
-        due = paid.result().select("author_id", "full_name", *royalties.FIGURES)
-        publisher.report("author_royalties", due, control="royalty_due")
     return publisher.control_totals()
 
 

@@ -23,12 +23,12 @@ def issue_statements(
 ) -> DataFrame:
     """Write each eligible author's statement, and return their `Earnings.index`."""
     earnings = Earnings(sales, converted, catalog, authors, settings, per)
-    earnings.write(outputs)
+    earnings.write(sales, converted, outputs)
     return earnings.index
 
 
 class Earnings:
-    """The statement year's royalties. The lines are read twice: to be summed, and to be listed.
+    """The statement year's royalties, from one reading of the lines or from their `product_totals`.
 
     Attributes:
         index: The figures of each statement, with its key, its `folder` and its number of `parts`.
@@ -43,7 +43,7 @@ class Earnings:
         settings: Settings,
         per: Sequence[str] = (),
     ):
-        self._sources, self._settings, self._per = (sales, converted, catalog), settings, per
+        self._catalog, self._settings, self._per = catalog, settings, per
         year = settings.statement_year
 
         def summed(lines: DataFrame, key: str) -> DataFrame:
@@ -59,13 +59,19 @@ class Earnings:
             .withColumn("parts", part_count())
         )
 
-    def write(self, outputs: Outputs, only: DataFrame | None = None) -> None:
-        """Replace the year's folder by all statements, or `only` by those of some authors."""
+    def write(
+        self,
+        sales: DataFrame,
+        converted: DataFrame,
+        outputs: Outputs,
+        only: DataFrame | None = None,
+    ) -> None:
+        """Replace the year's folder by the statements of these lines, or `only` some authors'."""
         year, per, index = self._settings.statement_year, self._per, self.index
         if only is not None:
             index = index.join(only, [*per, "author_id"], "left_semi")
         lines = royalties.author_sales_lines(
-            *self._sources, index, year, AUTHOR_DETAILS, self._sold, per
+            sales, converted, self._catalog, index, year, AUTHOR_DETAILS, self._sold, per
         )
         rendered = render_statements(index, lines, year, self._settings.publisher, per=per)
         write_statements(index, rendered, outputs, year, per)

@@ -62,8 +62,9 @@ def print_in_dollars(print_sales: DataFrame, spot_rates: Mapping[str, float]) ->
 
 
 def sum_sales(sales: DataFrame, keys: Sequence[str] = SALES_KEYS) -> DataFrame:
-    """`net_quantity` and `usd` per `keys`. The title reports accept this in place of the lines."""
-    return sales.groupBy(*keys).agg(*totals("net_quantity", "usd"))
+    """`lines`, `net_quantity` and `usd` per `keys`. Reports accept this in place of the lines."""
+    count = F.sum("lines") if "lines" in sales.columns else F.count("*")
+    return sales.groupBy(*keys).agg(count.alias("lines"), *totals("net_quantity", "usd"))
 
 
 def title_year_sales(
