@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from presstally.llm.merging import MergeTable
-from presstally.llm.pretokens import TOKENIZER_BATCH_BYTES, PreTokenizer
+from presstally.llm.pretokens import PreTokenizer
 from presstally.llm.ragged import Ragged, run_starts, spans
 from presstally.llm.texts import Words, whole_text
 from presstally.session import shuffle_partitions
@@ -39,6 +39,7 @@ from presstally.session import shuffle_partitions
 # The split pattern of GPT-2.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 8 * 2**20
 # There is at least one bucket for so much text, which bounds the words that a bucket receives.
 TEXT_BYTES_PER_BUCKET = 64 * 2**20
 TOKENS_PER_DECODING_STEP = 2**19
@@ -78,6 +79,11 @@ class Vocabulary:
         splitter = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
         return PreTokenizer.around(lambda text: [m for m, _ in splitter.pre_tokenize_str(text)])
 
+    def token_bytes(self) -> pa.RecordBatch:
+        """The table of each `id` and its `bytes`."""
+        ids = pa.array(self.ranks.values(), pa.int32())
+        return pa.record_batch({"id": ids, "bytes": list(self.ranks)})
+
     def byte_ids(self) -> np.ndarray:
         return np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
 
@@ -93,12 +99,14 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = TOKENIZER_BATCH_BYTES
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, decoded: bool = False
 ) -> DataFrame:
     """One row of `doc_id` and `ids` for each row of `docs`: the ids that tiktoken would give.
 
     There are no special tokens. A null or empty text has no ids. Rows are told apart by position,
     so ids that are null or repeated do no harm. Other columns are left out.
+
+    With `decoded` the result is that of `decode`, for which no second Python worker is then needed.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -117,7 +125,16 @@ def encode(
         lambda bucket: _encode_bucket(bucket, byte_ids, merges), _PARCEL
     )
     blocks = parcels.groupBy("route").cogroup(encoded.groupBy("block"))
-    return blocks.applyInArrow(_reassemble, _TOKENS)
+    if not decoded:
+        return blocks.applyInArrow(_reassemble, _TOKENS)
+    token_bytes = vocabulary.token_bytes()
+
+    def there_and_back(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _reassemble(layouts, answers)
+        texts = _join_bytes(tokens["ids"].combine_chunks(), token_bytes)
+        return tokens.append_column("decoded", texts)
+
+    return blocks.applyInArrow(there_and_back, f"{_TOKENS}, decoded binary")
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -126,22 +143,26 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null or empty `ids` decode to no bytes. An id that is null or not in the vocabulary makes
     `decoded` null.
     """
-    ranks = vocabulary.ranks
-    token_bytes = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    token_bytes = vocabulary.token_bytes()
 
     def joined(documents: pa.Array) -> pa.Array:
-        offsets = np.cumsum([0, *pc.list_value_length(documents).fill_null(0).to_numpy()])
-        decoded = []
-        for start, end in spans(offsets, TOKENS_PER_DECODING_STEP):
-            matches = pc.index_in(documents[start:end].flatten(), token_bytes["id"])
-            bounds = pa.array(offsets[start : end + 1] - offsets[start], pa.int32())
-            pieces = pa.ListArray.from_arrays(bounds, token_bytes["bytes"].take(matches))
-            decoded.append(pc.binary_join(pieces, b""))
-        return pa.concat_arrays(decoded)
+        return _join_bytes(documents, token_bytes)
 
     return tokens.withColumn("decoded", F.arrow_udf(joined, "binary")("ids"))
 
 
+def _join_bytes(documents: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    """Hash-join every id with the table, and put each document's bytes together in order."""
+    offsets = np.cumsum([0, *pc.list_value_length(documents).fill_null(0).to_numpy()])
+    decoded = [pa.array([], pa.binary())]
+    for start, end in spans(offsets, TOKENS_PER_DECODING_STEP):
+        matches = pc.index_in(documents[start:end].flatten(), token_bytes["id"])
+        bounds = pa.array(offsets[start : end + 1] - offsets[start], pa.int32())
+        pieces = pa.ListArray.from_arrays(bounds, token_bytes["bytes"].take(matches))
+        decoded.append(pc.binary_join(pieces, b""))
+    return pa.concat_arrays(decoded)
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], split: PreTokenizer, size: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:

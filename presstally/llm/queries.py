@@ -59,7 +59,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: its `ids`, their number and digest, and the digest of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    tokens = byte_bpe.encode(docs, vocabulary, decoded=True)
     # JSON is by far the cheapest way to write numbers with commas between them.
     return tokens.withColumn("json", F.to_json("ids").cast("binary")).selectExpr(
         "doc_id",
