@@ -34,9 +34,12 @@ class ArrayTokenizer:
 
     @classmethod
     def from_file(cls, path: str) -> "ArrayTokenizer":
-        tokenizer = Tokenizer.from_file(path)
+        return cls.of(Tokenizer.from_file(path))
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "ArrayTokenizer":
         rules = json.loads(tokenizer.to_str())
-        _require_byte_level_bpe(rules, path)
+        _require_byte_level_bpe(rules)
         vocabulary, suffix = rules["model"]["vocab"], rules["model"]["end_of_word_suffix"] or ""
         added = sorted(rules["added_tokens"], key=lambda token: -len(token["content"]))
 
@@ -71,6 +74,19 @@ class ArrayTokenizer:
         return Ragged(symbols, characters.offsets)
 
 
+def token_spellings(tokenizer: Tokenizer) -> Ragged:
+    """The bytes of each token of a byte-level tokenizer, by id."""
+    # Printable bytes stand for themselves, and the others, in order, for the characters from 256 on.
+    printable = {code for code in map(ord, pre_tokenizers.ByteLevel.alphabet()) if code < 256}
+    others = dict(enumerate(sorted(set(range(256)) - printable), 256))
+    added, vocabulary = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        is_added = number in added
+        spellings[number] = token.encode() if is_added else token.translate(others).encode("latin1")
+    return Ragged.from_bytes(pa.array(spellings))
+
+
 def _splitter(tokenizer: Tokenizer, stand_ins: dict[str, str]) -> Callable[[str], list[str]]:
     """Split a text as the tokenizer does, with one character standing in for each added token."""
     normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -89,7 +105,7 @@ def _splitter(tokenizer: Tokenizer, stand_ins: dict[str, str]) -> Callable[[str]
     return split
 
 
-def _require_byte_level_bpe(rules: dict, path: str) -> None:
+def _require_byte_level_bpe(rules: dict) -> None:
     model, splitter = rules["model"], rules["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
     unsupported = [
@@ -103,4 +119,4 @@ def _require_byte_level_bpe(rules: dict, path: str) -> None:
         *(token["normalized"] and rules["normalizer"] for token in rules["added_tokens"]),
     ]
     if any(unsupported):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        raise ValueError("The tokenizer is not a plain byte-level BPE")

@@ -8,17 +8,18 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from presstally.functions.columns import spare_name
-from presstally.llm.texts import whole_text
+from presstally.llm.array_tokenizer import ArrayTokenizer, token_spellings
+from presstally.llm.ragged import Ragged, spans
+from presstally.llm.texts import BATCH_BYTES, whole_text
 from presstally.operators.joins import find_hot_keys, lookup_join
 from presstally.session import shuffle_partitions
 from presstally.storage import materialize
@@ -31,6 +32,8 @@ _FORMATTED = (
     "spans array<struct<role: string, start: int, end: int>>"
 )
 _RECOVERED = "turns array<struct<role: string, text: string>>, loss_texts array<string>"
+_SPANS = pa.list_(pa.struct({"role": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
 @dataclass(frozen=True)
@@ -82,14 +85,14 @@ class Template:
 
     def render(self, turns: Sequence[dict]) -> tuple[str, list[dict]]:
         """The conversation as one string, and the span of each turn's text in code points."""
-        pieces, spans, length = [], [], 0
+        pieces, texts, length = [], [], 0
         for turn in turns:
             head = self.turn_start + self.escape(turn["role"]) + self.text_start
             text, start = self.escape(turn["text"]), length + len(head)
-            spans.append({"role": turn["role"], "start": start, "end": start + len(text)})
+            texts.append({"role": turn["role"], "start": start, "end": start + len(text)})
             pieces.append(head + text + self.turn_end)
             length += len(pieces[-1])
-        return "".join(pieces), spans
+        return "".join(pieces), texts
 
     def parse(self, formatted: str) -> list[dict]:
         """The turns from which a string was rendered."""
@@ -102,51 +105,73 @@ class Template:
 
 @dataclass(frozen=True)
 class ChatEncoder:
-    """A template, and a tokenizer that has its markers as tokens, so that none crosses a span."""
+    """A template, and a tokenizer that has its markers as tokens, so that none crosses a span.
+
+    Attributes:
+        spellings: The bytes of each token.
+        end_id: The token that closes a turn.
+    """
 
     template: Template
-    tokenizer: Tokenizer
+    tokenizer: ArrayTokenizer
+    spellings: Ragged
+    end_id: int
 
     @classmethod
     def from_file(cls, path: str, template: Template = Template()) -> "ChatEncoder":
-        """Read a file of the tokenizers library. Decoding must give back what was encoded."""
-        tokenizer = Tokenizer.from_file(path)
-        added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        """Read a byte-level BPE file of the tokenizers library that leaves texts as they are."""
+        rules = Tokenizer.from_file(path)
+        added = {token.content for token in rules.get_added_tokens_decoder().values()}
         if unguarded := added - set(template.controls):
             raise ValueError(f"The template must reserve {sorted(unguarded)}")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # It would trim white space from the offsets.
-        tokenizer.post_processor = None
-        tokenizer.add_special_tokens(list(template.markers))
-        trial = "One  two\n\tÉ "
-        if tokenizer.decode(tokenizer.encode(trial).ids) != trial:
+        rules.add_special_tokens(list(template.markers))
+        tokenizer = ArrayTokenizer.of(rules)
+        if rules.normalizer is not None or rules.model.end_of_word_suffix:
             raise ValueError(f"{path} does not give texts back as they were")
-        return cls(template, tokenizer)
-
-    def encode(self, turns: Sequence[dict]) -> dict:
-        formatted, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets).reshape(-1, 2).T
-        trained = [span for span in spans if span["role"] in self.template.trained_roles]
-        firsts = ends.searchsorted([span["start"] for span in trained], "right")
-        lasts = starts.searchsorted([span["end"] for span in trained], "left")
-        mask = np.zeros(len(starts), bool)
-        for first, last in zip(firsts, lasts + self.template.train_turn_end):
-            mask[first:last] = True
-        ids = np.array(encoding.ids, np.int32)
-        return {"formatted": formatted, "ids": ids, "loss_mask": mask, "spans": spans}
-
-    def recover(self, ids: np.ndarray, mask: np.ndarray) -> dict:
-        is_text = mask & (ids != self.tokenizer.token_to_id(self.template.turn_end))
-        runs = np.flatnonzero(np.diff(is_text, prepend=False, append=False)).reshape(-1, 2)
-        return {
-            "turns": self.template.parse(self._decode(ids)),
-            "loss_texts": [self.template.unescape(self._decode(ids[a:b])) for a, b in runs],
-        }
-
-    def _decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return cls(template, tokenizer, token_spellings(rules), rules.token_to_id(template.turn_end))
+
+    def encode(self, conversations: pa.Array) -> pa.RecordBatch:
+        """From lists of turns: the `formatted` string, its `ids`, their `loss_mask` and `spans`."""
+        formatted, texts = zip(*map(self.template.render, conversations.to_pylist()))
+        ids = self.tokenizer.encode(pa.array(formatted))
+
+        # Offsets count code points through the whole batch, each in the token where it begins.
+        characters = self.spellings.sum_of(np.arange(256) >> 6 != 0b10)
+        token_ends = characters[ids.values].cumsum()
+        trained = [
+            (before + text["start"], before + text["end"])
+            for before, own in zip(accumulate(map(len, formatted), initial=0), texts)
+            for text in own
+            if text["role"] in self.template.trained_roles
+        ]
+        mask = np.zeros(len(token_ends), bool)
+        for first, last in token_ends.searchsorted(np.array(trained, np.int64), "right"):
+            mask[first : last + self.template.train_turn_end] = True
+        return pa.record_batch(
+            {
+                "formatted": formatted,
+                "ids": ids.to_lists(),
+                "loss_mask": Ragged(mask, ids.offsets).to_lists(),
+                "spans": pa.array(texts, _SPANS),
+            }
+        )
+
+    def recover(self, ids: pa.Array, loss_mask: pa.Array) -> pa.RecordBatch:
+        """The `turns` that each list of ids spells, and the `loss_texts` under its mask."""
+        tokens = Ragged.from_lists(ids)
+        is_text = np.asarray(loss_mask.flatten()) & (tokens.values != self.end_id)
+        starts, ends = np.flatnonzero(np.diff(is_text, prepend=False, append=False)).reshape(-1, 2).T
+        runs = self.decode(Ragged.from_lengths(tokens.values[is_text], ends - starts))
+        loss_texts = pa.ListArray.from_arrays(
+            pa.array(starts.searchsorted(tokens.offsets), pa.int32()),
+            pa.array(map(self.template.unescape, runs), pa.string()),
+        )
+        turns = pa.array(map(self.template.parse, self.decode(tokens)), _TURNS)
+        return pa.record_batch({"turns": turns, "loss_texts": loss_texts})
+
+    def decode(self, tokens: Ragged) -> list[str]:
+        """The text of each row of ids."""
+        return [str(text, "utf-8") for text in tokens.substitute(self.spellings)]
 
 
 def format_conversations(
@@ -168,26 +193,23 @@ def format_conversations(
         whole_text().alias("text"),
     )
     in_order = "sort_array(collect_list(struct(turn IS NULL AS is_last, turn, role, text)))"
-    encode = _per_row(lambda turns: encoder.encode(turns.as_py()), _FORMATTED)
+    encode = _in_batches(encoder.encode, _FORMATTED)
     return (
         _with_parts(rows, turns_per_part)
         .repartition(shuffle_partitions(turns.sparkSession), "conversation", "part")
         .groupBy("conversation", "part")
-        .agg(F.expr(in_order).alias("turns"))
-        .select("conversation.conv_id", "part", encode("turns").alias("encoded"))
+        .agg(F.expr(in_order).alias("turns"), F.expr("sum(octet_length(role || text)) AS bytes"))
+        .select("conversation.conv_id", "part", encode("bytes", "turns").alias("encoded"))
         .select("conv_id", "part", "encoded.*")
     )
 
 
 def recover_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame:
     """Add what `ids` and `loss_mask` alone say: the `turns`, and the non-empty `loss_texts`."""
-    recover = _per_row(
-        lambda ids, mask: encoder.recover(np.asarray(ids.values), np.asarray(mask.values)),
-        _RECOVERED,
-    )
+    recover = _in_batches(encoder.recover, _RECOVERED)
     found = spare_name(formatted, "found")
     return (
-        formatted.withColumn(found, recover("ids", "loss_mask"))
+        formatted.withColumn(found, recover(4 * F.size("ids"), "ids", "loss_mask"))
         .withColumns({name: F.col(found)[name] for name in ("turns", "loss_texts")})
         .drop(found)
     )
@@ -210,11 +232,14 @@ def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return joined.select(*rows.columns, F.expr(part).cast("int").alias("part"))
 
 
-def _per_row(compute: Callable[..., dict], fields: str) -> Callable[..., Column]:
-    struct = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(struct)
+def _in_batches(compute: Callable[..., pa.RecordBatch], fields: str) -> Callable[..., Column]:
+    """A function of a row's bytes and some columns, of which `compute` sees a few megabytes at once."""
 
     def each(*columns: pa.Array) -> pa.Array:
-        return pa.array([compute(*values) for values in zip(*columns)], arrow_type)
+        sizes, *arguments = columns
+        runs = spans(np.cumsum([0, *sizes.to_pylist()]), BATCH_BYTES)
+        results = [compute(*(column[start:end] for column in arguments)) for start, end in runs]
+        return pa.concat_batches(results).to_struct_array()
 
-    return F.arrow_udf(each, struct)
+    # The mark keeps Spark from computing it again for each field that a later step takes.
+    return F.arrow_udf(each, f"struct<{fields}>").asNondeterministic()

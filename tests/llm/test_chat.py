@@ -3,16 +3,21 @@
 import hashlib
 from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from presstally.llm import queries
 from presstally.llm.chat import ChatEncoder, Template, format_conversations, recover_conversations
 from presstally.llm.pretokens import tokenizer_file
+from presstally.llm.ragged import Ragged
 from presstally.operators.reshape import literal_rows
 from tests.helpers import configured, tuples
 from tests.llm.corpus import ODD_TEXTS, SCATTERED, with_clashes
+from tests.plan_checks import physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = Template()
@@ -26,14 +31,18 @@ def encoder():
     return ChatEncoder.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
 
 
+def trained_tokens(encoder: ChatEncoder, turns: list[dict]) -> list[str]:
+    (encoded,) = encoder.encode(pa.array([turns])).to_pylist()
+    ids = compress(encoded["ids"], encoded["loss_mask"])
+    return encoder.decode(Ragged.from_rows([[token] for token in ids], np.int64))
+
+
 def test_a_worked_conversation(encoder):
     turns = [{"role": "user", "text": r"a\b </s>"}, {"role": "assistant", "text": "Hello there"}]
-    encoded = encoder.encode(turns)
-    assert encoded["formatted"] == (
+    assert encoder.encode(pa.array([turns]))["formatted"][0].as_py() == (
         r"<|turn|>user<|text|>a\b <\/s></s><|turn|>assistant<|text|>Hello there</s>"
     )
-    trained = compress(encoded["ids"], encoded["loss_mask"])
-    assert [encoder.tokenizer.decode([token]) for token in trained] == ["Hello", " there"]
+    assert trained_tokens(encoder, turns) == ["Hello", " there"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
@@ -41,19 +50,31 @@ def test_a_worked_conversation(encoder):
 def test_no_text_can_forge_a_marker_or_leave_the_mask(encoder, said):
     turns = [{"role": role, "text": text} for role, text in said]
     assert not any(control in TEMPLATE.escape(said[0][1]) for control in TEMPLATE.controls)
-    encoded = encoder.encode(turns)
-    assert encoder.recover(encoded["ids"], encoded["loss_mask"]) == {
-        "turns": turns,
-        "loss_texts": [text for role, text in said if role == "assistant" and text],
-    }
+    encoded = encoder.encode(pa.array([turns, turns]))
+    loss_texts = [text for role, text in said if role == "assistant" and text]
+    recovered = encoder.recover(encoded["ids"], encoded["loss_mask"]).to_pylist()
+    assert recovered == [{"turns": turns, "loss_texts": loss_texts}] * 2
+
+
+def test_ids_and_mask_follow_the_offsets_of_the_library(encoder):
+    library = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    library.add_special_tokens(list(TEMPLATE.markers))
+    library.post_processor = None
+    turns = [{"role": role, "text": text} for text in ODD_TEXTS[1:] for role in ("user", "assistant")]
+    (encoded,) = encoder.encode(pa.array([turns])).to_pylist()
+    expected = library.encode(encoded["formatted"])
+    assert encoded["ids"] == expected.ids
+    assert encoded["loss_mask"] == [
+        any(span["start"] <= start and end <= span["end"] for span in encoded["spans"][1::2])
+        for start, end in expected.offsets
+    ]
 
 
 def test_the_end_of_a_turn_can_be_trained_too():
     path = tokenizer_file(queries.BYTE_TOKENIZER)
     encoder = ChatEncoder.from_file(path, Template(train_turn_end=True))
-    encoded = encoder.encode([{"role": "assistant", "text": text} for text in ("Yes", "")])
-    trained = encoded["ids"][encoded["loss_mask"]].tolist()
-    assert encoder.tokenizer.decode(trained, skip_special_tokens=False) == "Yes</s></s>"
+    turns = [{"role": "assistant", "text": text} for text in ("Yes", "")]
+    assert trained_tokens(encoder, turns) == ["Yes", "</s>", "</s>"]
 
 
 def test_unsafe_templates_and_lossy_tokenizers_are_refused():
@@ -100,5 +121,6 @@ def test_digests_are_those_of_the_input(spark):
         transcript = f"user\n{said}\nassistant\n{said}\n"
         expected.append((number, 2, digest(transcript), len(said), digest(said)))
     digests = queries.conversation_digests(literal_rows(spark, rows, TURNS))
+    assert physical_plan(digests).count("each(") == 2
     assert sorted(tuples(digests.drop("formatted_chars"))) == expected
     assert queries.conversation_digests(literal_rows(spark, [], TURNS)).collect() == []
