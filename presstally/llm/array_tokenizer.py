@@ -76,7 +76,8 @@ class ArrayTokenizer:
 
 def token_spellings(tokenizer: Tokenizer) -> Ragged:
     """The bytes of each token of a byte-level tokenizer, by id."""
-    # Printable bytes stand for themselves, and the others, in order, for the characters from 256 on.
+    # Printable bytes stand for themselves, and the others, in order, for the characters from 256
+    # on.
     printable = {code for code in map(ord, pre_tokenizers.ByteLevel.alphabet()) if code < 256}
     others = dict(enumerate(sorted(set(range(256)) - printable), 256))
     added, vocabulary = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
@@ -111,7 +112,7 @@ def _require_byte_level_bpe(rules: dict) -> None:
     unsupported = [
         model["type"] != "BPE",
         last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"],
-        *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")),
         *(
             token["single_word"] or token["lstrip"] or token["rstrip"]
             for token in rules["added_tokens"]

@@ -46,7 +46,8 @@ class Template:
 
     Attributes:
         trained_roles: The roles whose texts lie under the loss mask.
-        train_turn_end: Whether the marker that closes such a text does, so that a model learns to stop.
+        train_turn_end: Whether the marker that closes such a text does, so that a model learns to
+            stop.
     """
 
     turn_start: str = "<|turn|>"
@@ -72,7 +73,7 @@ class Template:
 
     @cached_property
     def _inside_control(self) -> str:
-        """A pattern for the place behind the first character of a control string, escaped or not."""
+        """A pattern for the first character of a control string, escaped or not."""
         places = (rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})" for c in self.controls)
         openers = "".join(sorted({re.escape(control[0]) for control in self.controls}))
         return f"([{openers}])(?:{'|'.join(places)})"
@@ -128,7 +129,9 @@ class ChatEncoder:
         tokenizer = ArrayTokenizer.of(rules)
         if rules.normalizer is not None or rules.model.end_of_word_suffix:
             raise ValueError(f"{path} does not give texts back as they were")
-        return cls(template, tokenizer, token_spellings(rules), rules.token_to_id(template.turn_end))
+        return cls(
+            template, tokenizer, token_spellings(rules), rules.token_to_id(template.turn_end)
+        )
 
     def encode(self, conversations: pa.Array) -> pa.RecordBatch:
         """From lists of turns: the `formatted` string, its `ids`, their `loss_mask` and `spans`."""
@@ -160,7 +163,9 @@ class ChatEncoder:
         """The `turns` that each list of ids spells, and the `loss_texts` under its mask."""
         tokens = Ragged.from_lists(ids)
         is_text = np.asarray(loss_mask.flatten()) & (tokens.values != self.end_id)
-        starts, ends = np.flatnonzero(np.diff(is_text, prepend=False, append=False)).reshape(-1, 2).T
+        starts, ends = np.flatnonzero(
+            np.diff(is_text, prepend=False, append=False)
+        ).reshape(-1, 2).T
         runs = self.decode(Ragged.from_lengths(tokens.values[is_text], ends - starts))
         loss_texts = pa.ListArray.from_arrays(
             pa.array(starts.searchsorted(tokens.offsets), pa.int32()),
@@ -183,8 +188,9 @@ def format_conversations(
     of the turns' texts. A conversation has one part, numbered 0, for every `turns_per_part` turns.
     Its parts, in order, are together exactly what a single part would be.
 
-    A null role or text is empty. Null turns come last, equal turns go by role and text, and repeated
-    rows are all kept. Rows without `conv_id` form one conversation. Other columns are left out.
+    A null role or text is empty. Null turns come last, equal turns go by role and text, and
+    repeated rows are all kept. Rows without `conv_id` form one conversation. Other columns are left
+    out.
     """
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),

@@ -1,7 +1,8 @@
 """Each operator as one call on a folder of stored tables: `query(spark, data_dir)`.
 
-The tables are `documents`, `labels` and `embeddings`. Where an operator's output is bulky, the query
-returns checksums of it. Vocabulary files are taken from the folder that `TOKENIZER_DIR` names.
+The tables are `documents`, `labels` and `embeddings`. Where an operator's output is bulky, the
+query returns checksums of it. Vocabulary files are taken from the folder that `TOKENIZER_DIR`
+names.
 """
 
 import hashlib
@@ -57,7 +58,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
-    """Per row of `docs`: its `ids`, their number and digest, and the digest of what they decode to."""
+    """Per row of `docs`: its `ids`, their number, and digests of them and of their bytes."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
     tokens = byte_bpe.encode(docs, vocabulary, decoded=True)
     # JSON is by far the cheapest way to write numbers with commas between them.
@@ -71,7 +72,7 @@ def encode_and_verify(docs: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shuffled shards of equal row counts, with its size and checksum."""
+    """Each document's place in 24 shuffled shards of equal row counts, its size and checksum."""
     return assign_shards(read_corpus_table(spark, data_dir), shards=24).selectExpr(
         "doc_id",
         "octet_length(coalesce(text, '')) + 8L AS size",

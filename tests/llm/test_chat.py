@@ -60,7 +60,9 @@ def test_ids_and_mask_follow_the_offsets_of_the_library(encoder):
     library = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     library.add_special_tokens(list(TEMPLATE.markers))
     library.post_processor = None
-    turns = [{"role": role, "text": text} for text in ODD_TEXTS[1:] for role in ("user", "assistant")]
+    turns = [
+        {"role": role, "text": text} for text in ODD_TEXTS[1:] for role in ("user", "assistant")
+    ]
     (encoded,) = encoder.encode(pa.array([turns])).to_pylist()
     expected = library.encode(encoded["formatted"])
     assert encoded["ids"] == expected.ids
@@ -88,7 +90,9 @@ def test_unsafe_templates_and_lossy_tokenizers_are_refused():
 
 
 def test_odd_rows_have_a_defined_order(spark, encoder):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")
+    ]
     rows += [(1, -1, None, None), (None, 0, "assistant", "no id")]
     turns = with_clashes(literal_rows(spark, rows, TURNS), "part", "turns", "conversation")
     recovered = recover_conversations(format_conversations(turns, encoder), encoder)
