@@ -202,7 +202,8 @@ def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         .select(_sketch(similarity, "fingerprint", "signature", "shingles"))
         .select("sketch.*")
         .dropDuplicates(["fingerprint"])
-        .join(suspects.select("fingerprint", "id"), "fingerprint")
+        # For an inner join, Spark would sketch every text first to see that its key is not null.
+        .join(suspects.select("fingerprint", "id"), "fingerprint", "left")
         .drop("fingerprint")
     )
 
