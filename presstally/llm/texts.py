@@ -16,7 +16,7 @@ from presstally.llm.ragged import Ragged, spans
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Working arrays take ten to twenty times the memory of the text that they describe.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 # 2^64 divided by the golden ratio: an odd multiplier that mixes bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -37,6 +37,8 @@ def per_text(
     def in_batches(texts: pa.Array) -> pa.Array:
         runs = spans(Ragged.from_bytes(texts).offsets, batch_bytes)
         results = [pa.record_batch(compute(texts[start:end])) for start, end in runs]
+        # The worker outlives the task, and would keep this memory while it idles.
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(results).to_struct_array()
 
     return F.arrow_udf(in_batches, f"struct<{fields}>")(whole_text())
