@@ -239,7 +239,7 @@ def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _in_batches(compute: Callable[..., pa.RecordBatch], fields: str) -> Callable[..., Column]:
-    """A function of a row's bytes and some columns, of which `compute` sees a few megabytes at once."""
+    """A function of each row's bytes and of columns that `compute` takes in small batches."""
 
     def each(*columns: pa.Array) -> pa.Array:
         sizes, *arguments = columns

@@ -158,7 +158,7 @@ def _prefixes(sets: DataFrame, least_matches: int) -> DataFrame:
 
 
 def _orient(postings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Give each set the most central set on its lists as `centre`, and its longest list as `home`."""
+    """Give each set the most central on its lists as `centre`, and its longest list as `home`."""
     lists = postings.groupBy("key").agg(
         F.expr("max(struct(centrality, id)) AS best"), F.expr("count(*) AS n")
     )
@@ -176,8 +176,9 @@ def _orient(postings: DataFrame, hot: HotKeys) -> DataFrame:
 def _visits(labelled: DataFrame, hot: HotKeys) -> DataFrame:
     """Send whoever is not connected with the centre of a list to the homes of all sets on it.
 
-    Similar sets share many lists but few homes, so they are compared once rather than on every list.
-    A home is never shorter than the list, so a list has at most the root of all postings as homes.
+    Similar sets share many lists but few homes, so they are compared once rather than on every
+    list. A home is never shorter than the list, so a list has at most the root of all postings as
+    homes.
     """
     postings = labelled.withColumn("key", F.explode("keys")).drop("keys")
     lists = postings.groupBy("key").agg(
