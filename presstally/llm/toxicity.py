@@ -26,7 +26,6 @@ from presstally.llm.toxicity_features import (
     plain_words,
     terms_of,
 )
-from presstally.session import shuffle_partitions
 from presstally.storage import materialize
 
 FOLDS = 10
@@ -122,7 +121,6 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .repartition(shuffle_partitions(docs.sparkSession), "text")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .selectExpr("*", "xxhash64(text) AS key", f"int(pmod(xxhash64(text), {FOLDS})) AS fold")
@@ -210,5 +208,5 @@ def _describe(
 
 def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in spans(Ragged.from_bytes(batch["text"]).offsets, BATCH_BYTES // 2):
+        for start, end in spans(Ragged.from_bytes(batch["text"]).offsets, BATCH_BYTES):
             yield batch[start:end]
