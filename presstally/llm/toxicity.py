@@ -189,8 +189,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {
             "toxic_texts": is_toxic, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)
         }
+        term, fold = np.divmod(cells, FOLDS)
         yield pa.record_batch(
-            {"term": terms.dictionary.take(cells // FOLDS), "fold": (cells % FOLDS).astype(np.int32)}
+            {"term": terms.dictionary.take(term), "fold": fold.astype(np.int32)}
             | {name: np.bincount(places, values).astype(np.int32) for name, values in sums.items()}
         )
 
