@@ -4,6 +4,7 @@ The method is that of Gustedt, "Efficient sampling of random permutations" (2008
 by DataFrame functions alone; NumPy only draws the matrix, which has a row per input partition.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstally.functions.columns import spare_name
-from presstally.operators.reshape import literal_rows
 from presstally.session import shuffle_partitions
 from presstally.storage import materialize
 
@@ -30,7 +30,6 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    spark = rows.sparkSession
     place, origin, ends = (spare_name(rows, name) for name in ("place", "origin", "ends"))
 
     # Storing each row's place fixes the local permutations, whatever happens to the executors.
@@ -40,14 +39,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         .withColumn(place, F.monotonically_increasing_id())
     ).withColumn(origin, F.shiftright(place, _ROW_BITS))
 
-    # The matrix, and so what is collected and broadcast, has one row per input partition.
-    counts = dict(sorted(permuted.groupBy(origin).count().collect()))
-    matrix = communication_matrix(list(counts.values()), shards, np.random.default_rng(seed))
-    routes = literal_rows(
-        spark, zip(counts, matrix.cumsum(axis=1).tolist()), f"{origin} bigint, {ends} array<bigint>"
-    )
+    routes = _routes(permuted.groupBy(origin).count(), shards, seed).toDF(origin, ends)
     rank = F.col(place).bitwiseAND(2**_ROW_BITS - 1)
-    sent = permuted.join(F.broadcast(routes), origin).withColumn(
+    sent = permuted.join(routes, origin).withColumn(
         "shard", F.size(F.filter(ends, lambda end: end <= rank))
     )
     return _permute_shards(sent.drop(origin, ends), place, shards, seed).drop(place)
@@ -72,6 +66,20 @@ def communication_matrix(
     return matrix
 
 
+def _routes(partition_sizes: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Each input partition, and the rank among its rows at which each shard's share of them ends.
+
+    One count per partition is collected. The routes are stored, so Spark knows their size and
+    broadcasts them only if they are small.
+    """
+    counts = dict(sorted(partition_sizes.collect()))
+    matrix = communication_matrix(list(counts.values()), shards, np.random.default_rng(seed))
+    ends = json.dumps(dict(zip(counts, matrix.cumsum(axis=1).tolist())))
+    entries = F.explode(F.from_json(F.lit(ends), "map<string, array<bigint>>"))
+    routes = partition_sizes.sparkSession.range(0, 1, numPartitions=1).select(entries)
+    return materialize(routes.selectExpr("bigint(key) AS origin", "value AS ends"))
+
+
 def _draw_without_replacement(urn: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
     """An exact multivariate hypergeometric draw. NumPy's own ends at a billion balls.
 
