@@ -7,7 +7,7 @@ its tokens are both sorted, so binary search finds the tokens of each text.
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +21,7 @@ from presstally.llm.array_tokenizer import ArrayTokenizer, token_spellings
 from presstally.llm.ragged import Ragged, spans
 from presstally.llm.texts import BATCH_BYTES, whole_text
 from presstally.operators.joins import find_hot_keys, lookup_join
+from presstally.operators.ranking import running_total
 from presstally.session import shuffle_partitions
 from presstally.storage import materialize
 
@@ -184,9 +185,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns `conv_id`, `part`, the `formatted` string, its `ids`, their `loss_mask`, and the `spans`
-    of the turns' texts. A conversation has one part, numbered 0, for every `turns_per_part` turns.
-    Its parts, in order, are together exactly what a single part would be.
+    Returns `conv_id`, `part`, the number of `parts`, the `formatted` string, its `ids`, their
+    `loss_mask`, and the `spans` of the turns' texts. A conversation has a part, numbered from 0,
+    for every `turns_per_part` turns, however these are numbered. Its parts, in order, are together
+    exactly what a single part would be.
 
     A null role or text is empty. Null turns come last, equal turns go by role and text, and
     repeated rows are all kept. Rows without `conv_id` form one conversation. Other columns are left
@@ -198,15 +200,18 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    in_order = "sort_array(collect_list(struct(turn IS NULL AS is_last, turn, role, text)))"
+    in_order = "sort_array(collect_list(struct(turn IS NULL AS is_last, turn, role, text, copies)))"
     encode = _in_batches(encoder.encode, _FORMATTED)
     return (
         _with_parts(rows, turns_per_part)
         .repartition(shuffle_partitions(turns.sparkSession), "conversation", "part")
-        .groupBy("conversation", "part")
-        .agg(F.expr(in_order).alias("turns"), F.expr("sum(octet_length(role || text)) AS bytes"))
-        .select("conversation.conv_id", "part", encode("bytes", "turns").alias("encoded"))
-        .select("conv_id", "part", "encoded.*")
+        .groupBy("conversation", "part", "parts")
+        .agg(
+            F.expr(f"flatten(transform({in_order}, t -> array_repeat(t, t.copies))) AS turns"),
+            F.expr("sum(bigint(copies) * octet_length(role || text)) AS bytes"),
+        )
+        .select("conversation.conv_id", "part", "parts", encode("bytes", "turns").alias("encoded"))
+        .select("conv_id", "part", "parts", "encoded.*")
     )
 
 
@@ -222,20 +227,43 @@ def recover_conversations(formatted: DataFrame, encoder: ChatEncoder) -> DataFra
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add `part`, which divides the range of a conversation's turn numbers evenly."""
-    divided = materialize(
-        rows.groupBy("conversation")
-        .agg(
-            F.ceil(F.count("*") / turns_per_part).alias("parts"),
-            F.expr("double(min(turn)) AS lowest"),
-            F.expr("double(max(turn)) AS highest"),
+    """Add each row's `part`, its conversation's `parts`, and how many `copies` it stands for."""
+    lengths = rows.groupBy("conversation").agg(F.count("*").alias("n_turns"))
+    long = materialize(lengths.where(F.col("n_turns") > turns_per_part))
+    undivided = rows.withColumns({"part": F.lit(0), "parts": F.lit(1), "copies": F.lit(1)})
+    if long.isEmpty():
+        return undivided
+    hot = find_hot_keys(long, ["conversation"], weight="n_turns")
+    join = partial(lookup_join, on=["conversation"], hot_keys=hot, spread_by=["turn", "text"])
+    starts = running_total(long, ["conversation"], "n_turns").selectExpr(
+        "conversation", "n_turns", "running_total - n_turns AS turns_before"
+    )
+    divided = _divide(join(rows, starts, how="inner"), turns_per_part)
+    return join(undivided, long, how="left_anti").unionByName(divided)
+
+
+def _divide(rows: DataFrame, size: int) -> DataFrame:
+    """Cut conversations after every `size` turns, by one prefix sum over all their turns.
+
+    Equal rows travel as one, whose copies are shared among the parts that they reach into.
+    """
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    in_order = ["conversation", F.asc_nulls_last("turn"), "role", "text"]
+    return (
+        running_total(distinct, in_order, "copies")
+        .withColumn("stop", F.expr("running_total - turns_before"))
+        .withColumn("start", F.expr("stop - copies"))
+        .withColumn("part", F.expr(f"explode(sequence(start DIV {size}, (stop - 1) DIV {size}))"))
+        .selectExpr(
+            "conversation",
+            "turn",
+            "role",
+            "text",
+            "int(part) AS part",
+            f"int((n_turns - 1) DIV {size} + 1) AS parts",
+            f"int(least(stop, (part + 1) * {size}) - greatest(start, part * {size})) AS copies",
         )
-        .where("parts > 1")
     )
-    hot = find_hot_keys(divided, ["conversation"], weight="parts")
-    part = "coalesce(floor((turn - lowest) * parts / (highest - lowest + 1)), parts - 1, 0)"
-    joined = lookup_join(rows, divided, ["conversation"], "left", hot, ["turn"])
-    return joined.select(*rows.columns, F.expr(part).cast("int").alias("part"))
 
 
 def _in_batches(compute: Callable[..., pa.RecordBatch], fields: str) -> Callable[..., Column]:

@@ -114,6 +114,23 @@ def test_the_parts_of_a_very_long_conversation_add_up_to_the_whole(spark, encode
         assert [item for part in parts for item in part[column]] == list(whole[column])
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, encoder):
+    rows = [(1, 0, "user", f"same number {n}") for n in range(25)]
+    rows += [(2, n, "user", "one far off") for n in [*range(19), 10**15]]
+    rows += [(3, 0, "user", "first"), *[(3, 1, "assistant", "copy")] * 33, (3, None, "user", "bye")]
+    rows += [(None, None, "user", f"no numbers {n}") for n in range(11)] + [(4, 0, "user", "short")]
+    turns = literal_rows(spark, rows, TURNS)
+    whole = dict(tuples(format_conversations(turns, encoder), "conv_id", "formatted"))
+    with configured(spark, SCATTERED):
+        parts = format_conversations(turns, encoder, turns_per_part=10).orderBy("part").collect()
+    sizes = {1: [10, 10, 5], 2: [10, 10], 3: [10, 10, 10, 5], None: [10, 1], 4: [1]}
+    for conv_id, expected in sizes.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [len(part.spans) for part in own] == expected
+        assert {part.parts for part in own} == {len(expected)}
+        assert "".join(part.formatted for part in own) == whole[conv_id]
+
+
 def test_digests_are_those_of_the_input(spark):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
