@@ -163,7 +163,8 @@ def _each_of(parts: Column) -> Column:
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     # A hash depends on the type, so both sides take that of `rows`.
-    return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in on])
+    schema = rows.schema.toNullable()
+    return F.xxhash64(*[F.col(key).cast(schema[key].dataType) for key in on])
 
 
 def _has_null(on: Sequence[str]) -> Column:

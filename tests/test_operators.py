@@ -222,3 +222,10 @@ def test_heavy_hitters_keep_their_error_bound_when_counters_overflow(spark):
             assert units < 0.01 * totals[year]
     assert not listed
     assert 0 < min(shortfalls) <= max(shortfalls) <= 0.004
+
+
+def test_a_hot_key_can_be_a_struct_whose_fields_are_nullable_on_one_side_only(spark):
+    rows = spark.range(100).selectExpr("id", "struct(if(id < 90, 0, id) AS number) AS key")
+    lookup = spark.range(1).selectExpr("struct(nullif(id, 9) AS number) AS key")
+    hot = joins.find_hot_keys(rows, ["key"])
+    assert hot and joins.lookup_join(rows, lookup, ["key"], "inner", hot, ["id"]).count() == 90
