@@ -204,14 +204,16 @@ def format_conversations(
     encode = _in_batches(encoder.encode, _FORMATTED)
     return (
         _with_parts(rows, turns_per_part)
-        .repartition(shuffle_partitions(turns.sparkSession), "conversation", "part")
-        .groupBy("conversation", "part", "parts")
+        # One key: Spark would drop a constant `part` from the grouping, and then shuffle again.
+        .withColumn("key", F.struct("conversation.conv_id", "part", "parts"))
+        .repartition(shuffle_partitions(turns.sparkSession), "key")
+        .groupBy("key")
         .agg(
             F.expr(f"flatten(transform({in_order}, t -> array_repeat(t, t.copies))) AS turns"),
             F.expr("sum(bigint(copies) * octet_length(role || text)) AS bytes"),
         )
-        .select("conversation.conv_id", "part", "parts", encode("bytes", "turns").alias("encoded"))
-        .select("conv_id", "part", "parts", "encoded.*")
+        .select("key", encode("bytes", "turns").alias("encoded"))
+        .select("key.*", "encoded.*")
     )
 
 

@@ -147,13 +147,20 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     parts = recover_conversations(format_conversations(turns, encoder), encoder).selectExpr(
         "CAST(conv_id AS bigint)",
         "part",
+        "parts = 1 AS is_whole",
         "size(turns) AS n_turns",
         r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS transcript",
         "array_join(loss_texts, '') AS loss",
         "length(formatted) AS formatted_chars",
     )
+    # A whole conversation is digested where it is. Only the texts of divided ones are shuffled.
+    digested = {
+        name: F.expr(f"if(is_whole, unhex(sha2({name}, 256)), binary({name}))")
+        for name in ("transcript", "loss")
+    }
     return (
-        parts.repartition("conv_id")
+        parts.withColumns({"loss_chars": F.length("loss"), **digested})
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(
             _digest_conversations,
@@ -184,16 +191,16 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
     transcript, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        transcript.update(part["transcript"].encode())
-        loss.update(part["loss"].encode())
+        transcript.update(part["transcript"])
+        loss.update(part["loss"])
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,
-        "turns_sha256": transcript.hexdigest(),
+        "turns_sha256": (part["transcript"] if part["is_whole"] else transcript.digest()).hex(),
         "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
+        "loss_sha256": (part["loss"] if part["is_whole"] else loss.digest()).hex(),
         "formatted_chars": formatted_chars,
     }

@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from presstally.llm import queries
+from presstally.llm import chat, queries
 from presstally.llm.chat import ChatEncoder, Template, format_conversations, recover_conversations
 from presstally.llm.pretokens import tokenizer_file
 from presstally.llm.ragged import Ragged
 from presstally.operators.reshape import literal_rows
 from tests.helpers import configured, tuples
-from tests.llm.corpus import ODD_TEXTS, SCATTERED, with_clashes
+from tests.llm.corpus import ODD_TEXTS, SCATTERED, after_each_loss, with_clashes
 from tests.plan_checks import physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -131,6 +131,14 @@ def test_parts_are_bounded_however_the_turns_are_numbered(spark, encoder):
         assert "".join(part.formatted for part in own) == whole[conv_id]
 
 
+def test_turns_are_shuffled_once_and_the_loss_of_that_shuffle_does_no_harm(spark, encoder):
+    rows = [(n % 7, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(50)]
+    formatted = format_conversations(literal_rows(spark, rows, TURNS), encoder)
+    assert physical_plan(formatted).count("Exchange") == 1
+    first, again = after_each_loss(formatted)
+    assert len(first) == 7 and again == first
+
+
 def test_digests_are_those_of_the_input(spark):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
@@ -141,6 +149,10 @@ def test_digests_are_those_of_the_input(spark):
         said = text or ""
         transcript = f"user\n{said}\nassistant\n{said}\n"
         expected.append((number, 2, digest(transcript), len(said), digest(said)))
+    answers = [f"réponse {n}" for n in range(chat.TURNS_PER_PART + 1)]
+    rows += [(99, n, "assistant", text) for n, text in enumerate(answers)]
+    transcript, said = "".join(f"assistant\n{text}\n" for text in answers), "".join(answers)
+    expected.append((99, len(answers), digest(transcript), len(said), digest(said)))
     digests = queries.conversation_digests(literal_rows(spark, rows, TURNS))
     assert physical_plan(digests).count("each(") == 2
     assert sorted(tuples(digests.drop("formatted_chars"))) == expected
