@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from presstally.functions.money import total
 from presstally.jobs import loading
-from presstally.jobs.publishing import NOT_EXPORTED, Publisher, in_order
+from presstally.jobs.publishing import NOT_EXPORTED, Publisher, sort_keys
 from presstally.jobs.reporting import SalesData
 from presstally.jobs.statements import issue_statements
 from presstally.operators.reshape import union_reports
@@ -19,12 +19,14 @@ from presstally.plans import dashboard, digital, pivots, products, royalties, ti
 from presstally.plans.catalog import dedupe_catalog, enriched_profile, prepare_catalog
 from presstally.plans.rates import account_rates
 from presstally.settings import Settings
+from presstally.sinks.folders import Order, export_by_key, save_table_by_key
 from presstally.sinks.outputs import Outputs
 from presstally.sources import office
 from presstally.sources.files import Deliveries
 from presstally.storage import frees_scratch, materialize
 
 ACCOUNT = ("account_id",)
+LINE_ORDER = ("file_path", "row_no")
 
 # Each output, and the column whose sum is its control total.
 CONTROLS = {
@@ -92,7 +94,7 @@ class _Run:
         if settings.dedupe_catalog:
             catalog = dedupe_catalog(catalog, ACCOUNT)
         converted = self._start(self._store_sales, data)
-        self._start(self._table, "print_sales", data.print_sales, "print_sales")
+        self._table("print_sales", data.print_sales, LINE_ORDER, "print_sales")
         catalog = self._report("prepare_catalog", catalog)
         sales = titles.print_in_dollars(data.print_sales, settings.spot_rates)
         profile = enriched_profile(sales, catalog, self._accounts)
@@ -115,7 +117,9 @@ class _Run:
     def _store_sales(self, data: SalesData) -> DataFrame:
         strict = self._settings.strict_rates
         converted = digital.digital_in_dollars(data.digital_sales, data.fx_rates, strict, ACCOUNT)
-        converted = self._table("converted_digital_sales", converted, "convert_digital_sales")
+        # Reports read these few large files, not the table's small ones for every account.
+        converted = materialize(converted)
+        self._table("converted_digital_sales", converted, LINE_ORDER, "convert_digital_sales")
         totals = self._report(
             "digital_title_totals", digital.digital_title_totals(converted, ACCOUNT)
         )
@@ -145,7 +149,7 @@ class _Run:
         years = self._settings.years
         performance = materialize(products.product_performance(sales, catalog, years, per=ACCOUNT))
         for table in ("public_domain", "royaltied"):
-            self._start(self._table, table, performance)
+            self._table(table, performance, ["row_ord"])
         for name in ("public_domain_report", "products_by_total"):
             self._export(name, products.public_domain_report(performance, per=ACCOUNT))
         self._export("royaltied_report", products.royaltied_report(performance, per=ACCOUNT))
@@ -155,12 +159,10 @@ class _Run:
         due = index.select(*ACCOUNT, "author_id", "full_name", *royalties.FIGURES)
         self._export("author_royalties", due)
 
-    def _table(self, name: str, rows: DataFrame, output: str | None = None) -> DataFrame:
-        # Few files per account, while Spark still splits a large account among tasks.
-        stored = self._outputs.save_table(name, rows.hint("rebalance", *ACCOUNT), ACCOUNT)
+    def _table(self, name: str, rows: DataFrame, order: Order, output: str | None = None) -> None:
+        self._start(save_table_by_key, self._outputs, name, rows, *ACCOUNT, order)
         if output:
-            self._control(output, stored)
-        return stored
+            self._control(output, rows)
 
     def _report(self, name: str, rows: DataFrame) -> DataFrame:
         rows = materialize(rows)
@@ -168,8 +170,8 @@ class _Run:
         return rows
 
     def _export(self, name: str, rows: DataFrame) -> None:
-        shown = in_order(name, rows, ACCOUNT).drop(*NOT_EXPORTED.get(name, ()))
-        self._start(self._outputs.export, name, shown, ACCOUNT)
+        order, hidden = sort_keys(name), NOT_EXPORTED.get(name, ())
+        self._start(export_by_key, self._outputs, name, rows, *ACCOUNT, order, hidden)
         self._control(name, rows)
 
     def _control(self, name: str, rows: DataFrame) -> None:
