run_delivery_refresh: stop computing merged lines that nobody reads

Symptom: A refresh removed copies from all store lines twice, once only to find busy months, and built merge summaries that it then threw away.
Evidence: On the large input the search for busy months shuffled 247 MB, and the unused summaries read 3.0 million rows. The list of reissued statements was joined anew for each of its readers.
Fix: Busy months come from the counts made while choosing workbooks. Contested months, delivered paths and the reissued index are stored once, so Spark also knows their size. The refresh asks the merges for no summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1596 -> 1683 s, shuffle 4.93 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.49 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 7855 -> 6814 s, shuffle 66.15 -> 27.89 GB, spill 18.89 -> 9.38 GB, read 29.68 -> 26.69 GB, longest task 47 -> 58 s, peak JVM execution memory of a task 1211 -> 906 MB; with hot keys, at 1 GB of input CPU 1516 -> 1535 s, shuffle 4.86 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.50 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -4,6 +4,9 @@ Each job keeps a table of its own, which starts as the stored input and leaves t
 run with the same outputs continues from the job's table, and rewrites only the years that its
 delivery touches. Runs can be repeated or resumed without changing the result. What was rejected
 stays in quarantine until a file of the same path is delivered again.
+
+The summary that a job returns costs a pass over its whole table. With `summarise` off, the job
+writes the same tables and returns no rows.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +16,7 @@ from presstally.functions.periods import leading_year, month_start
 from presstally.jobs import loading
 from presstally.jobs.publishing import Publisher
 from presstally.operators.ranking import number_in_order
-from presstally.operators.reshape import union_reports
+from presstally.operators.reshape import literal_rows, union_reports
 from presstally.plans import merging
 from presstally.plans.digital import dated_lines
 from presstally.plans.quality import WORKBOOK
@@ -25,7 +28,9 @@ from presstally.storage import frees_scratch, materialize
 
 
 @frees_scratch
-def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
+def merge_print_reports(
+    print_sales: DataFrame, files: DataFrame, outputs: Outputs, summarise: bool = True
+) -> DataFrame:
     """Let each delivered report replace its older copy, in the table `merged_print_sales`.
 
     Returns one row per file of the table, with what happened to it.
@@ -38,13 +43,16 @@ def merge_print_reports(print_sales: DataFrame, files: DataFrame, outputs: Outpu
         seed = print_sales.withColumn("sale_year", year)
         table = _yearly_table(outputs, "merged_print_sales", seed, delivered)
         step = table.next_step()
-        changes = materialize(merging.report_changes(table.read(), delivered))
+        changes = merging.report_changes(table.read(), delivered)
+        changes = materialize(changes) if summarise else _without_rows(changes)
         table.apply(step, lambda stored: merging.replace_reports(stored, delivered), delivered)
     return changes
 
 
 @frees_scratch
-def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
+def merge_workbooks(
+    digital_sales: DataFrame, files: DataFrame, outputs: Outputs, summarise: bool = True
+) -> DataFrame:
     """Leave each account and month one workbook, in the table `merged_digital_sales`.
 
     Stored lines without a valid month go to `undated_digital_sales`, and unusable files to
@@ -66,11 +74,14 @@ def merge_workbooks(digital_sales: DataFrame, files: DataFrame, outputs: Outputs
 
         table.apply(step, merged, touched_by=delivered)
     standing = chosen.join(merging.workbook_totals(table.read()), list(WORKBOOK))
-    return standing.select(*WORKBOOK, "action", "lines", "net_units")
+    summary = standing.select(*WORKBOOK, "action", "lines", "net_units")
+    return summary if summarise else _without_rows(summary)
 
 
 @frees_scratch
-def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs) -> DataFrame:
+def upsert_catalog(
+    title_catalog: DataFrame, files: DataFrame, outputs: Outputs, summarise: bool = True
+) -> DataFrame:
     """Apply resubmitted CSV catalogs, in the table `merged_title_catalog`.
 
     Submitted rows without an ISBN go to `catalog_rows_without_isbn`. Returns every entry with its
@@ -89,7 +100,11 @@ def upsert_catalog(title_catalog: DataFrame, files: DataFrame, outputs: Outputs)
         step = table.next_step()
         merged = materialize(merging.upsert_catalog(table.read(), submitted))
         table.apply(step, lambda _: _place_new_entries(merged))
-    return merged
+    return merged if summarise else _without_rows(merged)
+
+
+def _without_rows(summary: DataFrame) -> DataFrame:
+    return literal_rows(summary.sparkSession, [], summary.schema)
 
 
 def _yearly_table(

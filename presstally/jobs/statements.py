@@ -69,7 +69,7 @@ class Earnings:
         """Replace the year's folder by the statements of these lines, or `only` some authors'."""
         year, per, index = self._settings.statement_year, self._per, self.index
         if only is not None:
-            index = index.join(only, [*per, "author_id"], "left_semi")
+            index = materialize(index.join(only, [*per, "author_id"], "left_semi"))
         lines = royalties.author_sales_lines(
             sales, converted, self._catalog, index, year, AUTHOR_DETAILS, self._sold, per
         )

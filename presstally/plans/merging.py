@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.money import totals
-from presstally.operators.joins import salted_join
+from presstally.operators.joins import fan_out_join, salted_join
 from presstally.operators.reshape import union_reports, with_values
 from presstally.plans.catalog import flags_as_text
 from presstally.plans.quality import ACCOUNT_MONTH, WORKBOOK
+from presstally.storage import materialize
 
 EDITION = ("account_id", "isbn_13")
 # The catalog columns that a resubmitted list may overwrite.
@@ -19,7 +20,8 @@ UPDATABLE = ("title", "product_line", "pub_date", "author_id", "list_price")
 
 def replace_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Print lines in which each delivered file takes the place of the stored one of its path."""
-    paths = delivered.select("file_path").distinct()
+    # Stored, or Spark would take the few paths to be as large as the lines that they come from.
+    paths = materialize(delivered.select("file_path").distinct())
     return union_reports(salted_join(stored, paths, ["file_path"], "left_anti"), delivered)
 
 
@@ -56,11 +58,13 @@ def choose_workbooks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The `file_path` that stands for each account and month, its `action` and its `rivals`.
 
     A delivered file beats a stored one; then the later arrival wins, then the greater path.
+    `stored_lines` counts the month's lines in all its stored files.
     """
 
     def arrivals(lines: DataFrame, is_new: bool) -> DataFrame:
         latest = F.max("received_at").alias("received_at")
-        return lines.groupBy(*WORKBOOK).agg(latest, F.lit(is_new).alias("is_new"))
+        count = F.count("*").alias("lines")
+        return lines.groupBy(*WORKBOOK).agg(latest, count, F.lit(is_new).alias("is_new"))
 
     return (
         union_reports(arrivals(stored, False), arrivals(delivered, True))
@@ -69,30 +73,37 @@ def choose_workbooks(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             F.expr("max(struct(is_new, received_at, file_path)) AS best"),
             F.expr("any(NOT is_new) AS was_stored"),
             F.expr("count(*) - 1 AS rivals"),
+            F.expr("sum(if(is_new, 0, lines)) AS stored_lines"),
         )
         .selectExpr(
             *ACCOUNT_MONTH,
             "best.file_path",
             _action(was_stored="was_stored", is_delivered="best.is_new"),
             "rivals",
+            "stored_lines",
         )
     )
 
 
 def chosen_lines(stored: DataFrame, delivered: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The lines of the files from `choose_workbooks`. Only contested months are looked up."""
-    contested = chosen.where("rivals > 0").selectExpr(
-        *ACCOUNT_MONTH, "file_path AS winner", "action"
+    """The lines of the files from `choose_workbooks`. Only contested months are looked up.
+
+    `stored` is computed only once, since `chosen` already tells which of its months are busy.
+    """
+    contested = materialize(
+        chosen.where("rivals > 0").selectExpr(*ACCOUNT_MONTH, "file_path AS winner", "action")
     )
+    counts = chosen.selectExpr(*ACCOUNT_MONTH, "stored_lines AS lines")
+    old = fan_out_join(stored, contested, ACCOUNT_MONTH, line_counts=counts)
+    new = salted_join(delivered, contested, ACCOUNT_MONTH)
 
     def winning(lines: DataFrame, side_wins: str) -> DataFrame:
-        return (
-            salted_join(lines, contested, ACCOUNT_MONTH)
-            .where(f"winner IS NULL OR winner = file_path AND {side_wins}")
-            .select(lines.columns)
-        )
+        return lines.where(f"winner IS NULL OR winner = file_path AND {side_wins}")
 
-    return union_reports(winning(stored, "action = 'kept'"), winning(delivered, "action <> 'kept'"))
+    return union_reports(
+        winning(old, "action = 'kept'").select(stored.columns),
+        winning(new, "action <> 'kept'").select(delivered.columns),
+    )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
