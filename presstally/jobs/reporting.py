@@ -80,13 +80,20 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
         )
         prepared = publisher.start(materialize, catalog)
 
+        def sum_store() -> DataFrame:
+            years = settings.statement_year, settings.as_of.year
+            return materialize(digital.sum_store_sales(stored.result(), years))
+
+        # Of the store's reports, only the statements need more than these sums.
+        store_sums = publisher.start(sum_store)
+
         # All title reports start from these sums, not from the lines.
         in_dollars = partial(titles.print_in_dollars, spot_rates=settings.spot_rates)
         summed = materialize(titles.sum_sales(in_dollars(data.print_sales)))
         catalog = prepared.result()
 
         def pay_authors() -> None:
-            earnings = Earnings(summed, converted, catalog, data.authors, settings)
+            earnings = Earnings(summed, store_sums.result(), catalog, data.authors, settings)
             due = earnings.index.select("author_id", "full_name", *royalties.FIGURES)
             publisher.report("author_royalties", due, control="royalty_due")
             earnings.write(in_dollars(printed.result()), stored.result(), outputs)
@@ -98,11 +105,11 @@ def run_reports(data: SalesData, outputs: Outputs, settings: Settings) -> DataFr
         publisher.report("prepare_catalog", catalog, control="list_price")
         profile = enriched_profile(in_dollars(printed.result()), catalog)
         publisher.report("enriched_column_profile", profile)
-        publisher.start(_publish_store_titles, publisher, stored.result())
+        publisher.start(_publish_store_titles, publisher, store_sums.result())
 
         ytd = dashboard.ytd_revenue(
             by_title.result(),
-            stored.result(),
+            store_sums.result(),
             data.direct_sales,
             settings.as_of,
             settings.print_year,
@@ -151,15 +158,16 @@ def _publish_store_titles(publisher: Publisher, converted: DataFrame) -> None:
 
 def _publish_title_years(publisher: Publisher, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Export the reports on title-years, and return the frontlist report."""
-    title_years = materialize(titles.title_year_sales(sales, catalog))
+    title_years = materialize(titles.title_year_sales(sales, catalog, is_summed=True))
     publisher.report("title_year_sales", title_years, control="usd")
     publisher.report("product_line_totals", titles.product_line_totals(title_years), control="usd")
     publisher.report("top_title_years", titles.top_title_years(title_years))
     publisher.report("title_year_statistics", titles.title_year_statistics(title_years))
-    jumbo = titles.jumbo_report(title_years)
+    jumbo = materialize(titles.jumbo_report(title_years))
     publishing.publish_jumbo(publisher, jumbo)
     publisher.report("jumbo_profile", column_profile(jumbo))
-    frontlist = materialize(titles.frontlist_report(titles.filter_frontlist(title_years)))
+    new_titles = materialize(titles.filter_frontlist(title_years))
+    frontlist = materialize(titles.frontlist_report(new_titles))
     publisher.report("frontlist_report", frontlist.select(*titles.FRONTLIST_COLUMNS), control="usd")
     return frontlist
 

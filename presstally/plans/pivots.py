@@ -13,6 +13,7 @@ from presstally.functions.money import totals
 from presstally.operators.joins import salted_join
 from presstally.operators.reshape import with_values
 from presstally.plans.catalog import isbn_entries
+from presstally.storage import materialize
 
 
 def title_revenue(sales: DataFrame, catalog: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -21,9 +22,14 @@ def title_revenue(sales: DataFrame, catalog: DataFrame, per: Sequence[str] = ())
     A sale counts once per catalog entry of its ISBN, and once if there is none.
     """
     isbn = [*per, "isbn_13"]
-    sold = with_values(sales, "title", "report_year").groupBy(*isbn, "title", "report_year")
-    repeated = isbn_entries(catalog, per).where("entries > 1")
-    return salted_join(sold.agg(*totals("usd")), repeated, isbn).selectExpr(
+    keys = [*isbn, "title", "report_year"]
+    sold = with_values(sales, "title", "report_year").select(*keys, "usd")
+    # Lines shrink before the join; `sum_sales` would only be shuffled for nothing.
+    if "lines" not in sales.columns:
+        sold = sold.groupBy(*keys).agg(*totals("usd"))
+    # Stored, or Spark would take these few ISBNs to be as large as the catalog.
+    repeated = materialize(isbn_entries(catalog, per).where("entries > 1"))
+    return salted_join(sold, repeated, isbn).selectExpr(
         *per, "title", "report_year", "usd * coalesce(entries, 1) AS usd"
     )
 
