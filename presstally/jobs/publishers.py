@@ -5,10 +5,13 @@ simply one more key of every join and aggregate, so the number of Spark jobs doe
 number of publishers, and a large one is shared among tasks like any other data.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presstally.functions.money import total
+from presstally.functions.money import ratio, total
 from presstally.jobs import loading
 from presstally.jobs.publishing import NOT_EXPORTED, Publisher, sort_keys
 from presstally.jobs.reporting import SalesData
@@ -71,30 +74,49 @@ def run_publisher_reports(
 
     with Publisher(outputs) as publisher:
         run = _Run(publisher, settings, accounts)
-        run.publish(data)
+        run.prepare(data)
     every_output = accounts.withColumn("output", F.explode(F.lit(list(CONTROLS))))
-    return (
+    control_totals = materialize(
         union_reports(every_output, *run.controls)
         .groupBy(*ACCOUNT, "output")
         .agg(total("row_count").alias("row_count"), total("control").alias("control_total"))
     )
+    # The folders come last, because the counts tell which outputs have an account to divide.
+    top_shares = _top_shares(control_totals)
+    with Publisher(outputs) as publisher:
+        for output, write in run.writes:
+            publisher.start(partial(write, top_share=top_shares.get(output, 0)))
+    return control_totals
+
+
+def _top_shares(control_totals: DataFrame) -> dict[str, float]:
+    """For each output with rows, the share of them that its largest account holds."""
+    share = ratio(F.max("row_count"), F.sum("row_count"))
+    return dict(control_totals.where("row_count > 0").groupBy("output").agg(share).collect())
 
 
 class _Run:
-    """Writes the outputs, and gathers in `controls` a count and a value for each written row."""
+    """Computes the outputs, and writes the statements.
+
+    Attributes:
+        controls: A count and a value for each row of each output.
+        writes: The tables and exports still to be written, each with the output that counts it.
+    """
 
     def __init__(self, publisher: Publisher, settings: Settings, accounts: DataFrame):
         self._start, self._outputs = publisher.start, publisher.outputs
         self._settings, self._accounts = settings, accounts
         self.controls: list[DataFrame] = []
+        self.writes: list[tuple[str, Callable]] = []
 
-    def publish(self, data: SalesData) -> None:
+    def prepare(self, data: SalesData) -> None:
         settings = self._settings
         catalog = prepare_catalog(data.title_catalog, settings.as_of, ACCOUNT)
         if settings.dedupe_catalog:
             catalog = dedupe_catalog(catalog, ACCOUNT)
         converted = self._start(self._store_sales, data)
         self._table("print_sales", data.print_sales, LINE_ORDER, "print_sales")
+        self._control("print_sales", data.print_sales)
         catalog = self._report("prepare_catalog", catalog)
         sales = titles.print_in_dollars(data.print_sales, settings.spot_rates)
         profile = enriched_profile(sales, catalog, self._accounts)
@@ -120,6 +142,7 @@ class _Run:
         # Reports read these few large files, not the table's small ones for every account.
         converted = materialize(converted)
         self._table("converted_digital_sales", converted, LINE_ORDER, "convert_digital_sales")
+        self._control("convert_digital_sales", converted)
         totals = self._report(
             "digital_title_totals", digital.digital_title_totals(converted, ACCOUNT)
         )
@@ -128,7 +151,7 @@ class _Run:
 
     def _title_years(self, sales: DataFrame, catalog: DataFrame) -> DataFrame:
         years = self._report(
-            "title_year_sales", titles.title_year_sales(sales, catalog, per=ACCOUNT)
+            "title_year_sales", titles.title_year_sales(sales, catalog, per=ACCOUNT, is_summed=True)
         )
         self._start(self._report, "product_line_totals", titles.product_line_totals(years, ACCOUNT))
         jumbo = self._report("jumbo_report", titles.jumbo_report(years, per=ACCOUNT))
@@ -149,7 +172,7 @@ class _Run:
         years = self._settings.years
         performance = materialize(products.product_performance(sales, catalog, years, per=ACCOUNT))
         for table in ("public_domain", "royaltied"):
-            self._table(table, performance, ["row_ord"])
+            self._table(table, performance, ["row_ord"], f"{table}_report")
         for name in ("public_domain_report", "products_by_total"):
             self._export(name, products.public_domain_report(performance, per=ACCOUNT))
         self._export("royaltied_report", products.royaltied_report(performance, per=ACCOUNT))
@@ -159,10 +182,9 @@ class _Run:
         due = index.select(*ACCOUNT, "author_id", "full_name", *royalties.FIGURES)
         self._export("author_royalties", due)
 
-    def _table(self, name: str, rows: DataFrame, order: Order, output: str | None = None) -> None:
-        self._start(save_table_by_key, self._outputs, name, rows, *ACCOUNT, order)
-        if output:
-            self._control(output, rows)
+    def _table(self, name: str, rows: DataFrame, order: Order, output: str) -> None:
+        write = partial(save_table_by_key, self._outputs, name, rows, *ACCOUNT, order)
+        self.writes.append((output, write))
 
     def _report(self, name: str, rows: DataFrame) -> DataFrame:
         rows = materialize(rows)
@@ -171,7 +193,8 @@ class _Run:
 
     def _export(self, name: str, rows: DataFrame) -> None:
         order, hidden = sort_keys(name), NOT_EXPORTED.get(name, ())
-        self._start(export_by_key, self._outputs, name, rows, *ACCOUNT, order, hidden)
+        write = partial(export_by_key, self._outputs, name, rows, *ACCOUNT, order, hidden)
+        self.writes.append((name, write))
         self._control(name, rows)
 
     def _control(self, name: str, rows: DataFrame) -> None:

@@ -2,7 +2,11 @@
 
 The folders are those of `partitionBy`, but the tasks write the files themselves. Spark's own writer
 takes far longer to set up a small file than to fill it, and commits folders one by one on a single
-machine. The rows are read twice, so store first what is costly to compute.
+machine.
+
+Dividing a large key among tasks takes a sample, for which the rows are read a second time, so store
+first what is costly to compute. A caller that knows `top_share`, the share of the rows that the
+largest key holds, spares that reading whenever no key is large.
 """
 
 from collections.abc import Sequence
@@ -12,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstally.functions.columns import quoted
+from presstally.operators.joins import SALTS_PER_PARTITION
 from presstally.operators.reshape import literal_rows
 from presstally.sinks.outputs import CSV_OPTIONS, Outputs
 from presstally.storage import qualify, touch
@@ -21,15 +26,23 @@ from presstally.tasks.text_files import arrow_uri
 Order = Sequence[Column | str]
 
 
-def save_table_by_key(outputs: Outputs, name: str, rows: DataFrame, key: str, order: Order) -> None:
+def save_table_by_key(
+    outputs: Outputs, name: str, rows: DataFrame, key: str, order: Order, top_share: float = 1
+) -> None:
     """Replace a table that is partitioned by `key`. A large partition is divided along `order`."""
-    ranged = _in_ranges(rows, key, order)
-    _replace(outputs.table_path(name), ranged, key, ".parquet", folder_files.encode_parquet)
+    parts = _in_parts(rows, key, order, top_share)
+    _replace(outputs.table_path(name), parts, key, ".parquet", folder_files.encode_parquet)
     outputs.register_table(name, rows.schema, [key])
 
 
 def export_by_key(
-    outputs: Outputs, name: str, rows: DataFrame, key: str, order: Order, hidden: Sequence[str] = ()
+    outputs: Outputs,
+    name: str,
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    hidden: Sequence[str] = (),
+    top_share: float = 1,
 ) -> None:
     """Replace a CSV export by `rows` without their `hidden` columns, in a folder per `key`.
 
@@ -38,7 +51,7 @@ def export_by_key(
     shown = rows.drop(key, *hidden).columns
     one_row = literal_rows(outputs.spark, [(0,)], "unused int")
     (header,) = one_row.select(_csv_line(*map(F.lit, shown))).first()
-    lines = _in_ranges(rows, key, order).select(key, _csv_line(*map(quoted, shown)))
+    lines = _in_parts(rows, key, order, top_share).select(key, _csv_line(*map(quoted, shown)))
     encode = partial(folder_files.encode_lines, header=header)
     _replace(outputs.export_path(name), lines, key, ".csv", encode)
 
@@ -47,11 +60,16 @@ def _csv_line(*cells: Column | str) -> Column:
     return F.to_csv(F.struct(*cells), CSV_OPTIONS).alias("line")
 
 
-def _in_ranges(rows: DataFrame, key: str, order: Order) -> DataFrame:
-    """Sorted ranges, so that a small key makes one file and a large one is shared among tasks."""
+def _in_parts(rows: DataFrame, key: str, order: Order, top_share: float) -> DataFrame:
+    """Sorted parts, so that a small key makes one file and a large one is shared among tasks."""
     # Few bytes can still be many files, so no core is left idle however small the rows are.
     tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, key, *order).sortWithinPartitions(key, *order)
+    has_hot_key = top_share > 1 / (SALTS_PER_PARTITION * tasks)
+    if has_hot_key:
+        parts = rows.repartitionByRange(tasks, key, *order)
+    else:
+        parts = rows.repartition(tasks, key)
+    return parts.sortWithinPartitions(key, *order)
 
 
 def _replace(

@@ -70,6 +70,17 @@ def test_an_export_has_the_bytes_and_the_order_of_sparks_own(spark, outputs):
     assert exported(outputs, name) == exported(outputs, "plain")
 
 
+def test_small_accounts_get_the_same_export_without_a_sample(spark, outputs):
+    records = [(n % 50 or None, TITLES[n // 50], n % 7 or None) for n in range(500)]
+    rows = spark.createDataFrame(records * 2, "account_id bigint, title string, net_units bigint")
+    order = sort_keys("digital_title_totals")
+    with configured(spark, SMALL_BATCHES):
+        export_by_key(outputs, "sampled", rows, "account_id", order)
+        export_by_key(outputs, "hashed", rows, "account_id", order, top_share=0)
+    assert len(exported(outputs, "hashed")) == 50
+    assert exported(outputs, "hashed") == exported(outputs, "sampled")
+
+
 def test_a_large_account_is_shared_among_tasks_and_can_be_read_alone(spark, outputs):
     lines = [dict(account_id=min(n, 3), amount=n / 4, title=TITLES[n % 10]) for n in range(400)]
     rows = table(spark, "print_sales", *lines).repartition(4).withColumns(
